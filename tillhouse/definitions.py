@@ -1,18 +1,23 @@
 """What each query returns, stated in plain DuckDB SQL over the extracts.
 
-A package keeps these statements in its ``sql`` folder. They are written for clarity, not speed, under the default
-settings; the tests hold the Spark jobs against them.
+A package keeps these statements in its ``sql`` folder, each under its query's name. They are written for clarity,
+not speed, under the default settings; the tests hold the Spark jobs against them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from importlib.resources import files
 
 
-def definition(package: str, name: str) -> str:
-    """The complete statement ``name`` of a package such as 'marts', over views named like the extracts."""
-    return f"{_read('star', 'star_relations')}\nSELECT * FROM (\n{_read(package, name)})"
+def definition(query: Callable) -> str | None:
+    """The complete SQL of a one-call query over views named like the extracts, or None if it has none."""
+    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    return with_shared_parts(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
-def _read(package: str, name: str) -> str:
-    return (files(f"tillhouse.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def with_shared_parts(statement: str) -> str:
+    """A statement after the macros and relations that all definitions may use."""
+    shared = files("tillhouse.star") / "sql"
+    macros, relations = ((shared / name).read_text(encoding="utf-8") for name in ("shared_macros.sql", "star_relations.sql"))
+    return f"{macros}\n{relations}\nSELECT * FROM (\n{statement})"

@@ -27,6 +27,11 @@ def month_of(moment: str) -> Column:
     return F.date_format(day_of(moment), "yyyy-MM")
 
 
+def month_start(moment: str) -> Column:
+    """The first day of a date or time column's month, which is cheaper to group by than its text."""
+    return F.trunc(day_of(moment), "month")
+
+
 def date_key(moment: str) -> Column:
     """The ``yyyyMMdd`` number of a date or time column."""
     day = day_of(moment)

@@ -11,6 +11,7 @@ from tillhouse.codes import DETRACTOR_UP_TO, PROMOTER_FROM
 
 MONEY_TOTAL = "decimal(22,2)"
 SECONDS_PER_DAY = 86400
+ANSWER_COUNTS = ("responses", "promoters", "passives", "detractors")
 
 
 def column(value: Column | str) -> Column:
@@ -51,6 +52,11 @@ def in_cents(amount: Column) -> Column:
     return F.round(amount, 2)
 
 
+def tax_on(subtotal: Column | str, rate: Decimal) -> Column:
+    """The tax due on an exact subtotal."""
+    return in_cents(column(subtotal) * F.lit(rate))
+
+
 def differs(left: Column | str, right: Column | str, tolerance: Decimal) -> Column:
     """Whether two exact amounts are more than ``tolerance`` apart."""
     return F.abs(column(left) - column(right)) > F.lit(tolerance)
@@ -88,23 +94,21 @@ def rounded_percent(part: Column | str, whole: Column | str, digits: int) -> Col
 def nps_category() -> Column:
     """The group of an answer by its ``score``."""
     score = F.col("score")
-    return (
-        F.when(score >= PROMOTER_FROM, "PROMOTER").when(score > DETRACTOR_UP_TO, "PASSIVE").otherwise("DETRACTOR")
-    )
+    return F.when(score >= PROMOTER_FROM, "PROMOTER").when(score > DETRACTOR_UP_TO, "PASSIVE").otherwise("DETRACTOR")
 
 
-def answer_counts() -> list[Column]:
-    """Aggregates over answers with a ``score``: responses, promoters, passives and detractors."""
+def answer_groups() -> dict[str, Column]:
+    """Which answers, by their ``score``, count as responses, promoters, passives and detractors."""
     score = F.col("score")
-    return [
-        F.count("*").alias("responses"),
-        F.count_if(score >= PROMOTER_FROM).alias("promoters"),
-        F.count_if((score > DETRACTOR_UP_TO) & (score < PROMOTER_FROM)).alias("passives"),
-        F.count_if(score <= DETRACTOR_UP_TO).alias("detractors"),
-    ]
+    return {
+        "responses": F.lit(True),
+        "promoters": score >= PROMOTER_FROM,
+        "passives": (score > DETRACTOR_UP_TO) & (score < PROMOTER_FROM),
+        "detractors": score <= DETRACTOR_UP_TO,
+    }
 
 
 def net_promoter_score(digits: int | None = None) -> Column:
-    """Promoters less detractors per hundred responses, from a row's own :func:`answer_counts`."""
+    """Promoters less detractors per hundred responses, from a row's own counts of :func:`answer_groups`."""
     balance = F.col("promoters") - F.col("detractors")
     return percent(balance, "responses") if digits is None else rounded_percent(balance, "responses", digits)

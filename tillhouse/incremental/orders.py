@@ -1,0 +1,71 @@
+"""Merge new and changed orders into the stored order fact, rewriting only the months that they touch."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import key_month
+from tillhouse.operators.lookups import lookup
+from tillhouse.session import materialize_and_measure
+from tillhouse.sources.extracts import Extracts
+from tillhouse.star.facts import loaded_orders
+from tillhouse.star.load import WHOLE, check_fact, with_keys
+from tillhouse.star.model import ORDER_STATUS, ORDERS
+from tillhouse.star.views import StoredStar
+
+FACT = f"star/{ORDERS.name}"
+
+
+@dataclass(frozen=True)
+class Merge:
+    """The ``months`` that a merge rewrote, and the orders it wrote with their ``previous_status_key``, null if new."""
+
+    months: list[str]
+    changes: DataFrame
+
+
+def merge_orders(delivery: Extracts, star: StoredStar) -> Merge:
+    """Insert or update the delivery's loadable orders by ``order_id``, check the fact and publish it.
+
+    The delivery must hold those orders' payments and addresses, and the dimensions should already have been
+    extended by it: a new customer or store would fall to the unknown member, and a new province or payment method
+    fails the check. Orders that it doesn't hold stay. Readers see the old fact or the new one, never a mixture.
+    """
+    warehouse, stored = star.warehouse, star.orders()
+    delivered = ORDERS.conform(with_keys(loaded_orders(delivery), ORDERS, star))
+    before = stored.select("order_id", F.struct(*ORDERS.columns).alias("before"))
+    compared = delivered.join(before, "order_id", "left").where(~F.struct(*ORDERS.columns).eqNullSafe(F.col("before")))
+    changed = compared.selectExpr(
+        *ORDERS.columns, "before.status_key AS previous_status_key", "nvl(before.date_key, date_key) AS previous_date_key"
+    )
+    moves = F.collect_set(F.array(key_month("previous_date_key"), key_month("date_key")))
+    changes, touched = materialize_and_measure(changed, moves)
+    months = sorted({month for move in touched for month in move})
+    if months:
+        # A fact that was loaded in one piece is laid out by month from its first merge on.
+        parts = [*months, WHOLE]
+        kept = warehouse.read(FACT, parts).join(changes.select("order_id"), "order_id", "left_anti")
+        warehouse.replace_parts(FACT, kept.unionByName(ORDERS.conform(changes)), key_month("date_key"), parts)
+        check_fact(ORDERS, warehouse.read(FACT, months), star)
+        warehouse.publish()
+    return Merge(months, changes)
+
+
+def merge_report(merge: Merge, star: StoredStar) -> DataFrame:
+    """Every order of the merged fact with its previous status and its ``change``: inserted, updated or unchanged."""
+    written = merge.changes.selectExpr("order_id", "previous_status_key", "true AS written")
+    orders = star.orders().join(written, "order_id", "left").withColumns(
+        {
+            "change": F.expr(
+                "CASE WHEN written IS NULL THEN 'unchanged' WHEN previous_status_key IS NULL THEN 'inserted'"
+                " ELSE 'updated' END"
+            ),
+            "previous_status_key": F.expr("IF(written, previous_status_key, status_key)"),
+        }
+    )
+    statuses = star.dimension(ORDER_STATUS).selectExpr("status_key", "status AS previous_status")
+    described = lookup(star.describe(orders, "status"), statuses, {"previous_status_key": "status_key"})
+    return described.select("order_id", "date_key", "status", "is_sale", "total_amount", "previous_status", "change")

@@ -1,4 +1,4 @@
-"""Exact distinct counts of integer ids, with a fraction of the usual shuffle.
+"""Exact sets of integer ids, with a fraction of the usual shuffle.
 
 Ids are packed 64 to a word: one bit each, under the number of their word. Neighbouring ids, as an order system
 hands them out, then merge on the map side, and so do copies. Scattered ids cost what a plain distinct count does.
@@ -11,18 +11,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import or_zero
+from tillhouse.operators.lookups import lookup
+
+WORD_BITS = 6
+
 
 def id_word(name: str) -> Column:
     """The number of the word that holds an id."""
-    return F.shiftright(F.col(name).cast("bigint"), 6)
+    return F.expr(f"shiftright(bigint(`{name}`), {WORD_BITS})")
 
 
 def id_bit(name: str) -> Column:
     """The id's own bit in its word."""
-    return F.expr(f"shiftleft(1L, int(`{name}` & 63))")
+    return F.expr(f"shiftleft(1L, int(`{name}` & {2**WORD_BITS - 1}))")
+
+
+def count_ids(rows: DataFrame, id_column: str, by: Sequence[str], **conditions: Column) -> DataFrame:
+    """Per group, count the distinct values of the non-null ``id_column`` that meet each named condition."""
+    bit = id_bit(id_column)
+    words = rows.groupBy(*by, id_word(id_column)).agg(
+        *(F.bit_or(F.when(holds, bit).otherwise(0)).alias(name) for name, holds in conditions.items())
+    )
+    return words.groupBy(*by).agg(*(or_zero(F.sum(F.bit_count(name))).alias(name) for name in conditions))
+
+
+def pack_ids(rows: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The set of ids per group, as rows of a ``word`` and its ``bits``."""
+    words = rows.groupBy(*by, id_word(id_column).alias("word"))
+    return words.agg(F.bit_or(id_bit(id_column)).alias("bits"))
 
 
-def count_ids(rows: DataFrame, id_column: str, by: Sequence[str], name: str) -> DataFrame:
-    """Count the distinct values of the non-null ``id_column`` per group, as the column ``name``."""
-    words = rows.groupBy(*by, id_word(id_column)).agg(F.bit_or(id_bit(id_column)).alias("_bits"))
-    return words.groupBy(*by).agg(F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias(name))
+def not_among(rows: DataFrame, id_column: str, packed: DataFrame) -> DataFrame:
+    """The rows whose id is neither null nor in the set that :func:`pack_ids` made."""
+    probes = rows.where(F.col(id_column).isNotNull()).withColumn("_word", id_word(id_column))
+    probed = lookup(probes, packed.selectExpr("word", "bits AS _bits"), {"_word": "word"})
+    return probed.where(or_zero("_bits").bitwiseAND(id_bit(id_column)) == 0).drop("_word", "_bits")

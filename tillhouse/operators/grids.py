@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +29,17 @@ def for_each(rows: DataFrame, choices: Mapping[str, Sequence | Column]) -> DataF
     return rows
 
 
+def fill_gaps(rows: DataFrame, by: Sequence[str], step: str, last: Column, zero: Sequence[str]) -> DataFrame:
+    """Repeat each row for the missing values of ``step``, a date or number, until its group's next row or ``last``.
+
+    The columns ``zero`` are 0 in the added rows. A group has one row per step, so its size is bounded.
+    """
+    until = F.coalesce(F.lead(step).over(Window.partitionBy(*by).orderBy(step)) - 1, last)
+    filled = rows.withColumn("_until", until).withColumn("_step", F.explode(F.sequence(step, "_until")))
+    zeroed = {name: F.when(F.col("_step") == F.col(step), F.col(name)).otherwise(0) for name in zero}
+    return filled.withColumns({**zeroed, step: F.col("_step")}).drop("_until", "_step")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -14,6 +14,11 @@ def cube(*names: str, within: Sequence[str] = ()) -> list[tuple[str, ...]]:
     return [(*within, *subset) for size in range(len(names), -1, -1) for subset in combinations(names, size)]
 
 
+def columns_of(groupings: Sequence[Sequence[str]]) -> list[str]:
+    """Every column that some grouping uses, in order of appearance."""
+    return list(dict.fromkeys(name for grouping in groupings for name in grouping))
+
+
 def with_totals(
     rows: DataFrame, groupings: Sequence[Sequence[str]], total_label: str, *aggregates: Column
 ) -> DataFrame:
@@ -22,7 +27,7 @@ def with_totals(
     Spark copies each row per grouping, so pass rows that are already summed to the finest one. No rows give
     no rows, and a member named like the total fails the job.
     """
-    names = list(dict.fromkeys(name for grouping in groupings for name in grouping))
+    names = columns_of(groupings)
     totalled = [name for name in names if any(name not in grouping for grouping in groupings)]
     members = rows.withColumns({name: member_name(name, total_label) for name in totalled})
     flags = {name: f"_{name}_is_total" for name in totalled}
@@ -35,5 +40,15 @@ def with_totals(
 
 def member_name(name: str, total_label: str) -> Column:
     """The column ``name``, failing the job on a member that readers would take for the total."""
-    problem = f"A {name} is named '{total_label}', which is the label of totals"
-    return F.when(F.col(name) == total_label, F.raise_error(F.lit(problem))).otherwise(F.col(name))
+    problem = F.raise_error(F.lit(_clash(name, total_label)))
+    return F.when(F.col(name) == total_label, problem).otherwise(F.col(name))
+
+
+def refuse_member(members: DataFrame, name: str, total_label: str) -> None:
+    """Raise now if a member would be taken for the total."""
+    if not members.where(F.col(name) == total_label).isEmpty():
+        raise ValueError(_clash(name, total_label))
+
+
+def _clash(name: str, total_label: str) -> str:
+    return f"A {name} is named '{total_label}', which is the label of totals"

@@ -1,0 +1,98 @@
+"""How rules are declared, and how many of them are run with few scans and joins."""
+
+from __future__ import annotations
+
+import operator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.grids import union_all
+from tillhouse.quality.context import BY_OWN_KEY, Context
+from tillhouse.settings import Settings
+from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.schemas import key_of
+
+
+@dataclass(frozen=True)
+class RowRule:
+    """Flags each row of ``table`` for which ``broken``, a column or SQL, is true once its ``needs`` are joined.
+
+    ``shows`` gives the SQL of a finding's columns. ``row_id`` and ``offender`` are the row's key unless it says
+    otherwise, and any other column is the row's own.
+    """
+
+    name: str
+    table: str
+    broken: Column | str
+    needs: Sequence[Context] = ()
+    shows: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class TableRule:
+    """A rule about several rows at once. ``find`` returns its findings, each once and with an ``offender``."""
+
+    name: str
+    find: Callable[[Extracts], DataFrame]
+
+
+Rule = RowRule | TableRule
+
+
+@dataclass(frozen=True, eq=False)
+class RuleSet:
+    """Rules on one theme, and the typed columns that their findings have after ``rule``."""
+
+    columns: Mapping[str, str]
+    rules: Callable[[Settings], list[Rule]]
+
+    def findings(self, extracts: Extracts) -> DataFrame:
+        return run_rules(extracts, self.rules(extracts.settings), self.columns)
+
+
+def run_rules(extracts: Extracts, rules: Iterable[Rule], columns: Mapping[str, str]) -> DataFrame:
+    """One row per violation: ``rule`` and the typed ``columns``.
+
+    A table's row rules share one scan, and one more if some need joins, each of which is then made once.
+    """
+    found: list[DataFrame] = []
+    scans: dict[tuple[str, bool], list[RowRule]] = defaultdict(list)
+    for rule in rules:
+        if isinstance(rule, TableRule):
+            typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
+            found.append(rule.find(extracts).selectExpr(f"'{rule.name}' AS rule", *typed))
+        else:
+            scans[rule.table, bool(rule.needs)].append(rule)
+    if scans:
+        # Copies break the same rules, so only the few flagged rows are shuffled to count them once.
+        flagged = union_all(_scan(extracts, table, group, columns) for (table, _), group in scans.items())
+        found.append(flagged.distinct().select("rule", *columns))
+    return union_all(found)
+
+
+def _scan(extracts: Extracts, table: str, rules: Sequence[RowRule], columns: Mapping[str, str]) -> DataFrame:
+    key = key_of(table)
+    broken = [F.expr(rule.broken) if isinstance(rule.broken, str) else rule.broken for rule in rules]
+    findings = [F.when(is_broken, _finding(rule, key, columns)) for is_broken, rule in zip(broken, rules)]
+    flagged = _with_needs(extracts, table, rules).where(reduce(operator.or_, broken))
+    each = flagged.select(F.col(key).alias("_row"), F.posexplode(F.array(*findings)).alias("_test", "_finding"))
+    return each.where("_finding IS NOT NULL").selectExpr(f"'{table}' AS _table", "_row", "_test", "_finding.*")
+
+
+def _with_needs(extracts: Extracts, table: str, rules: Sequence[RowRule]) -> DataFrame:
+    needs = dict.fromkeys(need for rule in rules for need in rule.needs)
+    rows = extracts.unique(table) if any(need in BY_OWN_KEY for need in needs) else extracts[table]
+    for need in sorted(needs, key=lambda need: need not in BY_OWN_KEY):
+        rows = need(rows, extracts)
+    return rows
+
+
+def _finding(rule: RowRule, key: str, columns: Mapping[str, str]) -> Column:
+    shown = {"row_id": key, "offender": key, **rule.shows}
+    values = ", ".join(f"CAST({shown.get(name, name)} AS {kind}) AS {name}" for name, kind in columns.items())
+    return F.expr(f"struct('{rule.name}' AS rule, {values})")

@@ -62,7 +62,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Materialize ``rows`` and take one aggregate over them in the same pass."""
+    """Materialize ``rows`` and take one aggregate over them in the same pass.
+
+    A retried task may be observed twice, so the aggregate must ignore repeats, as a maximum does.
+    """
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
@@ -81,3 +84,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         for future in finished:
             future.result()
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different Spark actions :func:`concurrently`."""
+    return concurrently(spark, lambda action: action(), actions)

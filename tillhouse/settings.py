@@ -43,6 +43,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.last_day < self.first_day:
             raise ValueError(f"The period ends on {self.last_day}, before it begins on {self.first_day}")
+        if (2, 29) in self.holidays:
+            raise ValueError("29 February can't be a yearly holiday")
 
     @property
     def snapshot(self) -> datetime:

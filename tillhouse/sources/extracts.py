@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.session import concurrently
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
@@ -31,9 +31,12 @@ class Extracts:
         """A table as delivered, copies included."""
         return self._open_table(table)
 
-    def unique(self, table: str) -> DataFrame:
-        """A table with one row per key. Copies collapse before the shuffle, however many there are."""
-        rows = self[table]
+    def unique(self, table: str, where: Column | str | None = None) -> DataFrame:
+        """A table with one row per key. Copies collapse before the shuffle, however many there are.
+
+        Copies are equal, so a condition can be applied before they go, where it reaches the file scan.
+        """
+        rows = self[table] if where is None else self[table].where(where)
         return rows if table in WITHOUT_COPIES else rows.dropDuplicates([key_of(table)])
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> Extracts:

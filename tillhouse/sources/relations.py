@@ -26,13 +26,26 @@ def first_per_order(extracts: Extracts, table: str) -> DataFrame:
     return first.withColumnRenamed("status", f"{table}_status")
 
 
+def with_first(orders: DataFrame, extracts: Extracts, table: str, how: str = "left") -> DataFrame:
+    """Add :func:`first_per_order` to orders without copies. Both sides are already grouped by order."""
+    return orders.join(first_per_order(extracts, table), "order_id", how)
+
+
+def with_last_order(customers: DataFrame, extracts: Extracts) -> DataFrame:
+    """Add ``last_order_at`` to accounts without copies: the time of their latest order of any kind, or null."""
+    latest = extracts["sales_order"].groupBy("customer_id").agg(F.max("order_date").alias("last_order_at"))
+    return customers.join(latest, "customer_id", "left")
+
+
 def with_destination(orders: DataFrame, extracts: Extracts) -> DataFrame:
-    """Add the ``city`` of each order's shipping address and the columns of its province.
+    """Add the ``city`` and ``address_created_at`` of each order's shipping address, and its province's columns.
 
     The province's name and code are ``province`` and ``province_code``. ``province`` is null exactly when the
     address or its province is null or unknown.
     """
-    addresses = extracts.unique("address").select("address_id", "city", "province_id")
+    addresses = extracts.unique("address").selectExpr(
+        "address_id", "city", "province_id", "created_at AS address_created_at"
+    )
     provinces = extracts["province"].withColumnsRenamed({"name": "province", "code": "province_code"})
     return lookup(lookup(orders, addresses, {"shipping_address_id": "address_id"}), provinces, "province_id")
 

@@ -14,7 +14,10 @@ from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.grids import union_all
+from tillhouse.session import scratch_folder
 from tillhouse.sources.csv_files import read_written_csv, write_csv
 from tillhouse.sources.files import Location
 from tillhouse.sources.schemas import ddl
@@ -63,7 +66,7 @@ class Warehouse:
     def tables(self, layer: str) -> list[str]:
         """The names of a layer's tables, without the layer."""
         prefix = f"{layer}/"
-        return sorted(name.removeprefix(prefix) for name in self._tables if name.startswith(prefix))
+        return sorted(name.removeprefix(prefix) for name in list(self._tables) if name.startswith(prefix))
 
     def folders(self, name: str) -> dict[str, str]:
         """Where a table's files lie, by part."""
@@ -79,15 +82,20 @@ class Warehouse:
             return read_written_csv(self.spark, folders, table.schema)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
+    def row_counts(self, *layers: str) -> dict[str, int]:
+        """The size of every table of these layers, as read back in one job."""
+        names = [f"{layer}/{table}" for layer in layers for table in self.tables(layer)]
+        rows = union_all(self.read(name).select(F.lit(number).alias("table")) for number, name in enumerate(names))
+        counts = dict(rows.groupBy("table").count().collect())
+        return {name: counts.get(number, 0) for number, name in enumerate(names)}
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` and return them as stored."""
         return self.register(name, ddl(dict(rows.dtypes)), self._write_whole(name, rows))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table as one more part and return that part as stored."""
-        added = self._write_whole(name, rows)
-        self.register(name, ddl(dict(rows.dtypes)), self._parts(name) | added)
-        return self.read(name, added)
+        return self.extend(name, ddl(dict(rows.dtypes)), self._write_whole(name, rows))
 
     def replace_parts(self, name: str, rows: DataFrame, part: Column, labels: Collection[str]) -> DataFrame:
         """Swap the parts ``labels`` for ``rows``, which ``part`` labels. Other parts keep their files."""
@@ -117,6 +125,11 @@ class Warehouse:
         self._tables[name] = StoredTable(schema, dict(parts))
         return self.read(name)
 
+    def extend(self, name: str, schema: str, folders: Collection[str]) -> DataFrame:
+        """Add Parquet folders already written to a table, and return only their rows."""
+        self.register(name, schema, self._parts(name) | {folder: folder for folder in folders})
+        return self.read(name, folders)
+
     def publish(self, **notes: Any) -> None:
         """Show all writes to readers in one step. ``notes`` are kept with this release and later ones."""
         number, notes = self.release + 1, self.notes | notes
@@ -137,3 +150,8 @@ class Warehouse:
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.release + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in shared scratch space, for results that needn't outlast the application."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -118,13 +118,17 @@ MEMBERS: dict[Dimension, Callable[[Extracts], DataFrame]] = {
 
 
 def build_dimension(dimension: Dimension, extracts: Extracts) -> DataFrame:
-    """A dimension as declared. Members without a fixed key are numbered from 1 in natural key order."""
-    members = MEMBERS[dimension](extracts)
+    """A dimension as declared, with its unknown member if it has one."""
+    members = keyed_members(dimension, MEMBERS[dimension](extracts))
+    return members.unionByName(unknown_member(extracts.spark, dimension)) if dimension.unknown_member else members
+
+
+def keyed_members(dimension: Dimension, members: DataFrame, first_key: int = 1) -> DataFrame:
+    """Members in their declared columns. Those without a fixed key are numbered in natural key order."""
     if dimension.key not in members.columns:
         attributes = members.select(*(name for name in dimension.columns if name != dimension.key))
-        members = number_rows(attributes, list(dimension.natural_key.values()), dimension.key)
-    members = dimension.conform(members)
-    return members.unionByName(unknown_member(extracts.spark, dimension)) if dimension.unknown_member else members
+        members = number_rows(attributes, list(dimension.natural_key.values()), dimension.key, first_key)
+    return dimension.conform(members)
 
 
 def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:

@@ -16,7 +16,7 @@ from tillhouse.functions.measures import SECONDS_PER_DAY, nps_category
 from tillhouse.operators.lookups import lookup
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.relations import first_per_order, with_destination
+from tillhouse.sources.relations import with_destination, with_first
 from tillhouse.star.dimensions import traffic_value
 
 # Rows left out for these reasons would break a constraint of their fact. The other reasons are failed lookups.
@@ -80,8 +80,7 @@ def screen_orders(extracts: Extracts) -> Screening:
     """An order needs exactly one payment, whose method it takes, and a known shipping province."""
 
     def enrich(orders: DataFrame) -> DataFrame:
-        paid = orders.join(first_per_order(extracts, "payment"), "order_id", "left")
-        return with_destination(paid, extracts).withColumns(
+        return with_destination(with_first(orders, extracts, "payment"), extracts).withColumns(
             {
                 "date_key": date_key("order_date"),
                 "order_timestamp": F.col("order_date"),

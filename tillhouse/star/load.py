@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,59 +21,71 @@ from tillhouse.star.facts import CONSTRAINT_REASONS
 from tillhouse.star.model import DIMENSIONS, FACTS, ORDERS, UNKNOWN_KEY, Dimension, Fact
 from tillhouse.star.views import StoredStar, screen
 
+# The labels of a fact's parts that aren't months.
+WHOLE = "whole"
 REJECTED = "rejected"
 
 
 def load_star(
     extracts: Extracts,
     warehouse: Warehouse,
-    tables: Collection[Dimension | Fact] = (*DIMENSIONS, *FACTS),
+    facts: Collection[Fact] = FACTS,
+    dimensions: Collection[Dimension] = DIMENSIONS,
     *,
     strict: bool = False,
     by_month: bool = False,
 ) -> StoredStar:
-    """Write ``tables`` and all that they refer to, stopping at the first failed check. The caller publishes.
+    """Write the star, or a part of it, stopping at the first failed check. The caller publishes.
 
-    Source rows that can't enter their fact go to the quarantine. In ``strict`` mode, one that would break a
+    Facts are keyed to the ``dimensions`` loaded with them, and those that belong to an order bring the order fact
+    along. Source rows that can't enter their fact go to the quarantine. In ``strict`` mode, one that would break a
     constraint fails the load instead. ``by_month`` spends a shuffle on storing each month of a fact apart, which
     lets date filters skip files and merges rewrite only the months they touch.
     """
-    order_details = [fact for fact in FACTS if fact in tables and fact.belongs_to_order]
-    wanted = {*tables, ORDERS} if order_details else set(tables)
-    standalone = [fact for fact in FACTS if fact in wanted and not fact.belongs_to_order]
-    wanted.update(parent for fact in standalone + order_details for parent in fact.parents.values())
-
-    star = StoredStar(warehouse, extracts.settings)
-    dimensions = [dimension for dimension in DIMENSIONS if dimension in wanted]
-    concurrently(star.spark, partial(_load_dimension, extracts, star), dimensions)
-    for group in (standalone, order_details):
-        concurrently(star.spark, partial(_load_fact, extracts, star, strict, by_month), group)
-    return star
-
-
-def _load_dimension(extracts: Extracts, star: StoredStar, dimension: Dimension) -> None:
-    stored = star.warehouse.write(f"star/{dimension.name}", build_dimension(dimension, extracts))
-    enforce([violations(dimension, stored)])
-
-
-def _load_fact(extracts: Extracts, star: StoredStar, strict: bool, by_month: bool, fact: Fact) -> None:
-    """Write a fact and its quarantine as parts of one job, so that the joins behind them run once."""
-    warehouse, source_columns = star.warehouse, EXTRACT_COLUMNS[fact.source]
-    evidence = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in source_columns if name not in fact.columns)
-    rows = fact.conform(judged_with_keys(fact, extracts, star), *evidence, "reason")
-    part = F.when(F.col("reason").isNotNull(), REJECTED).otherwise(key_month("date_key") if by_month else "all")
-    parts = warehouse.write_parts(f"star/{fact.name}", rows, part, gather=by_month)
-
-    rejected = {REJECTED: parts.pop(REJECTED)} if REJECTED in parts else {}
-    quarantine = warehouse.register(f"quarantine/{fact.source}", ddl({**source_columns, "reason": TEXT}), rejected)
-    if strict:
-        refuse_broken_constraints(fact, quarantine)
-    check_fact(fact, warehouse.register(f"star/{fact.name}", ddl(fact.columns), parts), star)
-
-
-def judged_with_keys(fact: Fact, extracts: Extracts, star: StoredStar) -> DataFrame:
-    """Every source row of a fact with its surrogate keys, and the ``reason`` why it is left out, if any."""
-    rows = screen(fact, extracts, star).judged()
+    order_details = [fact for fact in facts if fact.belongs_to_order]
+    standalone = [fact for fact in facts if not fact.belongs_to_order]
+    if order_details and ORDERS not in standalone:
+        standalone.append(ORDERS)
+
+    load = _Load(extracts, StoredStar(warehouse, extracts.settings), dimensions, strict, by_month)
+    concurrently(extracts.spark, load.dimension, dimensions)
+    concurrently(extracts.spark, load.fact, standalone)
+    concurrently(extracts.spark, load.fact, order_details)
+    return load.star
+
+
+@dataclass(frozen=True)
+class _Load:
+    extracts: Extracts
+    star: StoredStar
+    dimensions: Collection[Dimension]
+    strict: bool
+    by_month: bool
+
+    def dimension(self, dimension: Dimension) -> None:
+        stored = self.star.warehouse.write(f"star/{dimension.name}", build_dimension(dimension, self.extracts))
+        enforce([violations(dimension, stored)])
+
+    def fact(self, fact: Fact) -> None:
+        """Write a fact and its quarantine as parts of one job, so that the joins behind them run once."""
+        warehouse, source, stored = self.star.warehouse, EXTRACT_COLUMNS[fact.source], fact.keyed_to(self.dimensions)
+        evidence = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in source if name not in stored.columns)
+        rows = with_keys(screen(fact, self.extracts, self.star).judged(), stored, self.star)
+        loaded_part = key_month("date_key") if self.by_month else WHOLE
+        part = F.when(F.col("reason").isNotNull(), REJECTED).otherwise(loaded_part)
+        parts = warehouse.write_parts(
+            f"star/{fact.name}", stored.conform(rows, *evidence, "reason"), part, gather=self.by_month
+        )
+
+        rejected = {REJECTED: parts.pop(REJECTED)} if REJECTED in parts else {}
+        quarantine = warehouse.register(f"quarantine/{fact.source}", ddl({**source, "reason": TEXT}), rejected)
+        if self.strict:
+            refuse_broken_constraints(fact, quarantine)
+        check_fact(stored, warehouse.register(f"star/{fact.name}", ddl(stored.columns), parts), self.star)
+
+
+def with_keys(rows: DataFrame, fact: Fact, star: StoredStar) -> DataFrame:
+    """Add those of a fact's surrogate keys that its screened source rows don't have yet."""
     present = set(rows.columns)
     for key, dimension in fact.parents.items():
         if key not in present:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from tillhouse.codes import SCORE_RANGE
 from tillhouse.operators.constraints import TableSpec
@@ -39,6 +39,11 @@ class Fact(TableSpec):
         """Whether rows need a loaded order and take their keys from it."""
         return "order_id" in self.columns and self.key != "order_id"
 
+    def keyed_to(self, dimensions: Collection[Dimension]) -> Fact:
+        """This fact without its keys to any other dimensions."""
+        dropped = {key for key, parent in self.parents.items() if parent not in dimensions}
+        return replace(self, columns={name: kind for name, kind in self.columns.items() if name not in dropped})
+
 
 DATE = Dimension(
     name="dim_date",

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.grids import union_all
-from tillhouse.session import scratch_folder
+from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.extracts import open_extracts
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import scratch_warehouse
 from tillhouse.star import model, reconcile
 from tillhouse.star.load import load_rejects, load_star
 from tillhouse.star.model import Dimension, Fact
 from tillhouse.star.views import StoredStar, live_star
 
+# The other dimensions admit every row, so an audit of what the load leaves out can do without them.
+SCREENING_DIMENSIONS = (model.DATE, model.PRODUCT)
+FIRST_CHRONOLOGICAL_ID = 11_000_000_000
+
 
-def scratch_star(spark: SparkSession, folder: str, *tables: Dimension | Fact) -> StoredStar:
-    """Load, check and publish ``tables``, with all they refer to, in a new scratch warehouse."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "star"))
-    star = load_star(open_extracts(spark, folder), warehouse, tables)
-    warehouse.publish()
+def scratch_star(
+    spark: SparkSession, folder: str, facts: Collection[Fact], dimensions: Collection[Dimension]
+) -> StoredStar:
+    """Load, check and publish a part of the star in a new scratch warehouse."""
+    star = load_star(open_extracts(spark, folder), scratch_warehouse(spark), facts, dimensions)
+    star.warehouse.publish()
     return star
 
 
 def _dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
-    return scratch_star(spark, folder, dimension).dimension(dimension)
+    return scratch_star(spark, folder, [], [dimension]).dimension(dimension)
 
 
 def _fact(spark: SparkSession, folder: str, fact: Fact) -> DataFrame:
-    return scratch_star(spark, folder, fact).fact(fact)
+    return scratch_star(spark, folder, [fact], set(fact.parents.values())).fact(fact)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,13 +70,19 @@ def code_dimensions(spark: SparkSession, folder: str) -> DataFrame:
         model.PAYMENT_METHOD: ["method AS code", "method_name AS name"],
         model.ORDER_STATUS: ["status AS code", "description AS name", "is_sale"],
     }
-    star = scratch_star(spark, folder, *shown)
+    star = scratch_star(spark, folder, [], shown)
     return union_all(
         star.dimension(table).selectExpr(f"'{table.name}' AS dimension", f"{table.key} AS member_key", *columns)
         for table, columns in shown.items()
     )
 
 
+def chronological_session_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free session ids that follow the start time, where the source's own follow arrival."""
+    sessions = open_extracts(spark, folder).unique("web_session").select("session_id", "started_at")
+    return number_rows(sessions, ["started_at", "session_id"], "chronological_id", FIRST_CHRONOLOGICAL_ID)
+
+
 def fact_sales_order(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact: keys, sale flag and amounts."""
     return _fact(spark, folder, model.ORDERS)
@@ -102,12 +115,13 @@ def fact_nps(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every source row that the load quarantines, and why."""
-    return load_rejects(scratch_star(spark, folder, *model.FACTS))
+    return load_rejects(scratch_star(spark, folder, model.FACTS, SCREENING_DIMENSIONS))
 
 
 def reconcile_source_to_star(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored fact beside its source, by row count and amount."""
-    return reconcile.source_to_star(open_extracts(spark, folder), scratch_star(spark, folder, *model.FACTS))
+    star = scratch_star(spark, folder, model.FACTS, SCREENING_DIMENSIONS)
+    return reconcile.source_to_star(open_extracts(spark, folder), star)
 
 
 def star_integrity_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,8 @@ def source_to_star(extracts: Extracts, star: StoredStar) -> DataFrame:
 def calendar_coverage(extracts: Extracts, calendar: DataFrame) -> DataFrame:
     """Add ``source_orders`` to the calendar dimension, which shows the days that the extract misses."""
     orders = extracts["sales_order"].select("order_id", day_of("order_date").alias("full_date"))
-    covered = calendar.join(count_ids(orders, "order_id", ["full_date"], "source_orders"), "full_date", "left")
+    counts = count_ids(orders, "order_id", ["full_date"], source_orders=F.lit(True))
+    covered = calendar.join(counts, "full_date", "left")
     return covered.select(*calendar.columns, or_zero("source_orders").alias("source_orders"))
 
 
@@ -105,7 +106,5 @@ def integrity_counts(star: Star) -> DataFrame:
 
 
 def _without_customer(star: Star, fact: Fact, check_name: str) -> DataFrame:
-    rows = star.fact(fact, copies_allowed=True)
-    per_customer = count_ids(rows, fact.key, star.keys_for("known_customer_id"), "rows")
-    unknown = star.describe(per_customer, "known_customer_id").where("known_customer_id IS NULL")
-    return unknown.agg(F.lit(check_name).alias("check_name"), or_zero(F.sum("rows")).alias("row_count"))
+    unknown = star.tally(fact, ["known_customer_id"], row_count=F.lit(True)).where("known_customer_id IS NULL")
+    return unknown.agg(F.lit(check_name).alias("check_name"), or_zero(F.sum("row_count")).alias("row_count"))

@@ -1,0 +1,18 @@
+-- The functions that every definition may use.
+CREATE OR REPLACE TEMP MACRO cents(amount) AS ifnull(amount, 0)::DECIMAL(22, 2);
+CREATE OR REPLACE TEMP MACRO rounded(part, whole, digits) AS
+    sign(part) * ((abs(part * 100)::HUGEINT * (2 * 10 ** digits)::HUGEINT + 100 * whole) // nullif(200 * whole, 0))
+    / 10 ** digits;
+CREATE OR REPLACE TEMP MACRO holiday(day) AS strftime(day, '%m-%d') IN ('01-01', '05-01', '12-25');
+CREATE OR REPLACE TEMP MACRO business_days(first, last) AS [
+    day::DATE FOR day IN generate_series(first, last, INTERVAL 1 DAY) IF isodow(day) < 6 AND NOT holiday(day)
+];
+CREATE OR REPLACE TEMP MACRO campaign_pct(day) AS CASE
+    WHEN day BETWEEN '2024-05-13' AND '2024-05-15' OR day BETWEEN '2025-05-12' AND '2025-05-14' THEN 20
+    WHEN day BETWEEN '2024-11-04' AND '2024-11-06' OR day BETWEEN '2024-11-29' AND '2024-12-01' THEN 15
+    ELSE 0 END;
+CREATE OR REPLACE TEMP MACRO ships_free(day) AS campaign_pct(day) = 20 OR day BETWEEN '2024-11-04' AND '2024-11-06';
+CREATE OR REPLACE TEMP MACRO delay(day) AS CASE
+    WHEN day BETWEEN '2024-07-01' AND '2024-08-31' THEN [2, 5]
+    WHEN ships_free(day) OR day BETWEEN '2024-12-10' AND '2024-12-24' THEN [1, 2]
+    ELSE [0, 0] END;

@@ -137,6 +137,12 @@ product_cells AS (
            rank() OVER (PARTITION BY i.month, i.channel, i.province ORDER BY sum(line_total) DESC) AS rank
     FROM sold_items AS i GROUP BY product, category, CUBE (i.month, i.channel, i.province)
 ),
+product_months AS (
+    SELECT month, product, sum(quantity) AS month_units, sum(line_total) AS month_revenue,
+           rank() OVER (PARTITION BY month ORDER BY sum(line_total) DESC) AS month_rank
+    FROM sold_items GROUP BY month, product
+),
 month_choices AS (SELECT month FROM months UNION SELECT 'All'),
 channel_choices AS (SELECT channel FROM channels UNION SELECT 'All'),
-province_choices AS (SELECT name AS province FROM province UNION SELECT 'All')
+province_choices AS (SELECT name AS province FROM province UNION SELECT 'All'),
+selections AS (FROM month_choices JOIN channel_choices ON true JOIN province_choices ON true)

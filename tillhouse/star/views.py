@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse import codes
 from tillhouse.functions.dates import is_weekend, key_date, key_month
 from tillhouse.functions.text import label
+from tillhouse.operators.counting import count_ids
 from tillhouse.operators.lookups import lookup
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.extracts import Extracts, open_extracts
@@ -27,9 +28,6 @@ from tillhouse.star.model import Dimension, Fact
 
 # What a fact row can be described by: the dimension and its column. The known ids are null for unknown members.
 ATTRIBUTES: dict[str, tuple[Dimension, str]] = {
-    "date": (model.DATE, "full_date"),
-    "month": (model.DATE, "year_month"),
-    "is_weekend": (model.DATE, "is_weekend"),
     "channel": (model.CHANNEL, "name"),
     "province": (model.PROVINCE, "name"),
     "province_code": (model.PROVINCE, "code"),
@@ -46,16 +44,22 @@ ATTRIBUTES: dict[str, tuple[Dimension, str]] = {
     "known_store_id": (model.STORE, "store_id"),
 }
 
+# An attribute that needs no join: the fact column that it follows from, and how.
+Formula = tuple[str, Callable[[str], Column]]
+CALENDAR_FORMULAS: dict[str, Formula] = {
+    "date": ("date_key", key_date),
+    "month": ("date_key", key_month),
+    "is_weekend": ("date_key", lambda key: is_weekend(key_date(key))),
+}
+
 
 class Star(ABC):
-    """Dimensions and facts, wherever they come from."""
+    """Dimensions and facts, wherever they come from.
 
-    # Attributes that follow from a fact's own columns and so need no join. A date key spells its date.
-    formulas: Mapping[str, Callable[[], Column]] = {
-        "date": lambda: key_date("date_key"),
-        "month": lambda: key_month("date_key"),
-        "is_weekend": lambda: is_weekend(key_date("date_key")),
-    }
+    Besides :data:`ATTRIBUTES` and the calendar's, sessions have ``login_id``: their customer's id, known or not.
+    """
+
+    formulas: Mapping[str, Formula]
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
@@ -67,15 +71,15 @@ class Star(ABC):
 
     @abstractmethod
     def fact(self, fact: Fact, *, sales_only: bool = False, copies_allowed: bool = False) -> DataFrame:
-        """A fact's rows. ``copies_allowed`` says that the caller counts distinct values anyway."""
+        """A fact's rows. ``copies_allowed`` says that repeated rows can't change the caller's result."""
 
     @abstractmethod
     def link(self, dimension: Dimension) -> Mapping[str, str]:
         """The fact columns that point at a dimension's member, mapped to the dimension's own."""
 
-    def keys_for(self, *attributes: str) -> list[str]:
-        """The fact columns to group by in order to :meth:`describe` the groups instead of every row."""
-        return list(dict.fromkeys(key for name in attributes for key in self.link(ATTRIBUTES[name][0])))
+    @abstractmethod
+    def _count(self, rows: DataFrame, fact: Fact, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        """Count fact rows, read with copies allowed, once each."""
 
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add ``attributes`` to fact rows, joining only the dimensions that this takes."""
@@ -85,7 +89,8 @@ class Star(ABC):
             if name in present:
                 continue
             if name in self.formulas:
-                rows = rows.withColumn(name, self.formulas[name]())
+                source, formula = self.formulas[name]
+                rows = rows.withColumn(name, formula(source))
             else:
                 dimension, column = ATTRIBUTES[name]
                 joined[dimension].append(f"{column} AS {name}")
@@ -94,30 +99,61 @@ class Star(ABC):
             rows = lookup(rows, self.dimension(dimension).selectExpr(*link.values(), *columns), link)
         return rows
 
-    def orders(self, *attributes: str) -> DataFrame:
+    def summarize(self, rows: DataFrame, attributes: Sequence[str], *measures: Column) -> DataFrame:
+        """Aggregate fact rows by the keys behind ``attributes``, so that dimensions meet groups instead of rows.
+
+        Members that share a name are still apart in the result, for the caller to add up.
+        """
+        rows, keys = self._grouping(rows, attributes)
+        return self.describe(rows.groupBy(*keys).agg(*measures), *attributes)
+
+    def tally(self, fact: Fact, attributes: Sequence[str], **conditions: Column) -> DataFrame:
+        """Like :meth:`summarize`, counting the rows of a fact that meet each named condition."""
+        rows, keys = self._grouping(self.fact(fact, copies_allowed=True), attributes)
+        return self.describe(self._count(rows, fact, keys, conditions), *attributes)
+
+    def _grouping(self, rows: DataFrame, attributes: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        present = set(rows.columns)
+        keys: list[str] = []
+        for name in attributes:
+            if name in present:
+                keys.append(name)
+            else:
+                keys += [self.formulas[name][0]] if name in self.formulas else self.link(ATTRIBUTES[name][0])
+        if CALENDAR_FORMULAS.keys() & attributes == {"month"}:
+            rows = rows.withColumn("date_key", F.expr("date_key - date_key % 100 + 1"))
+        return rows, list(dict.fromkeys(keys))
+
+    def orders(self) -> DataFrame:
         """Loaded orders of every status."""
-        return self.describe(self.fact(model.ORDERS), *attributes)
+        return self.fact(model.ORDERS)
 
-    def sales(self, *attributes: str) -> DataFrame:
+    def sales(self) -> DataFrame:
         """Loaded orders that are paid or fulfilled."""
-        return self.describe(self.fact(model.ORDERS, sales_only=True), *attributes)
+        return self.fact(model.ORDERS, sales_only=True)
 
-    def sold_items(self, *attributes: str) -> DataFrame:
+    def sold_items(self) -> DataFrame:
         """The lines of sales."""
-        return self.describe(self.fact(model.ITEMS, sales_only=True), *attributes)
+        return self.fact(model.ITEMS, sales_only=True)
 
-    def deliveries(self, *attributes: str) -> DataFrame:
+    def deliveries(self) -> DataFrame:
         """Shipments whose status is delivered, under their order's date, channel and province."""
-        return self.describe(self.fact(model.SHIPMENTS).where(F.col("status") == "DELIVERED"), *attributes)
+        return self.fact(model.SHIPMENTS).where(F.col("status") == "DELIVERED")
 
-    def answers(self, *attributes: str) -> DataFrame:
-        """Survey answers."""
-        return self.describe(self.fact(model.ANSWERS), *attributes)
+    def logins(self, *, copies_allowed: bool = True) -> DataFrame:
+        """The sessions that have a ``login_id``."""
+        sessions = self.fact(model.SESSIONS, copies_allowed=copies_allowed)
+        return self.describe(sessions.where("is_logged_in"), "login_id")
 
 
 class StoredStar(Star):
     """The star of a warehouse, whose facts point at dimensions by surrogate keys."""
 
+    formulas = {
+        **CALENDAR_FORMULAS,
+        "login_id": ("active_user_key", lambda key: F.expr(f"IF(left({key}, 1) = 'C', bigint(substr({key}, 2)), NULL)")),
+    }
+
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> None:
         super().__init__(warehouse.spark, settings)
         self.warehouse = warehouse
@@ -132,6 +168,9 @@ class StoredStar(Star):
     def link(self, dimension: Dimension) -> Mapping[str, str]:
         return {dimension.key: dimension.key}
 
+    def _count(self, rows: DataFrame, fact: Fact, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
+
     def quarantine(self, fact: Fact) -> DataFrame:
         """The source rows that a fact left out, whole and with their ``reason``."""
         return self.warehouse.read(f"quarantine/{fact.source}")
@@ -141,9 +180,10 @@ class LiveStar(Star):
     """The star as a view of the extracts. Nothing is stored, so natural keys stand in for surrogate ones."""
 
     formulas = {
-        **Star.formulas,
-        "method_name": lambda: label("method", codes.PAYMENT_METHODS),
-        "source_name": lambda: label("traffic_source", codes.TRAFFIC_SOURCES),
+        **CALENDAR_FORMULAS,
+        "login_id": ("customer_id", lambda key: F.col(key)),
+        "method_name": ("method", lambda code: label(code, codes.PAYMENT_METHODS)),
+        "source_name": ("traffic_source", lambda code: label(code, codes.TRAFFIC_SOURCES)),
     }
 
     def __init__(self, extracts: Extracts) -> None:
@@ -161,6 +201,9 @@ class LiveStar(Star):
     def link(self, dimension: Dimension) -> Mapping[str, str]:
         return dimension.natural_key
 
+    def _count(self, rows: DataFrame, fact: Fact, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        return count_ids(rows, fact.key, keys, **conditions)
+
 
 def screen(fact: Fact, extracts: Extracts, star: Star, *, sales_only: bool = False) -> facts.Screening:
     """The screening of a fact's source, against the orders and products of ``star`` where it needs them."""
