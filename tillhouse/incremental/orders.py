@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_month
+from tillhouse.operators.constraints import enforce
 from tillhouse.operators.lookups import lookup
 from tillhouse.session import materialize_and_measure
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.facts import loaded_orders
-from tillhouse.star.load import WHOLE, check_fact, with_keys
+from tillhouse.star.load import WHOLE, fact_violations, with_keys
 from tillhouse.star.model import ORDER_STATUS, ORDERS
 from tillhouse.star.views import StoredStar
 
@@ -49,7 +50,7 @@ def merge_orders(delivery: Extracts, star: StoredStar) -> Merge:
         parts = [*months, WHOLE]
         kept = warehouse.read(FACT, parts).join(changes.select("order_id"), "order_id", "left_anti")
         warehouse.replace_parts(FACT, kept.unionByName(ORDERS.conform(changes)), key_month("date_key"), parts)
-        check_fact(ORDERS, warehouse.read(FACT, months), star)
+        enforce([fact_violations(ORDERS, warehouse.read(FACT, months), star)])
         warehouse.publish()
     return Merge(months, changes)
 

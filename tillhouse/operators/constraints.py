@@ -18,12 +18,15 @@ class ConstraintError(ValueError):
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class TableSpec:
-    """A table's declared columns and rules. The first column is its primary key; all keys are integers."""
+    """A table's declared columns and rules. The first column is its primary key; all keys are integers.
+
+    ``out_of_range`` gives the SQL comparison that a column's forbidden values meet, such as ``<= 0``.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
-    ranges: Mapping[str, str] = field(default_factory=dict)
+    out_of_range: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> str:
@@ -36,41 +39,52 @@ class TableSpec:
 
 
 def violations(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """One row per broken constraint: ``table_name``, ``constraint`` and its number of ``violations``.
+    """Rows of ``table_name``, a broken ``constraint`` and a number of ``violations``; none for a sound table.
 
     ``parents`` maps each foreign key to the table that has a key column of the same name.
     """
-    found = _bad_values(spec, rows).unionByName(_bad_keys(spec, rows, parents or {}))
-    counted = found.groupBy("constraint").agg(F.sum("violations").alias("violations"))
-    return counted.select(F.lit(spec.name).alias("table_name"), "constraint", "violations")
+    found = union_all([*_bad_values(spec, rows), _bad_keys(spec, rows, parents or {})])
+    return found.selectExpr(f"'{spec.name}' AS table_name", "`constraint`", "violations")
 
 
 def enforce(found: Iterable[DataFrame]) -> None:
-    """Raise if any of these :func:`violations` has a row. There is one row per constraint at most."""
-    if broken := sorted(union_all(found).collect()):
-        raise ConstraintError("; ".join(f"{table}: {rule} broken {count} times" for table, rule, count in broken))
-
-
-def _bad_values(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Nulls and values out of range. Parquet statistics let the filter skip every sound row group unread."""
-    faults = {f"required {name}": f"`{name}` IS NULL" for name in spec.columns if name not in spec.optional}
-    faults |= {f"range of {name}": f"NOT (`{name}` {bounds})" for name, bounds in spec.ranges.items()}
-    names = ", ".join(f"IF({fault}, '{constraint}', NULL)" for constraint, fault in faults.items())
-    return rows.where(" OR ".join(faults.values())).selectExpr(
-        f"explode(array_compact(array({names}))) AS `constraint`", "1L AS violations"
-    )
+    """Raise if any of these :func:`violations` has a row, naming each broken constraint once."""
+    if found := list(found):
+        broken = union_all(found).groupBy("table_name", "constraint").sum("violations").collect()
+        if problems := [f"{table}: {rule} broken {count} times" for table, rule, count in sorted(broken)]:
+            raise ConstraintError("; ".join(problems))
+
+
+def _bad_values(spec: TableSpec, rows: DataFrame) -> Iterable[DataFrame]:
+    """Nulls and values out of range. Parquet statistics let a filter skip every sound row group unread.
+
+    Spark can't hand Parquet a filter that mentions a wall-clock time, so those columns get a scan of their own.
+    """
+    faults = [(name, f"required {name}", "IS NULL") for name in spec.columns if name not in spec.optional]
+    faults += [(name, f"range of {name}", fault) for name, fault in spec.out_of_range.items()]
+    for on_times in (False, True):
+        tests = {
+            constraint: f"`{name}` {fault}"
+            for name, constraint, fault in faults
+            if (spec.columns[name] == "timestamp_ntz") == on_times
+        }
+        if tests:
+            names = ", ".join(f"IF({test}, '{constraint}', NULL)" for constraint, test in tests.items())
+            broken = rows.where(" OR ".join(tests.values()))
+            yield broken.selectExpr(f"explode(array_compact(array({names}))) AS `constraint`", "1L AS violations")
 
 
 def _bad_keys(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated primary keys and foreign key values without a parent, all in one aggregation and no join."""
-    used = rows.unpivot([], [spec.key, *parents], "key", "value").withColumn("offered", F.lit(False))
+    keys = [spec.key, *parents]
+    used = rows.selectExpr(f"posexplode(array({', '.join(f'bigint(`{key}`)' for key in keys)})) AS (key, value)")
     offered = (
-        parent.selectExpr(f"'{key}' AS key", f"`{key}` AS value", "true AS offered")
+        parent.selectExpr(f"{keys.index(key)} AS key", f"`{key}` AS value", "true AS offered")
         for key, parent in parents.items()
     )
     bit, is_offered = id_bit("value"), F.col("offered")
     words = (
-        union_all([used, *offered])
+        union_all([used.withColumn("offered", F.lit(False)), *offered])
         .where("value IS NOT NULL")
         .groupBy("key", id_word("value"))
         .agg(
@@ -79,7 +93,8 @@ def _bad_keys(spec: TableSpec, rows: DataFrame, parents: Mapping[str, DataFrame]
             F.bit_or(F.when(is_offered, bit).otherwise(0)).alias("known"),
         )
     )
+    names = ", ".join([f"'primary key {spec.key}'", *(f"'foreign key {key}'" for key in parents)])
     return words.selectExpr(
-        f"concat(IF(key = '{spec.key}', 'primary key ', 'foreign key '), key) AS `constraint`",
-        f"IF(key = '{spec.key}', uses - bit_count(used), bit_count(used & ~known)) AS violations",
+        f"array({names})[key] AS `constraint`",
+        "IF(key = 0, uses - bit_count(used), bit_count(used & ~known)) AS violations",
     ).where("violations > 0")

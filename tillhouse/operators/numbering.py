@@ -33,6 +33,12 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
     return placed.select(*rows.columns, number.alias(name))
 
 
+def number_few_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """:func:`number_rows` for a short list, such as the provinces, which one task sorts without storing it."""
+    ordered = rows.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order_by))
+    return ordered.withColumn(name, F.monotonically_increasing_id() + start)
+
+
 def _rows_before(placed: DataFrame) -> DataFrame:
     """How many rows precede each range: one row per shuffle partition at most."""
     ranges, sizes = zip(*sorted(placed.groupBy("_range").count().collect()))

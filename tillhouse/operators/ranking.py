@@ -23,7 +23,9 @@ def with_rank(rows: DataFrame, by: Sequence[str], value: str, name: str, *, larg
     tasks. Neither ``by`` nor ``value`` may be null.
     """
     if largest_group <= ROWS_PER_TASK:
-        return rows.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value))).cast("bigint"))
+        # A wide decimal is slow to compare, so the nearest double settles all but ties and near ties.
+        order = Window.partitionBy(*by).orderBy(F.col(value).cast("double").desc(), F.desc(value))
+        return rows.withColumn(name, F.rank().over(order).cast("bigint"))
     rows = materialize(rows)
     ranks = _ranks_of_values(rows, by, value).withColumnRenamed("_rank", name)
     return lookup(rows, ranks, {column: column for column in (*by, value)})

@@ -75,6 +75,17 @@ def run_rules(extracts: Extracts, rules: Iterable[Rule], columns: Mapping[str, s
     return union_all(found)
 
 
+def independent_groups(rules: Iterable[Rule]) -> list[list[Rule]]:
+    """Split rules into groups that lose no shared work by running as jobs of their own.
+
+    Adaptive execution plans a whole query anew after each of its stages, which is slow for one of seventy rules.
+    """
+    groups: dict[str, list[Rule]] = defaultdict(list)
+    for rule in rules:
+        groups[rule.table if isinstance(rule, RowRule) else rule.name.partition(":")[0]].append(rule)
+    return sorted(groups.values(), key=len, reverse=True)
+
+
 def _scan(extracts: Extracts, table: str, rules: Sequence[RowRule], columns: Mapping[str, str]) -> DataFrame:
     key = key_of(table)
     broken = [F.expr(rule.broken) if isinstance(rule.broken, str) else rule.broken for rule in rules]

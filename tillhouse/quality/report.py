@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.grids import literal_table, union_all
 from tillhouse.quality import accounting, fulfilment, integrity, timing
-from tillhouse.quality.engine import Rule, run_rules
-from tillhouse.session import materialize
+from tillhouse.quality.engine import Rule, independent_groups, run_rules
+from tillhouse.session import concurrently, materialize
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.schemas import TEXT
@@ -44,7 +44,11 @@ def validation_report(extracts: Extracts, rules: Sequence[Rule] | None = None) -
     most rows break gathers in no one place.
     """
     rules = all_rules(extracts.settings) if rules is None else rules
-    found = materialize(run_rules(extracts, rules, {"offender": TEXT}))
+
+    def store_findings(group: Sequence[Rule]) -> DataFrame:
+        return materialize(run_rules(extracts, group, {"offender": TEXT}))
+
+    found = union_all(concurrently(extracts.spark, store_findings, independent_groups(rules)))
     offenders = found.where("offender IS NOT NULL").distinct()
     place = F.row_number().over(Window.partitionBy("rule").orderBy("offender"))
     samples = offenders.withColumn("place", place).where(F.col("place") <= SAMPLES)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.session import concurrently
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.csv_files import read_typed_csv
 from tillhouse.sources.files import Location
-from tillhouse.sources.schemas import EXTRACT_COLUMNS, ExtractError, ddl, key_of
+from tillhouse.sources.schemas import EXTRACT_COLUMNS, ExtractError, ddl
 
 # These are extracted in one piece. The others come in overlapping pages, so a row may arrive several times.
 WITHOUT_COPIES = ("province", "product_category", "store", "product")
@@ -32,17 +33,30 @@ class Extracts:
         return self._open_table(table)
 
     def unique(self, table: str, where: Column | str | None = None) -> DataFrame:
-        """A table with one row per key. Copies collapse before the shuffle, however many there are.
-
-        Copies are equal, so a condition can be applied before they go, where it reaches the file scan.
-        """
+        """A table with one row per key. Copies are equal, so a condition is applied first, at the file scan."""
         rows = self[table] if where is None else self[table].where(where)
-        return rows if table in WITHOUT_COPIES else rows.dropDuplicates([key_of(table)])
+        return rows if table in WITHOUT_COPIES else without_copies(rows)
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> Extracts:
         """These extracts with other rows in place of some tables, such as a later batch of orders."""
         return Extracts(self.spark, lambda name: tables[name] if name in tables else self[name], self.settings)
 
+    def filtered(self, table: str, condition: Column | str) -> Extracts:
+        """These extracts with only those rows of one table that meet a condition."""
+        return self.replacing({table: self[table].where(condition)})
+
+
+def without_copies(rows: DataFrame, code_lists: Mapping[str, Collection[str]] | None = None) -> DataFrame:
+    """One row per value of the first column. Copies collapse before the shuffle, however many there are.
+
+    Spark sorts instead of hashing if it has to keep text, so columns known to hold only the values of their
+    ``code_lists`` travel as positions in them.
+    """
+    lists = {name: F.lit(list(values)) for name, values in (code_lists or {}).items()}
+    coded = rows.withColumns({name: F.array_position(values, F.col(name)).cast("int") for name, values in lists.items()})
+    unique = coded.dropDuplicates(rows.columns[:1])
+    return unique.withColumns({name: F.get(values, F.col(name) - 1) for name, values in lists.items()})
+
 
 def open_extracts(
     spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS, *, verify: bool = False

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import date_key, is_weekend, month_of, period_day
 from tillhouse.functions.text import label
 from tillhouse.operators.grids import literal_table
 from tillhouse.operators.hierarchy import flatten_hierarchy
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.numbering import number_few_rows, number_rows
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.relations import store_locations
@@ -127,7 +127,8 @@ def keyed_members(dimension: Dimension, members: DataFrame, first_key: int = 1)
     """Members in their declared columns. Those without a fixed key are numbered in natural key order."""
     if dimension.key not in members.columns:
         attributes = members.select(*(name for name in dimension.columns if name != dimension.key))
-        members = number_rows(attributes, list(dimension.natural_key.values()), dimension.key, first_key)
+        number = number_few_rows if dimension.fixed_size else number_rows
+        members = number(attributes, list(dimension.natural_key.values()), dimension.key, first_key)
     return dimension.conform(members)
 
 

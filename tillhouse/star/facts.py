@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from tillhouse.functions.dates import date_key, in_period, seconds_between
 from tillhouse.functions.measures import SECONDS_PER_DAY, nps_category
 from tillhouse.operators.lookups import lookup
 from tillhouse.settings import Settings
-from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.extracts import Extracts, without_copies
 from tillhouse.sources.relations import with_destination, with_first
 from tillhouse.star.dimensions import traffic_value
 
@@ -36,26 +36,25 @@ class Check:
 class Screening:
     """A fact's source ``rows`` as delivered, the ``checks`` on them by precedence, and what they gain.
 
-    ``enrich`` joins what the checks need and derives the fact's own columns.
+    ``enrich`` joins what the checks need and derives the fact's own columns. ``code_lists`` are the values that
+    the checks leave a text column.
     """
 
     rows: DataFrame
     checks: Sequence[Check]
     enrich: Callable[[DataFrame], DataFrame]
+    code_lists: Mapping[str, Collection[str]] = field(default_factory=dict)
 
     def admitted(self, *, keep_copies: bool = False) -> DataFrame:
         """The rows that pass. Checks on a row alone run first, so they reach the file scan."""
         rows = self.rows.where(_all_pass(check for check in self.checks if not check.joined))
-        rows = self.enrich(rows if keep_copies else self._without_copies(rows))
+        rows = self.enrich(rows if keep_copies else without_copies(rows, self.code_lists))
         return rows.where(_all_pass(check for check in self.checks if check.joined))
 
     def judged(self) -> DataFrame:
         """Every row once, with the ``reason`` of the first check it fails, or null."""
         reasons = (F.when(check.passes, None).otherwise(check.reason) for check in self.checks)
-        return self.enrich(self._without_copies(self.rows)).withColumn("reason", F.coalesce(*reasons))
-
-    def _without_copies(self, rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(self.rows.columns[:1])
+        return self.enrich(without_copies(self.rows)).withColumn("reason", F.coalesce(*reasons))
 
 
 def _all_pass(checks: Iterable[Check]) -> Column:
@@ -96,7 +95,8 @@ def screen_orders(extracts: Extracts) -> Screening:
         Check("several_payments", ~F.col("several_payments"), joined=True),
         _in_calendar(extracts.settings, required=["order_date"]),
     ]
-    return Screening(extracts["sales_order"], checks, enrich)
+    code_lists = {"channel": codes.CHANNELS, "status": codes.ORDER_STATUSES}
+    return Screening(extracts["sales_order"], checks, enrich, code_lists)
 
 
 def screen_items(extracts: Extracts, orders: DataFrame, products: DataFrame) -> Screening:
@@ -170,12 +170,11 @@ def screen_answers(extracts: Extracts) -> Screening:
         Check("bad_score", F.col("score").between(*codes.SCORE_RANGE)),
         _in_calendar(extracts.settings, required=["responded_at"]),
     ]
-    return Screening(extracts["nps_response"], checks, enrich)
+    return Screening(extracts["nps_response"], checks, enrich, {"channel": codes.CHANNELS})
 
 
 def loaded_orders(extracts: Extracts, *, sales_only: bool = False) -> DataFrame:
     """The orders that the order fact admits, with every column of their payment and destination."""
     if sales_only:
-        sales = extracts["sales_order"].where(F.col("status").isin(*codes.SALE_STATUSES))
-        extracts = extracts.replacing({"sales_order": sales})
+        extracts = extracts.filtered("sales_order", F.col("status").isin(*codes.SALE_STATUSES))
     return screen_orders(extracts).admitted()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillhouse.functions.dates import key_month
 from tillhouse.operators.constraints import ConstraintError, enforce, violations
 from tillhouse.operators.grids import union_all
 from tillhouse.operators.lookups import lookup
-from tillhouse.session import concurrently
+from tillhouse.session import side_by_side
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS, TEXT, ddl
 from tillhouse.sources.warehouse import Warehouse
@@ -48,9 +49,11 @@ def load_star(
         standalone.append(ORDERS)
 
     load = _Load(extracts, StoredStar(warehouse, extracts.settings), dimensions, strict, by_month)
-    concurrently(extracts.spark, load.dimension, dimensions)
-    concurrently(extracts.spark, load.fact, standalone)
-    concurrently(extracts.spark, load.fact, order_details)
+    written: Collection[Dimension | Fact] = ()
+    for group in (dimensions, standalone, order_details, ()):
+        # Each group is checked while the next is written, as nothing is published before the end.
+        side_by_side(extracts.spark, *(partial(load.write, table) for table in group), partial(load.check, written))
+        written = group
     return load.star
 
 
@@ -62,11 +65,21 @@ class _Load:
     strict: bool
     by_month: bool
 
-    def dimension(self, dimension: Dimension) -> None:
-        stored = self.star.warehouse.write(f"star/{dimension.name}", build_dimension(dimension, self.extracts))
-        enforce([violations(dimension, stored)])
+    def write(self, table: Dimension | Fact) -> None:
+        if isinstance(table, Dimension):
+            self.star.warehouse.write(f"star/{table.name}", build_dimension(table, self.extracts))
+        else:
+            self._write_fact(table)
+
+    def check(self, tables: Collection[Dimension | Fact]) -> None:
+        enforce(
+            violations(table, self.star.dimension(table))
+            if isinstance(table, Dimension)
+            else fact_violations(table.keyed_to(self.dimensions), self.star.fact(table), self.star)
+            for table in tables
+        )
 
-    def fact(self, fact: Fact) -> None:
+    def _write_fact(self, fact: Fact) -> None:
         """Write a fact and its quarantine as parts of one job, so that the joins behind them run once."""
         warehouse, source, stored = self.star.warehouse, EXTRACT_COLUMNS[fact.source], fact.keyed_to(self.dimensions)
         evidence = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in source if name not in stored.columns)
@@ -81,7 +94,7 @@ class _Load:
         quarantine = warehouse.register(f"quarantine/{fact.source}", ddl({**source, "reason": TEXT}), rejected)
         if self.strict:
             refuse_broken_constraints(fact, quarantine)
-        check_fact(stored, warehouse.register(f"star/{fact.name}", ddl(stored.columns), parts), self.star)
+        warehouse.register(f"star/{fact.name}", ddl(stored.columns), parts)
 
 
 def with_keys(rows: DataFrame, fact: Fact, star: StoredStar) -> DataFrame:
@@ -102,13 +115,13 @@ def lookup_key(rows: DataFrame, fact: Fact, dimension: Dimension, members: DataF
     return keyed.withColumn(dimension.key, F.coalesce(dimension.key, F.lit(UNKNOWN_KEY)))
 
 
-def check_fact(fact: Fact, rows: DataFrame, star: StoredStar) -> None:
-    """Raise unless ``rows`` meet the fact's constraints against the dimensions of ``star``."""
+def fact_violations(fact: Fact, rows: DataFrame, star: StoredStar) -> DataFrame:
+    """The fact's constraints that ``rows`` break against the dimensions of ``star``."""
     parents = {
         key: star.dimension(dimension).selectExpr(f"{dimension.key} AS {key}")
         for key, dimension in fact.parents.items()
     }
-    enforce([violations(fact, rows, parents)])
+    return violations(fact, rows, parents)
 
 
 def refuse_broken_constraints(fact: Fact, quarantine: DataFrame) -> None:

@@ -16,11 +16,13 @@ UNKNOWN_KEY = -1
 class Dimension(TableSpec):
     """``natural_key`` maps the columns by which source rows name a member to the dimension's own.
 
-    With an ``unknown_member``, rows that name no member get its key instead of being left out.
+    With an ``unknown_member``, rows that name no member get its key instead of being left out. A dimension of
+    ``fixed_size`` doesn't grow with the business's data.
     """
 
     natural_key: Mapping[str, str]
     unknown_member: Mapping[str, str] | None = None
+    fixed_size: bool = False
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -101,6 +103,7 @@ STORE = Dimension(
     optional=("store_id", "city", "province_name"),
     natural_key={"store_id": "store_id"},
     unknown_member={"name": "Online (no store)"},
+    fixed_size=True,
 )
 TRAFFIC = Dimension(
     name="dim_traffic",
@@ -117,6 +120,7 @@ PROVINCE = Dimension(
     columns={"province_key": "int", "province_id": ID, "name": TEXT, "code": TEXT},
     optional=("code",),
     natural_key={"province_id": "province_id"},
+    fixed_size=True,
 )
 PAYMENT_METHOD = Dimension(
     name="dim_payment_method",
@@ -169,7 +173,7 @@ ITEMS = Fact(
         "discount_amount": MONEY,
         "line_total": MONEY,
     },
-    ranges={"quantity": "> 0"},
+    out_of_range={"quantity": "<= 0"},
 )
 PAYMENTS = Fact(
     name="fact_payment",
@@ -247,6 +251,6 @@ ANSWERS = Fact(
         "responded_at": TIME,
     },
     optional=("comment",),
-    ranges={"score": "BETWEEN {} AND {}".format(*SCORE_RANGE)},
+    out_of_range={"score": "NOT BETWEEN {} AND {}".format(*SCORE_RANGE)},
 )
 FACTS = (ORDERS, ITEMS, PAYMENTS, SHIPMENTS, SESSIONS, ANSWERS)

@@ -54,12 +54,9 @@ CALENDAR_FORMULAS: dict[str, Formula] = {
 
 
 class Star(ABC):
-    """Dimensions and facts, wherever they come from.
+    """Dimensions and facts, wherever they come from."""
 
-    Besides :data:`ATTRIBUTES` and the calendar's, sessions have ``login_id``: their customer's id, known or not.
-    """
-
-    formulas: Mapping[str, Formula]
+    formulas: Mapping[str, Formula] = CALENDAR_FORMULAS
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
@@ -77,6 +74,10 @@ class Star(ABC):
     def link(self, dimension: Dimension) -> Mapping[str, str]:
         """The fact columns that point at a dimension's member, mapped to the dimension's own."""
 
+    @abstractmethod
+    def logins(self, *, copies_allowed: bool = True) -> DataFrame:
+        """The sessions that aren't anonymous, with ``login_id``: their customer's id, known or not."""
+
     @abstractmethod
     def _count(self, rows: DataFrame, fact: Fact, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
         """Count fact rows, read with copies allowed, once each."""
@@ -140,20 +141,10 @@ class Star(ABC):
         """Shipments whose status is delivered, under their order's date, channel and province."""
         return self.fact(model.SHIPMENTS).where(F.col("status") == "DELIVERED")
 
-    def logins(self, *, copies_allowed: bool = True) -> DataFrame:
-        """The sessions that have a ``login_id``."""
-        sessions = self.fact(model.SESSIONS, copies_allowed=copies_allowed)
-        return self.describe(sessions.where("is_logged_in"), "login_id")
-
 
 class StoredStar(Star):
     """The star of a warehouse, whose facts point at dimensions by surrogate keys."""
 
-    formulas = {
-        **CALENDAR_FORMULAS,
-        "login_id": ("active_user_key", lambda key: F.expr(f"IF(left({key}, 1) = 'C', bigint(substr({key}, 2)), NULL)")),
-    }
-
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> None:
         super().__init__(warehouse.spark, settings)
         self.warehouse = warehouse
@@ -168,6 +159,10 @@ class StoredStar(Star):
     def link(self, dimension: Dimension) -> Mapping[str, str]:
         return {dimension.key: dimension.key}
 
+    def logins(self, *, copies_allowed: bool = True) -> DataFrame:
+        sessions = self.fact(model.SESSIONS).where("is_logged_in")
+        return sessions.withColumn("login_id", F.expr("bigint(substring(active_user_key, 2))"))
+
     def _count(self, rows: DataFrame, fact: Fact, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
 
@@ -181,7 +176,6 @@ class LiveStar(Star):
 
     formulas = {
         **CALENDAR_FORMULAS,
-        "login_id": ("customer_id", lambda key: F.col(key)),
         "method_name": ("method", lambda code: label(code, codes.PAYMENT_METHODS)),
         "source_name": ("traffic_source", lambda code: label(code, codes.TRAFFIC_SOURCES)),
     }
@@ -201,6 +195,10 @@ class LiveStar(Star):
     def link(self, dimension: Dimension) -> Mapping[str, str]:
         return dimension.natural_key
 
+    def logins(self, *, copies_allowed: bool = True) -> DataFrame:
+        identified = LiveStar(self.extracts.filtered("web_session", "customer_id IS NOT NULL"))
+        return identified.fact(model.SESSIONS, copies_allowed=copies_allowed).withColumn("login_id", F.col("customer_id"))
+
     def _count(self, rows: DataFrame, fact: Fact, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
         return count_ids(rows, fact.key, keys, **conditions)
 

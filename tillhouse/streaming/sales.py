@@ -19,7 +19,7 @@ RESULT = f"stream/{JOB}"
 KEYS = ("date", "channel", "province")
 
 
-def follow_sales(inbox: Inbox, lookups: Extracts, root: str) -> StreamingQuery:
+def follow_sales(inbox: Inbox, root: str, lookups: Extracts) -> StreamingQuery:
     """Add each arriving order that is a sale to the mart, by the load rules of the order fact.
 
     ``lookups`` must already hold the orders' payments, addresses and provinces, as an order is judged only once.
@@ -28,8 +28,8 @@ def follow_sales(inbox: Inbox, lookups: Extracts, root: str) -> StreamingQuery:
     def apply(batch: DataFrame, warehouse: Warehouse) -> None:
         ledger = Ledger(warehouse, JOB, "sales_order", batch)
         # The range lets the scan skip the files of earlier orders' payments.
-        payments = lookups["payment"].where(F.col("order_id").between(*ledger.id_range))
-        sales = exact_sales_daily(LiveStar(lookups.replacing({"sales_order": ledger.unseen, "payment": payments})))
+        nearby = lookups.filtered("payment", F.col("order_id").between(*ledger.id_range))
+        sales = exact_sales_daily(LiveStar(nearby.replacing({"sales_order": ledger.unseen})))
         totals = [F.sum("orders").alias("orders"), money(F.sum("revenue")).alias("revenue")]
         side_by_side(warehouse.spark, ledger.record, lambda: fold(warehouse, RESULT, sales.drop("month"), KEYS, totals))
 
