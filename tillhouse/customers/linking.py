@@ -30,12 +30,16 @@ def linked_accounts(extracts: Extracts) -> DataFrame:
     accounts = extracts["customer_account"]
     normal = accounts.withColumns(contacts()).unpivot("customer_id", list(contacts()), "kind", "contact")
     held = normal.where("contact != ''")
-    holders = held.groupBy("kind", "contact").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
+    holders = held.groupBy("kind", "contact").agg(
+        F.min("customer_id").alias("first"), F.max("customer_id").alias("last")
+    )
     shared = lookup(held, holders.where("first < last"), {"kind": "kind", "contact": "contact"}, "inner")
     ties = materialize(shared.groupBy("customer_id").agg(F.min("first").alias("one"), F.max("first").alias("other")))
 
     placed = lookup(ties, connected_components(ties), {"one": "node"})
     members = materialize(placed.selectExpr("customer_id", "nvl(component, one) AS component"))
     groups = members.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))
-    everyone = accounts.select("customer_id").distinct().join(lookup(members, groups, "component"), "customer_id", "left")
-    return everyone.selectExpr("customer_id", "nvl(group_id, customer_id) AS group_id", "nvl(group_size, 1) AS group_size")
+    everyone = accounts.select("customer_id").distinct()
+    return everyone.join(lookup(members, groups, "component"), "customer_id", "left").selectExpr(
+        "customer_id", "nvl(group_id, customer_id) AS group_id", "nvl(group_size, 1) AS group_size"
+    )

@@ -54,7 +54,8 @@ def dormant_customers(extracts: Extracts) -> DataFrame:
         return F.col(moment) < wall_clock(settings.snapshot - timedelta(days=days))
 
     never_ordered = F.col("last_order_at").isNull() & older_than("created_at", settings.never_ordered_after_days)
-    reason = F.when(older_than("last_order_at", settings.lapsed_after_days), "lapsed").when(never_ordered, "never_ordered")
+    lapsed = older_than("last_order_at", settings.lapsed_after_days)
+    reason = F.when(lapsed, "lapsed").when(never_ordered, "never_ordered")
     accounts = with_last_order(extracts.unique("customer_account"), extracts)
     return accounts.select("customer_id", "status", "last_order_at", reason.alias("reason")).where("reason IS NOT NULL")
 

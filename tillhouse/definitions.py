@@ -13,11 +13,10 @@ from importlib.resources import files
 def definition(query: Callable) -> str | None:
     """The complete SQL of a one-call query over views named like the extracts, or None if it has none."""
     statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return with_shared_parts(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+    return with_relations(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
-def with_shared_parts(statement: str) -> str:
-    """A statement after the macros and relations that all definitions may use."""
-    shared = files("tillhouse.star") / "sql"
-    macros, relations = ((shared / name).read_text(encoding="utf-8") for name in ("shared_macros.sql", "star_relations.sql"))
-    return f"{macros}\n{relations}\nSELECT * FROM (\n{statement})"
+def with_relations(statement: str) -> str:
+    """One statement that first names the relations that all definitions may use."""
+    relations = (files("tillhouse.star") / "sql" / "star_relations.sql").read_text(encoding="utf-8")
+    return f"{relations}\nSELECT * FROM (\n{statement})"

@@ -35,7 +35,12 @@ def month_start(moment: str) -> Column:
 def date_key(moment: str) -> Column:
     """The ``yyyyMMdd`` number of a date or time column."""
     day = day_of(moment)
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.year(day) * 10000 + month_day(day)
+
+
+def month_day(day: Column) -> Column:
+    """The ``MMdd`` number of a date, which is the same in every year."""
+    return F.month(day) * 100 + F.dayofmonth(day)
 
 
 def key_date(key: str) -> Column:
@@ -69,8 +74,7 @@ def is_weekend(day: Column) -> Column:
 
 
 def is_holiday(day: Column, settings: Settings) -> Column:
-    holidays = [month * 100 + day_of_month for month, day_of_month in settings.holidays]
-    return (F.month(day) * 100 + F.dayofmonth(day)).isin(holidays)
+    return month_day(day).isin([month * 100 + day_of_month for month, day_of_month in settings.holidays])
 
 
 def stores_open(day: Column, settings: Settings) -> Column:

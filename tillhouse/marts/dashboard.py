@@ -83,9 +83,8 @@ class Dashboard:
         rows = read_mart(self.warehouse, sales_cube).withColumn("is_total", F.col("province") == self.total)
         position = F.row_number().over(Window.partitionBy("month", "channel").orderBy("is_total", "province"))
         lines = rows.withColumn("position", position).withColumn("province", F.expr("IF(is_total, 'Total', province)"))
-        return lines.select(
-            "month", "channel", "position", "province", "is_total", "orders", "net_revenue", "tax", "shipping", "revenue"
-        )
+        figures = ("orders", "net_revenue", "tax", "shipping", "revenue")
+        return lines.select("month", "channel", "position", "province", "is_total", *figures)
 
     def top_products(self, places: int = 10) -> DataFrame:
         """The best-selling products of each selection. Those tied for the last place all show."""

@@ -74,7 +74,8 @@ def _channel_forecast(star: Star, past: DataFrame, channel: str, start: date) ->
     daily = past.where(F.col("channel") == channel).groupBy("date").agg(F.sum("orders").alias("orders"))
     history = days.where(trading & (F.col("date") < start)).join(daily, "date", "left").fillna(0, "orders")
     expected = F.when(trading, fit(materialize(history), list(features), "orders", "poisson")).otherwise(0.0)
-    return days.where(F.col("date") >= start).select(F.lit(channel).alias("channel"), "date", expected.alias("expected"))
+    ahead = days.where(F.col("date") >= start)
+    return ahead.select(F.lit(channel).alias("channel"), "date", expected.alias("expected"))
 
 
 def _day_features(settings: Settings, start: date) -> dict[str, Column]:

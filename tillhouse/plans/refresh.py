@@ -42,7 +42,10 @@ def full_refresh(
     star = load_star(extracts, warehouse, strict=strict, by_month=by_month)
     log.info("Loaded the star; building marts and exports")
     side_by_side(
-        spark, lambda: _build_marts(star), lambda: _export_star(star), lambda: require_balanced(load_ledger(extracts, star))
+        spark,
+        lambda: _build_marts(star),
+        lambda: _export_star(star),
+        lambda: require_balanced(load_ledger(extracts, star)),
     )
 
     summary = _summary(star)

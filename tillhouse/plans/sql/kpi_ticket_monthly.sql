@@ -1 +1,2 @@
-SELECT month, channel, province, orders, revenue, avg_ticket FROM sales_cells WHERE 'All' NOT IN (month, channel, province)
+SELECT month, channel, province, orders, revenue, avg_ticket
+FROM sales_cells WHERE 'All' NOT IN (month, channel, province)

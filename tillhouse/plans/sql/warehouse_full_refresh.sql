@@ -26,7 +26,8 @@ marts(table_name, row_count) AS (
     UNION ALL SELECT 'ticket_monthly', count(DISTINCT (month, channel, province)) FROM sales
     UNION ALL SELECT 'sales_by_province', count(DISTINCT (month, channel, province, province_code)) FROM sales
     UNION ALL SELECT 'product_ranking', count(DISTINCT (month, channel, province, product, category)) FROM sold_items
-    UNION ALL SELECT 'active_users_daily', count(DISTINCT (date, source_name)) + count(DISTINCT date) FROM loaded_sessions
+    UNION ALL SELECT 'active_users_daily', count(DISTINCT (date, source_name)) + count(DISTINCT date)
+              FROM loaded_sessions
     UNION ALL SELECT 'active_users_monthly', count(*) FROM user_cells WHERE month != 'All'
     UNION ALL SELECT 'nps_daily', count(DISTINCT (date, channel)) + count(DISTINCT date) FROM loaded_answers
     UNION ALL SELECT 'nps_monthly', count(*) FROM nps_cells WHERE month != 'All'

@@ -13,6 +13,8 @@ WHERE value >= TIMESTAMP '2025-10-01'
 UNION ALL SELECT 'order_in_period', 'sales_order.order_date', order_id, order_date FROM all_orders
           WHERE order_date::DATE NOT IN (SELECT date FROM days)
 UNION ALL SELECT 'store_hours', 'sales_order.order_date', order_id, order_date FROM all_orders
-          WHERE channel = 'OFFLINE' AND (dayname(order_date) = 'Sunday' OR holiday(order_date)
+          WHERE channel = 'OFFLINE' AND (dayname(order_date) = 'Sunday'
+                                         OR strftime(order_date, '%m-%d') IN ('01-01', '05-01', '12-25')
                                          OR order_date::TIME NOT BETWEEN '10:00:00' AND '20:59:59')
-UNION ALL SELECT 'session_order', 'web_session.ended_at', session_id, ended_at FROM all_sessions WHERE ended_at < started_at
+UNION ALL SELECT 'session_order', 'web_session.ended_at', session_id, ended_at
+          FROM all_sessions WHERE ended_at < started_at

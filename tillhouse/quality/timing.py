@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.codes import OFFLINE, ONLINE
-from tillhouse.functions.dates import day_of, stores_open, wall_clock
+from tillhouse.functions.dates import day_of, in_period, stores_open, wall_clock
 from tillhouse.operators.timelines import outside_spans
 from tillhouse.quality import context
 from tillhouse.quality.engine import RowRule, Rule, RuleSet, TableRule
@@ -31,13 +31,12 @@ PAST_TIMES = (
 
 
 def _bound_rules(settings: Settings) -> list[Rule]:
-    snapshot, ordered = wall_clock(settings.snapshot), F.col("order_date")
-    hour = F.hour(ordered)
+    snapshot, hour = wall_clock(settings.snapshot), F.hour("order_date")
     open_hours = (hour >= settings.store_opening_hour) & (hour < settings.store_closing_hour)
     after_hours = (F.col("channel") == OFFLINE) & ~(stores_open(day_of("order_date"), settings) & open_hours)
     return [
         *(_on_field("not_after_snapshot", field, F.col(field.split(".")[1]) > snapshot) for field in PAST_TIMES),
-        _on_field("order_in_period", "sales_order.order_date", ~ordered.between(wall_clock(settings.first_day), snapshot)),
+        _on_field("order_in_period", "sales_order.order_date", ~in_period("order_date", settings)),
         _on_field("store_hours", "sales_order.order_date", after_hours),
         _on_field("session_order", "web_session.ended_at", F.expr("ended_at < started_at")),
     ]

@@ -18,7 +18,8 @@ from tillhouse.star.views import Star
 def orders_by_status(star: Star) -> DataFrame:
     """Loaded orders and their amount per status, and whether that status counts as a sale."""
     measures = F.count("*").alias("orders"), F.sum("total_amount").alias("amount")
-    return star.summarize(star.orders(), ["status", "is_sale"], *measures).select("status", "is_sale", "orders", "amount")
+    statuses = star.summarize(star.orders(), ["status", "is_sale"], *measures)
+    return statuses.select("status", "is_sale", "orders", "amount")
 
 
 def sales_by_payment_method(star: Star) -> DataFrame:
@@ -31,9 +32,13 @@ def order_loss_rates(extracts: Extracts) -> DataFrame:
 
     It reads the extracts, since the payment fact leaves out payments with a time off the calendar.
     """
-    losses = {"cancelled": "status = 'CANCELLED'", "refunded": "status = 'REFUNDED'", "failed": "payment_status = 'FAILED'"}
+    losses = {
+        "cancelled": F.col("status") == "CANCELLED",
+        "refunded": F.col("status") == "REFUNDED",
+        "failed": F.col("payment_status") == "FAILED",
+    }
     counts = loaded_orders(extracts).groupBy("channel", "method").agg(
-        F.count("*").alias("orders"), *(F.count_if(F.expr(lost)).alias(name) for name, lost in losses.items())
+        F.count("*").alias("orders"), *(F.count_if(lost).alias(name) for name, lost in losses.items())
     )
     groupings = [("channel", "method"), ("channel",), ()]
     return with_totals(counts, groupings, extracts.settings.total_label, *sums("orders", *losses)).select(

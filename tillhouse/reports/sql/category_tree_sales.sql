@@ -8,7 +8,7 @@ WITH RECURSIVE reached(category_id, above) AS (
 SELECT c.category_id, c.name, (SELECT count(*) - 1 FROM reached WHERE category_id = c.category_id)::INT AS depth,
        (SELECT above FROM reached JOIN product_category AS top ON top.category_id = above
         WHERE reached.category_id = c.category_id AND top.parent_id IS NULL) AS root_id,
-       ifnull(units, 0)::BIGINT AS units, cents(item_revenue) AS item_revenue
+       ifnull(units, 0)::BIGINT AS units, ifnull(item_revenue, 0)::DECIMAL(22, 2) AS item_revenue
 FROM product_category AS c LEFT JOIN (
     SELECT above, sum(quantity) AS units, sum(line_total) AS item_revenue
     FROM sold_items JOIN reached USING (category_id) GROUP BY above

@@ -1 +1,2 @@
-SELECT channel, count(*) AS responses, rounded(100 * sum(vote), count(*), 1) AS nps FROM loaded_answers GROUP BY channel
+SELECT channel, count(*) AS responses, round(1000 * sum(vote) / count(*)) / 10 AS nps
+FROM loaded_answers GROUP BY channel

@@ -1 +1 @@
-SELECT status, is_sale, count(*) AS orders, cents(sum(total_amount)) AS amount FROM loaded_orders GROUP BY ALL
+SELECT status, is_sale, count(*) AS orders, sum(total_amount)::DECIMAL(22, 2) AS amount FROM loaded_orders GROUP BY ALL

@@ -1,2 +1,2 @@
-SELECT province, count(*) AS orders, cents(sum(total_amount)) AS revenue, avg(total_amount) AS avg_ticket
+SELECT province, count(*) AS orders, sum(total_amount)::DECIMAL(22, 2) AS revenue, avg(total_amount) AS avg_ticket
 FROM sales GROUP BY ALL

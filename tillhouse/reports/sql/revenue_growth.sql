@@ -4,9 +4,10 @@ WITH spans(period, first, after) AS (
 ),
 compared AS (
     SELECT choice.channel, period,
-           cents(sum(total_amount) FILTER (date >= first AND date < after)) AS revenue,
-           if(year(first) > 2024, cents(sum(total_amount) FILTER (
-               date >= first - INTERVAL 1 YEAR AND date < after - INTERVAL 1 YEAR)), NULL) AS prior_year_revenue,
+           ifnull(sum(total_amount) FILTER (date >= first AND date < after), 0)::DECIMAL(22, 2) AS revenue,
+           if(year(first) > 2024, ifnull(sum(total_amount) FILTER (
+               date >= first - INTERVAL 1 YEAR
+               AND date < after - INTERVAL 1 YEAR), 0)::DECIMAL(22, 2), NULL) AS prior_year_revenue,
            if(period != 'YTD', sum(total_amount) FILTER (date >= first - INTERVAL 1 MONTH AND date < first), NULL) AS before
     FROM spans JOIN channel_choices AS choice ON true LEFT JOIN sales ON choice.channel IN (sales.channel, 'All')
     GROUP BY choice.channel, period, first

@@ -1,4 +1,4 @@
-SELECT dimension, member, count(*) AS orders, cents(sum(total_amount)) AS revenue,
+SELECT dimension, member, count(*) AS orders, sum(total_amount)::DECIMAL(22, 2) AS revenue,
        100 * sum(total_amount) / nullif((SELECT sum(total_amount) FROM sales), 0) AS share_pct,
        rank() OVER (PARTITION BY dimension ORDER BY sum(total_amount) DESC) AS rank
 FROM (

@@ -1 +1 @@
-SELECT month, channel, count(*) AS orders, cents(sum(total_amount)) AS revenue FROM sales GROUP BY ALL
+SELECT month, channel, count(*) AS orders, sum(total_amount)::DECIMAL(22, 2) AS revenue FROM sales GROUP BY ALL

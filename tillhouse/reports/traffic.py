@@ -75,8 +75,8 @@ def rolling_active_users(star: Star) -> DataFrame:
     )
     spread = groups.withColumn("age", F.expr("explode(sequence(0, days - 1))"))
     dated = spread.withColumn("date", F.date_add("date", "age")).where(F.col("date") <= star.settings.last_day)
-    counts = dated.groupBy("date").agg(*(F.expr(f"sum(IF(age < {span}, users, 0)) AS {name}") for name, span in SPANS.items()))
-    return counts.withColumn("stickiness", ratio("users_1d", "users_28d"))
+    counts = (F.expr(f"sum(IF(age < {span}, users, 0)) AS {name}") for name, span in SPANS.items())
+    return dated.groupBy("date").agg(*counts).withColumn("stickiness", ratio("users_1d", "users_28d"))
 
 
 def _online_orders(star: Star, *attributes: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.codes import OFFLINE, ONLINE
-from tillhouse.functions.dates import SUNDAY, TUESDAY, day_of, in_period, stores_open
+from tillhouse.functions.dates import SUNDAY, TUESDAY, day_of, in_period, month_day, stores_open
 from tillhouse.functions.measures import money, or_zero, ratio
 from tillhouse.marts.sales import sales_by
 from tillhouse.operators.counting import count_ids
@@ -33,7 +33,7 @@ def once(first: str, last: str) -> Days:
 
 def yearly(first: tuple[int, int], last: tuple[int, int]) -> Days:
     """From one (month, day) to a later one in every year."""
-    return lambda day: (F.month(day) * 100 + F.dayofmonth(day)).between(first[0] * 100 + first[1], last[0] * 100 + last[1])
+    return lambda day: month_day(day).between(first[0] * 100 + first[1], last[0] * 100 + last[1])
 
 
 def monthly(weekday: int, *nths: int) -> Days:
@@ -163,7 +163,8 @@ def demand_against_plan(extracts: Extracts, events: Sequence[Event] = EVENTS) ->
     orders = daily("sales_order", "order_id", "order_date", web_orders=online, store_orders=in_store)
     sessions = daily("web_session", "session_id", "started_at", sessions=F.lit(True))
     names = F.concat_ws(", ", *(F.when(event.days(day), event.name) for event in events))
-    plan = calendar_days(extracts.spark, settings).withColumns({"events": names, **demand_indices(day, settings, events)})
+    indices = demand_indices(day, settings, events)
+    plan = calendar_days(extracts.spark, settings).withColumns({"events": names, **indices})
     days = materialize(plan.join(orders, "date", "left").join(sessions, "date", "left").fillna(0))
 
     def expected(actual: str, index: str) -> Column:

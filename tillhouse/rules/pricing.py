@@ -38,7 +38,8 @@ def reprice_orders(extracts: Extracts, events: Sequence[Event] = EVENTS) -> Data
         }
     )
     totals = charged.withColumn("total", money(F.expr("subtotal + tax + shipping")))
-    return totals.select("order_id", "subtotal", "tax", "shipping", "total", money(F.expr("total_amount - total")).alias("gap"))
+    gap = money(F.col("total_amount") - F.col("total"))
+    return totals.select("order_id", "subtotal", "tax", "shipping", "total", gap.alias("gap"))
 
 
 def _subtotals(extracts: Extracts, rates: Sequence[int]) -> DataFrame:

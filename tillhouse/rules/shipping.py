@@ -47,7 +47,8 @@ def dispatch_deadlines(extracts: Extracts) -> DataFrame:
         F.when(in_time, paid).otherwise(add_business_days(paid, 1, settings)).alias("due_date"),
         day_of("shipped_at").alias("shipped_date"),
     )
-    return due.withColumn("business_days_late", business_days_between(F.col("due_date"), F.col("shipped_date"), settings))
+    days_late = business_days_between(F.col("due_date"), F.col("shipped_date"), settings)
+    return due.withColumn("business_days_late", days_late)
 
 
 def delivery_windows(extracts: Extracts, events: Sequence[Event] = EVENTS) -> DataFrame:
@@ -98,4 +99,5 @@ def _dispatch_days(extracts: Extracts, events: Sequence[Event]) -> DataFrame:
     longest = max(most for _, most in TRANSIT_DAYS.values())
     longest += max((event.extra_transit[1] for event in events if event.extra_transit), default=0)
     day, days = F.col("date"), extracts["shipment"].select(day_of("shipped_at").alias("date")).distinct()
-    return days.withColumns({**extra_transit(day, events), "following": business_days_after(day, longest, extracts.settings)})
+    following = business_days_after(day, longest, extracts.settings)
+    return days.withColumns({**extra_transit(day, events), "following": following})

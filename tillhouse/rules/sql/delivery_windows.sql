@@ -9,9 +9,10 @@ WITH parcels AS (
     WHERE shipped_at IS NOT NULL AND channel IN ('ONLINE', 'OFFLINE')
 ),
 windows AS (
-    SELECT *, business_days(left_on + 1, left_on + 30)[transit[1] + delay(left_on)[1]] AS earliest_date,
-           business_days(left_on + 1, left_on + 30)[transit[2] + delay(left_on)[2]] AS latest_date
-    FROM parcels
+    SELECT parcels.*, earliest.date AS earliest_date, latest.date AS latest_date
+    FROM parcels JOIN calendar ON calendar.date = left_on
+    JOIN business_days AS earliest ON earliest.number = business_days_so_far + transit[1] + delay[1]
+    JOIN business_days AS latest ON latest.number = business_days_so_far + transit[2] + delay[2]
 )
 SELECT shipment_id, earliest_date, latest_date,
        CASE WHEN came_on BETWEEN earliest_date AND latest_date THEN 'on_time' WHEN came_on > latest_date THEN 'late'

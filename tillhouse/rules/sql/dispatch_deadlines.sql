@@ -1,8 +1,7 @@
-SELECT *, if(shipped_date IS NULL, NULL, len(business_days(due_date + 1, shipped_date)))::INT AS business_days_late
-FROM (
-    SELECT shipment_id, order_id, paid_at,
-           business_days((paid_at + INTERVAL 11 HOUR)::DATE, paid_at::DATE + 10)[1] AS due_date,
-           shipped_at::DATE AS shipped_date
-    FROM all_shipments AS s JOIN first_payments USING (order_id)
-    WHERE s.status != 'CANCELLED' AND paid_at IS NOT NULL
-)
+SELECT shipment_id, order_id, paid_at, due.date AS due_date, sent.date AS shipped_date,
+       if(sent.date IS NULL, NULL, greatest(sent.business_days_so_far - due.number, 0))::INT AS business_days_late
+FROM all_shipments AS s JOIN first_payments USING (order_id)
+JOIN calendar AS missed ON missed.date = (paid_at - INTERVAL 13 HOUR)::DATE
+JOIN business_days AS due ON due.number = missed.business_days_so_far + 1
+LEFT JOIN calendar AS sent ON sent.date = shipped_at::DATE
+WHERE s.status != 'CANCELLED'

@@ -1,5 +1,6 @@
 WITH known AS (
-    SELECT order_id, shipment_id, tracking_number, s.status = 'CANCELLED' AS called_off, p.paid_at IS NULL AS never_paid,
+    SELECT order_id, shipment_id, tracking_number, s.status = 'CANCELLED' AS called_off,
+           p.paid_at IS NULL AS never_paid,
            reversed_at < '2025-07-01' AS reversed, if(p.paid_at < '2025-07-01', p.paid_at, NULL) AS paid,
            if(shipped_at < '2025-07-01' AND paid IS NOT NULL, shipped_at, NULL) AS shipped,
            if(delivered_at < '2025-07-01' AND paid IS NOT NULL, delivered_at, NULL) AS delivered
@@ -13,7 +14,8 @@ SELECT order_id,
        CASE WHEN paid IS NULL THEN if(reversed AND never_paid, 'FAILED', 'PENDING')
             ELSE if(reversed, 'REFUNDED', 'PAID') END AS payment_status,
        CASE WHEN shipment_id IS NULL OR paid IS NULL THEN NULL WHEN reversed AND called_off THEN 'CANCELLED'
-            WHEN delivered IS NOT NULL THEN 'DELIVERED' ELSE if(shipped IS NULL, 'READY', 'SHIPPED') END AS shipment_status,
+            WHEN delivered IS NOT NULL THEN 'DELIVERED'
+            ELSE if(shipped IS NULL, 'READY', 'SHIPPED') END AS shipment_status,
        paid AS paid_at, shipped AS shipped_at, delivered AS delivered_at,
        if(shipped IS NULL, NULL, known.tracking_number) AS tracking_number
 FROM known

@@ -4,15 +4,14 @@ WITH lines AS (
 ),
 priced AS (
     SELECT order_id, total_amount, shipping_tariff,
-           ifnull(store.address_id = shipping_address_id, false)
-               OR (channel = 'ONLINE' AND ships_free(order_date::DATE)) AS waived,
-           cents(sum(gross - if(channel = 'ONLINE' AND campaign_pct(order_date::DATE) > 0,
-                                round(gross * campaign_pct(order_date::DATE) * 0.01, 2), discount_amount))) AS net
+           ifnull(store.address_id = shipping_address_id OR free_shipping, false) AS waived,
+           ifnull(sum(gross - if(discount_pct > 0, round(gross * discount_pct * 0.01, 2), discount_amount)), 0) AS net
     FROM all_orders JOIN destinations USING (shipping_address_id)
     LEFT JOIN store USING (store_id) LEFT JOIN lines USING (order_id)
+    LEFT JOIN calendar ON calendar.date = if(channel = 'ONLINE', order_date::DATE, NULL)
     GROUP BY ALL
 )
-SELECT order_id, net AS subtotal, cents(round(net * 0.21, 2)) AS tax,
-       cents(if(waived OR net >= 45000, 0, shipping_tariff)) AS shipping, cents(net + tax + shipping) AS total,
-       cents(total_amount - total) AS gap
+SELECT order_id, net::DECIMAL(22, 2) AS subtotal, round(subtotal * 0.21, 2)::DECIMAL(22, 2) AS tax,
+       if(waived OR net >= 45000, 0, shipping_tariff)::DECIMAL(22, 2) AS shipping,
+       (net + tax + shipping)::DECIMAL(22, 2) AS total, (total_amount - total)::DECIMAL(22, 2) AS gap
 FROM priced

@@ -18,6 +18,7 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.schemas import TEXT, TIME, quoted
 
 SUFFIX = ".csv"
+DESCRIPTION_COLUMNS = "table_name string, column_name string, position int, kind string, row_count bigint"
 
 # A bit per kind, in the order in which kinds are preferred. A value has the bits of all kinds that it fits.
 KINDS = {"integer": 1, "number": 2, "boolean": 4, "timestamp": 8}
@@ -40,8 +41,8 @@ class DiscoveredTable:
 
 def discover_tables(spark: SparkSession, folder: str) -> list[DiscoveredTable]:
     """Make a temporary view of each ``NAME.csv`` in a folder, be it a file or a folder of parts, as ``NAME``."""
-    entries = [entry for entry in Location(spark, folder).names() if entry.endswith(SUFFIX)]
-    tables = concurrently(spark, lambda entry: _discover(spark, entry.removesuffix(SUFFIX), f"{folder}/{entry}"), entries)
+    names = [entry.removesuffix(SUFFIX) for entry in Location(spark, folder).names() if entry.endswith(SUFFIX)]
+    tables = concurrently(spark, lambda name: _discover(spark, name, f"{folder}/{name}{SUFFIX}"), names)
     for table in tables:
         table.rows.createOrReplaceTempView(quoted(table.name))
     return tables
@@ -54,7 +55,7 @@ def describe_tables(spark: SparkSession, tables: list[DiscoveredTable]) -> DataF
         for table in tables
         for position, (name, kind) in enumerate(table.kinds.items(), start=1)
     ]
-    return literal_table(spark, columns, "table_name string, column_name string, position int, kind string, row_count bigint")
+    return literal_table(spark, columns, DESCRIPTION_COLUMNS)
 
 
 def _discover(spark: SparkSession, name: str, path: str) -> DiscoveredTable:

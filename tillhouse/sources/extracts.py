@@ -53,8 +53,8 @@ def without_copies(rows: DataFrame, code_lists: Mapping[str, Collection[str]] |
     ``code_lists`` travel as positions in them.
     """
     lists = {name: F.lit(list(values)) for name, values in (code_lists or {}).items()}
-    coded = rows.withColumns({name: F.array_position(values, F.col(name)).cast("int") for name, values in lists.items()})
-    unique = coded.dropDuplicates(rows.columns[:1])
+    positions = {name: F.array_position(values, F.col(name)).cast("int") for name, values in lists.items()}
+    unique = rows.withColumns(positions).dropDuplicates(rows.columns[:1])
     return unique.withColumns({name: F.get(values, F.col(name) - 1) for name, values in lists.items()})
 
 

@@ -17,16 +17,17 @@ from tillhouse.sources.warehouse import Warehouse
 
 LAYER = "source"
 
-# How values of a type are told apart as whole numbers. Other types but text are simply cast.
-AS_NUMBER = {MONEY: "bigint(`{}` * 100)", TIME: "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', `{}`)"}
-
 
 def ingest(extracts: Extracts, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Store all twelve extracts as Parquet, copies included, and publish them together in place of earlier ones.
 
     A missing file or column or a value of the wrong type fails the run with the table's name.
     """
-    tables = concurrently(extracts.spark, lambda name: warehouse.write(f"{LAYER}/{name}", extracts[name]), EXTRACT_COLUMNS)
+
+    def store(name: str) -> DataFrame:
+        return warehouse.write(f"{LAYER}/{name}", extracts[name])
+
+    tables = concurrently(extracts.spark, store, EXTRACT_COLUMNS)
     warehouse.publish()
     return dict(zip(EXTRACT_COLUMNS, tables))
 
@@ -38,15 +39,14 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table, rows in tables.items():
         own = [(number, name, kind) for number, (owner, name, kind) in enumerate(columns) if owner == table]
         texts += _cells(rows, {number: f"`{name}`" for number, name, kind in own if kind == TEXT})
-        numbers += _cells(
-            rows, {number: AS_NUMBER.get(kind, "bigint(`{}`)").format(name) for number, name, kind in own if kind != TEXT}
-        )
+        numbers += _cells(rows, {number: _as_number(name, kind) for number, name, kind in own if kind != TEXT})
     figures = union_all([_text_figures(union_all(texts)), _number_figures(union_all(numbers))])
     totals = figures.groupBy("number").agg(*(F.sum(name).alias(name) for name in figures.columns[1:]))
 
-    spark = figures.sparkSession
     names = literal_table(
-        spark, ((n, *column) for n, column in enumerate(columns)), "number int, table_name string, column_name string, kind string"
+        figures.sparkSession,
+        ((number, *column) for number, column in enumerate(columns)),
+        "number int, table_name string, column_name string, kind string",
     )
     return names.join(totals, "number", "left").select(
         "table_name",
@@ -57,6 +57,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _as_number(name: str, kind: str) -> str:
+    """The SQL of a whole number that tells a column's values apart: cents, seconds or the value itself."""
+    if kind == TIME:
+        return f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', `{name}`)"
+    return f"bigint(`{name}` * 100)" if kind == MONEY else f"bigint(`{name}`)"
+
+
 def _cells(rows: DataFrame, values: Mapping[int, str]) -> list[DataFrame]:
     """A row per cell with its column's ``number`` and its ``value``; no table if there are no such columns."""
     named = rows.selectExpr(*(f"{value} AS `{number}`" for number, value in values.items()))

@@ -15,6 +15,20 @@ days AS (
     FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2025-10-01', INTERVAL 1 DAY) AS r(moment)
 ),
 months AS (SELECT DISTINCT month FROM days),
+calendar AS (
+    SELECT moment::DATE AS date, strftime(moment, '%m-%d') IN ('01-01', '05-01', '12-25') AS is_holiday,
+           isodow(moment) < 6 AND NOT is_holiday AS is_business_day,
+           sum(is_business_day::INT) OVER (ORDER BY moment) AS business_days_so_far,
+           CASE WHEN date BETWEEN '2024-05-13' AND '2024-05-15' OR date BETWEEN '2025-05-12' AND '2025-05-14' THEN 20
+                WHEN date BETWEEN '2024-11-04' AND '2024-11-06' OR date BETWEEN '2024-11-29' AND '2024-12-01' THEN 15
+                ELSE 0 END AS discount_pct,
+           discount_pct = 20 OR date BETWEEN '2024-11-04' AND '2024-11-06' AS free_shipping,
+           CASE WHEN date BETWEEN '2024-07-01' AND '2024-08-31' THEN [2, 5]
+                WHEN free_shipping OR date BETWEEN '2024-12-10' AND '2024-12-24' THEN [1, 2]
+                ELSE [0, 0] END AS delay
+    FROM range(TIMESTAMP '1900-01-01', TIMESTAMP '2200-01-01', INTERVAL 1 DAY) AS r(moment)
+),
+business_days AS (SELECT date, business_days_so_far AS number FROM calendar WHERE is_business_day),
 channels(channel_key, channel) AS (VALUES (1, 'ONLINE'), (2, 'OFFLINE')),
 statuses(status_key, status, description) AS (
     VALUES (1, 'CREATED', 'Not yet paid'), (2, 'PAID', 'Paid, not yet delivered'),

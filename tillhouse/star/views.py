@@ -197,7 +197,8 @@ class LiveStar(Star):
 
     def logins(self, *, copies_allowed: bool = True) -> DataFrame:
         identified = LiveStar(self.extracts.filtered("web_session", "customer_id IS NOT NULL"))
-        return identified.fact(model.SESSIONS, copies_allowed=copies_allowed).withColumn("login_id", F.col("customer_id"))
+        sessions = identified.fact(model.SESSIONS, copies_allowed=copies_allowed)
+        return sessions.withColumn("login_id", F.col("customer_id"))
 
     def _count(self, rows: DataFrame, fact: Fact, keys: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
         return count_ids(rows, fact.key, keys, **conditions)

@@ -35,7 +35,9 @@ class Inbox:
         reader = self.spark.readStream.schema(ddl(EXTRACT_COLUMNS[table]))
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{self.folder}/{table}")
 
-    def follow(self, rows: DataFrame, root: str, job: str, apply: Callable[[DataFrame, Warehouse], None]) -> StreamingQuery:
+    def follow(
+        self, rows: DataFrame, root: str, job: str, apply: Callable[[DataFrame, Warehouse], None]
+    ) -> StreamingQuery:
         """Start to ``apply`` each batch of ``rows`` to the warehouse at ``root``, one release per batch.
 
         A batch's writes and the record of its rows are published together. After a stop, Spark delivers the

@@ -28,7 +28,8 @@ def follow_sessions(inbox: Inbox, root: str, settings: Settings = DEFAULT_SETTIN
 
     def apply(batch: DataFrame, warehouse: Warehouse) -> None:
         ledger = Ledger(warehouse, JOB, "web_session", batch)
-        side_by_side(warehouse.spark, ledger.record, lambda: _count(warehouse, _store(warehouse, ledger.new_rows(), settings)))
+        sessions = ledger.new_rows()
+        side_by_side(warehouse.spark, ledger.record, lambda: _count(warehouse, _store(warehouse, sessions, settings)))
 
     return inbox.follow(inbox.stream("web_session"), root, JOB, apply)
 
