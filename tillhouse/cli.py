@@ -6,9 +6,8 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.update import update_orders
 from tillhouse.operators.constraints import ConstraintError
@@ -16,9 +15,10 @@ from tillhouse.plans.catalog import run_sql
 from tillhouse.plans.kpi_jobs import KPI_JOBS, run_kpi_job
 from tillhouse.plans.refresh import full_refresh
 from tillhouse.plans.validation import validate_extracts
+from tillhouse.queries import QUERIES
 from tillhouse.session import session_builder
-from tillhouse.settings import DEFAULT_SETTINGS, Settings
-from tillhouse.sources.extracts import open_extracts
+from tillhouse.sources.csv_files import write_csv
+from tillhouse.sources.extracts import delivery_settings, open_extracts
 from tillhouse.sources.ingest import ingest, profile_columns
 from tillhouse.sources.schemas import ExtractError
 from tillhouse.sources.warehouse import ConcurrentReleaseError, MissingTableError, Warehouse
@@ -40,55 +40,68 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
-        return options.run(spark, options, Settings(options.first_day, options.last_day)) or 0
+        return options.run(spark, options) or 0
     except EXPECTED_ERRORS as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store CSV extracts as typed tables and describe their columns."""
-    extracts = open_extracts(spark, options.extracts, settings, verify=True)
-    profile = profile_columns(ingest(extracts, Warehouse(spark, options.warehouse)))
-    profile.orderBy("table_name", "column_name").show(SHOWN_ROWS, truncate=False)
+    tables = ingest(open_extracts(spark, options.extracts, verify=True), Warehouse(spark, options.warehouse))
+    _deliver(profile_columns(tables).orderBy("table_name", "column_name"))
 
 
-def _validate(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> int:
+def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the extracts against every rule. The exit status is 1 if any check fails."""
-    validation = validate_extracts(spark, options.extracts, settings)
+    validation = validate_extracts(spark, options.extracts)
     validation.report.orderBy("passed", "rule").show(SHOWN_ROWS, truncate=80)
-    validation.scorecard.orderBy("month").show(SHOWN_ROWS, truncate=40)
+    if options.warehouse:
+        validation.export(Warehouse(spark, options.warehouse))
+    else:
+        validation.scorecard.orderBy("month").show(SHOWN_ROWS, truncate=40)
     failed = validation.failed_checks()
     print(f"{len(failed)} checks failed" if failed else "All checks passed")
     return 1 if failed else 0
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the star, the marts and their exports."""
-    layout = {"strict": options.strict, "by_month": options.by_month}
-    full_refresh(spark, options.extracts, options.warehouse, settings, **layout).show(SHOWN_ROWS, truncate=False)
+    _deliver(full_refresh(spark, options.extracts, options.warehouse, strict=options.strict, by_month=options.by_month))
 
 
-def _update(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge new and changed orders into the order fact and the daily sales mart."""
-    delivery = open_extracts(spark, options.extracts, settings)
-    changes = update_orders(delivery, open_star(spark, options.warehouse, settings))
-    changes.orderBy(changes.columns[1:] + ["side"]).show(SHOWN_ROWS, truncate=False)
+    star = open_star(spark, options.warehouse)
+    changes = update_orders(open_extracts(spark, options.extracts, star.settings), star.warehouse)
+    _deliver(changes.orderBy("date", "channel", "province", "side"))
 
 
-def _kpi(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+def _kpi(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export one KPI from the stored star."""
-    run_kpi_job(spark, options.warehouse, options.name, settings)
+    run_kpi_job(spark, options.warehouse, options.name)
+
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the published tables and exports with the folders that hold them."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for name in warehouse:
+        print(name, *warehouse.folders(name).values(), sep="\t")
 
-def _sql(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the extracts, the star and the marts."""
-    run_sql(spark, options.warehouse, options.statement).show(SHOWN_ROWS, truncate=False)
+    _deliver(run_sql(spark, options.warehouse, options.statement), options.out)
+
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one report, rule or model straight on the extracts."""
+    _deliver(QUERIES[options.name](spark, options.extracts), options.out)
 
-def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> None:
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply arriving files to a stored result. The sales job takes its other tables from --extracts."""
-    inbox = Inbox(spark, options.inbox, poll_interval=options.every)
+    inbox, settings = Inbox(spark, options.inbox, poll_interval=options.every), delivery_settings(spark, options.inbox)
     if options.name != "sales":
         query = STREAMS[options.name](inbox, options.warehouse, settings)
     elif options.extracts:
@@ -98,11 +111,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace, settings: Settings
     query.awaitTermination()
 
 
+def _deliver(rows: DataFrame, folder: str | None = None) -> None:
+    if folder:
+        write_csv(rows, folder)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail data warehouse on Spark.")
-    for name in ("first_day", "last_day"):
-        flag, default = "--" + name.replace("_", "-"), getattr(DEFAULT_SETTINGS, name)
-        parser.add_argument(flag, type=date.fromisoformat, default=default, help=f"of the business period ({default})")
     commands = parser.add_subparsers(required=True)
 
     def command(run: Callable, *folders: str) -> argparse.ArgumentParser:
@@ -113,13 +130,18 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_ingest, "extracts", "warehouse")
-    command(_validate, "extracts")
+    command(_validate, "extracts").add_argument("--warehouse", help="publish the report and the scorecard there")
     refresh = command(_refresh, "extracts", "warehouse")
     refresh.add_argument("--strict", action="store_true", help="fail on rows that break a constraint")
     refresh.add_argument("--by-month", action="store_true", help="store each month of a fact apart")
     command(_update, "extracts", "warehouse")
     command(_kpi, "warehouse").add_argument("name", choices=KPI_JOBS)
-    command(_sql, "warehouse").add_argument("statement")
+    command(_tables, "warehouse")
+    sql, query = command(_sql, "warehouse"), command(_query, "extracts")
+    sql.add_argument("statement")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    for reader in (sql, query):
+        reader.add_argument("--out", help=f"write all rows to this new folder as CSV instead of showing {SHOWN_ROWS}")
     stream = command(_stream, "inbox", "warehouse")
     stream.add_argument("name", choices=["sales", *STREAMS])
     stream.add_argument("--extracts", help="the folder with the payments, addresses and provinces")

@@ -35,12 +35,16 @@ def merge_orders(delivery: Extracts, star: StoredStar) -> Merge:
     extended by it: a new customer or store would fall to the unknown member, and a new province or payment method
     fails the check. Orders that it doesn't hold stay. Readers see the old fact or the new one, never a mixture.
     """
-    warehouse, stored = star.warehouse, star.orders()
+    warehouse = star.warehouse
+    # A day's ids are few enough to broadcast, which keeps the stored fact out of the shuffle.
+    stored = star.orders().join(delivery["sales_order"].select("order_id").distinct(), "order_id", "left_semi")
     delivered = ORDERS.conform(with_keys(loaded_orders(delivery), ORDERS, star))
     before = stored.select("order_id", F.struct(*ORDERS.columns).alias("before"))
     compared = delivered.join(before, "order_id", "left").where(~F.struct(*ORDERS.columns).eqNullSafe(F.col("before")))
     changed = compared.selectExpr(
-        *ORDERS.columns, "before.status_key AS previous_status_key", "nvl(before.date_key, date_key) AS previous_date_key"
+        *ORDERS.columns,
+        "before.status_key AS previous_status_key",
+        "nvl(before.date_key, date_key) AS previous_date_key",
     )
     moves = F.collect_set(F.array(key_month("previous_date_key"), key_month("date_key")))
     changes, touched = materialize_and_measure(changed, moves)

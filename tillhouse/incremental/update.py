@@ -11,17 +11,17 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.star import model
 from tillhouse.star.views import StoredStar
 
-GROWING_DIMENSIONS = (model.CUSTOMER, model.STORE, model.PROVINCE, model.PAYMENT_METHOD)
+GROWING_DIMENSIONS = (model.DATE, model.CUSTOMER, model.STORE, model.PROVINCE, model.PAYMENT_METHOD)
 
 
-def update_orders(delivery: Extracts, star: StoredStar) -> DataFrame:
-    """Apply a delivery and return the rows that left or entered the daily sales mart.
+def update_orders(delivery: Extracts, warehouse: Warehouse) -> DataFrame:
+    """Apply a delivery, which may lengthen the period, and return the rows that left or entered the daily sales mart.
 
     Each step publishes on its own and can be repeated. The mart is compared in every month, not only in those that
     this merge touched, in case an earlier run stopped between the two. Other facts and marts await a full refresh.
     """
-    warehouse = star.warehouse
-    load_number = warehouse.release + 1
+    warehouse.settings = delivery.settings
+    star, load_number = StoredStar(warehouse), warehouse.release + 1
     for dimension in GROWING_DIMENSIONS:
         extend_dimension(dimension, delivery, warehouse, load_number)
     merge_orders(delivery, star)

@@ -14,7 +14,6 @@ from tillhouse.marts.sales import FILTERS, sales_cube
 from tillhouse.marts.store import FILTER_MARTS, Mart, read_mart
 from tillhouse.marts.users import active_users_cube
 from tillhouse.operators.grids import for_each, union_all
-from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.warehouse import Warehouse
 
 SALES_CARDS = ("orders", "revenue", "avg_ticket", "net_revenue", "tax", "shipping")
@@ -25,10 +24,10 @@ NPS_CARDS = (*ANSWER_COUNTS, "nps")
 class Dashboard:
     """The dashboard's panels, each for every selection of month, channel and province at once."""
 
-    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.total = settings.total_label
-        self.months = settings.months
+        self.total = warehouse.settings.total_label
+        self.months = warehouse.settings.months
 
     def cell(self, cube: Mart, **selection: str) -> DataFrame:
         """The rows of a cube for one selection, such as ``month="2025-03"``. A filter left out means its total."""

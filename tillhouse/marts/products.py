@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import doubles, sums
 from tillhouse.marts.sales import FILTERS, refuse_province_named_like_total
 from tillhouse.operators.ranking import with_rank
-from tillhouse.operators.totals import cube, with_totals
+from tillhouse.operators.totals import cube_per_member
 from tillhouse.star.model import PRODUCT
 from tillhouse.star.views import Star
 
@@ -19,9 +19,13 @@ MEASURES = ("units", "item_revenue")
 
 
 def item_parts(star: Star, *attributes: str) -> DataFrame:
-    """Units and exact revenue of sold lines, in a few rows per combination of ``attributes``."""
+    """Units and exact revenue of sold lines, in a few rows per combination of ``attributes``.
+
+    Lines get their product's names before they are added up, since any number of products may share them.
+    """
+    lines = star.describe(star.sold_items(), *(name for name in attributes if name in MEMBER))
     measures = F.sum("quantity").alias("units"), F.sum("line_total").alias("item_revenue")
-    return star.summarize(star.sold_items(), attributes, *measures)
+    return star.summarize(lines, attributes, *measures)
 
 
 def items_by(star: Star, *attributes: str) -> DataFrame:
@@ -31,7 +35,7 @@ def items_by(star: Star, *attributes: str) -> DataFrame:
 
 def monthly_ranks(star: Star) -> DataFrame:
     """Units, exact revenue and ``month_rank`` of each product name in each month."""
-    return _ranked(star, items_by(star, "month", "product"), ["month"], "month_rank")
+    return _ranked(star, _with_cents(items_by(star, "month", "product")), ["month"], "month_rank")
 
 
 def product_ranking(star: Star) -> DataFrame:
@@ -45,11 +49,15 @@ def product_rank_cube(star: Star) -> DataFrame:
     """Every product's rank within every choice of month, channel and province, each of which may be the total."""
     refuse_province_named_like_total(star)
     parts = item_parts(star, *FILTERS, *MEMBER)
-    cells = with_totals(parts, cube(*FILTERS, within=MEMBER), star.settings.total_label, *sums(*MEASURES))
-    ranked = _ranked(star, cells, FILTERS, "rank")
-    return ranked.select(*FILTERS, *MEMBER, *MEASURES, "rank").withColumns(doubles("item_revenue"))
+    cells = cube_per_member(parts, MEMBER, FILTERS, star.settings.total_label, *sums(*MEASURES))
+    return _ranked(star, _with_cents(cells).withColumns(doubles("item_revenue")), FILTERS, "rank")
+
+
+def _with_cents(rows: DataFrame) -> DataFrame:
+    """Whole cents keep ties exact, as a wide decimal would, and sort much faster."""
+    return rows.withColumn("_cents", (F.col("item_revenue") * 100).cast("bigint"))
 
 
 def _ranked(star: Star, rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Rank on exact revenue, so that ties don't depend on rounding. No group outgrows the catalog."""
-    return with_rank(rows, by, "item_revenue", name, largest_group=star.dimension(PRODUCT).count())
+    """No group outgrows the catalog."""
+    return with_rank(rows, by, "_cents", name, largest_group=star.dimension(PRODUCT).count()).drop("_cents")

@@ -56,7 +56,7 @@ def product_rank_cube(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_users_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated users per month, quarter and source, from stored daily summaries."""
     warehouse = _published(spark, folder, sketches.user_summaries)
-    return sketches.estimated_users(read_mart(warehouse, sketches.user_summaries), Dashboard(warehouse).total)
+    return sketches.estimated_users(read_mart(warehouse, sketches.user_summaries), warehouse.settings.total_label)
 
 
 def dashboard_filter_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from tillhouse.marts.dashboard import Dashboard
 from tillhouse.marts.store import read_mart
 from tillhouse.operators.differences import table_diff
 from tillhouse.operators.grids import union_all
-from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.reconcile import ReconciliationError
 
@@ -21,12 +20,12 @@ AMOUNTS = (*sales.AMOUNTS, "item_revenue")
 CUBE_ONLY = ("net_revenue", "tax", "shipping", "active_users")
 
 
-def mart_totals(warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def mart_totals(warehouse: Warehouse) -> DataFrame:
     """Per ``measure``, its ``cube_value`` beside the ``detail_value`` added up from a detail mart.
 
     ``unmatched_rows`` counts each side's finest sales rows that the other lacks.
     """
-    total, dashboard = settings.total_label, Dashboard(warehouse, settings)
+    total, dashboard = warehouse.settings.total_label, Dashboard(warehouse)
     cubes = (sales.sales_cube, nps.nps_cube, users.active_users_cube, products.product_rank_cube)
     details = [
         read_mart(warehouse, sales.ticket_monthly),
@@ -72,7 +71,7 @@ def require_agreement(totals: DataFrame) -> None:
         raise ReconciliationError(f"Cubes and detail marts disagree: {disagreements}")
 
 
-def all_time_ranking(warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def all_time_ranking(warehouse: Warehouse) -> DataFrame:
     """Every product by its rank over the whole period."""
-    ranking = Dashboard(warehouse, settings).cell(products.product_rank_cube)
+    ranking = Dashboard(warehouse).cell(products.product_rank_cube)
     return ranking.select("rank", *products.MEMBER, *products.MEASURES).orderBy("rank", *products.MEMBER)

@@ -39,6 +39,7 @@ def store_marts(star: Star, warehouse: Warehouse, marts: Iterable[Mart] = MARTS,
         if export:
             warehouse.export(f"export/{mart.__name__}", stored)
 
+    warehouse.settings = star.settings
     concurrently(star.spark, store, marts)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.detractors import score_answers
@@ -13,16 +11,19 @@ from tillhouse.sources.extracts import open_extracts
 from tillhouse.star.views import live_star
 
 
-def daily_orders_forecast(spark: SparkSession, folder: str, start: date = date(2025, 9, 1)) -> DataFrame:
+def daily_orders_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The period's last month, forecast per day, channel and province, beside its actual orders and a baseline."""
-    return forecast_orders(live_star(spark, folder), start).days
+    star = live_star(spark, folder)
+    return forecast_orders(star, star.settings.last_day.replace(day=1)).days
 
 
-def repeat_purchase_model(spark: SparkSession, folder: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's chance of purchasing in the period's last quarter, beside whether they did."""
-    return score_buyers(live_star(spark, folder), cutoff)[0]
+    star = live_star(spark, folder)
+    return score_buyers(star, star.settings.last_quarter_start)[0]
 
 
-def detractor_risk_model(spark: SparkSession, folder: str, first_scored_day: date = date(2025, 1, 1)) -> DataFrame:
+def detractor_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each answer of the period's last year is a detractor's, beside whether it is."""
-    return score_answers(open_extracts(spark, folder), first_scored_day)[0]
+    extracts = open_extracts(spark, folder)
+    return score_answers(extracts, extracts.settings.last_day.replace(month=1, day=1))[0]

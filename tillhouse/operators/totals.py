@@ -8,6 +8,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grids import for_each
+
 
 def cube(*names: str, within: Sequence[str] = ()) -> list[tuple[str, ...]]:
     """The groupings by every subset of ``names``, each also by the columns ``within``; the finest first."""
@@ -38,6 +40,18 @@ def with_totals(
     return grouped.withColumns(labels).drop(*flags.values())
 
 
+def cube_per_member(
+    rows: DataFrame, member: Sequence[str], names: Sequence[str], total_label: str, *aggregates: Column
+) -> DataFrame:
+    """:func:`with_totals` for the whole cube of ``names`` within each of very many members, such as products.
+
+    A member's rows are brought together before they are copied, so the copies are added up without a shuffle.
+    Pass rows that are already summed per member and finest cell: the number of cells then bounds every member.
+    """
+    own_or_total = {name: F.array(member_name(name, total_label), F.lit(total_label)) for name in names}
+    return for_each(rows.repartition(*member), own_or_total).groupBy(*names, *member).agg(*aggregates)
+
+
 def member_name(name: str, total_label: str) -> Column:
     """The column ``name``, failing the job on a member that readers would take for the total."""
     problem = F.raise_error(F.lit(_clash(name, total_label)))

@@ -13,7 +13,6 @@ from tillhouse.functions.measures import ANSWER_COUNTS, exact_sum, net_promoter_
 from tillhouse.marts import nps, products, sales, users
 from tillhouse.marts.store import Mart
 from tillhouse.session import concurrently, side_by_side
-from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.star import model
 from tillhouse.star.model import Dimension, Fact
 from tillhouse.star.views import StoredStar, open_star
@@ -99,9 +98,9 @@ KPI_JOBS = {
 }
 
 
-def run_kpi_job(spark: SparkSession, root: str, name: str, settings: Settings = DEFAULT_SETTINGS) -> KpiResult:
+def run_kpi_job(spark: SparkSession, root: str, name: str) -> KpiResult:
     """Run one of :data:`KPI_JOBS` on the warehouse at ``root``, which must have been refreshed."""
-    return export_kpi(KPI_JOBS[name], open_star(spark, root, settings))
+    return export_kpi(KPI_JOBS[name], open_star(spark, root))
 
 
 def export_kpi(job: KpiJob, star: StoredStar) -> KpiResult:

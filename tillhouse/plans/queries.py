@@ -14,7 +14,8 @@ from tillhouse.plans.refresh import full_refresh
 from tillhouse.plans.validation import validate_extracts
 from tillhouse.session import scratch_folder
 from tillhouse.star import model
-from tillhouse.star.queries import scratch_star
+from tillhouse.star.load import scratch_star
+from tillhouse.star.views import live_star
 
 # An analyst's question that needs all three layers: how much of each channel's intake ends up as revenue?
 CHANNEL_FUNNEL = """
@@ -85,3 +86,29 @@ def kpi_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_nps(spark: SparkSession, folder: str) -> DataFrame:
     """The NPS job's daily and monthly files: answers and score by channel and in total."""
     return _by_grain(_exported(spark, folder, "nps"))
+
+
+def _headline(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A KPI job's headline without its files."""
+    job, star = KPI_JOBS[name], live_star(spark, folder)
+    return job.headline(job.marts[-1](star), star.settings.total_label)
+
+
+def nps_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """The unrounded score of all answers, and their number."""
+    return _headline(spark, folder, "nps")
+
+
+def mean_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean of the months' exact distinct users."""
+    return _headline(spark, folder, "active_users")
+
+
+def province_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per province in whole units, largest first."""
+    return _headline(spark, folder, "sales_by_province")
+
+
+def latest_product_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The six leading products of the newest month, with their revenue in whole units."""
+    return _headline(spark, folder, "product_ranking")

@@ -57,7 +57,7 @@ def full_refresh(
 
 def _build_marts(star: StoredStar) -> None:
     store_marts(star, star.warehouse, export=True)
-    require_agreement(mart_totals(star.warehouse, star.settings))
+    require_agreement(mart_totals(star.warehouse))
 
 
 def _export_star(star: StoredStar) -> None:

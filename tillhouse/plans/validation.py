@@ -5,11 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.quality.report import validation_report
 from tillhouse.quality.scorecard import monthly_scorecard
+from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.extracts import open_extracts
+from tillhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,15 @@ class Validation:
     def failed_checks(self) -> list[str]:
         return sorted(row.rule for row in self.report.where("NOT passed").select("rule").collect())
 
+    def export(self, warehouse: Warehouse) -> None:
+        """Publish both tables as CSV in the ``validation`` layer. A check's samples become a JSON array."""
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.export("validation/report", self.report.withColumn("samples", F.to_json("samples"))),
+            lambda: warehouse.export("validation/monthly_scorecard", self.scorecard),
+        )
+        warehouse.publish()
+
 
 def validate_extracts(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Validation:
     """Run every check to its end, however many fail. Only a missing or malformed extract raises."""

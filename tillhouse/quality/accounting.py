@@ -10,7 +10,7 @@ from tillhouse.functions.dates import seconds_between
 from tillhouse.functions.measures import differs, or_zero, order_parts, tax_on
 from tillhouse.functions.text import has_text
 from tillhouse.quality import context
-from tillhouse.quality.engine import RowRule, Rule, RuleSet
+from tillhouse.quality.checks import RowRule, Rule, RuleSet
 from tillhouse.settings import Settings
 from tillhouse.sources.schemas import ID
 

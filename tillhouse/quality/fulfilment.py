@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.codes import ONLINE
 from tillhouse.functions.text import has_text
 from tillhouse.quality import context
-from tillhouse.quality.engine import RowRule, Rule, RuleSet, TableRule
+from tillhouse.quality.checks import RowRule, Rule, RuleSet, TableRule
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.relations import first_per_order

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse import codes
 from tillhouse.operators.counting import not_among, pack_ids
 from tillhouse.operators.lookups import lookup
-from tillhouse.quality.engine import RowRule, Rule, RuleSet, TableRule
+from tillhouse.quality.checks import RowRule, Rule, RuleSet, TableRule
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS, ID, TEXT, key_of

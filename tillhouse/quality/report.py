@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.grids import literal_table, union_all
 from tillhouse.quality import accounting, fulfilment, integrity, timing
-from tillhouse.quality.engine import Rule, independent_groups, run_rules
+from tillhouse.quality.checks import Rule, independent_groups, run_rules
 from tillhouse.session import concurrently, materialize
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts

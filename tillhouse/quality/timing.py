@@ -11,7 +11,7 @@ from tillhouse.codes import OFFLINE, ONLINE
 from tillhouse.functions.dates import day_of, in_period, stores_open, wall_clock
 from tillhouse.operators.timelines import outside_spans
 from tillhouse.quality import context
-from tillhouse.quality.engine import RowRule, Rule, RuleSet, TableRule
+from tillhouse.quality.checks import RowRule, Rule, RuleSet, TableRule
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.schemas import ID, TEXT, TIME

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +10,6 @@ from tillhouse.rules import calendar, lifecycle, pricing, shipping
 from tillhouse.sources.extracts import open_extracts
 from tillhouse.star.views import live_star
 
-LAST_CLOSED_QUARTER = datetime(2025, 6, 30, 23, 59, 59)
-
 
 def retail_calendar_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every day's campaigns, newsletter, gift seasons and transit delays, beside its sales."""
@@ -38,9 +36,11 @@ def reprice_orders(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.reprice_orders(open_extracts(spark, folder))
 
 
-def order_state_as_of(spark: SparkSession, folder: str, cutoff: datetime = LAST_CLOSED_QUARTER) -> DataFrame:
-    """Every order's three statuses as they stood at an earlier time."""
-    return lifecycle.state_as_of(open_extracts(spark, folder), cutoff)
+def order_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order's three statuses as they stood just before the period's last quarter."""
+    extracts = open_extracts(spark, folder)
+    cutoff = datetime.combine(extracts.settings.last_quarter_start, time.min) - timedelta(seconds=1)
+    return lifecycle.state_as_of(extracts, cutoff)
 
 
 def survey_schedule(spark: SparkSession, folder: str) -> DataFrame:

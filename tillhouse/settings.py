@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, time
 from decimal import Decimal
+from typing import Any
+
+# How a setting of each type is read from JSON.
+_PARSERS = {
+    date: date.fromisoformat,
+    Decimal: lambda number: Decimal(str(number)),
+    tuple: lambda pairs: tuple(map(tuple, pairs)),
+    int: int,
+    str: str,
+}
 
 
 @dataclass(frozen=True)
@@ -46,6 +58,22 @@ class Settings:
         if (2, 29) in self.holidays:
             raise ValueError("29 February can't be a yearly holiday")
 
+    def overridden(self, values: Mapping[str, Any]) -> Settings:
+        """These settings with some replaced by JSON values, such as ``{"last_day": "2025-12-31"}``."""
+        own = asdict(self)
+        if unknown := sorted(values.keys() - own.keys()):
+            raise ValueError(f"Unknown settings: {', '.join(unknown)}")
+        return replace(self, **{name: _PARSERS[type(own[name])](value) for name, value in values.items()})
+
+    def as_json(self) -> dict[str, Any]:
+        """The values that :meth:`overridden` reads."""
+        return json.loads(json.dumps(asdict(self), default=str))
+
+    @property
+    def last_quarter_start(self) -> date:
+        """The first day of the calendar quarter in which the period ends."""
+        return date(self.last_day.year, (self.last_day.month - 1) // 3 * 3 + 1, 1)
+
     @property
     def snapshot(self) -> datetime:
         """The last second that the extracts cover."""

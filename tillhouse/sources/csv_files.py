@@ -31,7 +31,9 @@ UNUSED_TEXT = "\ufdd0"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` to a new folder. Null is an empty field and empty text a pair of quotes."""
+    """Write ``rows`` to a new folder. Null is an empty field, empty text a pair of quotes and an array JSON."""
+    if arrays := {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("array")}:
+        rows = rows.withColumns(arrays)
     rows.write.options(**DIALECT).csv(folder)
 
 

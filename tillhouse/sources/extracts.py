@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Mapping
 from functools import cache, partial
 
@@ -12,10 +13,12 @@ from tillhouse.session import concurrently
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.csv_files import read_typed_csv
 from tillhouse.sources.files import Location
+from tillhouse.sources.normalized import CHANNEL_TABLE, denormalize
 from tillhouse.sources.schemas import EXTRACT_COLUMNS, ExtractError, ddl
 
 # These are extracted in one piece. The others come in overlapping pages, so a row may arrive several times.
 WITHOUT_COPIES = ("province", "product_category", "store", "product")
+SETTINGS_FILE = "settings.json"
 
 
 class Extracts:
@@ -45,6 +48,14 @@ class Extracts:
         """These extracts with only those rows of one table that meet a condition."""
         return self.replacing({table: self[table].where(condition)})
 
+    def referenced(self, table: str, ids: DataFrame) -> Extracts:
+        """These extracts with only those rows of one table whose key is among ``ids``, a table of one column.
+
+        While the ids are few, Spark broadcasts them and the rest of the table is never shuffled.
+        """
+        rows = self[table]
+        return self.replacing({table: rows.join(ids.toDF(rows.columns[0]).distinct(), rows.columns[0], "left_semi")})
+
 
 def without_copies(rows: DataFrame, code_lists: Mapping[str, Collection[str]] | None = None) -> DataFrame:
     """One row per value of the first column. Copies collapse before the shuffle, however many there are.
@@ -63,16 +74,34 @@ def open_extracts(
 ) -> Extracts:
     """Open a folder that holds ``TABLE.parquet`` or ``TABLE.csv``, a file or a folder of parts, per table.
 
-    With ``verify`` all twelve tables and their columns are checked now, so a long job can't fail on them late.
+    The folder's own ``settings.json``, if any, overrides ``settings``. With ``verify`` all twelve tables and their
+    columns are checked now, so a long job can't fail on them late.
     """
-    extracts = Extracts(spark, partial(_open_table, spark, Location(spark, folder), verify), settings)
+    location = Location(spark, folder)
+    read = partial(_read_table, spark, location, verify)
+    normalized = any((location / f"{CHANNEL_TABLE}.{suffix}").exists() for suffix in ("parquet", "csv"))
+
+    def open_table(table: str) -> DataFrame:
+        return denormalize(read, table) if normalized else read(table, EXTRACT_COLUMNS[table])
+
+    extracts = Extracts(spark, open_table, delivery_settings(spark, folder, settings))
     if verify:
         concurrently(spark, extracts.__getitem__, EXTRACT_COLUMNS)
     return extracts
 
 
-def _open_table(spark: SparkSession, folder: Location, verify: bool, table: str) -> DataFrame:
-    columns = EXTRACT_COLUMNS[table]
+def delivery_settings(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Settings:
+    """``settings`` as overridden by the file that a delivery may bring, above all to name its period."""
+    file = Location(spark, folder) / SETTINGS_FILE
+    try:
+        return settings.overridden(json.loads(file.read_text())) if file.exists() else settings
+    except (ArithmeticError, TypeError, ValueError) as error:
+        raise ExtractError(f"{SETTINGS_FILE}: {error}") from error
+
+
+def _read_table(
+    spark: SparkSession, folder: Location, verify: bool, table: str, columns: Mapping[str, str]
+) -> DataFrame:
     parquet, csv = folder / f"{table}.parquet", folder / f"{table}.csv"
     if parquet.exists():
         if verify:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.grids import union_all
 from tillhouse.session import scratch_folder
+from tillhouse.settings import DEFAULT_SETTINGS
 from tillhouse.sources.csv_files import read_written_csv, write_csv
 from tillhouse.sources.files import Location
 from tillhouse.sources.schemas import ddl
@@ -46,27 +48,32 @@ class StoredTable:
 class Warehouse:
     """The newest release at ``root``, plus this object's own writes until :meth:`publish` shows them.
 
-    Table names are paths such as ``mart/sales_cube``; their first step is the layer.
+    Table names are paths such as ``mart/sales_cube``; their first step is the layer. ``settings`` are those under
+    which the tables were built, and are published with them.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self.release = 0
+        self.release = self._newest_release()
+        self.settings = DEFAULT_SETTINGS
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, StoredTable] = {}
-        if releases := (self.root / RELEASES).names():
-            newest = json.loads((self.root / RELEASES / releases[-1]).read_text())
-            self.release, self.notes = newest["release"], newest["notes"]
+        if self.release:
+            newest = json.loads(self._release_file(self.release).read_text())
+            self.settings, self.notes = DEFAULT_SETTINGS.overridden(newest["settings"]), newest["notes"]
             self._tables = {name: StoredTable(**table) for name, table in newest["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def tables(self, layer: str) -> list[str]:
         """The names of a layer's tables, without the layer."""
         prefix = f"{layer}/"
-        return sorted(name.removeprefix(prefix) for name in list(self._tables) if name.startswith(prefix))
+        return [name.removeprefix(prefix) for name in self if name.startswith(prefix)]
 
     def folders(self, name: str) -> dict[str, str]:
         """Where a table's files lie, by part."""
@@ -135,11 +142,22 @@ class Warehouse:
         number, notes = self.release + 1, self.notes | notes
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
         draft = self.root / RELEASES / f"_{uuid.uuid4().hex}.json"
-        draft.write_text(json.dumps({"release": number, "notes": notes, "tables": tables}, indent=1))
-        if not draft.rename_if_free(self.root / RELEASES / f"{number:010d}.json"):
+        draft.write_text(json.dumps({"settings": self.settings.as_json(), "notes": notes, "tables": tables}, indent=1))
+        if not draft.rename_if_free(self._release_file(number)):
             raise ConcurrentReleaseError(f"Another job published release {number} of {self.root}; run again")
         self.release, self.notes = number, notes
 
+    def _release_file(self, number: int) -> Location:
+        return self.root / RELEASES / f"{number:010d}.json"
+
+    def _newest_release(self) -> int:
+        """Releases are numbered without gaps, so a few probes find the last, however many a stream has made."""
+        missing = 1
+        while self._release_file(missing).exists():
+            missing *= 2
+        found = missing // 2
+        return found + bisect_left(range(found + 1, missing), True, key=lambda n: not self._release_file(n).exists())
+
     def _parts(self, name: str) -> dict[str, str]:
         return dict(self._tables[name].parts) if name in self._tables else {}
 

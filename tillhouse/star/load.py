@@ -14,9 +14,9 @@ from tillhouse.operators.constraints import ConstraintError, enforce, violations
 from tillhouse.operators.grids import union_all
 from tillhouse.operators.lookups import lookup
 from tillhouse.session import side_by_side
-from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.extracts import Extracts, open_extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS, TEXT, ddl
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 from tillhouse.star.dimensions import build_dimension
 from tillhouse.star.facts import CONSTRAINT_REASONS
 from tillhouse.star.model import DIMENSIONS, FACTS, ORDERS, UNKNOWN_KEY, Dimension, Fact
@@ -48,7 +48,8 @@ def load_star(
     if order_details and ORDERS not in standalone:
         standalone.append(ORDERS)
 
-    load = _Load(extracts, StoredStar(warehouse, extracts.settings), dimensions, strict, by_month)
+    warehouse.settings = extracts.settings
+    load = _Load(extracts, StoredStar(warehouse), dimensions, strict, by_month)
     written: Collection[Dimension | Fact] = ()
     for group in (dimensions, standalone, order_details, ()):
         # Each group is checked while the next is written, as nothing is published before the end.
@@ -57,6 +58,15 @@ def load_star(
     return load.star
 
 
+def scratch_star(
+    spark: SparkSession, folder: str, facts: Collection[Fact], dimensions: Collection[Dimension]
+) -> StoredStar:
+    """Load, check and publish a part of the star in a new scratch warehouse."""
+    star = load_star(open_extracts(spark, folder), scratch_warehouse(spark), facts, dimensions)
+    star.warehouse.publish()
+    return star
+
+
 @dataclass(frozen=True)
 class _Load:
     extracts: Extracts

@@ -2,33 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.grids import union_all
 from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.extracts import open_extracts
-from tillhouse.sources.warehouse import scratch_warehouse
 from tillhouse.star import model, reconcile
-from tillhouse.star.load import load_rejects, load_star
+from tillhouse.star.load import load_rejects, scratch_star
 from tillhouse.star.model import Dimension, Fact
-from tillhouse.star.views import StoredStar, live_star
+from tillhouse.star.views import live_star
 
 # The other dimensions admit every row, so an audit of what the load leaves out can do without them.
 SCREENING_DIMENSIONS = (model.DATE, model.PRODUCT)
 FIRST_CHRONOLOGICAL_ID = 11_000_000_000
 
 
-def scratch_star(
-    spark: SparkSession, folder: str, facts: Collection[Fact], dimensions: Collection[Dimension]
-) -> StoredStar:
-    """Load, check and publish a part of the star in a new scratch warehouse."""
-    star = load_star(open_extracts(spark, folder), scratch_warehouse(spark), facts, dimensions)
-    star.warehouse.publish()
-    return star
-
-
 def _dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
     return scratch_star(spark, folder, [], [dimension]).dimension(dimension)
 

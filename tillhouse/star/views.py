@@ -145,8 +145,8 @@ class Star(ABC):
 class StoredStar(Star):
     """The star of a warehouse, whose facts point at dimensions by surrogate keys."""
 
-    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS) -> None:
-        super().__init__(warehouse.spark, settings)
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, warehouse.settings)
         self.warehouse = warehouse
 
     def dimension(self, dimension: Dimension) -> DataFrame:
@@ -234,9 +234,9 @@ def live_star(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SET
     return LiveStar(open_extracts(spark, folder, settings))
 
 
-def open_star(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> StoredStar:
+def open_star(spark: SparkSession, root: str) -> StoredStar:
     """The published star of the warehouse at ``root``, which must at least hold the order fact."""
     warehouse = Warehouse(spark, root)
     if f"star/{model.ORDERS.name}" not in warehouse:
         raise MissingTableError(f"The warehouse at {root} has no {model.ORDERS.name}; run the refresh first")
-    return StoredStar(warehouse, settings)
+    return StoredStar(warehouse)

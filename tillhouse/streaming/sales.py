@@ -29,6 +29,7 @@ def follow_sales(inbox: Inbox, root: str, lookups: Extracts) -> StreamingQuery:
         ledger = Ledger(warehouse, JOB, "sales_order", batch)
         # The range lets the scan skip the files of earlier orders' payments.
         nearby = lookups.filtered("payment", F.col("order_id").between(*ledger.id_range))
+        nearby = nearby.referenced("address", batch.select("shipping_address_id"))
         sales = exact_sales_daily(LiveStar(nearby.replacing({"sales_order": ledger.unseen})))
         totals = [F.sum("orders").alias("orders"), money(F.sum("revenue")).alias("revenue")]
         side_by_side(warehouse.spark, ledger.record, lambda: fold(warehouse, RESULT, sales.drop("month"), KEYS, totals))
