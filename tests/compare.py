@@ -1,4 +1,4 @@
-"""Hold a Spark result against the rows that DuckDB computes for the same question."""
+"""Hold Spark results against expected rows, or against those that DuckDB computes for the same question."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tillhouse.sources.schemas import EXTRACT_COLUMNS
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
 
 
-def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+def run_sql(statement: str, folder: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, as Spark spells them, and the rows of a statement over a folder of extracts."""
     with duckdb.connect() as connection:
         for table in EXTRACT_COLUMNS:
@@ -25,21 +25,38 @@ def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tu
         return columns, relation.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
     """Same columns in the same order and types, and the same rows in any order."""
     columns, expected = run_sql(statement, folder)
     assert result.dtypes == columns
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(result, expected)
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Everything is compared exactly but doubles, which may differ in their last digits."""
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
+    actual, expected = (sorted(map(tuple, _rows(side)), key=_order) for side in (actual, expected))
     for ours, theirs in zip(actual, expected):
         assert len(ours) == len(theirs) and all(map(_same, ours, theirs)), f"got {ours}, expected {theirs}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def keyed(result: DataFrame, key: str, values: str) -> dict:
+    """A small result as a dict. Both arguments list column names, and several names give tuples."""
+
+    def pick(row, names: str):
+        picked = tuple(row[name] for name in names.split())
+        return picked if len(picked) > 1 else picked[0]
+
+    rows = result.collect()
+    found = {pick(row, key): pick(row, values) for row in rows}
+    assert len(found) == len(rows), f"several rows share their {key}"
+    return found
+
+
+def _rows(rows: DataFrame | Iterable[Sequence]) -> Iterable[Sequence]:
+    return rows.collect() if isinstance(rows, DataFrame) else rows
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

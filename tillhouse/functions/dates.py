@@ -14,12 +14,12 @@ MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY, SUNDAY = range(7)
 
 def wall_clock(moment: date | datetime) -> Column:
     """A time without a zone; a date means its midnight."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def day_of(moment: str) -> Column:
     """The date of a time column."""
-    return F.col(moment).cast("date")
+    return F.expr(f"date({moment})")
 
 
 def month_of(moment: str) -> Column:
@@ -34,8 +34,7 @@ def month_start(moment: str) -> Column:
 
 def date_key(moment: str) -> Column:
     """The ``yyyyMMdd`` number of a date or time column."""
-    day = day_of(moment)
-    return F.year(day) * 10000 + month_day(day)
+    return F.expr(f"year(date({moment})) * 10000 + month(date({moment})) * 100 + day(date({moment}))")
 
 
 def month_day(day: Column) -> Column:
@@ -61,7 +60,7 @@ def seconds_between(start: str, end: str) -> Column:
 def in_period(moment: str, settings: Settings) -> Column:
     """Whether a time column lies in the business period, in a form that file scans can use."""
     end = settings.last_day + timedelta(days=1)
-    return (F.col(moment) >= wall_clock(settings.first_day)) & (F.col(moment) < wall_clock(end))
+    return F.expr(f"{moment} >= TIMESTAMP_NTZ '{settings.first_day}' AND {moment} < TIMESTAMP_NTZ '{end}'")
 
 
 def period_days(settings: Settings) -> Column:

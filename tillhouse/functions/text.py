@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 def label(code: str, labels: Mapping[str, str], default: str | None = None) -> Column:
     """The display name of a code column. Other codes get ``default``, or else stand for themselves."""
-    value = F.col(code)
-    names = (F.when(value == known, name) for known, name in labels.items())
-    return F.coalesce(*names, value if default is None else F.lit(default))
+    cases = " ".join(f"WHEN {sql_text(known)} THEN {sql_text(name)}" for known, name in labels.items())
+    return F.expr(f"CASE {code} {cases} ELSE {code if default is None else sql_text(default)} END")
 
 
 def has_text(name: str) -> Column:
     """Whether a text column is neither null nor empty."""
     return F.col(name).isNotNull() & (F.col(name) != "")
+
+
+def sql_text(text: str) -> str:
+    """Text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_list(texts: Iterable[str]) -> str:
+    return ", ".join(map(sql_text, texts))

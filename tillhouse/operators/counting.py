@@ -44,6 +44,25 @@ def pack_ids(rows: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFra
 
 def not_among(rows: DataFrame, id_column: str, packed: DataFrame) -> DataFrame:
     """The rows whose id is neither null nor in the set that :func:`pack_ids` made."""
-    probes = rows.where(F.col(id_column).isNotNull()).withColumn("_word", id_word(id_column))
-    probed = lookup(probes, packed.selectExpr("word", "bits AS _bits"), {"_word": "word"})
-    return probed.where(or_zero("_bits").bitwiseAND(id_bit(id_column)) == 0).drop("_word", "_bits")
+    return _probed(rows, id_column, packed, (), "left").where("NOT _among").drop("_among")
+
+
+def among(rows: DataFrame, id_column: str, packed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows whose id is in their group's packed set."""
+    return _probed(rows, id_column, packed, by, "inner").where("_among").drop("_among")
+
+
+def missing_ids(used: DataFrame, known: DataFrame, id_column: str, by: Sequence[str]) -> DataFrame:
+    """Per group, the packed set of ids that ``used`` has and ``known`` lacks, found without a join."""
+    sides = [side.selectExpr(*by, id_column, f"{side is known} AS known") for side in (used, known)]
+    ids, bit, is_known = sides[0].union(sides[1]).dropna(subset=[id_column]), id_bit(id_column), F.col("known")
+    used_bits, known_bits = (F.bit_or(F.when(side, bit).otherwise(0)) for side in (~is_known, is_known))
+    words = ids.groupBy(*by, id_word(id_column).alias("word"))
+    return words.agg(used_bits.bitwiseAND(F.bitwise_not(known_bits)).alias("bits")).where("bits != 0")
+
+
+def _probed(rows: DataFrame, id_column: str, packed: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    probes = rows.where(F.isnotnull(id_column)).withColumn("_word", id_word(id_column))
+    keys = {"_word": "word", **{name: name for name in by}}
+    probed = lookup(probes, packed.selectExpr(*by, "word", "bits AS _bits"), keys, how)
+    return probed.withColumn("_among", or_zero("_bits").bitwiseAND(id_bit(id_column)) != 0).drop("_word", "_bits")

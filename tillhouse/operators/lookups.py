@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,22 +30,19 @@ def lookup(
     hidden = {name: f"_lookup_{name}" for name in keys.values()}
     conditions = []
     for own, other in keys.items():
-        probe = _reshuffled(own)
-        if spread_nulls_by:
-            probe = F.coalesce(probe, F.xxhash64(spread_nulls_by))
-            conditions.append(F.col(own).isNotNull())
-        conditions.append(probe == _reshuffled(hidden[other]))
-    joined = rows.join(table.withColumnsRenamed(hidden), conditions, how)
+        probe = f"coalesce({_reshuffled(own)}, xxhash64(`{spread_nulls_by}`))" if spread_nulls_by else _reshuffled(own)
+        # Where unmatched rows are dropped, the test for null moves to the scan and spares them the shuffle.
+        conditions.append(f"`{own}` IS NOT NULL AND {probe} = {_reshuffled(hidden[other])}")
+    joined = rows.join(table.withColumnsRenamed(hidden), F.expr(" AND ".join(conditions)), how)
     if found:
-        joined = joined.withColumn(found, F.col(next(iter(hidden.values()))).isNotNull())
+        joined = joined.withColumn(found, F.isnotnull(next(iter(hidden.values()))))
     return joined.drop(*hidden.values())
 
 
-def _reshuffled(key: str) -> Column:
+def _reshuffled(key: str) -> str:
     """The key's value as an expression that no neighbouring step is partitioned by.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing after it counts on
     its partitioning. A side that was just grouped by the key would reuse that shuffle and rule the split out.
     """
-    value = F.col(key)
-    return F.when(value.isNotNull(), value)
+    return f"greatest(`{key}`, `{key}`)"

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import sql_list, sql_text
 from tillhouse.operators.grids import union_all
 from tillhouse.quality.context import BY_OWN_KEY, Context
 from tillhouse.settings import Settings
@@ -35,7 +36,10 @@ class RowRule:
 
 @dataclass(frozen=True)
 class TableRule:
-    """A rule about several rows at once. ``find`` returns its findings, each once and with an ``offender``."""
+    """A rule about several rows at once. ``find`` returns its findings, each once and with an ``offender``.
+
+    Rules may share a ``find`` that names each finding's ``rule``. It then runs once for all of them.
+    """
 
     name: str
     find: Callable[[Extracts], DataFrame]
@@ -60,14 +64,14 @@ def run_rules(extracts: Extracts, rules: Iterable[Rule], columns: Mapping[str, s
 
     A table's row rules share one scan, and one more if some need joins, each of which is then made once.
     """
-    found: list[DataFrame] = []
+    searches: dict[Callable, list[str]] = defaultdict(list)
     scans: dict[tuple[str, bool], list[RowRule]] = defaultdict(list)
     for rule in rules:
         if isinstance(rule, TableRule):
-            typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
-            found.append(rule.find(extracts).selectExpr(f"'{rule.name}' AS rule", *typed))
+            searches[rule.find].append(rule.name)
         else:
             scans[rule.table, bool(rule.needs)].append(rule)
+    found = [_named(find(extracts), names, columns) for find, names in searches.items()]
     if scans:
         # Copies break the same rules, so only the few flagged rows are shuffled to count them once.
         flagged = union_all(_scan(extracts, table, group, columns) for (table, _), group in scans.items())
@@ -86,6 +90,13 @@ def independent_groups(rules: Iterable[Rule]) -> list[list[Rule]]:
     return sorted(groups.values(), key=len, reverse=True)
 
 
+def _named(findings: DataFrame, rules: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]
+    if "rule" in findings.columns:
+        return findings.where(f"rule IN ({sql_list(rules)})").selectExpr("rule", *typed)
+    return findings.selectExpr(f"{sql_text(rules[0])} AS rule", *typed)
+
+
 def _scan(extracts: Extracts, table: str, rules: Sequence[RowRule], columns: Mapping[str, str]) -> DataFrame:
     key = key_of(table)
     broken = [F.expr(rule.broken) if isinstance(rule.broken, str) else rule.broken for rule in rules]
@@ -106,4 +117,4 @@ def _with_needs(extracts: Extracts, table: str, rules: Sequence[RowRule]) -> Dat
 def _finding(rule: RowRule, key: str, columns: Mapping[str, str]) -> Column:
     shown = {"row_id": key, "offender": key, **rule.shows}
     values = ", ".join(f"CAST({shown.get(name, name)} AS {kind}) AS {name}" for name, kind in columns.items())
-    return F.expr(f"struct('{rule.name}' AS rule, {values})")
+    return F.expr(f"struct({sql_text(rule.name)} AS rule, {values})")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import codes
-from tillhouse.operators.counting import not_among, pack_ids
+from tillhouse.operators.counting import among, missing_ids
+from tillhouse.operators.grids import union_all
 from tillhouse.operators.lookups import lookup
 from tillhouse.quality.checks import RowRule, Rule, RuleSet, TableRule
+from tillhouse.session import materialize
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS, ID, TEXT, key_of
@@ -59,16 +62,29 @@ def _repeated_products(extracts: Extracts) -> DataFrame:
 
 
 def _reference_rules(settings: Settings) -> list[Rule]:
-    return [
-        TableRule(f"fk:{field}", partial(_orphans, parent, *field.split(".")))
-        for parent, fields in REFERENCES.items()
-        for field in fields
-    ]
-
-
-def _orphans(parent: str, table: str, column: str, extracts: Extracts) -> DataFrame:
-    references = extracts[table].selectExpr(f"{key_of(table)} AS row_id", f"{column} AS offender")
-    return not_among(references, "offender", pack_ids(extracts[parent], key_of(parent))).distinct()
+    return [TableRule(f"fk:{field}", _orphans) for fields in REFERENCES.values() for field in fields]
+
+
+def _orphans(extracts: Extracts) -> DataFrame:
+    """First find the ids that are missing, then the rows that use them.
+
+    Stored, the missing ids have a known size. While they are few, Spark broadcasts them and shuffles no sound row.
+    """
+    links = defaultdict(list)
+    for parent, fields in enumerate(REFERENCES.values()):
+        for field in fields:
+            table, column = field.split(".")
+            links[table].append(f"struct('fk:{field}' AS rule, {parent} AS parent, {column} AS offender)")
+    references = union_all(
+        extracts[table].selectExpr(f"{key_of(table)} AS row_id", f"inline(array({', '.join(own)}))")
+        for table, own in links.items()
+    )
+    keys = union_all(
+        extracts[table].selectExpr(f"{parent} AS parent", f"{key_of(table)} AS offender")
+        for parent, table in enumerate(REFERENCES)
+    )
+    missing = materialize(missing_ids(references, keys, "offender", ["parent"]))
+    return among(references, "offender", missing, ["parent"]).distinct()
 
 
 def _domain_rules(settings: Settings) -> list[Rule]:

@@ -9,6 +9,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import sql_list
 from tillhouse.session import concurrently
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.csv_files import read_typed_csv
@@ -63,10 +64,16 @@ def without_copies(rows: DataFrame, code_lists: Mapping[str, Collection[str]] |
     Spark sorts instead of hashing if it has to keep text, so columns known to hold only the values of their
     ``code_lists`` travel as positions in them.
     """
-    lists = {name: F.lit(list(values)) for name, values in (code_lists or {}).items()}
-    positions = {name: F.array_position(values, F.col(name)).cast("int") for name, values in lists.items()}
-    unique = rows.withColumns(positions).dropDuplicates(rows.columns[:1])
-    return unique.withColumns({name: F.get(values, F.col(name) - 1) for name, values in lists.items()})
+    key, *others = rows.columns
+
+    def common_value(name: str) -> Column:
+        """Copies are equal, so any of their values will do. The largest takes half the memory of the first."""
+        if name not in (code_lists or {}):
+            return F.expr(f"max(`{name}`) AS `{name}`")
+        codes = f"array({sql_list(code_lists[name])})"
+        return F.expr(f"get({codes}, max(int(array_position({codes}, `{name}`))) - 1) AS `{name}`")
+
+    return rows.groupBy(key).agg(*map(common_value, others))
 
 
 def open_extracts(

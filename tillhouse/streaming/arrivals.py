@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.counting import WORD_BITS, not_among, pack_ids
+from tillhouse.sources.extracts import without_copies
 from tillhouse.sources.schemas import EXTRACT_COLUMNS, ddl, key_of
 from tillhouse.sources.warehouse import Warehouse
 
@@ -107,7 +108,7 @@ class Ledger:
 
     def new_rows(self) -> DataFrame:
         """The unseen rows, once each."""
-        return self.unseen.dropDuplicates([self._key])
+        return without_copies(self.unseen.select(self._key, *self.unseen.drop(self._key).columns))
 
     def record(self) -> None:
         """Add the batch's ids. ``unseen`` keeps reading the ledger as it was, so this may run beside its use."""
