@@ -36,7 +36,7 @@ DEFAULTS = {
     "province": {"shipping_tariff": 1000, "has_depot": False},
     "product": {"name": "Flask", "category_id": 2, "list_price": 100, "status": "A", "created_at": LONG_AGO},
     "customer_account": {"first_name": "Sam", "last_name": "Sample", "status": "A", "created_at": LONG_AGO},
-    "address": {"line1": "1 Main St", "city": "Port", "province_id": NORTH, "country_code": "AR", "created_at": LONG_AGO},
+    "address": {"line1": "1 Quay", "city": "Port", "province_id": NORTH, "country_code": "AR", "created_at": LONG_AGO},
     "web_session": {"started_at": MONDAY_NOON, "source": "direct", "device": "mobile"},
     "nps_response": {"channel": "ONLINE", "score": 9, "responded_at": "2024-04-01 09:00:00"},
 }
@@ -113,7 +113,7 @@ class Shop:
         return self._purchase(at(time), product, quantity, 0, place | order, {"method": "CASH"})
 
     def web_sale(
-        self, time: str = MONDAY_NOON, *, product: int = PRODUCT, quantity: int = 1, to: tuple = (NORTH, "Port"), **order
+        self, time: str = MONDAY_NOON, *, product: int = PRODUCT, quantity: int = 1, to=(NORTH, "Port"), **order
     ) -> Purchase:
         """A purchase made in a session, paid by card, sent ``to`` a province and city, and delivered in two days."""
         moment, (province, city) = at(time), to
@@ -134,7 +134,7 @@ class Shop:
         sale.session = self.add("web_session", customer_id=sale.order["customer_id"], **visit)
         return sale
 
-    def _purchase(self, moment: datetime, product: int, quantity: int, fee: int, order: dict, payment: dict) -> Purchase:
+    def _purchase(self, moment: datetime, product: int, quantity: int, fee: int, order: dict, means: dict) -> Purchase:
         price = next(cents(row["list_price"]) for row in self.tables["product"] if row["product_id"] == product)
         subtotal = price * quantity
         amounts = {
@@ -149,7 +149,7 @@ class Shop:
         return Purchase(
             row,
             self.add("sales_order_item", order_id=row["order_id"], product_id=product, **priced),
-            self.add("payment", order_id=row["order_id"], **settled, **payment),
+            self.add("payment", order_id=row["order_id"], **settled, **means),
         )
 
     def arrow(self, table: str, rows: list[dict] | None = None) -> pa.Table:
@@ -165,7 +165,7 @@ class Shop:
     def extracts(self, spark: SparkSession, settings: Settings = DEFAULT_SETTINGS) -> Extracts:
         """The tables as they are now, without files."""
         tables = {table: self.arrow(table) for table in EXTRACT_COLUMNS}
-        return Extracts(spark, lambda table: spark.createDataFrame(tables[table], ddl(EXTRACT_COLUMNS[table])), settings)
+        return Extracts(spark, lambda name: spark.createDataFrame(tables[name], ddl(EXTRACT_COLUMNS[name])), settings)
 
     def star(self, spark: SparkSession) -> LiveStar:
         return LiveStar(self.extracts(spark))

@@ -74,8 +74,8 @@ def test_a_mart_refresh_lists_its_changes_and_leaves_other_months_alone(spark, s
     refunded.order["status"] = "REFUNDED"
     shop.store_sale("2024-04-06 13:00:00")
 
-    changes = refresh_sales_daily(shop.star(spark), warehouse)
-    assert keyed(changes, "side month", "orders") == {("old", "2024-03"): 1, ("old", "2024-04"): 1, ("new", "2024-04"): 2}
+    changes = keyed(refresh_sales_daily(shop.star(spark), warehouse), "side month", "orders")
+    assert changes == {("old", "2024-03"): 1, ("old", "2024-04"): 1, ("new", "2024-04"): 2}
     published = Warehouse(spark, root)
     assert keyed(published.read(MART), "month", "orders") == {"2024-02": 1, "2024-04": 2}
     assert published.folders(MART)["2024-02"] == february

@@ -121,7 +121,8 @@ def test_a_member_named_like_the_total_fails(spark):
 
 
 def test_the_cube_per_member_equals_grouping_sets(at_scale):
-    rows = at_scale.range(200).selectExpr("nullif(id % 7, 0) AS item", "string(id % 3) AS a", "string(id % 5) AS b", "id")
+    columns = "nullif(id % 7, 0) AS item", "string(id % 3) AS a", "string(id % 5) AS b"
+    rows = at_scale.range(200).selectExpr("id", *columns)
     expected = with_totals(rows, cube("a", "b", within=["item"]), "All", F.sum("id").alias("total"))
     cells = cube_per_member(rows, ["item"], ["a", "b"], "All", F.sum("id").alias("total"))
     assert_same_rows(cells.select(*expected.columns), expected)

@@ -19,7 +19,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.facts import screen_orders
 
 # Made-up comments with everything that tends to break CSV.
-AWKWARD_TEXTS = [' say "hi", twice ', "back\\slash\\", "two\nlines", "dos\r\nline\r", "ñ🙂", "0446", "#x", '"', "x" * 9000]
+AWKWARD_TEXTS = [' a "b", c ', "back\\slash\\", "two\nlines", "dos\r\nline\r", "ñ🙂", "0446", "#x", '"', "x" * 9000]
 
 
 def write_rows(file: Path, header, rows, line_end="\n") -> None:
@@ -48,7 +48,7 @@ def test_csv_from_another_system_loses_nothing(spark, shop, tmp_path, line_end):
 
 
 def test_columns_are_found_by_name(spark, tmp_path):
-    write_rows(tmp_path / "store.csv", ["﻿name", "floor", "address_id", "store_id"], [["Quay", 2, "", 7]])
+    write_rows(tmp_path / "store.csv", ["\ufeffname", "floor", "address_id", "store_id"], [["Quay", 2, "", 7]])
     assert_same_rows(open_extracts(spark, str(tmp_path))["store"], [(7, "Quay", None)])
 
 

@@ -34,7 +34,7 @@ EDGE_TIMES = [
 TIMES = [None, *EDGE_TIMES]
 AMOUNTS = [0, "0.01", "-50.05", "100.01", "44999.99", 45000, "9999999999.99"]
 IDS = [None, None, 1, 2, 3, 0, -1, -70, 2**40]
-TEXTS = [None, "", " ", 'a "quoted", back\\slashed\r\nline\n', "ñandú 🙂", "￮", "007"]
+TEXTS = [None, "", " ", 'a "quoted", back\\slashed\r\nline\n', "ñandú 🙂", "\uffee", "007"]
 CHANNELS = ["ONLINE", "OFFLINE", "online", "PHONE"]
 
 # Per column, the values that may take the place of a sound one.

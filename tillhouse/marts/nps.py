@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ANSWER_COUNTS, answer_groups, net_promoter_score, sums
-from tillhouse.operators.totals import columns_of, cube, with_totals
+from tillhouse.operators.totals import cube, with_totals
 from tillhouse.star.model import ANSWERS
 from tillhouse.star.views import Star
 
@@ -23,10 +23,14 @@ def answers_by(star: Star, *attributes: str) -> DataFrame:
     return answer_counts(star, *attributes).groupBy(*attributes).agg(*sums(*ANSWER_COUNTS))
 
 
+def daily_answers(star: Star) -> DataFrame:
+    """The summary from which every score mart follows."""
+    return answer_counts(star, "date", "month", "channel")
+
+
 def nps_with_totals(star: Star, groupings: Sequence[Sequence[str]]) -> DataFrame:
     """The counts and the unrounded ``nps`` for each grouping."""
-    counts = answer_counts(star, *columns_of(groupings))
-    totals = with_totals(counts, groupings, star.settings.total_label, *sums(*ANSWER_COUNTS))
+    totals = with_totals(star.summary(daily_answers), groupings, star.settings.total_label, *sums(*ANSWER_COUNTS))
     return totals.withColumn("nps", net_promoter_score())
 
 

@@ -18,19 +18,18 @@ MEMBER = ("product", "category")
 MEASURES = ("units", "item_revenue")
 
 
-def item_parts(star: Star, *attributes: str) -> DataFrame:
-    """Units and exact revenue of sold lines, in a few rows per combination of ``attributes``.
+def items_by(star: Star, *attributes: str) -> DataFrame:
+    """Units and exact revenue per combination of ``attributes`` that has a sold line.
 
-    Lines get their product's names before they are added up, since any number of products may share them.
+    There are nearly as many groups as lines, so lines are described first and added up only once.
     """
-    lines = star.describe(star.sold_items(), *(name for name in attributes if name in MEMBER))
     measures = F.sum("quantity").alias("units"), F.sum("line_total").alias("item_revenue")
-    return star.summarize(lines, attributes, *measures)
+    return star.describe(star.sold_items(), *attributes).groupBy(*attributes).agg(*measures)
 
 
-def items_by(star: Star, *attributes: str) -> DataFrame:
-    """Units and exact revenue per combination of ``attributes`` that has a sold line."""
-    return item_parts(star, *attributes).groupBy(*attributes).agg(*sums(*MEASURES))
+def monthly_items(star: Star) -> DataFrame:
+    """The summary from which both product marts follow."""
+    return items_by(star, *FILTERS, *MEMBER)
 
 
 def monthly_ranks(star: Star) -> DataFrame:
@@ -40,16 +39,16 @@ def monthly_ranks(star: Star) -> DataFrame:
 
 def product_ranking(star: Star) -> DataFrame:
     """Units and revenue per month, channel, province and product, with the product's rank in the whole month."""
-    detail = items_by(star, *FILTERS, *MEMBER)
-    ranked = detail.join(monthly_ranks(star).drop(*MEASURES), ["month", "product"])
+    detail = star.keeping(monthly_items).summary(monthly_items)
+    months = _with_cents(detail.groupBy("month", "product").agg(*sums("item_revenue"))).drop("item_revenue")
+    ranked = detail.join(_ranked(star, months, ["month"], "month_rank"), ["month", "product"])
     return ranked.select(*detail.columns, "month_rank").withColumns(doubles("item_revenue"))
 
 
 def product_rank_cube(star: Star) -> DataFrame:
     """Every product's rank within every choice of month, channel and province, each of which may be the total."""
     refuse_province_named_like_total(star)
-    parts = item_parts(star, *FILTERS, *MEMBER)
-    cells = cube_per_member(parts, MEMBER, FILTERS, star.settings.total_label, *sums(*MEASURES))
+    cells = cube_per_member(star.summary(monthly_items), MEMBER, FILTERS, star.settings.total_label, *sums(*MEASURES))
     return _ranked(star, _with_cents(cells).withColumns(doubles("item_revenue")), FILTERS, "rank")
 
 

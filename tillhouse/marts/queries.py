@@ -9,13 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.marts import nps, products, reconcile, sales, sketches, users
 from tillhouse.marts.dashboard import Dashboard
 from tillhouse.marts.filters import filter_provinces
-from tillhouse.marts.store import FILTER_MARTS, Mart, read_mart, store_marts
-from tillhouse.session import side_by_side
-from tillhouse.sources.extracts import open_extracts
+from tillhouse.marts.store import FILTER_MARTS, SUMMARIES, Mart, read_mart, store_marts
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
-from tillhouse.star import model
-from tillhouse.star.load import load_star
-from tillhouse.star.views import LiveStar, live_star
+from tillhouse.star.views import live_star
 
 log = logging.getLogger(__name__)
 
@@ -107,19 +103,8 @@ def dashboard_tax_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The cubes' grand totals beside those of the detail marts. The all-time product ranking is logged."""
-    extracts, warehouse = open_extracts(spark, folder), scratch_warehouse(spark)
-
-    def store_sales_marts() -> None:
-        # Four marts need the joins behind the order and line facts, so these are stored first.
-        star = load_star(extracts, warehouse, [model.ITEMS], [model.DATE, model.CHANNEL, model.PROVINCE, model.PRODUCT])
-        marts = products.product_rank_cube, products.product_ranking, sales.sales_cube, sales.ticket_monthly
-        store_marts(star, warehouse, marts)
-
-    def store_customer_marts() -> None:
-        marts = users.active_users_cube, users.active_users_monthly, nps.nps_cube, nps.nps_monthly
-        store_marts(LiveStar(extracts), warehouse, marts)
-
-    side_by_side(spark, store_sales_marts, store_customer_marts)
+    warehouse = scratch_warehouse(spark)
+    store_marts(live_star(spark, folder).keeping(*SUMMARIES), warehouse, reconcile.COMPARED_MARTS)
     warehouse.publish()
     for leader in reconcile.all_time_ranking(warehouse).take(LOGGED_PLACES):
         log.info("All-time ranking: %s", leader.asDict())

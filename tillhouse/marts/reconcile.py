@@ -14,6 +14,8 @@ from tillhouse.operators.grids import union_all
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.reconcile import ReconciliationError
 
+CUBES = (products.product_rank_cube, users.active_users_cube, sales.sales_cube, nps.nps_cube)
+COMPARED_MARTS = (*CUBES, products.product_ranking, users.active_users_monthly, sales.ticket_monthly, nps.nps_monthly)
 COUNTS = ("orders", "responses", "promoters", "detractors", "sessions", "active_users", "units")
 AMOUNTS = (*sales.AMOUNTS, "item_revenue")
 # Users don't add up over months, and only the cube splits revenue into its parts.
@@ -26,7 +28,6 @@ def mart_totals(warehouse: Warehouse) -> DataFrame:
     ``unmatched_rows`` counts each side's finest sales rows that the other lacks.
     """
     total, dashboard = warehouse.settings.total_label, Dashboard(warehouse)
-    cubes = (sales.sales_cube, nps.nps_cube, users.active_users_cube, products.product_rank_cube)
     details = [
         read_mart(warehouse, sales.ticket_monthly),
         read_mart(warehouse, nps.nps_monthly).where(F.col("channel") != total),
@@ -35,7 +36,7 @@ def mart_totals(warehouse: Warehouse) -> DataFrame:
     ]
     rows = union_all(
         [
-            union_all(map(dashboard.cell, cubes)).withColumn("side", F.lit("cube")),
+            union_all(map(dashboard.cell, CUBES)).withColumn("side", F.lit("cube")),
             union_all(details).withColumn("side", F.lit("detail")),
             _unmatched_rows(warehouse, total),
             warehouse.spark.sql("SELECT explode(array('cube', 'detail')) AS side, 0L AS unmatched_rows"),

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import doubles, money, ratio
-from tillhouse.operators.totals import columns_of, cube, refuse_member, with_totals
+from tillhouse.operators.totals import cube, refuse_member, with_totals
 from tillhouse.star.model import PROVINCE
 from tillhouse.star.views import Star
 
@@ -33,10 +31,13 @@ def sales_by(star: Star, *attributes: str) -> DataFrame:
     return sales_parts(star, *attributes).groupBy(*attributes).agg(*sales_totals())
 
 
-def sales_with_totals(star: Star, groupings: Sequence[Sequence[str]]) -> DataFrame:
-    """:func:`sales_by` for several groupings in one pass."""
-    parts = sales_parts(star, *columns_of(groupings))
-    return with_totals(parts, groupings, star.settings.total_label, *sales_totals())
+def daily_sales_parts(star: Star) -> DataFrame:
+    """The summary from which every sales mart follows."""
+    return sales_parts(star, "date", *FILTERS, "province_code")
+
+
+def _rolled_up(star: Star, *keys: str) -> DataFrame:
+    return star.summary(daily_sales_parts).groupBy(*keys).agg(*sales_totals()).select(*keys, "orders", "revenue")
 
 
 def average_ticket() -> Column:
@@ -51,8 +52,7 @@ def refuse_province_named_like_total(star: Star) -> None:
 
 def exact_sales_daily(star: Star) -> DataFrame:
     """:func:`sales_daily` with revenue as a decimal, to which later sales can be added without loss."""
-    keys = ("date", *FILTERS)
-    return sales_by(star, *keys).select(*keys, "orders", "revenue")
+    return _rolled_up(star, "date", *FILTERS)
 
 
 def sales_daily(star: Star) -> DataFrame:
@@ -62,17 +62,16 @@ def sales_daily(star: Star) -> DataFrame:
 
 def ticket_monthly(star: Star) -> DataFrame:
     """Orders, revenue and average ticket per month, channel and province."""
-    tickets = sales_by(star, *FILTERS).select(*FILTERS, "orders", "revenue", average_ticket())
-    return tickets.withColumns(doubles("revenue"))
+    return _rolled_up(star, *FILTERS).select("*", average_ticket()).withColumns(doubles("revenue"))
 
 
 def sales_by_province(star: Star) -> DataFrame:
     """Orders and revenue per month, channel and province, with the code by which a map finds the province."""
-    keys = (*FILTERS, "province_code")
-    return sales_by(star, *keys).select(*keys, "orders", "revenue").withColumns(doubles("revenue"))
+    return _rolled_up(star, *FILTERS, "province_code").withColumns(doubles("revenue"))
 
 
 def sales_cube(star: Star) -> DataFrame:
     """Every sales measure for every choice of month, channel and province, each of which may be the total."""
     refuse_province_named_like_total(star)
-    return sales_with_totals(star, cube(*FILTERS)).select("*", average_ticket()).withColumns(doubles(*AMOUNTS))
+    cells = with_totals(star.summary(daily_sales_parts), cube(*FILTERS), star.settings.total_label, *sales_totals())
+    return cells.select("*", average_ticket()).withColumns(doubles(*AMOUNTS))

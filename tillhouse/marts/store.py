@@ -29,9 +29,10 @@ MARTS: tuple[Mart, ...] = (
     nps.nps_monthly,
     *FILTER_MARTS,
 )
+SUMMARIES = (products.monthly_items, users.monthly_visits, sales.daily_sales_parts, nps.daily_answers)
 
 
-def store_marts(star: Star, warehouse: Warehouse, marts: Iterable[Mart] = MARTS, *, export: bool = False) -> None:
+def store_marts(star: Star, warehouse: Warehouse, marts: Iterable[Mart], *, export: bool = False) -> None:
     """Compute and write ``marts`` side by side, with ``export`` also as CSV. The caller publishes."""
 
     def store(mart: Mart) -> None:
@@ -43,6 +44,11 @@ def store_marts(star: Star, warehouse: Warehouse, marts: Iterable[Mart] = MARTS,
     concurrently(star.spark, store, marts)
 
 
+def store_all_marts(star: Star, warehouse: Warehouse) -> None:
+    """Write and export all fifteen marts from a few shared summaries. The caller publishes."""
+    store_marts(star.keeping(*SUMMARIES), warehouse, MARTS, export=True)
+
+
 def read_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
     """A mart as stored."""
     return warehouse.read(f"mart/{mart.__name__}")

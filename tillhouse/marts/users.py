@@ -43,29 +43,33 @@ def user_totals() -> list[Column]:
     return [users.alias("active_users"), F.sum("sessions").alias("sessions")]
 
 
-def users_with_totals(star: Star, groupings: Sequence[Sequence[str]]) -> DataFrame:
-    """Exact active users and sessions for each grouping."""
-    attributes = columns_of(groupings)
-    by_word = [(*grouping, "word") for grouping in groupings]
-    words = with_totals(visits(star, *attributes), by_word, star.settings.total_label, *merged_visits())
-    return words.groupBy(*attributes).agg(*user_totals())
+def users_with_totals(visited: DataFrame, groupings: Sequence[Sequence[str]], total_label: str) -> DataFrame:
+    """Exact active users and sessions for each grouping of :func:`visits`."""
+    words = with_totals(visited, [(*grouping, "word") for grouping in groupings], total_label, *merged_visits())
+    return words.groupBy(*columns_of(groupings)).agg(*user_totals())
 
 
-def _per_period(star: Star, grain: str) -> DataFrame:
-    users = users_with_totals(star, cube("source_name", within=[grain]))
+def monthly_visits(star: Star) -> DataFrame:
+    """The summary from which the monthly mart and the cube follow."""
+    return visits(star, "month", "source_name")
+
+
+def _per_period(star: Star, visited: DataFrame, grain: str) -> DataFrame:
+    users = users_with_totals(visited, cube("source_name", within=[grain]), star.settings.total_label)
     return users.selectExpr(f"string({grain}) AS period", "source_name AS source", "active_users", "sessions")
 
 
 def active_users_daily(star: Star) -> DataFrame:
     """Users and sessions per day, by traffic source and in total."""
-    return _per_period(star, "date")
+    return _per_period(star, visits(star, "date", "source_name"), "date")
 
 
 def active_users_monthly(star: Star) -> DataFrame:
     """Users and sessions per month, by traffic source and in total."""
-    return _per_period(star, "month")
+    return _per_period(star, star.summary(monthly_visits), "month")
 
 
 def active_users_cube(star: Star) -> DataFrame:
     """Users and sessions for every choice of month and traffic source, each of which may be the total."""
-    return users_with_totals(star, cube("month", "source_name")).withColumnRenamed("source_name", "source")
+    users = users_with_totals(star.summary(monthly_visits), cube("month", "source_name"), star.settings.total_label)
+    return users.withColumnRenamed("source_name", "source")

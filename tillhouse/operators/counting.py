@@ -15,6 +15,7 @@ from tillhouse.functions.measures import or_zero
 from tillhouse.operators.lookups import lookup
 
 WORD_BITS = 6
+COUNTERS_PER_ROW = 16
 
 
 def id_word(name: str) -> Column:
@@ -36,6 +37,15 @@ def count_ids(rows: DataFrame, id_column: str, by: Sequence[str], **conditions:
     return words.groupBy(*by).agg(*(or_zero(F.sum(F.bit_count(name))).alias(name) for name in conditions))
 
 
+def occurrences(rows: DataFrame, id_column: str, by: Sequence[str]) -> DataFrame:
+    """Per group, each id, null included, with its ``occurrences``. Neighbours share a row of counters on the way."""
+    slot = f"nvl(`{id_column}` & {COUNTERS_PER_ROW - 1}, 0)"
+    counters = ", ".join(f"count_if({slot} = {number})" for number in range(COUNTERS_PER_ROW))
+    blocks = rows.groupBy(*by, F.expr(f"`{id_column}` - {slot} AS _first")).agg(F.expr(f"array({counters}) AS _counts"))
+    slots = blocks.selectExpr(*by, "_first", "posexplode(_counts) AS (_slot, occurrences)").where("occurrences > 0")
+    return slots.selectExpr(*by, f"_first + _slot AS `{id_column}`", "occurrences")
+
+
 def pack_ids(rows: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
     """The set of ids per group, as rows of a ``word`` and its ``bits``."""
     words = rows.groupBy(*by, id_word(id_column).alias("word"))

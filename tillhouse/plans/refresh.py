@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.reconcile import mart_totals, require_agreement
-from tillhouse.marts.store import store_marts
+from tillhouse.marts.store import store_all_marts
 from tillhouse.operators.grids import literal_table
 from tillhouse.plans.catalog import open_to_sql
 from tillhouse.session import concurrently, side_by_side
@@ -56,7 +56,7 @@ def full_refresh(
 
 
 def _build_marts(star: StoredStar) -> None:
-    store_marts(star, star.warehouse, export=True)
+    store_all_marts(star, star.warehouse)
     require_agreement(mart_totals(star.warehouse))
 
 

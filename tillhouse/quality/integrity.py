@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import codes
-from tillhouse.operators.counting import among, missing_ids
+from tillhouse.operators.counting import among, missing_ids, occurrences
 from tillhouse.operators.grids import union_all
 from tillhouse.operators.lookups import lookup
 from tillhouse.quality.checks import RowRule, Rule, RuleSet, TableRule
@@ -35,7 +36,7 @@ REFERENCES = {
 def _key_rules(settings: Settings) -> list[Rule]:
     """Only the primary key rules count copies, since they are what reveals overlapping pages."""
     return [
-        *(TableRule(f"pk:{table}", partial(_repeated_primary_keys, table)) for table in EXTRACT_COLUMNS),
+        *(TableRule(f"pk:{table}", _repeated_primary_keys) for table in EXTRACT_COLUMNS),
         *(
             TableRule(f"unique:{table}.{column}", partial(_repeated_values, table, column))
             for table, column in BUSINESS_KEYS.items()
@@ -44,9 +45,18 @@ def _key_rules(settings: Settings) -> list[Rule]:
     ]
 
 
-def _repeated_primary_keys(table: str, extracts: Extracts) -> DataFrame:
-    keys = extracts[table].groupBy(F.col(key_of(table)).alias("offender")).agg(F.count("*").alias("occurrences"))
-    return keys.where("occurrences > 1 OR offender IS NULL")
+def _repeated_primary_keys(extracts: Extracts) -> DataFrame:
+    keys = occurrences(_primary_keys(extracts, EXTRACT_COLUMNS), "offender", ["owner"])
+    rule = F.lit([f"pk:{table}" for table in EXTRACT_COLUMNS])[F.col("owner")]
+    return keys.where("occurrences > 1 OR offender IS NULL").withColumn("rule", rule)
+
+
+def _primary_keys(extracts: Extracts, tables: Iterable[str]) -> DataFrame:
+    """Every row's key as ``offender``, beside its ``owner``: the position of its table in ``tables``."""
+    return union_all(
+        extracts[table].selectExpr(f"{owner} AS owner", f"{key_of(table)} AS offender")
+        for owner, table in enumerate(tables)
+    )
 
 
 def _repeated_values(table: str, column: str, extracts: Extracts) -> DataFrame:
@@ -71,20 +81,16 @@ def _orphans(extracts: Extracts) -> DataFrame:
     Stored, the missing ids have a known size. While they are few, Spark broadcasts them and shuffles no sound row.
     """
     links = defaultdict(list)
-    for parent, fields in enumerate(REFERENCES.values()):
+    for owner, fields in enumerate(REFERENCES.values()):
         for field in fields:
             table, column = field.split(".")
-            links[table].append(f"struct('fk:{field}' AS rule, {parent} AS parent, {column} AS offender)")
+            links[table].append(f"struct('fk:{field}' AS rule, {owner} AS owner, {column} AS offender)")
     references = union_all(
         extracts[table].selectExpr(f"{key_of(table)} AS row_id", f"inline(array({', '.join(own)}))")
         for table, own in links.items()
     )
-    keys = union_all(
-        extracts[table].selectExpr(f"{parent} AS parent", f"{key_of(table)} AS offender")
-        for parent, table in enumerate(REFERENCES)
-    )
-    missing = materialize(missing_ids(references, keys, "offender", ["parent"]))
-    return among(references, "offender", missing, ["parent"]).distinct()
+    missing = materialize(missing_ids(references, _primary_keys(extracts, REFERENCES), "offender", ["owner"]))
+    return among(references, "offender", missing, ["owner"]).distinct()
 
 
 def _domain_rules(settings: Settings) -> list[Rule]:
@@ -116,7 +122,7 @@ def _domain(table: str, column: str, allowed: list[str]) -> RowRule:
 
 def _shared_addresses(extracts: Extracts) -> DataFrame:
     """Addresses, other than those of stores, on orders of several customers. Orders without one count as one."""
-    addresses = "explode(array(billing_address_id, shipping_address_id)) AS offender"
+    addresses = "explode(array(nullif(billing_address_id, shipping_address_id), shipping_address_id)) AS offender"
     uses = extracts["sales_order"].selectExpr("order_id", "customer_id", addresses).where("offender IS NOT NULL")
     private = lookup(uses, extracts["store"].select("address_id"), {"offender": "address_id"}, "left_anti")
     users = private.groupBy("offender", "customer_id").agg(F.count_distinct("order_id").alias("orders"))

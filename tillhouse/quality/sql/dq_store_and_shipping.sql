@@ -1,4 +1,6 @@
-WITH carried AS (FROM all_orders AS o SEMI JOIN store ON o.store_id = store.store_id AND shipping_address_id = address_id)
+WITH carried AS (
+    FROM all_orders AS o SEMI JOIN store ON o.store_id = store.store_id AND shipping_address_id = address_id
+)
 SELECT 'store_matches_channel' AS rule, order_id AS offender FROM all_orders
 WHERE if(channel = 'ONLINE', store_id IS NOT NULL, store_id IS NULL)
 UNION ALL SELECT 'carry_out', order_id

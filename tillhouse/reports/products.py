@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money, or_zero, sums
-from tillhouse.marts.products import MEASURES, item_parts, monthly_ranks
+from tillhouse.marts.products import MEASURES, items_by, monthly_ranks
 from tillhouse.operators.hierarchy import ancestry
 from tillhouse.operators.lookups import lookup
 from tillhouse.star.dimensions import category_tree
@@ -49,7 +49,7 @@ def category_tree_sales(star: LiveStar) -> DataFrame:
         F.max("steps").alias("depth"), F.expr("max(IF(is_root, ancestor, NULL)) AS root_id")
     )
     categories = star.extracts["product"].selectExpr("product_id", "category_id AS node")
-    own = item_parts(star, "product_id").join(categories, "product_id").groupBy("node").agg(*sums(*MEASURES))
+    own = items_by(star, "product_id").join(categories, "product_id").groupBy("node").agg(*sums(*MEASURES))
     below = lookup(pairs, own, "node", "inner").groupBy(F.col("ancestor").alias("node")).agg(*sums(*MEASURES))
     return tree.join(places, "node").join(below, "node", "left").select(
         F.col("node").alias("category_id"),

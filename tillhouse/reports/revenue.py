@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.codes import CHANNELS
 from tillhouse.functions.measures import money, or_zero, percent, ratio, sums
 from tillhouse.marts.sales import AMOUNTS, average_ticket, sales_by, sales_parts, sales_totals
-from tillhouse.marts.users import users_with_totals
+from tillhouse.marts.users import users_with_totals, visits
 from tillhouse.operators.grids import literal_table, union_all
 from tillhouse.operators.totals import cube, with_totals
 from tillhouse.star.views import Star
@@ -104,7 +104,8 @@ def revenue_growth(star: Star) -> DataFrame:
 
 def peak_months(star: Star) -> DataFrame:
     """The best month for revenue and for active users, the earliest if several tie, against the monthly mean."""
-    monthly = {"revenue": sales_by(star, "month"), "active_users": users_with_totals(star, [["month"]])}
+    users = users_with_totals(visits(star, "month"), [["month"]], star.settings.total_label)
+    monthly = {"revenue": sales_by(star, "month"), "active_users": users}
     values = union_all(
         rows.select(F.lit(name).alias("measure"), "month", money(name).alias("value")) for name, rows in monthly.items()
     )

@@ -8,7 +8,7 @@ compared AS (
            if(year(first) > 2024, ifnull(sum(total_amount) FILTER (
                date >= first - INTERVAL 1 YEAR
                AND date < after - INTERVAL 1 YEAR), 0)::DECIMAL(22, 2), NULL) AS prior_year_revenue,
-           if(period != 'YTD', sum(total_amount) FILTER (date >= first - INTERVAL 1 MONTH AND date < first), NULL) AS before
+           sum(total_amount) FILTER (period != 'YTD' AND date >= first - INTERVAL 1 MONTH AND date < first) AS before
     FROM spans JOIN channel_choices AS choice ON true LEFT JOIN sales ON choice.channel IN (sales.channel, 'All')
     GROUP BY choice.channel, period, first
 )

@@ -9,6 +9,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tillhouse.functions.dates import is_weekend, key_date, key_month
 from tillhouse.functions.text import label
 from tillhouse.operators.counting import count_ids
 from tillhouse.operators.lookups import lookup
+from tillhouse.session import concurrently, materialize
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.extracts import Extracts, open_extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS
@@ -52,6 +55,9 @@ CALENDAR_FORMULAS: dict[str, Formula] = {
     "is_weekend": ("date_key", lambda key: is_weekend(key_date(key))),
 }
 
+# An aggregate of one fact, from which several marts follow.
+Summary = Callable[["Star"], DataFrame]
+
 
 class Star(ABC):
     """Dimensions and facts, wherever they come from."""
@@ -61,6 +67,7 @@ class Star(ABC):
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
+        self._summaries: dict[Summary, DataFrame] = {}
 
     @abstractmethod
     def dimension(self, dimension: Dimension) -> DataFrame:
@@ -125,6 +132,18 @@ class Star(ABC):
             rows = rows.withColumn("date_key", F.expr("date_key - date_key % 100 + 1"))
         return rows, list(dict.fromkeys(keys))
 
+    def keeping(self, *summaries: Summary) -> Self:
+        """This star with ``summaries`` computed now, so that all marts built on one share a single pass."""
+        new = [summary for summary in summaries if summary not in self._summaries]
+        stored = concurrently(self.spark, lambda summary: materialize(summary(self)), new)
+        star = copy(self)
+        star._summaries = self._summaries | dict(zip(new, stored))
+        return star
+
+    def summary(self, summary: Summary) -> DataFrame:
+        """A summary's rows: the kept ones, or else computed from the fact."""
+        return self._summaries[summary] if summary in self._summaries else summary(self)
+
     def orders(self) -> DataFrame:
         """Loaded orders of every status."""
         return self.fact(model.ORDERS)
