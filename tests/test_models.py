@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, keyed, run_sql
+from tests.shop import at
 from tillhouse.definitions import with_relations
 from tillhouse.models import queries
 from tillhouse.models.detractors import score_answers
@@ -39,6 +40,42 @@ def assert_sorts_and_matches(scored, outcome, quality, least_auc):
     assert (quality.rows, quality.auc) == (len(rows), pytest.approx(auc, abs=0.005))
 
 
+def test_the_forecast_learns_a_weekly_pattern_despite_copies_and_refunds(spark, shop):
+    for day in (date(2024, 1, 1) + timedelta(days=number) for number in range(609)):
+        for _ in range({5: 3, 6: 0}.get(day.weekday(), 1)):
+            sale = shop.store_sale(f"{day} 12:00:00")
+    shop.copy("sales_order", sale.order, 500)
+    shop.web_sale(status="REFUNDED")
+    forecast = keyed(forecast_orders(shop.star(spark), date(2025, 9, 1)).days, "date", "forecast_orders")
+    assert [forecast[date(2025, 9, day)] for day in range(1, 8)] == pytest.approx([1, 1, 1, 1, 1, 3, 0], abs=0.05)
+
+
+def test_regulars_are_likelier_to_return_than_one_time_buyers(spark, shop):
+    regulars, passers_by = ([shop.customer() for _ in range(12)] for _ in range(2))
+    for number, (regular, passer_by) in enumerate(zip(regulars, passers_by), start=1):
+        shop.store_sale(f"2024-{number:02d}-10 12:00:00", customer_id=passer_by)
+        for month in range(1, 9):
+            shop.web_sale(f"2025-{month:02d}-{number:02d} 12:00:00", customer_id=regular)
+    for stranger in (None, 9999):
+        shop.store_sale(customer_id=stranger)
+    chances = keyed(score_buyers(shop.star(spark), date(2025, 7, 1))[0], "customer_id", "probability")
+    assert chances == pytest.approx(dict.fromkeys(regulars, 1) | dict.fromkeys(passers_by, 0), abs=0.2)
+
+
+def test_slow_deliveries_raise_the_risk_and_a_customer_without_orders_is_scored(spark, shop):
+    waits = {}
+    for year in (2024, 2025):
+        for days in [2, 3, 14, 16] * 5:
+            sale = shop.web_sale(f"{year}-03-03 12:00:00", customer_id=shop.customer())
+            delivered = sale.shipment["delivered_at"] = at(f"{year}-03-03") + timedelta(days=days)
+            answer = {"score": 2 if days > 7 else 10, "responded_at": delivered + timedelta(days=8)}
+            waits[shop.add("nps_response", customer_id=sale.order["customer_id"], **answer)["nps_id"]] = days
+    stranger = shop.add("nps_response", customer_id=9999, responded_at="2025-01-01")["nps_id"]
+    risks = keyed(score_answers(shop.extracts(spark), date(2025, 1, 1))[0], "nps_id", "probability")
+    assert 0 <= risks.pop(stranger) <= 1
+    assert len(risks) == 20 and all((risk > 0.5) == (waits[nps_id] > 7) for nps_id, risk in risks.items())
+
+
 def test_the_forecast_beats_last_week_without_seeing_its_month(extracts):
     start = date(2025, 9, 1)
     forecast = forecast_orders(LiveStar(extracts), start)

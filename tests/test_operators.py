@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, keyed
 from tests.shop import at
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.constraints import ConstraintError, TableSpec, enforce, violations
-from tillhouse.operators.counting import count_ids, not_among, pack_ids
+from tillhouse.operators.counting import among, count_ids, missing_ids, not_among, occurrences, pack_ids
 from tillhouse.operators.differences import table_diff
 from tillhouse.operators.grids import fill_gaps, literal_table
 from tillhouse.operators.hierarchy import ancestry
@@ -59,6 +59,20 @@ def test_ids_are_found_missing_from_a_packed_set(at_scale):
     assert_same_rows(not_among(asked, "id", known), [[value] for value in ODD_IDS[1::2]])
 
 
+def test_an_id_is_missing_only_in_the_group_that_lacks_it(at_scale):
+    schema = "team string, id bigint"
+    used = literal_table(at_scale, [(team, value) for team in "ab" for value in [*ODD_IDS, None]], schema)
+    known = literal_table(at_scale, [("a", 5), *(("a", value) for value in ODD_IDS[1:])], schema)
+    orphans = among(used, "id", missing_ids(used, known, "id", ["team"]), ["team"])
+    assert_same_rows(orphans, [("a", ODD_IDS[0]), *(("b", value) for value in ODD_IDS)])
+
+
+def test_occurrences_are_exact_for_neighbours_nulls_and_hot_ids(spark):
+    ids = [*ODD_IDS, *range(-20, 20), None, None, *[15] * 70_000]
+    counted = occurrences(literal_table(spark, [[value] for value in ids], "id bigint"), "id", [])
+    assert keyed(counted, "id", "occurrences") == Counter(ids)
+
+
 def test_a_salted_null_key_matches_nothing(at_scale):
     rows = literal_table(at_scale, [(1, None), (2, 5), (3, 6)], "id bigint, key bigint")
     table = rows.selectExpr("IF(id = 2, key, xxhash64(id)) AS key", "'known' AS name")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows, keyed
-from tillhouse.sources.csv_files import read_written_csv, write_csv
+from tillhouse.sources import csv_files
 from tillhouse.sources.discovery import describe_tables, discover_tables
 from tillhouse.sources.extracts import open_extracts
 from tillhouse.sources.ingest import ingest, profile_columns
@@ -35,8 +35,8 @@ def deliver_csv(shop, folder: Path, line_end="\n") -> str:
 
 def test_written_csv_reads_back_exactly(spark, tmp_path):
     rows = list(enumerate([*AWKWARD_TEXTS, "", None]))
-    write_csv(spark.createDataFrame(rows, "id int, text string"), str(tmp_path / "out"))
-    assert_same_rows(read_written_csv(spark, [str(tmp_path / "out")], "id int, text string"), rows)
+    csv_files.write_csv(spark.createDataFrame(rows, "id int, text string"), str(tmp_path / "out"))
+    assert_same_rows(csv_files.read_written_csv(spark, [str(tmp_path / "out")], "id int, text string"), rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -47,6 +47,33 @@ def test_csv_from_another_system_loses_nothing(spark, shop, tmp_path, line_end):
     assert_same_rows(extracts["nps_response"], shop.extracts(spark)["nps_response"])
 
 
+@pytest.fixture
+def in_small_blocks(at_scale, monkeypatch):
+    """A session that takes every CSV file for a large one, and whose blocks end in the middle of records."""
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1)
+    at_scale.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    return at_scale
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("texts", [[' a "b", c '], [*AWKWARD_TEXTS, "\n\n", '"\n' * 2000]], ids=["flat", "broken"])
+def test_one_large_file_is_read_by_many_tasks(in_small_blocks, tmp_path, texts, line_end):
+    rows = [(str(number), *pair) for number, pair in enumerate(zip([None, *texts] * 2, [*texts, None] * 2))]
+    rows += [("copy", "of", "a row")] * 300
+    write_rows(tmp_path / "notes.csv", ["\ufeffid", "first note", "second.note"], rows, line_end)
+    table = csv_files.read_csv_text(in_small_blocks, "notes", str(tmp_path / "notes.csv"))
+    assert table.columns == ["id", "first note", "second.note"]
+    assert table.rdd.getNumPartitions() > 2
+    assert_same_rows(table, rows)
+
+
+@pytest.mark.parametrize("record", ["1", "1,2,3", '1,5" wide\n2,fine\n3,6" wide'])
+def test_a_malformed_record_of_a_large_file_is_named(in_small_blocks, tmp_path, record):
+    (tmp_path / "notes.csv").write_text(f"id,note\n{record}\n")
+    with pytest.raises(PySparkException, match="notes: a record doesn't fit the header"):
+        csv_files.read_csv_text(in_small_blocks, "notes", str(tmp_path / "notes.csv")).select("id").collect()
+
+
 def test_columns_are_found_by_name(spark, tmp_path):
     write_rows(tmp_path / "store.csv", ["\ufeffname", "floor", "address_id", "store_id"], [["Quay", 2, "", 7]])
     assert_same_rows(open_extracts(spark, str(tmp_path))["store"], [(7, "Quay", None)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.quality.report import validation_report
 from tillhouse.quality.scorecard import monthly_scorecard
-from tillhouse.session import side_by_side
+from tillhouse.session import concurrently, materialize
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.extracts import open_extracts
 from tillhouse.sources.warehouse import Warehouse
@@ -27,15 +27,13 @@ class Validation:
 
     def export(self, warehouse: Warehouse) -> None:
         """Publish both tables as CSV in the ``validation`` layer. A check's samples become a JSON array."""
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.export("validation/report", self.report.withColumn("samples", F.to_json("samples"))),
-            lambda: warehouse.export("validation/monthly_scorecard", self.scorecard),
-        )
+        warehouse.export("validation/report", self.report.withColumn("samples", F.to_json("samples")))
+        warehouse.export("validation/monthly_scorecard", self.scorecard)
         warehouse.publish()
 
 
 def validate_extracts(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Validation:
     """Run every check to its end, however many fail. Only a missing or malformed extract raises."""
     extracts = open_extracts(spark, folder, settings, verify=True)
-    return Validation(validation_report(extracts), monthly_scorecard(extracts))
+    tables = concurrently(spark, lambda build: materialize(build(extracts)), [validation_report, monthly_scorecard])
+    return Validation(*tables)

@@ -24,6 +24,8 @@ SPARK_OPTIONS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A fact and its quarantine are written side by side, which would otherwise take a sort of every row.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A job has more generated classes than the default cache holds, and each miss is compiled and warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

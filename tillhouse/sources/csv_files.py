@@ -1,7 +1,7 @@
 """CSV as other systems exchange it: UTF-8, a header, doubled inner quotes and nothing trimmed.
 
-Quoted fields may hold line breaks, so Spark can't split a file. A large table should arrive, and is always
-written, as a folder of part files, which are read in parallel.
+Quoted fields may hold line breaks, so Spark's reader takes one task per file. That suits a folder of part files,
+which is how tables are always written here. A table that arrives as one large file is split into records first.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.csv_records import split_records
 from tillhouse.sources.files import Location
 from tillhouse.sources.schemas import MONEY, TEXT, ExtractError, ddl, quoted
 
@@ -28,6 +29,7 @@ READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema
 # Spark reads quoted empty text as null unless null has another spelling. A Unicode noncharacter is one
 # that no text uses.
 UNUSED_TEXT = "\ufdd0"
+LARGE_FILE_BYTES = 256 * 2**20
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -50,6 +52,8 @@ def read_csv_text(spark: SparkSession, table: str, path: str) -> DataFrame:
     header = next(csv.reader([first_line.removeprefix("\ufeff")]))
     if len({name.lower() for name in header}) < len(header):
         raise ExtractError(f"{table}: the header names a column twice")
+    if Location(spark, path).size() >= LARGE_FILE_BYTES:
+        return _parse_records(table, split_records(spark, path), first_line.removeprefix("\ufeff"), header)
     reader = spark.read.schema(ddl(dict.fromkeys(header, TEXT))).options(**READ_OPTIONS)
     if first_line.endswith("\r"):
         # Left to find CRLF record ends itself, the parser also drops carriage returns inside quotes.
@@ -68,6 +72,16 @@ def read_typed_csv(spark: SparkSession, table: str, path: str, columns: Mapping[
     return text.select(*(_parse(table, name, kind).alias(name) for name, kind in columns.items()))
 
 
+def _parse_records(table: str, records: DataFrame, first_line: str, header: list[str]) -> DataFrame:
+    body = records.where((F.col("block") > 0) | (F.col("record") != first_line))
+    texts = body.select(F.regexp_replace("record", r"\r\z", "").alias("record")).where("record != ''")
+    options = {name: str(value) for name, value in DIALECT.items()} | {"columnNameOfCorruptRecord": UNUSED_TEXT}
+    fields = F.from_csv("record", ddl(dict.fromkeys([*header, UNUSED_TEXT], TEXT)), options)
+    problem = F.concat(F.lit(f"{table}: a record doesn't fit the header: "), F.col(UNUSED_TEXT))
+    parsed = texts.select(F.inline(F.array(fields)))
+    return parsed.where(F.assert_true(F.isnull(UNUSED_TEXT), problem).isNull()).drop(UNUSED_TEXT)
+
+
 def _parse(table: str, name: str, kind: str) -> Column:
     text = F.col(quoted(name))
     if kind == TEXT:
