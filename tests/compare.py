@@ -14,7 +14,7 @@ from tillhouse.sources.schemas import EXTRACT_COLUMNS
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz", "varchar[]": "array<string>"}
 
 
-def run_sql(statement: str, folder: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
+def run_duckdb(statement: str, folder: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, as Spark spells them, and the rows of a statement over a folder of extracts."""
     with duckdb.connect() as connection:
         for table in EXTRACT_COLUMNS:
@@ -27,7 +27,7 @@ def run_sql(statement: str, folder: str | Path) -> tuple[list[tuple[str, str]],
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
     """Same columns in the same order and types, and the same rows in any order."""
-    columns, expected = run_sql(statement, folder)
+    columns, expected = run_duckdb(statement, folder)
     assert result.dtypes == columns
     assert_same_rows(result, expected)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -177,6 +179,18 @@ class Shop:
             pq.write_table(self.arrow(table), folder / f"{table}.parquet")
         return str(folder)
 
+    def write_csv(self, folder: Path, line_end: str = "\n") -> str:
+        """Deliver every table as a CSV file."""
+        folder.mkdir(parents=True, exist_ok=True)
+        for table, columns in EXTRACT_COLUMNS.items():
+            write_rows(folder / f"{table}.csv", columns, map(dict.values, self.arrow(table).to_pylist()), line_end)
+        return str(folder)
+
+
+def write_rows(file: Path, header: Iterable[str], rows: Iterable[Iterable], line_end: str = "\n") -> None:
+    with file.open("w", newline="", encoding="utf-8") as stream:
+        csv.writer(stream, lineterminator=line_end).writerows([header, *rows])
+
 
 def _typed(value: object, kind: str) -> object:
     if kind == TIME and isinstance(value, str):

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_duckdb
 from tests.shop import Shop
 from tillhouse.cli import main
 from tillhouse.customers import loyalty, profile
 from tillhouse.definitions import definition
 from tillhouse.marts.reconcile import mart_totals, require_agreement
+from tillhouse.plans.catalog import run_sql
 from tillhouse.plans.kpi_jobs import run_kpi_job
 from tillhouse.queries import QUERIES
 from tillhouse.reports import logistics, payments, products, revenue, satisfaction, traffic
@@ -102,13 +104,13 @@ def test_marts_that_disagree_are_refused(spark, refreshed):
 )
 def test_a_kpi_job_reports_from_its_files(spark, unruly, refreshed, job, headline):
     result = run_kpi_job(spark, refreshed, job)
-    assert_same_rows(result.headline, run_sql(definition(QUERIES[headline]), unruly)[1])
-    assert sum(result.row_counts.values()) == len(run_sql(definition(QUERIES[f"kpi_{job}"]), unruly)[1])
+    assert_same_rows(result.headline, run_duckdb(definition(QUERIES[headline]), unruly)[1])
+    assert sum(result.row_counts.values()) == len(run_duckdb(definition(QUERIES[f"kpi_{job}"]), unruly)[1])
 
 
 def test_a_second_kpi_run_replaces_the_first(spark, unruly, refreshed):
     assert main(["kpi", refreshed, "sales_daily"]) == 0
-    ((orders, total, ticket),) = run_sql(definition(QUERIES["sales_total"]), unruly)[1]
+    ((orders, total, ticket),) = run_duckdb(definition(QUERIES["sales_total"]), unruly)[1]
     assert_same_rows(run_kpi_job(spark, refreshed, "sales_daily").headline, [(total, orders)])
     assert_same_rows(run_kpi_job(spark, refreshed, "ticket_monthly").headline, [(ticket,)])
 
@@ -127,6 +129,17 @@ def test_sql_reads_extracts_star_and_quarantine_by_name(spark, refreshed, tmp_pa
     assert read_csv(tmp_path / "answer") == [{"lost": "0", "months": "22"}]
 
 
+def test_sql_on_stored_tables_needs_no_extracts(spark, warehouse, root, tmp_path):
+    warehouse.write("stream/sales_daily", spark.range(3))
+    warehouse.publish(extracts=str(tmp_path / "archived"))
+    assert run_sql(spark, root, "SELECT * FROM stream_sales_daily").count() == 3
+
+
+def test_the_list_of_queries_is_complete():
+    listed = Path(__file__).parents[1].joinpath("QUERIES.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == list(QUERIES)
+
+
 def test_other_tools_find_the_current_exports(spark, refreshed, capsys):
     assert main(["tables", refreshed]) == 0
     folders = dict(line.partition("\t")[::2] for line in capsys.readouterr().out.splitlines())
@@ -136,7 +149,7 @@ def test_other_tools_find_the_current_exports(spark, refreshed, capsys):
 def test_validation_delivers_its_tables_and_a_failing_status(spark, shop, tmp_path, root):
     shop.store_sale()
     shop.add("nps_response", score=11)
-    assert main(["validate", shop.write(tmp_path / "extracts"), "--warehouse", root]) == 1
+    assert main(["validate", shop.write_csv(tmp_path / "extracts"), "--warehouse", root]) == 1
     warehouse = Warehouse(spark, root)
     assert_same_rows(warehouse.read("validation/report").where("NOT passed"), [("score_range", 1, False, '["1"]')])
     scorecard = warehouse.read("validation/monthly_scorecard").select("month", "orders", "nps", "top_product")

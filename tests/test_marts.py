@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.compare import keyed, run_sql
+from tests.compare import keyed, run_duckdb
 from tests.shop import SOUTH
 from tillhouse.definitions import with_relations
 from tillhouse.marts import nps, products, sales, users
@@ -77,7 +77,7 @@ def test_estimated_users_are_close_to_the_exact_count_in_every_cell(spark, sampl
     """
     for folder in (str(samples / "sf0.1"), unruly):
         estimates = keyed(approx_active_users_cube(spark, folder), "period source", "sessions approx_users")
-        _, exact = run_sql(with_relations(exact_users), folder)
+        _, exact = run_duckdb(with_relations(exact_users), folder)
         assert len(estimates) == len(exact)
         for period, source, sessions, distinct in exact:
             assert estimates[period, source] == (sessions, pytest.approx(distinct, rel=0.05, abs=2))

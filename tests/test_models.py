@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, keyed, run_sql
+from tests.compare import assert_same_rows, keyed, run_duckdb
 from tests.shop import at
 from tillhouse.definitions import with_relations
 from tillhouse.models import queries
@@ -97,7 +97,7 @@ def test_repeat_buyers_are_told_apart_without_seeing_their_quarter(extracts, fol
         SELECT customer_id, count(*) FILTER (date < '2025-07-01') AS prior_orders, max(date) >= '2025-07-01'
         FROM sales WHERE customer_key > 0 GROUP BY customer_id HAVING prior_orders > 0
     """
-    assert_same_rows(scored.drop("probability"), run_sql(with_relations(outcomes), folder)[1])
+    assert_same_rows(scored.drop("probability"), run_duckdb(with_relations(outcomes), folder)[1])
 
     past = extracts.filtered("sales_order", "order_date < '2025-07-01'")
     blind, _ = score_buyers(LiveStar(past.filtered("web_session", "started_at < '2025-07-01'")), cutoff)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pytest
 
-from tests.compare import keyed, run_sql
+from tests.compare import keyed, run_duckdb
 from tests.shop import SOUTH, STORE, STORE_ADDRESS, Shop
 from tillhouse.definitions import definition
 from tillhouse.quality.checks import RowRule, independent_groups, run_rules
@@ -125,7 +125,7 @@ def test_the_report_sums_up_the_findings_of_every_rule(spark, unruly):
     offenders = defaultdict(list)
     for name, query in QUERIES.items():
         if name.startswith("dq_"):
-            for rule, offender in run_sql(f"SELECT rule, offender::VARCHAR FROM ({definition(query)})", unruly)[1]:
+            for rule, offender in run_duckdb(f"SELECT rule, offender::TEXT FROM ({definition(query)})", unruly)[1]:
                 offenders[rule].append(offender)
     report = keyed(QUERIES["source_validation_report"](spark, unruly), "rule", "violations passed samples")
     assert len(report) == RULES and report.keys() >= offenders.keys()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from tests.compare import keyed, run_sql
+from tests.compare import keyed, run_duckdb
 from tillhouse.customers.linking import linked_accounts
 from tillhouse.customers.loyalty import cohort_retention, dormant_customers
 from tillhouse.definitions import with_relations
@@ -60,7 +60,7 @@ def test_estimated_percentiles_are_within_a_percent_of_their_rank(spark, samples
     for folder in (str(samples / "sf0.1"), unruly):
         result = approx_delivery_percentiles(spark, folder)
         cells = keyed(result, "month province", "shipments p50_days p90_days p99_days")
-        _, exact = run_sql(with_relations(all_times), folder)
+        _, exact = run_duckdb(with_relations(all_times), folder)
         assert len(cells) == len(exact)
         for month, province, times in exact:
             count, *estimates = cells[month, province]

@@ -1,15 +1,14 @@
 from __future__ import annotations
 
-import csv
 import json
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows, keyed
+from tests.shop import write_rows
 from tillhouse.sources import csv_files
 from tillhouse.sources.discovery import describe_tables, discover_tables
 from tillhouse.sources.extracts import open_extracts
@@ -22,17 +21,6 @@ from tillhouse.star.facts import screen_orders
 AWKWARD_TEXTS = [' a "b", c ', "back\\slash\\", "two\nlines", "dos\r\nline\r", "ñ🙂", "0446", "#x", '"', "x" * 9000]
 
 
-def write_rows(file: Path, header, rows, line_end="\n") -> None:
-    with file.open("w", newline="", encoding="utf-8") as stream:
-        csv.writer(stream, lineterminator=line_end).writerows([header, *rows])
-
-
-def deliver_csv(shop, folder: Path, line_end="\n") -> str:
-    for table, columns in EXTRACT_COLUMNS.items():
-        write_rows(folder / f"{table}.csv", columns, (row.values() for row in shop.arrow(table).to_pylist()), line_end)
-    return str(folder)
-
-
 def test_written_csv_reads_back_exactly(spark, tmp_path):
     rows = list(enumerate([*AWKWARD_TEXTS, "", None]))
     csv_files.write_csv(spark.createDataFrame(rows, "id int, text string"), str(tmp_path / "out"))
@@ -43,7 +31,7 @@ def test_written_csv_reads_back_exactly(spark, tmp_path):
 def test_csv_from_another_system_loses_nothing(spark, shop, tmp_path, line_end):
     for comment in [*AWKWARD_TEXTS, None]:
         shop.add("nps_response", comment=comment, responded_at="2024-03-10 02:30:00")
-    extracts = open_extracts(spark, deliver_csv(shop, tmp_path, line_end))
+    extracts = open_extracts(spark, shop.write_csv(tmp_path, line_end))
     assert_same_rows(extracts["nps_response"], shop.extracts(spark)["nps_response"])
 
 
@@ -82,7 +70,7 @@ def test_columns_are_found_by_name(spark, tmp_path):
 def test_ingest_stores_typed_tables_and_profiles_them(spark, shop, tmp_path, warehouse, root):
     shop.copy("sales_order", shop.web_sale().order)
     shop.store_sale(quantity=2, status=None)
-    tables = ingest(open_extracts(spark, deliver_csv(shop, tmp_path), verify=True), warehouse)
+    tables = ingest(open_extracts(spark, shop.write_csv(tmp_path), verify=True), warehouse)
 
     assert_same_rows(Warehouse(spark, root).read("source/sales_order"), shop.extracts(spark)["sales_order"])
     figures = "row_count null_count distinct_count text_length money_total"
@@ -93,6 +81,13 @@ def test_ingest_stores_typed_tables_and_profiles_them(spark, shop, tmp_path, war
     assert profile["nps_response", "comment"] == (0, 0, 0, 0, None)
 
 
+def test_times_around_a_clock_change_are_distinct_values(spark, shop):
+    for moment in ("2024-03-10 02:30:00", "2024-03-10 03:30:00"):
+        shop.add("web_session", started_at=moment)
+    profile = profile_columns({"web_session": shop.extracts(spark)["web_session"]})
+    assert keyed(profile, "column_name", "distinct_count")["started_at"] == 2
+
+
 def test_a_missing_file_or_column_is_named(spark, tmp_path):
     write_rows(tmp_path / "store.csv", ["store_id", "name"], [])
     extracts = open_extracts(spark, str(tmp_path))

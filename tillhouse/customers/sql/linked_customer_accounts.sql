@@ -5,10 +5,14 @@ WITH RECURSIVE contacts AS (
     ]) AS contact
     FROM accounts
 ),
-reached(customer_id, other) AS (
-    SELECT customer_id, customer_id FROM accounts
+spokes AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY contact) AS hub FROM contacts WHERE contact IS NOT NULL
+),
+links AS (SELECT customer_id AS one, hub AS other FROM spokes UNION SELECT hub, customer_id FROM spokes),
+reached(customer_id, origin) AS (
+    SELECT customer_id, customer_id FROM accounts ANTI JOIN (FROM spokes WHERE hub < customer_id) USING (customer_id)
     UNION
-    SELECT reached.customer_id, theirs.customer_id
-    FROM reached JOIN contacts AS own ON own.customer_id = other JOIN contacts AS theirs USING (contact)
+    SELECT other, origin FROM reached JOIN links ON one = customer_id
 )
-SELECT customer_id, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY customer_id
+SELECT customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached GROUP BY customer_id

@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.extracts import Extracts, open_extracts
+from tillhouse.sources.extracts import open_extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
 # The layers that SQL can read, with what their view names begin with.
-VIEW_PREFIXES = {"star": "", "mart": "", "quarantine": "rejected_"}
+VIEW_PREFIXES = {"source": "", "star": "", "mart": "", "quarantine": "rejected_", "stream": "stream_"}
 
 
-def open_to_sql(warehouse: Warehouse, extracts: Extracts | None = None) -> None:
-    """Make a temporary view of every extract, dimension, fact and mart under its own name.
+def open_to_sql(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> None:
+    """Make a temporary view of each of ``extracts`` and of every dimension, fact and mart under its own name.
 
-    The quarantine of an extract is ``rejected_`` and its name. Views keep showing the release they were made from.
+    The quarantine of an extract is ``rejected_`` and its name, and a stream's result ``stream_`` and its name.
+    Views keep showing the release they were made from.
     """
-    for table in EXTRACT_COLUMNS if extracts else ():
-        extracts[table].createOrReplaceTempView(table)
     for layer, prefix in VIEW_PREFIXES.items():
         for table in warehouse.tables(layer):
             warehouse.read(f"{layer}/{table}").createOrReplaceTempView(prefix + table)
+    for table, rows in extracts.items():
+        rows.createOrReplaceTempView(table)
 
 
 def run_sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
-    """Run Spark SQL over the warehouse at ``root`` and the extracts from which it was last refreshed."""
+    """Run Spark SQL over the warehouse at ``root`` and the extracts from which it was last refreshed.
+
+    Only extracts whose name occurs in the statement are opened, so the others may have been archived since.
+    """
     warehouse = Warehouse(spark, root)
-    folder = warehouse.notes.get("extracts")
-    open_to_sql(warehouse, open_extracts(spark, folder) if folder else None)
+    if not warehouse.release:
+        raise MissingTableError(f"Nothing has been published at {root}; run the refresh first")
+    named = {}
+    if folder := warehouse.notes.get("extracts"):
+        extracts, words = open_extracts(spark, folder), re.findall(r"\w+", statement.lower())
+        named = {table: extracts[table] for table in EXTRACT_COLUMNS if table in words}
+    open_to_sql(warehouse, named)
     return spark.sql(statement)

@@ -13,6 +13,7 @@ from tillhouse.plans.catalog import open_to_sql
 from tillhouse.session import concurrently, side_by_side
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.extracts import open_extracts
+from tillhouse.sources.schemas import EXTRACT_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.load import load_star
 from tillhouse.star.model import FACTS
@@ -38,7 +39,8 @@ def full_refresh(
     The first failure stops the run, and readers keep the previous warehouse. ``strict`` and ``by_month`` are
     those of :func:`load_star`. Returns each table with its layer, its rows and the source rows it left out.
     """
-    extracts, warehouse = open_extracts(spark, extract_folder, settings, verify=True), Warehouse(spark, root)
+    extracts = open_extracts(spark, extract_folder, settings, verify=True, parse_once=True)
+    warehouse = Warehouse(spark, root)
     star = load_star(extracts, warehouse, strict=strict, by_month=by_month)
     log.info("Loaded the star; building marts and exports")
     side_by_side(
@@ -51,7 +53,7 @@ def full_refresh(
     summary = _summary(star)
     warehouse.publish(extracts=extract_folder)
     log.info("Published release %d of %s", warehouse.release, root)
-    open_to_sql(warehouse, extracts)
+    open_to_sql(warehouse, {table: extracts[table] for table in EXTRACT_COLUMNS})
     return summary
 
 

@@ -34,6 +34,6 @@ class Validation:
 
 def validate_extracts(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Validation:
     """Run every check to its end, however many fail. Only a missing or malformed extract raises."""
-    extracts = open_extracts(spark, folder, settings, verify=True)
+    extracts = open_extracts(spark, folder, settings, verify=True, parse_once=True)
     tables = concurrently(spark, lambda build: materialize(build(extracts)), [validation_report, monthly_scorecard])
     return Validation(*tables)

@@ -29,7 +29,8 @@ READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema
 # Spark reads quoted empty text as null unless null has another spelling. A Unicode noncharacter is one
 # that no text uses.
 UNUSED_TEXT = "\ufdd0"
-LARGE_FILE_BYTES = 256 * 2**20
+# Splitting takes several passes over a file, so it only pays once there are many blocks to read side by side.
+LARGE_FILE_BYTES = 2**30
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -74,7 +75,7 @@ def read_typed_csv(spark: SparkSession, table: str, path: str, columns: Mapping[
 
 def _parse_records(table: str, records: DataFrame, first_line: str, header: list[str]) -> DataFrame:
     body = records.where((F.col("block") > 0) | (F.col("record") != first_line))
-    texts = body.select(F.regexp_replace("record", r"\r\z", "").alias("record")).where("record != ''")
+    texts = body.select(F.rtrim("record", F.lit("\r")).alias("record")).where("record != ''")
     options = {name: str(value) for name, value in DIALECT.items()} | {"columnNameOfCorruptRecord": UNUSED_TEXT}
     fields = F.from_csv("record", ddl(dict.fromkeys([*header, UNUSED_TEXT], TEXT)), options)
     problem = F.concat(F.lit(f"{table}: a record doesn't fit the header: "), F.col(UNUSED_TEXT))

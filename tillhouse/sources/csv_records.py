@@ -21,7 +21,7 @@ def split_records(spark: SparkSession, file: str) -> DataFrame:
     lines = spark.read.text(file, lineSep="\n").select(
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("record"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("odd"),
     )
     blocks, most_odd = materialize_and_measure(lines.groupBy("block").agg(*sums("odd")), F.max("odd"))
     if not most_odd:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_list
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, materialize
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.csv_files import read_typed_csv
 from tillhouse.sources.files import Location
@@ -77,15 +77,21 @@ def without_copies(rows: DataFrame, code_lists: Mapping[str, Collection[str]] |
 
 
 def open_extracts(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS, *, verify: bool = False
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    *,
+    verify: bool = False,
+    parse_once: bool = False,
 ) -> Extracts:
     """Open a folder that holds ``TABLE.parquet`` or ``TABLE.csv``, a file or a folder of parts, per table.
 
     The folder's own ``settings.json``, if any, overrides ``settings``. With ``verify`` all twelve tables and their
-    columns are checked now, so a long job can't fail on them late.
+    columns are checked now, so a long job can't fail on them late. With ``parse_once`` a CSV table is kept as
+    Parquet in scratch space, which pays off for a job that reads it several times.
     """
     location = Location(spark, folder)
-    read = partial(_read_table, spark, location, verify)
+    read = partial(_read_table, spark, location, verify=verify, parse_once=parse_once)
     normalized = any((location / f"{CHANNEL_TABLE}.{suffix}").exists() for suffix in ("parquet", "csv"))
 
     def open_table(table: str) -> DataFrame:
@@ -107,7 +113,7 @@ def delivery_settings(spark: SparkSession, folder: str, settings: Settings = DEF
 
 
 def _read_table(
-    spark: SparkSession, folder: Location, verify: bool, table: str, columns: Mapping[str, str]
+    spark: SparkSession, folder: Location, table: str, columns: Mapping[str, str], *, verify: bool, parse_once: bool
 ) -> DataFrame:
     parquet, csv = folder / f"{table}.parquet", folder / f"{table}.csv"
     if parquet.exists():
@@ -117,5 +123,6 @@ def _read_table(
                 raise ExtractError(f"{table}: missing column {', '.join(missing)}")
         return spark.read.schema(ddl(columns)).parquet(str(parquet))
     if csv.exists():
-        return read_typed_csv(spark, table, str(csv), columns)
+        rows = read_typed_csv(spark, table, str(csv), columns)
+        return materialize(rows) if parse_once else rows
     raise ExtractError(f"{table}: found neither {parquet} nor {csv}")

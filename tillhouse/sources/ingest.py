@@ -60,7 +60,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _as_number(name: str, kind: str) -> str:
     """The SQL of a whole number that tells a column's values apart: cents, seconds or the value itself."""
     if kind == TIME:
-        return f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', `{name}`)"
+        return f"bigint(`{name}` - TIMESTAMP_NTZ '1970-01-01')"
     return f"bigint(`{name}` * 100)" if kind == MONEY else f"bigint(`{name}`)"
 
 
