@@ -1,9 +1,10 @@
 """Toxicity scores from a support vector machine over sentences, with a subsequence string kernel.
 
 Two sentences are as alike as their words are, summed over all pairs. The kernel is approximated from landmark words
-(the Nyström method): likely insults, harmless words that resemble them, and common words. Since subsequences may
-skip characters, an insult is still recognised with characters inserted, doubled or replaced. Punctuation inside a
-word is dropped, and letters that are spaced out are read as one word.
+(the Nyström method): likely insults, and the harmless words that resemble them most. Since subsequences may skip
+characters, an insult is still recognised with characters inserted, doubled or replaced. Punctuation inside a
+word is dropped, and letters that are spaced out are read as one word. The price is that a harmless word one
+character away from an insult is only spared if the labelled texts show it.
 
 A text is as toxic as its worst sentence, so length doesn't dilute an insult. Labels may be on single sentences or
 on whole documents. A document hands its label to its worst sentence, which is chosen anew after each fit.
@@ -13,7 +14,6 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, digits
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.string_kernel import SubsequenceKernel
 from tillhouse.llm.texts import WordMemo, blocks, byte_offsets, map_texts, regroup
-from tillhouse.llm.training import collect_features, fit_svm, labelled_sample, sigmoid
+from tillhouse.llm.training import collect_features, fit_softmax, fit_svm, labelled_sample, sigmoid
 from tillhouse.session import materialize
 
 # Longer words and sentences are cut into several.
@@ -35,10 +35,13 @@ MAX_SENTENCE_WORDS = 32
 KERNEL_BLOCK_BYTES = 1 << 13
 # A likely insult is this many times as frequent in toxic texts as in clean ones.
 MIN_RATE_RATIO = 8
+STEM_CHARACTERS = 6
 NOMINATIONS_PER_TEXT = 3
 FITS = 2
-SVM_COST = 10.0
-LOG_ODDS_PER_MARGIN = 3.0
+SVM_COST = 3.0
+HARMLESS_PENALTY = 30
+# The margin of a sentence that resembles no landmark. It is fixed, so that such a sentence is always clean.
+SVM_BIAS = -1.0
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' kernel values times the landmarks' ``weights``."""
+    """A sentence's log-odds are ``bias`` plus its words' kernel values times the landmarks' ``weights``."""
 
     kernel: SubsequenceKernel
     weights: np.ndarray
@@ -104,7 +107,7 @@ class ToxicityModel:
         """From 0 to 1, and 0.5 or more if the text's worst sentence is on the toxic side."""
 
         def worst_margin(sentences: Sentences, margins: np.ndarray) -> pa.Array:
-            return pa.array(sigmoid(LOG_ODDS_PER_MARGIN * np.maximum.reduceat(margins, sentences.text_starts)).round(6))
+            return pa.array(sigmoid(np.maximum.reduceat(margins, sentences.text_starts)).round(6))
 
         return self._judge(text, worst_margin, "double")
 
@@ -149,20 +152,26 @@ def train_toxicity_model(
     marked = labels.selectExpr("doc_id", "CAST(toxic AS boolean) AS label")
     sample = labelled_sample(documents, marked, max_training_documents)
     insults = _likely_insults(sample, max_landmarks * 2 // 3)
-    model = ToxicityModel(SubsequenceKernel(insults), np.ones(len(insults)), -1.0)
+    model = ToxicityModel(SubsequenceKernel(insults), np.ones(len(insults)), SVM_BIAS)
     if not insults:
         return model
 
     sentences = _worst_sentences(sample, model)
     kernel = SubsequenceKernel(insults + _harmless_words(sentences, model, max_landmarks // 3))
     projection, unfitted = kernel.nystrom_map(), ToxicityModel(kernel, np.zeros(0), 0.0)
+    # A harmless word must never add to a score. These stand-in clean examples penalise any positive weight for one.
+    examples = [(HARMLESS_PENALTY * projection[len(insults) :], np.zeros(len(projection) - len(insults), bool))]
     for fit in range(FITS):
         if fit:
-            sentences = _worst_sentences(sample, model).union(sentences.where("NOT label"))
+            sentences = _worst_sentences(sample, model)
         disguised = sentences.withColumn("text", map_texts(F.col("text"), _disguise, "string"))
         toxic, values = collect_features(sentences.union(disguised), unfitted.features)
-        weights, bias = fit_svm(values @ projection, toxic, SVM_COST)
-        model = ToxicityModel(kernel, (projection @ weights).astype(np.float64), bias)
+        examples.append((values @ projection, toxic))
+        weights = projection @ fit_svm(*map(np.concatenate, zip(*examples)), SVM_COST, SVM_BIAS)[0]
+        # Platt scaling turns margins into log-odds.
+        margins = np.c_[values @ weights + SVM_BIAS, np.ones(len(values))]
+        slope, shift = fit_softmax(margins, toxic.astype(int), cost=1.0) @ [-1.0, 1.0]
+        model = ToxicityModel(kernel, slope * weights, slope * SVM_BIAS + shift)
     return model
 
 
@@ -184,7 +193,7 @@ def _likely_insults(sample: DataFrame, limit: int) -> list[str]:
     """The words that best explain why some toxic text is toxic.
 
     Each toxic text nominates only its most telling words. Otherwise every rare word of a much-copied toxic text
-    would look like an insult.
+    would look like an insult. A word also gets the evidence for its stem, which pools its rarer forms.
     """
 
     def words(texts: pa.Array) -> pa.Array:
@@ -195,38 +204,43 @@ def _likely_insults(sample: DataFrame, limit: int) -> list[str]:
     toxic_texts, clean_texts = sample.selectExpr("count_if(label)", "count_if(NOT label)").first()
     if not toxic_texts or not clean_texts:
         return []
-    listed = F.array_distinct(map_texts(F.col("text"), words, "array<string>"))
-    uses = materialize(sample.select("label", F.xxhash64("text").alias("text"), listed.alias("words")))
-    uses = uses.select("label", "text", F.explode("words").alias("word")).where("word != ''")
+    listed = F.array_except(map_texts(F.col("text"), words, "array<string>"), F.lit([""]))
+    texts = materialize(sample.select("label", F.xxhash64("text").alias("text"), listed.alias("words")))
 
-    counts = uses.groupBy("word").agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
+    forms = texts.select("label", F.explode(F.array_union("words", F.transform("words", _stem))).alias("form"))
+    counts = forms.groupBy("form").agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
     prior = toxic_texts / (toxic_texts + clean_texts)
     # The log-likelihood ratio against the word being as common in one class as in the other.
     evidence = F.expr(
         f"toxic * ln(toxic / (toxic + clean) / {prior}D) + nvl(clean * ln(clean / (toxic + clean) / {1 - prior}D), 0)"
     )
     telling = F.col("toxic") / toxic_texts >= MIN_RATE_RATIO * F.col("clean") / clean_texts
-    counts = materialize(counts.select("word", F.when(telling, evidence).alias("evidence")))
+    counts = materialize(counts.select("form", F.when(telling, evidence).alias("evidence")))
     vocabulary, strongest = counts.selectExpr("count(*)", "nvl(max(evidence), 0)").first()
-    candidates = counts.where(F.col("evidence") >= min(math.log(vocabulary + 1), strongest / 2))
+    candidates = counts.where(F.col("evidence") >= min(math.log(vocabulary + 1), strongest) / 2)
 
-    ranked = F.sort_array(F.collect_list(F.struct("evidence", "word")), asc=False)
-    ballots = uses.where("label").join(candidates, "word").groupBy("text").agg(ranked.alias("ranked"))
+    uses = texts.where("label").select("text", F.explode("words").alias("word"))
+    uses = uses.withColumn("form", F.explode(F.array("word", _stem(F.col("word"))))).join(candidates, "form")
+    ranked = F.sort_array(F.collect_list(F.struct("evidence", "word")), asc=False).alias("ranked")
+    ballots = uses.groupBy("text", "word").agg(F.max("evidence").alias("evidence")).groupBy("text").agg(ranked)
     nominated = ballots.select(F.inline(F.slice("ranked", 1, NOMINATIONS_PER_TEXT))).distinct()
     return [row.word for row in nominated.orderBy(F.desc("evidence"), "word").limit(limit).collect()]
 
 
+def _stem(word: Column) -> Column:
+    return F.when(F.length(word) > STEM_CHARACTERS, F.concat(word.substr(1, STEM_CHARACTERS), F.lit("-"))).otherwise(word)
+
+
 def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     return materialize(sample.select("label", model.worst_sentence(F.col("text")).alias("text")))
 
 
 def _harmless_words(sentences: DataFrame, model: ToxicityModel, limit: int) -> list[str]:
-    """Words of the sample's clean sentences: mostly those that look most like insults, then the commonest."""
-    uses = Counter(word for row in sentences.where("NOT label").collect() for word in row.text.split())
-    words = sorted(uses.keys() - set(model.kernel.landmarks))
-    resemblance = dict(zip(words, model.word_margins(pa.array(words, pa.string())).to_pylist()))
-    look_alikes = sorted(words, key=resemblance.get, reverse=True)[: limit * 3 // 4]
-    return list(dict.fromkeys(look_alikes + sorted(words, key=uses.get, reverse=True)))[:limit]
+    """The words of the sample's clean sentences that look most like the model's insults."""
+    words = sentences.where("NOT label").select(F.explode(F.split("text", " ")).alias("word")).distinct()
+    others = words.where(~F.col("word").isin("", *model.kernel.landmarks))
+    scored = others.withColumn("resemblance", F.round(map_texts(F.col("word"), model.word_margins, "double"), 6))
+    return [row.word for row in scored.orderBy(F.desc("resemblance"), "word").limit(limit).collect()]
 
 
 def _disguise(sentences: pa.Array) -> pa.Array:

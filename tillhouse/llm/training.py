@@ -71,18 +71,21 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """The weights and bias of a linear support vector machine with the squared hinge loss."""
-    sides = np.where(positive, 1.0, -1.0)
+def fit_svm(
+    features: np.ndarray, positive: np.ndarray, cost: float, bias: float | None = None
+) -> tuple[np.ndarray, float]:
+    """The weights of a linear support vector machine with the squared hinge loss, and its bias unless that is given."""
+    sides, learns_bias, offset = np.where(positive, 1.0, -1.0), bias is None, bias or 0.0
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = point[:-1], point[-1]
-        slack = np.maximum(0, 1 - sides * (features @ weights.astype(np.float32) + bias))
+        weights = point[:-1]
+        slack = np.maximum(0, 1 - sides * (features @ weights.astype(np.float32) + point[-1] + offset))
         pull = (-2 * cost * sides * slack).astype(np.float32)
-        return weights @ weights / 2 + cost * slack @ slack, np.append(weights + pull @ features, pull.sum())
+        gradient = np.append(weights + pull @ features, learns_bias * pull.sum())
+        return weights @ weights / 2 + cost * slack @ slack, gradient
 
     best = _minimize(objective, features.shape[1] + 1)
-    return best[:-1].astype(np.float32), float(best[-1])
+    return best[:-1].astype(np.float32), float(best[-1] + offset)
 
 
 def fit_softmax(features: np.ndarray, classes: np.ndarray, cost: float) -> np.ndarray:
