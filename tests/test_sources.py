@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows, keyed
 from tests.shop import write_rows
-from tillhouse.sources import csv_files
+from tillhouse.session import concurrently
+from tillhouse.sources import csv_files, csv_records
 from tillhouse.sources.discovery import describe_tables, discover_tables
 from tillhouse.sources.extracts import open_extracts
 from tillhouse.sources.ingest import ingest, profile_columns
@@ -36,9 +37,8 @@ def test_csv_from_another_system_loses_nothing(spark, shop, tmp_path, line_end):
 
 
 @pytest.fixture
-def in_small_blocks(at_scale, monkeypatch):
-    """A session that takes every CSV file for a large one, and whose blocks end in the middle of records."""
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1)
+def in_small_blocks(at_scale):
+    """A session whose blocks end in the middle of records."""
     at_scale.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     return at_scale
 
@@ -55,11 +55,62 @@ def test_one_large_file_is_read_by_many_tasks(in_small_blocks, tmp_path, texts,
     assert_same_rows(table, rows)
 
 
-@pytest.mark.parametrize("record", ["1", "1,2,3", '1,5" wide\n2,fine\n3,6" wide'])
-def test_a_malformed_record_of_a_large_file_is_named(in_small_blocks, tmp_path, record):
-    (tmp_path / "notes.csv").write_text(f"id,note\n{record}\n")
-    with pytest.raises(PySparkException, match="notes: a record doesn't fit the header"):
-        csv_files.read_csv_text(in_small_blocks, "notes", str(tmp_path / "notes.csv")).select("id").collect()
+@pytest.mark.parametrize(
+    ("content", "outcome"),
+    [
+        ('id,note\n1,"a\n""b"""\n\n2,\n', [("1", 'a\n"b"'), ("2", None)]),
+        ('note\nnote\n"a\nnote\nb"\nnote', [("note",), ("a\nnote\nb",), ("note",)]),
+        ("id,note\n1\n", "notes: a record doesn't fit the header"),
+        ("id,note\n1,2,3\n", "notes: a record doesn't fit the header"),
+        ('id,note\n1,5" wide\n2,fine\n3,6" wide\n', "notes: a quote is misplaced or never closed"),
+        ('id,note\n1,5" by 6"\n', "notes: a quote is misplaced or never closed"),
+        ('note\n5" wide\na\nb\nc\n', "notes: a quote is misplaced or never closed"),
+        ('note\n"unclosed\na\nb\nc\n', "notes: a quote is misplaced or never closed"),
+    ],
+)
+def test_a_file_reads_alike_whole_in_blocks_and_as_a_part(spark, tmp_path, content, outcome):
+    (tmp_path / "notes.csv").write_text(content)
+
+    def read(layout: tuple[int, str]) -> None:
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", layout[0])
+        if isinstance(outcome, str):
+            with pytest.raises((ExtractError, PySparkException), match=outcome):
+                csv_files.read_csv_text(session, "notes", layout[1]).count()
+        else:
+            assert_same_rows(csv_files.read_csv_text(session, "notes", layout[1]), outcome)
+
+    concurrently(spark, read, [(2**27, f"{tmp_path}/notes.csv"), (7, f"{tmp_path}/notes.csv"), (7, str(tmp_path))])
+
+
+def test_part_files_are_split_too_and_share_one_header(in_small_blocks, tmp_path):
+    rows = [(str(number), "text") for number in range(1000)]
+    for part in ("a.csv", "b.csv"):
+        write_rows(tmp_path / part, ["id", "note"], rows)
+    table = csv_files.read_csv_text(in_small_blocks, "notes", str(tmp_path))
+    assert table.rdd.getNumPartitions() > 4
+    assert_same_rows(table, rows * 2)
+
+    write_rows(tmp_path / "c.csv", ["note", "id"], rows)
+    with pytest.raises(ExtractError, match="notes: a part file has another header"):
+        csv_files.read_csv_text(in_small_blocks, "notes", str(tmp_path))
+
+
+def test_two_distant_quotes_do_not_gather_the_lines_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "notes.csv").write_text('note\n"opens\n' + "line\n" * 100 + 'closes"\n')
+    with pytest.raises(ExtractError, match="notes: a quote is misplaced"):
+        csv_files.read_csv_text(spark, "notes", str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [("timestamp_ntz", "1900"), ("timestamp_ntz", "2024-03-04 23:30:00-03:00"), ("boolean", "y"), ("int", " 5")],
+)
+def test_a_value_must_be_written_in_its_declared_form(spark, tmp_path, kind, value):
+    write_rows(tmp_path / "notes.csv", ["field"], [[value]])
+    with pytest.raises(PySparkException, match=f"notes: column field is not of type {kind}"):
+        csv_files.read_typed_csv(spark, "notes", str(tmp_path), {"field": kind}).collect()
 
 
 def test_columns_are_found_by_name(spark, tmp_path):

@@ -1,7 +1,7 @@
 """CSV as other systems exchange it: UTF-8, a header, doubled inner quotes and nothing trimmed.
 
-Quoted fields may hold line breaks, so Spark's reader takes one task per file. That suits a folder of part files,
-which is how tables are always written here. A table that arrives as one large file is split into records first.
+Quoted fields may hold line breaks, so Spark's reader takes one task per file. That suits the part files written
+here. Files from elsewhere may have any size, so they are always split into records first, by many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.csv_records import split_records
 from tillhouse.sources.files import Location
-from tillhouse.sources.schemas import MONEY, TEXT, ExtractError, ddl, quoted
+from tillhouse.sources.schemas import ID, MONEY, TEXT, TIME, ExtractError, ddl, quoted
 
 DIALECT = {
     "header": True,
@@ -29,8 +29,13 @@ READ_OPTIONS = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema
 # Spark reads quoted empty text as null unless null has another spelling. A Unicode noncharacter is one
 # that no text uses.
 UNUSED_TEXT = "\ufdd0"
-# Splitting takes several passes over a file, so it only pays once there are many blocks to read side by side.
-LARGE_FILE_BYTES = 2**30
+# How a value of each type must be written. A cast alone would take '1900' for a time, or round cents away.
+WRITTEN_FORMS = {
+    **dict.fromkeys((ID, "int", "smallint"), r"\A-?[0-9]+\z"),
+    MONEY: r"\A-?[0-9]+(?:\.[0-9]{1,2}0*)?\z",
+    TIME: r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+    "boolean": r"\A(?i:true|false)\z",
+}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -46,20 +51,18 @@ def read_written_csv(spark: SparkSession, folders: list[str], schema: str) -> Da
 
 
 def read_csv_text(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a file, or a folder of part files, as the text columns its header names. Empty text is null."""
+    """Read a file, or a folder of part files, as the text columns its header names.
+
+    Empty text is null and blank lines are skipped. A stray quote or a record that doesn't fit the header fails.
+    """
     first_line = next((line for file in Location(spark, path).files() if (line := file.first_line())), None)
     if first_line is None:
         raise ExtractError(f"{table}: no CSV file with a header at {path}")
-    header = next(csv.reader([first_line.removeprefix("\ufeff")]))
+    header_line = first_line.removeprefix("\ufeff").removesuffix("\r")
+    header = next(csv.reader([header_line]))
     if len({name.lower() for name in header}) < len(header):
         raise ExtractError(f"{table}: the header names a column twice")
-    if Location(spark, path).size() >= LARGE_FILE_BYTES:
-        return _parse_records(table, split_records(spark, path), first_line.removeprefix("\ufeff"), header)
-    reader = spark.read.schema(ddl(dict.fromkeys(header, TEXT))).options(**READ_OPTIONS)
-    if first_line.endswith("\r"):
-        # Left to find CRLF record ends itself, the parser also drops carriage returns inside quotes.
-        reader = reader.option("lineSep", "\r\n")
-    return reader.csv(path)
+    return _parse_records(table, split_records(spark, table, path, header_line), header)
 
 
 def read_typed_csv(spark: SparkSession, table: str, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -73,9 +76,8 @@ def read_typed_csv(spark: SparkSession, table: str, path: str, columns: Mapping[
     return text.select(*(_parse(table, name, kind).alias(name) for name, kind in columns.items()))
 
 
-def _parse_records(table: str, records: DataFrame, first_line: str, header: list[str]) -> DataFrame:
-    body = records.where((F.col("block") > 0) | (F.col("record") != first_line))
-    texts = body.select(F.rtrim("record", F.lit("\r")).alias("record")).where("record != ''")
+def _parse_records(table: str, records: DataFrame, header: list[str]) -> DataFrame:
+    texts = records.select(F.rtrim("record", F.lit("\r")).alias("record")).where("record != ''")
     options = {name: str(value) for name, value in DIALECT.items()} | {"columnNameOfCorruptRecord": UNUSED_TEXT}
     fields = F.from_csv("record", ddl(dict.fromkeys([*header, UNUSED_TEXT], TEXT)), options)
     problem = F.concat(F.lit(f"{table}: a record doesn't fit the header: "), F.col(UNUSED_TEXT))
@@ -87,9 +89,6 @@ def _parse(table: str, name: str, kind: str) -> Column:
     text = F.col(quoted(name))
     if kind == TEXT:
         return text
-    value = text.try_cast(kind)
-    if kind == MONEY:
-        # The cast would round fractions of a cent away without a word.
-        value = F.when(~text.rlike(r"\.\d\d0*[1-9]"), value)
+    value = F.when(text.rlike(WRITTEN_FORMS[kind]), text.try_cast(kind))
     problem = F.concat(F.lit(f"{table}: column {name} is not of type {kind}: "), text)
     return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(problem)))

@@ -1,7 +1,8 @@
-"""The records of one large CSV file, found by many tasks although quoted fields may hold line breaks.
+"""The records of CSV files of any size, found by many tasks although quoted fields may hold line breaks.
 
 Inner quotes are doubled, so a line with an odd number of quotes either opens or closes a record of several lines.
-Which of the two follows from the number of such lines before it.
+Which of the two follows from the number of such lines before it in its file. A quote anywhere else fails the read,
+and does so before any lines are gathered.
 """
 
 from __future__ import annotations
@@ -10,33 +11,65 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero, sums
-from tillhouse.session import materialize_and_measure
+from tillhouse.session import materialize, materialize_and_measure
+from tillhouse.sources.schemas import ExtractError
 
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+WELL_QUOTED = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
+# Only two stray quotes far apart make a longer record of several lines, and one task would have to hold it.
+MAX_RECORD_BYTES = 2**26
+STRAY_QUOTE = "a quote is misplaced or never closed"
+OTHER_HEADER = "a part file has another header"
 
-def split_records(spark: SparkSession, file: str) -> DataFrame:
-    """Each ``record`` as text, with the ``block`` of the file in which it begins. The first block is 0.
+
+def split_records(spark: SparkSession, table: str, path: str, header: str) -> DataFrame:
+    """Each ``record`` after the ``header`` line of a file, or of each file in a folder, as text.
 
     A first pass counts the odd lines of each block. If it finds none, lines are records and nothing is shuffled.
     """
-    lines = spark.read.text(file, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("record"),
         ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("odd"),
+        F.col("value").isin(header, f"{header}\r").alias("like_header"),
+    )
+    counts = lines.groupBy("file", "block").agg(
+        *sums("odd"),
+        F.expr("count_if(like_header) AS headers"),
+        F.expr("min_by(like_header, place) AS starts_with_header"),
+        F.bool_or(_is_misquoted(F.lit(0))).alias("misquoted"),
     )
-    blocks, most_odd = materialize_and_measure(lines.groupBy("block").agg(*sums("odd")), F.max("odd"))
-    if not most_odd:
-        return lines.drop("odd")
+    findings = F.expr("struct(any(block = 0 AND NOT starts_with_header), any(odd > 0 OR misquoted OR headers > int(block = 0)))")
+    blocks, (other_header, irregular) = materialize_and_measure(counts, findings)
+    if other_header:
+        raise ExtractError(f"{table}: {OTHER_HEADER}")
+    return _assembled(table, lines, blocks) if irregular else lines.where("NOT like_header").select("record")
 
+
+def _assembled(table: str, lines: DataFrame, blocks: DataFrame) -> DataFrame:
     # One row per block is few enough for one task, even for a file of terabytes.
-    earlier = blocks.select("block", _odd_before(Window.orderBy("block")).alias("earlier"))
-    placed = lines.withColumn("place", F.monotonically_increasing_id()).join(earlier, "block")
-    counted = placed.withColumn("before", F.col("earlier") + _odd_before(Window.partitionBy("block").orderBy("place")))
-    is_piece = F.expr("odd = 1 OR before % 2 = 1")
-    joined = counted.where(is_piece).groupBy(F.expr("before div 2")).agg(
-        F.min("block").alias("block"),
-        F.array_join(F.expr("array_sort(collect_list(struct(block, place, record))).record"), "\n").alias("record"),
+    earlier = blocks.select("file", "block", _odd_before(Window.partitionBy("file").orderBy("block")).alias("earlier"))
+    in_block = Window.partitionBy("file", "block").orderBy("place")
+    counted = lines.join(earlier, ["file", "block"]).withColumns(
+        {"before": F.col("earlier") + _odd_before(in_block), "number": F.row_number().over(in_block)}
     )
-    return counted.where(~is_piece).select("block", "record").union(joined.select("block", "record"))
+    body = materialize(counted.where("block > 0 OR number > 1").withColumn("misquoted", _is_misquoted(F.col("before"))))
+
+    is_piece = F.expr("odd = 1 OR before % 2 = 1")
+    records = body.where(is_piece | F.col("misquoted")).groupBy("file", F.expr("before div 2"))
+    faulty = f"any(misquoted) OR sum(odd) != 2 OR sum(octet_length(record) + 1) > {MAX_RECORD_BYTES}"
+    if not records.agg(F.expr(faulty).alias("faulty")).where("faulty").isEmpty():
+        raise ExtractError(f"{table}: {STRAY_QUOTE}")
+    joined = records.agg(F.expr(r"array_join(array_sort(collect_list(struct(block, number, record))).record, '\n') AS record"))
+    return body.where(~is_piece).select("record").union(joined.select("record"))
+
+
+def _is_misquoted(odd_before: Column) -> Column:
+    """Whether a line is no list of fields, even with the quotes that its neighbours lend it."""
+    opening, closing = (F.when(count % 2 == 1, '"').otherwise("") for count in (odd_before, odd_before + F.col("odd")))
+    return F.col("record").contains('"') & ~F.concat(opening, "record", closing).rlike(WELL_QUOTED)
 
 
 def _odd_before(order: WindowSpec) -> Column:

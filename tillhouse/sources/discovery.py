@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.grids import literal_table
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_files import read_csv_text
+from tillhouse.sources.csv_files import WRITTEN_FORMS, read_csv_text
 from tillhouse.sources.files import Location
 from tillhouse.sources.schemas import TEXT, TIME, quoted
 
@@ -23,7 +23,6 @@ DESCRIPTION_COLUMNS = "table_name string, column_name string, position int, kind
 # A bit per kind, in the order in which kinds are preferred. A value has the bits of all kinds that it fits.
 KINDS = {"integer": 1, "number": 2, "boolean": 4, "timestamp": 8}
 NUMBER = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?\z"
-TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 BIGINT_DIGITS = 18
 DECIMAL_DIGITS = 38
@@ -83,7 +82,7 @@ def _discover(spark: SparkSession, name: str, path: str) -> DiscoveredTable:
 def _fitting_kinds(value: Column) -> Column:
     """Null for an empty field, which fits anything."""
     as_number = F.when(value.contains("."), KINDS["number"]).otherwise(KINDS["integer"] | KINDS["number"])
-    is_time = (F.octet_length(value) == len("yyyy-MM-dd HH:mm:ss")) & value.rlike(TIMESTAMP)
+    is_time = (F.octet_length(value) == len("yyyy-MM-dd HH:mm:ss")) & value.rlike(WRITTEN_FORMS[TIME])
     return (
         F.when(is_time & value.try_cast(TIME).isNotNull(), KINDS["timestamp"])
         .when(value.rlike(NUMBER), as_number)

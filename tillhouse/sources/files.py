@@ -33,11 +33,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def size(self) -> int:
-        """This file's bytes, or 0 for a folder."""
-        status = self._file_system.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else 0
-
     def names(self) -> list[str]:
         """The sorted names of this folder's entries."""
         return sorted(status.getPath().getName() for status in self._entries())
