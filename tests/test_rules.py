@@ -10,6 +10,7 @@ import pytest
 from tests.compare import keyed
 from tests.shop import NORTH, SOUTH, at
 from tillhouse.rules import calendar, lifecycle, pricing, shipping
+from tillhouse.settings import DEFAULT_SETTINGS
 
 
 def test_a_payment_from_the_cutoff_hour_on_is_due_out_the_next_business_day(spark, shop):
@@ -84,3 +85,16 @@ def test_planned_demand_multiplies_its_factors_and_shares_out_the_actuals(spark,
     assert days[date(2024, 5, 1)].store_index == days[date(2024, 5, 5)].store_index == 0
     assert len(days) == 639
     assert sum(day.expected_web_orders for day in days.values()) == pytest.approx(1)
+
+
+def test_a_delivery_brings_its_own_campaigns_and_demand_weights(spark, shop):
+    campaign = {"name": "Summer", "days": ["once", "2026-01-05", "2026-01-06"], "demand": [2, 1, 1], "discount_pct": 30}
+    own = {"first_day": "2026-01-01", "last_day": "2026-01-31", "season": [3] * 12, "demand_growth": [0, 0, 0]}
+    settings = DEFAULT_SETTINGS.overridden(own | {"events": [campaign]})
+    assert DEFAULT_SETTINGS.overridden(settings.as_json()) == settings
+
+    during, former = shop.web_sale("2026-01-05 12:00:00"), shop.web_sale("2024-05-13 12:00:00")
+    extracts = shop.extracts(spark, settings)
+    assert keyed(pricing.reprice_orders(extracts), "order_id", "subtotal") == {during.id: 70, former.id: 100}
+    indices = keyed(calendar.demand_against_plan(extracts), "date", "web_index")
+    assert indices[date(2026, 1, 5)] == pytest.approx(3 * 1.10 * 2)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -12,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.codes import OFFLINE, ONLINE
-from tillhouse.functions.dates import SUNDAY, TUESDAY, day_of, in_period, month_day, stores_open
+from tillhouse.events import TAGS, Event
+from tillhouse.functions.dates import day_of, in_period, month_day, stores_open
 from tillhouse.functions.measures import money, or_zero, ratio
 from tillhouse.marts.sales import sales_by
 from tillhouse.operators.counting import count_ids
@@ -22,82 +22,26 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.star.dimensions import calendar_days
 from tillhouse.star.views import Star
 
-# Tells whether a date column falls on one of an event's days.
-Days = Callable[[Column], Column]
+STREAMS = ("web", "store", "traffic")
 
 
-def once(first: str, last: str) -> Days:
-    """From one ISO date to another, both included."""
-    return lambda day: day.between(date.fromisoformat(first), date.fromisoformat(last))
+def falls_on(day: Column, event: Event) -> Column:
+    """Whether a date is one of an event's days."""
+    match event.days:
+        case "once", first, last:
+            return day.between(date.fromisoformat(first), date.fromisoformat(last))
+        case "yearly", first, last:
+            return month_day(day).between(first[0] * 100 + first[1], last[0] * 100 + last[1])
+        case "monthly", weekday, *nths:
+            return (F.weekday(day) == weekday) & F.ceil(F.dayofmonth(day) / 7).isin(*nths)
+        case "run_up", days_before, nth, weekday, month:
+            first = F.make_date(F.year(day), F.lit(month), F.lit(1))
+            occasion = first + (F.pmod(weekday - F.weekday(first), F.lit(7)) + 7 * (nth - 1))
+            return F.datediff(occasion, day).between(0, days_before)
+    raise ValueError(f"The days of the event {event.name} follow no known rule: {event.days}")
 
 
-def yearly(first: tuple[int, int], last: tuple[int, int]) -> Days:
-    """From one (month, day) to a later one in every year."""
-    return lambda day: month_day(day).between(first[0] * 100 + first[1], last[0] * 100 + last[1])
-
-
-def monthly(weekday: int, *nths: int) -> Days:
-    """The given occurrences of a weekday in every month, counted from 1."""
-    return lambda day: (F.weekday(day) == weekday) & F.ceil(F.dayofmonth(day) / 7).isin(*nths)
-
-
-def run_up(days_before: int, nth: int, weekday: int, month: int) -> Days:
-    """The ``nth`` weekday of a month in every year, and the days of that year that lead up to it."""
-
-    def covers(day: Column) -> Column:
-        first = F.make_date(F.year(day), F.lit(month), F.lit(1))
-        occasion = first + (F.pmod(weekday - F.weekday(first), F.lit(7)) + 7 * (nth - 1))
-        return F.datediff(occasion, day).between(0, days_before)
-
-    return covers
-
-
-@dataclass(frozen=True)
-class Event:
-    """Days that differ from the usual. ``demand`` multiplies web orders, store orders and sessions.
-
-    ``extra_transit`` is the least and most business days added to parcels dispatched then.
-    """
-
-    name: str
-    days: Days
-    tag: str | None = None
-    demand: tuple[float, float, float] = (1, 1, 1)
-    discount_pct: int = 0
-    free_shipping: bool = False
-    extra_transit: tuple[int, int] | None = None
-
-
-TAGS = ("campaign", "newsletter", "gift_season")
-
-# The retailer's events. Where several set a day's discount or transit, the one listed last holds.
-EVENTS = (
-    Event("May sale", once("2024-05-13", "2024-05-15"), "campaign", (3.2, 1, 2.4), 20, True, (1, 2)),
-    Event("November web sale", once("2024-11-04", "2024-11-06"), "campaign", (2.6, 1, 2.0), 15, True, (1, 2)),
-    Event("Black Friday", once("2024-11-29", "2024-12-01"), "campaign", (2.0, 1.3, 1.7), 15),
-    Event("May sale", once("2025-05-12", "2025-05-14"), "campaign", (3.2, 1, 2.4), 20, True, (1, 2)),
-    Event("Newsletter", monthly(TUESDAY, 2, 4), "newsletter", (1.25, 1, 1.3)),
-    Event("Back to school", yearly((2, 15), (3, 10)), demand=(1.3, 1.35, 1)),
-    Event("Father's Day", run_up(10, 3, SUNDAY, month=6), "gift_season", (1.6, 1.8, 1.3)),
-    Event("Children's Day", run_up(7, 3, SUNDAY, month=8), "gift_season", (1.25, 1.3, 1)),
-    Event("Mother's Day", run_up(10, 3, SUNDAY, month=10), "gift_season", (1.35, 1.4, 1)),
-    Event("Christmas shopping", yearly((12, 10), (12, 24)), demand=(1.8, 2.0, 1.5)),
-    Event("Year-end lull", yearly((12, 26), (12, 31)), demand=(0.8, 0.8, 1)),
-    Event("Carrier delays", once("2024-07-01", "2024-08-31"), extra_transit=(2, 5)),
-    Event("Christmas parcel peak", once("2024-12-10", "2024-12-24"), extra_transit=(1, 2)),
-)
-
-# Planned demand by month from January, the same for every stream.
-SEASON = (1.15, 1.10, 1.05, 0.95, 0.95, 0.92, 0.85, 0.88, 0.95, 1.00, 1.05, 1.15)
-# Each stream's planned demand by weekday from Monday, and its growth over the business period.
-STREAMS = {
-    "web": ((1.10, 1.05, 1.00, 1.00, 0.95, 0.85, 1.05), 0.45),
-    "store": ((0.85, 0.85, 0.90, 0.95, 1.15, 1.60, 0.00), 0.08),
-    "traffic": ((1.0,) * 7, 0.35),
-}
-
-
-def promotion(day: Column, events: Sequence[Event] = EVENTS) -> dict[str, Column]:
+def promotion(day: Column, events: Sequence[Event]) -> dict[str, Column]:
     """The web shop's ``discount_pct`` and ``free_shipping`` on a day."""
     return {
         "discount_pct": _last_set(day, [(event, event.discount_pct) for event in events if event.discount_pct]),
@@ -105,7 +49,7 @@ def promotion(day: Column, events: Sequence[Event] = EVENTS) -> dict[str, Column
     }
 
 
-def extra_transit(day: Column, events: Sequence[Event] = EVENTS) -> dict[str, Column]:
+def extra_transit(day: Column, events: Sequence[Event]) -> dict[str, Column]:
     """The least and most business days added to a parcel dispatched on a day: ``extra_min`` and ``extra_max``."""
     delays = [event for event in events if event.extra_transit]
     return {
@@ -114,8 +58,9 @@ def extra_transit(day: Column, events: Sequence[Event] = EVENTS) -> dict[str, Co
     }
 
 
-def day_tags(day: Column, settings: Settings, events: Sequence[Event] = EVENTS) -> dict[str, Column]:
+def day_tags(day: Column, settings: Settings) -> dict[str, Column]:
     """Everything that the calendar says about a day."""
+    events = settings.events
     campaign, newsletter, gift_season = (_during(day, (e for e in events if e.tag == tag)) for tag in TAGS)
     return {
         "campaign": campaign,
@@ -127,28 +72,28 @@ def day_tags(day: Column, settings: Settings, events: Sequence[Event] = EVENTS)
     }
 
 
-def demand_indices(day: Column, settings: Settings, events: Sequence[Event] = EVENTS) -> dict[str, Column]:
+def demand_indices(day: Column, settings: Settings) -> dict[str, Column]:
     """Each stream's planned demand: season times weekday times trend times every event of the day."""
     progress = F.datediff(day, F.lit(settings.first_day)) / max((settings.last_day - settings.first_day).days, 1)
-    season = F.lit(list(SEASON))[F.month(day) - 1]
+    season = F.lit(list(settings.season))[F.month(day) - 1]
     indices = {}
-    for place, (stream, (weekdays, growth)) in enumerate(STREAMS.items()):
+    for place, (stream, weekdays, growth) in enumerate(zip(STREAMS, settings.weekday_demand, settings.demand_growth)):
         index = season * F.lit(list(weekdays))[F.weekday(day)] * (1 + growth * progress)
-        for event in events:
+        for event in settings.events:
             if event.demand[place] != 1:
-                index *= F.when(event.days(day), event.demand[place]).otherwise(1)
+                index *= F.when(falls_on(day, event), event.demand[place]).otherwise(1)
         indices[f"{stream}_index"] = index
     return indices | {"store_index": F.when(stores_open(day, settings), indices["store_index"]).otherwise(0)}
 
 
-def calendar_with_sales(star: Star, events: Sequence[Event] = EVENTS) -> DataFrame:
+def calendar_with_sales(star: Star) -> DataFrame:
     """Every day of the period with its tags, and its sales or 0."""
-    days = calendar_days(star.spark, star.settings).withColumns(day_tags(F.col("date"), star.settings, events))
+    days = calendar_days(star.spark, star.settings).withColumns(day_tags(F.col("date"), star.settings))
     sold = days.join(sales_by(star, "date"), "date", "left")
     return sold.select(*days.columns, or_zero("orders").alias("orders"), money(or_zero("revenue")).alias("revenue"))
 
 
-def demand_against_plan(extracts: Extracts, events: Sequence[Event] = EVENTS) -> DataFrame:
+def demand_against_plan(extracts: Extracts) -> DataFrame:
     """Every day's events and demand indices beside its orders, of any status, and its sessions.
 
     The ``expected_`` columns share the period's actual totals out by index, so a day can be held against them.
@@ -162,8 +107,8 @@ def demand_against_plan(extracts: Extracts, events: Sequence[Event] = EVENTS) ->
     online, in_store = F.col("channel") == ONLINE, F.col("channel") == OFFLINE
     orders = daily("sales_order", "order_id", "order_date", web_orders=online, store_orders=in_store)
     sessions = daily("web_session", "session_id", "started_at", sessions=F.lit(True))
-    names = F.concat_ws(", ", *(F.when(event.days(day), event.name) for event in events))
-    indices = demand_indices(day, settings, events)
+    names = F.concat_ws(", ", *(F.when(falls_on(day, event), event.name) for event in settings.events))
+    indices = demand_indices(day, settings)
     plan = calendar_days(extracts.spark, settings).withColumns({"events": names, **indices})
     days = materialize(plan.join(orders, "date", "left").join(sessions, "date", "left").fillna(0))
 
@@ -175,8 +120,8 @@ def demand_against_plan(extracts: Extracts, events: Sequence[Event] = EVENTS) ->
 
 
 def _during(day: Column, events: Iterable[Event]) -> Column:
-    return reduce(operator.or_, (event.days(day) for event in events), F.lit(False))
+    return reduce(operator.or_, (falls_on(day, event) for event in events), F.lit(False))
 
 
 def _last_set(day: Column, values: Sequence[tuple[Event, int]]) -> Column:
-    return F.coalesce(*(F.when(event.days(day), value) for event, value in reversed(values)), F.lit(0))
+    return F.coalesce(*(F.when(falls_on(day, event), value) for event, value in reversed(values)), F.lit(0))

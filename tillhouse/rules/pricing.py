@@ -12,22 +12,22 @@ from tillhouse.codes import ONLINE
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.measures import in_cents, money, or_zero, tax_on
 from tillhouse.operators.lookups import lookup
-from tillhouse.rules.calendar import EVENTS, Event, promotion
+from tillhouse.rules.calendar import promotion
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.relations import with_carry_out, with_destination
 
 
-def reprice_orders(extracts: Extracts, events: Sequence[Event] = EVENTS) -> DataFrame:
+def reprice_orders(extracts: Extracts) -> DataFrame:
     """Price every order with a known destination from list prices, campaigns, tax and tariffs.
 
     A campaign's discount replaces the recorded ones, online only. ``gap`` is what was charged above the total.
     """
     settings, online = extracts.settings, F.col("channel") == ONLINE
-    rates = sorted({event.discount_pct for event in events if event.discount_pct})
+    rates = sorted({event.discount_pct for event in settings.events if event.discount_pct})
     orders = extracts.unique("sales_order").join(_subtotals(extracts, rates), "order_id", "left")
     located = with_carry_out(with_destination(orders, extracts).where("province IS NOT NULL"), extracts)
 
-    offer = promotion(day_of("order_date"), events)
+    offer = promotion(day_of("order_date"), settings.events)
     discounted = (F.when(online & (offer["discount_pct"] == rate), F.col(f"less_{rate}")) for rate in rates)
     priced = located.withColumn("subtotal", money(or_zero(F.coalesce(*discounted, "less_recorded"))))
     free = F.col("carried_out") | (F.col("subtotal") >= settings.free_shipping_from) | (online & offer["free_shipping"])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tillhouse.functions.business_days import (
 )
 from tillhouse.functions.dates import day_of
 from tillhouse.operators.lookups import lookup
-from tillhouse.rules.calendar import EVENTS, Event, extra_transit
+from tillhouse.rules.calendar import extra_transit
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.relations import first_per_order, store_locations, with_destination
 
@@ -51,11 +49,11 @@ def dispatch_deadlines(extracts: Extracts) -> DataFrame:
     return due.withColumn("business_days_late", days_late)
 
 
-def delivery_windows(extracts: Extracts, events: Sequence[Event] = EVENTS) -> DataFrame:
+def delivery_windows(extracts: Extracts) -> DataFrame:
     """Each dispatched parcel's earliest and latest delivery date, and the ``verdict`` on its delivery, if any."""
     parcels = extracts.unique("shipment", where="shipped_at IS NOT NULL").withColumn("date", day_of("shipped_at"))
     routed = lookup(parcels, _order_transit(extracts), "order_id", "inner")
-    windows = lookup(routed, _dispatch_days(extracts, events), "date", "inner").withColumns(
+    windows = lookup(routed, _dispatch_days(extracts), "date", "inner").withColumns(
         {
             "earliest_date": F.expr("following[transit[0] + extra_min - 1]"),
             "latest_date": F.expr("following[transit[1] + extra_max - 1]"),
@@ -91,11 +89,12 @@ def _transit(zone: str) -> Column:
     return F.lit(list(TRANSIT_DAYS[zone]))
 
 
-def _dispatch_days(extracts: Extracts, events: Sequence[Event]) -> DataFrame:
+def _dispatch_days(extracts: Extracts) -> DataFrame:
     """Each ``date`` on which a parcel left, with its delays and the business days ``following`` it.
 
     The calendar is worked out once per date instead of once per parcel.
     """
+    events = extracts.settings.events
     longest = max(most for _, most in TRANSIT_DAYS.values())
     longest += max((event.extra_transit[1] for event in events if event.extra_transit), default=0)
     day, days = F.col("date"), extracts["shipment"].select(day_of("shipped_at").alias("date")).distinct()

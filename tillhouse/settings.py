@@ -9,11 +9,23 @@ from datetime import date, datetime, time
 from decimal import Decimal
 from typing import Any
 
-# How a setting of each type is read from JSON.
+from tillhouse.events import DEMAND_GROWTH, EVENTS, SEASON, WEEKDAY_DEMAND, Event
+
+
+def _frozen(value: Any) -> Any:
+    return tuple(map(_frozen, value)) if isinstance(value, list | tuple) else value
+
+
+def _events(listed: list[dict]) -> tuple[Event, ...]:
+    return tuple(Event(**{name: _frozen(value) for name, value in dict(event).items()}) for event in listed)
+
+
+# How a setting is read from JSON, by its name or else its type.
 _PARSERS = {
+    "events": _events,
     date: date.fromisoformat,
     Decimal: lambda number: Decimal(str(number)),
-    tuple: lambda pairs: tuple(map(tuple, pairs)),
+    tuple: lambda values: _frozen(list(values)),
     int: int,
     str: str,
 }
@@ -21,7 +33,7 @@ _PARSERS = {
 
 @dataclass(frozen=True)
 class Settings:
-    """Business period, prices and deadlines. Every job takes them from the tables it is given."""
+    """Business period, prices, deadlines and calendar. Every job takes them from the tables it is given."""
 
     # The business period, both days whole. The extracts are cut at the end of the last day.
     first_day: date = date(2024, 1, 1)
@@ -34,6 +46,8 @@ class Settings:
     tax_rate: Decimal = Decimal("0.21")
     free_shipping_from: Decimal = Decimal("45000")
     money_tolerance: Decimal = Decimal("0.01")
+    # Pairs of province id and shipping fee, for a delivery whose province table has none.
+    shipping_tariffs: tuple[tuple[int, float | str], ...] = ()
 
     # Yearly holidays as (month, day): stores close and carriers rest.
     holidays: tuple[tuple[int, int], ...] = ((1, 1), (5, 1), (12, 25))
@@ -52,18 +66,26 @@ class Settings:
     lapsed_after_days: int = 120
     never_ordered_after_days: int = 180
 
+    events: tuple[Event, ...] = EVENTS
+    season: tuple[float, ...] = SEASON
+    weekday_demand: tuple[tuple[float, ...], ...] = WEEKDAY_DEMAND
+    demand_growth: tuple[float, ...] = DEMAND_GROWTH
+
     def __post_init__(self) -> None:
         if self.last_day < self.first_day:
             raise ValueError(f"The period ends on {self.last_day}, before it begins on {self.first_day}")
         if (2, 29) in self.holidays:
             raise ValueError("29 February can't be a yearly holiday")
+        if (len(self.season), len(self.demand_growth), *map(len, self.weekday_demand)) != (12, 3, 7, 7, 7):
+            raise ValueError("Planned demand needs 12 months, and 7 weekdays and a growth for web, stores and traffic")
 
     def overridden(self, values: Mapping[str, Any]) -> Settings:
         """These settings with some replaced by JSON values, such as ``{"last_day": "2025-12-31"}``."""
         own = asdict(self)
         if unknown := sorted(values.keys() - own.keys()):
             raise ValueError(f"Unknown settings: {', '.join(unknown)}")
-        return replace(self, **{name: _PARSERS[type(own[name])](value) for name, value in values.items()})
+        parsers = {name: _PARSERS.get(name) or _PARSERS[type(own[name])] for name in values}
+        return replace(self, **{name: parsers[name](value) for name, value in values.items()})
 
     def as_json(self) -> dict[str, Any]:
         """The values that :meth:`overridden` reads."""
