@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.normalized import NORMALIZED_COLUMNS, STORED_NAMES
 from tillhouse.sources.schemas import EXTRACT_COLUMNS, ID, MONEY, TEXT, TIME, ddl, key_of
 from tillhouse.star.views import LiveStar
 
@@ -186,6 +187,18 @@ class Shop:
             write_rows(folder / f"{table}.csv", columns, map(dict.values, self.arrow(table).to_pylist()), line_end)
         return str(folder)
 
+    def write_normalized(self, folder: Path, channels: list[tuple[int, str, str]]) -> str:
+        """Deliver thirteen CSV files. A row's channel is an id, or a code that stands for the first id with it."""
+        folder.mkdir(parents=True, exist_ok=True)
+        write_rows(folder / "channel.csv", NORMALIZED_COLUMNS["channel"], channels)
+        ids = {code: channel_id for channel_id, code, _ in reversed(channels)}
+        for table, rows in self.tables.items():
+            name = STORED_NAMES.get(table, table)
+            columns = NORMALIZED_COLUMNS[name]
+            rows = (row | {"channel_id": ids.get(row.get("channel"), row.get("channel"))} for row in rows)
+            write_rows(folder / f"{name}.csv", columns, ([_typed(row[n], kind) for n, kind in columns.items()] for row in rows))
+        return str(folder)
+
 
 def write_rows(file: Path, header: Iterable[str], rows: Iterable[Iterable], line_end: str = "\n") -> None:
     with file.open("w", newline="", encoding="utf-8") as stream:

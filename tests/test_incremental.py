@@ -7,17 +7,20 @@ import pytest
 from tests.compare import assert_same_rows, keyed
 from tests.shop import Shop
 from tillhouse.incremental.dimensions import extend_dimension
+from tillhouse.incremental.facts import merge_orders, merge_report
 from tillhouse.incremental.marts import MART, refresh_sales_daily
-from tillhouse.incremental.orders import FACT, merge_orders, merge_report
-from tillhouse.incremental.update import update_orders
+from tillhouse.incremental.update import apply_delivery
 from tillhouse.marts.sales import sales_daily
 from tillhouse.marts.store import store_marts
 from tillhouse.settings import Settings
+from tillhouse.sources.schemas import EXTRACT_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.load import load_star
 from tillhouse.star.model import CUSTOMER, ORDERS
 from tillhouse.star.views import open_star
 
+FACT = f"star/{ORDERS.name}"
+
 
 def load_orders(spark, shop, warehouse, **layout):
     star = load_star(shop.extracts(spark), warehouse, [ORDERS], set(ORDERS.parents.values()), **layout)
@@ -67,6 +70,18 @@ def test_a_merge_rewrites_only_its_months_and_survives_a_stop(spark, shop, wareh
     assert merge_orders(delivery, open_star(spark, root)).months == []
 
 
+def test_a_merge_quarantines_orders_that_no_longer_load(spark, shop, warehouse):
+    twice_paid, sound = shop.store_sale(), shop.store_sale()
+    star = load_orders(spark, shop, warehouse)
+    shop.again("payment", twice_paid.payment)
+    unlisted = shop.store_sale(status="LOST")
+
+    report = merge_report(merge_orders(shop.extracts(spark), star), star)
+    assert keyed(report, "order_id", "change") == {twice_paid.id: "removed", sound.id: "unchanged"}
+    reasons = keyed(star.quarantine(ORDERS), "order_id", "reason")
+    assert reasons == {twice_paid.id: "several_payments", unlisted.id: "bad_status"}
+
+
 def test_a_mart_refresh_lists_its_changes_and_leaves_other_months_alone(spark, shop, warehouse, root):
     _, refunded, _ = (shop.store_sale(f"2024-0{month}-06 12:00:00") for month in (2, 3, 4))
     refresh_sales_daily(shop.star(spark), warehouse)
@@ -82,14 +97,14 @@ def test_a_mart_refresh_lists_its_changes_and_leaves_other_months_alone(spark, s
     assert refresh_sales_daily(shop.star(spark), published).isEmpty()
 
 
-def test_an_update_brings_new_days_customers_and_methods(spark, shop, warehouse, root):
+def test_an_update_brings_new_days_customers_and_methods(spark, shop, warehouse, root, tmp_path):
     shop.store_sale()
     store_marts(load_orders(spark, shop, warehouse), warehouse, [sales_daily])
-    warehouse.publish()
+    warehouse.publish(extracts=shop.write(tmp_path / "extracts"))
     news, longer = Shop.opened(), Settings(last_day=date(2025, 10, 31))
-    news.web_sale("2025-10-06 12:00:00", order_id=2, customer_id=news.customer(customer_id=0))
+    news.web_sale("2025-10-06 12:00:00", order_id=2, customer_id=news.customer(customer_id=0)).payment["payment_id"] = 2
 
-    update_orders(news.extracts(spark, longer), Warehouse(spark, root))
+    apply_delivery(spark, root, {table: news.extracts(spark)[table] for table in EXTRACT_COLUMNS}, longer)
     star = open_star(spark, root)
     assert star.settings == longer
     assert keyed(star.orders(), "order_id", "customer_key payment_method_key") == {1: (1, 1), 2: (2, 2)}

@@ -13,13 +13,18 @@ from tests.shop import Shop
 from tillhouse.cli import main
 from tillhouse.customers import loyalty, profile
 from tillhouse.definitions import definition
+from tillhouse.marts.products import product_ranking
 from tillhouse.marts.reconcile import mart_totals, require_agreement
+from tillhouse.marts.store import MARTS
 from tillhouse.plans.catalog import run_sql
+from tillhouse.plans.exports import export_marts
 from tillhouse.plans.kpi_jobs import run_kpi_job
 from tillhouse.queries import QUERIES
 from tillhouse.reports import logistics, payments, products, revenue, satisfaction, traffic
 from tillhouse.session import concurrently
+from tillhouse.sources.schemas import EXTRACT_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.star.model import DIMENSIONS, FACTS
 from tillhouse.star.reconcile import ReconciliationError, integrity_counts
 from tillhouse.star.views import open_star
 
@@ -129,6 +134,45 @@ def test_sql_reads_extracts_star_and_quarantine_by_name(spark, refreshed, tmp_pa
     assert read_csv(tmp_path / "answer") == [{"lost": "0", "months": "22"}]
 
 
+def test_adhoc_sql_can_select_every_column_of_every_table(spark, unruly):
+    session = spark.newSession()
+    assert QUERIES["adhoc_warehouse_sql"](session, unruly, "SELECT count(customer_key) FROM fact_sales_order").first()[0]
+    declared = EXTRACT_COLUMNS | {table.name: table.columns for table in (*DIMENSIONS, *FACTS)}
+    assert {name: dict(session.table(name).dtypes) for name in declared} == declared
+    assert all(concurrently(session, lambda mart: session.table(mart.__name__).take(1), MARTS))
+
+
+@pytest.mark.parametrize("name", ["sales_cube", "nps_cube", "active_users_cube", "product_rank_cube"])
+def test_a_one_call_cube_reads_only_stored_star_tables(spark, unruly, name, monkeypatch):
+    write, read = Warehouse.write, {}
+
+    def recording(warehouse, table, rows):
+        read[table] = rows.inputFiles()
+        return write(warehouse, table, rows)
+
+    monkeypatch.setattr(Warehouse, "write", recording)
+    QUERIES[name](spark, unruly)
+    assert read[f"mart/{name}"] and all("/star/" in file for file in read[f"mart/{name}"])
+
+
+def test_exports_ascend_through_their_files(at_scale, refreshed):
+    warehouse = Warehouse(at_scale, refreshed)
+    folder, count = export_marts(warehouse, [product_ranking])["product_ranking"]
+    files = sorted(Path(folder).glob("*.csv"))
+    records = [row for file in files for row in csv.DictReader(file.open(newline=""))]
+    keys = [(row["month"], int(row["month_rank"]), row["channel"], row["province"], row["product"]) for row in records]
+    assert len(files) > 1 and len(keys) == count and keys == sorted(keys)
+
+
+def test_the_whole_all_time_ranking_is_reported(spark, shop, tmp_path, caplog):
+    for number in range(1, 14):
+        shop.store_sale(product=shop.product(f"Item {number}", list_price=100 - number))
+    with caplog.at_level("INFO", "tillhouse"):
+        QUERIES["reconcile_marts"](spark, shop.write(tmp_path))
+    folder = re.search(r"Exported 13 rows of all_time_ranking to (.*)", caplog.text)[1]
+    assert {row["product"]: row["rank"] for row in read_csv(folder)} == {f"Item {n}": str(n) for n in range(1, 14)}
+
+
 def test_sql_on_stored_tables_needs_no_extracts(spark, warehouse, root, tmp_path):
     warehouse.write("stream/sales_daily", spark.range(3))
     warehouse.publish(extracts=str(tmp_path / "archived"))

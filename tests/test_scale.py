@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import lookup
 from tillhouse.queries import QUERIES
+from tillhouse.session import materialize
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.star.load import judged_rows, load_star
+from tillhouse.star.model import CUSTOMER, ORDERS, SESSIONS
 
 LAZY_QUERIES = [
     "tax_breakdown",
@@ -60,3 +64,23 @@ def test_a_lookup_splits_a_hot_key_even_between_steps_grouped_by_it(at_scale):
     result = totals.agg(F.max("size"), F.max("value"))
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize(("fact", "hot_keys"), [(ORDERS, {"customer_id", "shipping_address_id"}), (SESSIONS, {"customer_id"})])
+def test_a_fact_load_splits_its_hot_keys(at_scale, shop, root, fact, hot_keys):
+    shop.web_sale()
+    extracts = shop.extracts(at_scale)
+    star = load_star(extracts, Warehouse(at_scale, root), [], [CUSTOMER])
+    at_scale.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
+    at_scale.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "3")
+    at_scale.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    at_scale.conf.set("spark.sql.shuffle.partitions", "16")
+    many = extracts[fact.source].withColumn(fact.key, F.explode(F.sequence(F.lit(1), F.lit(60_000).cast("long"))))
+    skewed = many.withColumns(dict.fromkeys(hot_keys, F.expr(f"IF({fact.key} % 3 = 0, 1, {fact.key})")))
+
+    judged = judged_rows(fact, extracts.replacing({fact.source: materialize(skewed)}), star)
+    result = judged.agg(F.max(F.xxhash64(*judged.columns)))
+    result.collect()
+    plan = plan_of(result)
+    assert {key for key in hot_keys if re.search(rf"skew=true\) \[[^\]]*{key}", plan)} == hot_keys
+    assert fact is ORDERS or "SortAggregate" not in plan

@@ -179,21 +179,18 @@ def test_discovery_types_a_column_only_if_every_value_fits(spark, tmp_path):
 
 
 def test_a_delivery_with_a_channel_table_reads_like_any_other(spark, shop, tmp_path):
-    online, in_store, lost = shop.web_sale(), shop.store_sale(), shop.store_sale(channel="FAX")
-    channel_ids, absent = {"ONLINE": 1, "OFFLINE": 2}, {"shipping_tariff", "has_depot", "hub_cities", "reversed_at"}
-    write_rows(tmp_path / "channel.csv", ["code", "channel_id"], channel_ids.items())
-    for table, columns in EXTRACT_COLUMNS.items():
-        header = [name.replace("channel", "channel_id") for name in columns if name not in absent]
-        rows = (row | {"channel_id": channel_ids.get(row.get("channel"), 9)} for row in shop.arrow(table).to_pylist())
-        file = tmp_path / f"{table.removesuffix('_account')}.csv"
-        write_rows(file, header, ([row[name] for name in header] for row in rows))
-
-    extracts = open_extracts(spark, str(tmp_path), verify=True)
-    assert {table: dict(extracts[table].dtypes) for table in EXTRACT_COLUMNS} == EXTRACT_COLUMNS
-    verdicts = keyed(screen_orders(extracts).judged(), "order_id", "channel reason")
+    online, in_store, lost = shop.web_sale(), shop.store_sale(), shop.store_sale(channel=9)
+    extracts = open_extracts(spark, shop.write_normalized(tmp_path, [(1, "ONLINE", "Web"), (2, "OFFLINE", "Shop")]))
+    assert all(columns.items() <= set(extracts[table].dtypes) for table, columns in EXTRACT_COLUMNS.items())
+    verdicts = keyed(screen_orders(extracts).judged(), "order_id", "channel_code reason")
     assert verdicts == {online.id: ("ONLINE", None), in_store.id: ("OFFLINE", None), lost.id: ("9", "bad_channel")}
 
 
+def test_a_channel_table_beside_the_usual_twelve_is_ignored(spark, shop, tmp_path):
+    write_rows(tmp_path / "channel.csv", ["channel_id", "code", "name"], [])
+    assert not open_extracts(spark, shop.write(tmp_path)).normalized
+
+
 def test_a_delivery_may_bring_its_own_settings(spark, tmp_path):
     (tmp_path / "settings.json").write_text(json.dumps({"last_day": "2026-02-28", "tax_rate": 0.105}))
     settings = open_extracts(spark, str(tmp_path)).settings

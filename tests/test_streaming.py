@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import keyed
+from tillhouse.plans.catalog import run_sql
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import nps, sales, settlement, users
 from tillhouse.streaming.arrivals import Inbox
@@ -99,3 +100,42 @@ def test_a_late_answer_raises_the_alert_of_earlier_days(spark, shop, inbox, arri
 
     arrive("nps_response", answers[1], shop.add("nps_response", score=10, responded_at="2024-03-02"))
     assert alerted_days() == [date(2024, 3, 28), date(2024, 3, 29)]
+
+
+def test_an_old_copy_does_not_widen_the_payment_read(spark, shop, inbox, arrive, root, monkeypatch):
+    orders, around_orders, read = [shop.store_sale().order for _ in range(6)], sales.around_orders, []
+
+    def recording(*arguments):
+        extracts = around_orders(*arguments)
+        read.append(sorted(row.order_id for row in extracts["payment"].collect()))
+        return extracts
+
+    monkeypatch.setattr(sales, "around_orders", recording)
+    for batch in ([orders[0], orders[2]], [orders[0], orders[5]], [orders[0]]):
+        arrive("sales_order", *batch)
+        sales.follow_sales(inbox, root, shop.extracts(spark)).awaitTermination()
+    assert read == [[1, 3], [6], []]
+
+
+def test_one_late_payment_adds_one_row_and_rewrites_no_other(spark, shop, inbox, arrive, root):
+    late, *others = (shop.web_sale() for _ in range(5))
+    arrive("sales_order", late.order, *(sale.order for sale in others))
+    arrive("payment", *(sale.payment for sale in others))
+    settlement.follow_settlements(inbox, root).awaitTermination()
+    before = Warehouse(spark, root)
+
+    arrive("payment", late.payment)
+    settlement.follow_settlements(inbox, root).awaitTermination()
+    after = Warehouse(spark, root)
+    assert after.read(settlement.STATE, after.parts_changed_since(before, settlement.STATE)).count() == 1
+    assert keyed(run_sql(spark, root, "SELECT * FROM stream_settlement"), "order_id", "outcome")[late.id] == "settled"
+
+
+def test_sessions_are_compacted_and_other_days_left_alone(spark, shop, inbox, arrive, root, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.COMPACT_AT", 2)
+    for day in (4, 5):
+        arrive("web_session", shop.add("web_session", started_at=f"2024-03-0{day}"))
+    users.follow_sessions(inbox, root).awaitTermination()
+    warehouse = Warehouse(spark, root)
+    assert len(warehouse.folders(users.SESSIONS)) == 1 and warehouse.read(users.SESSIONS).count() == 2
+    assert len({folder.rpartition("/")[0] for folder in warehouse.folders(users.VISITS).values()}) == 2

@@ -56,6 +56,17 @@ def test_replacing_parts_keeps_the_files_of_the_others(spark, warehouse):
     assert warehouse.folders("mart/ids")["0"] == untouched
 
 
+def test_compaction_keeps_the_parts_few_and_loses_no_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.COMPACT_AT", 3)
+    parts = []
+    for number in range(11):
+        warehouse.append("stream/ids", spark.range(number, number + 1, numPartitions=1))
+        warehouse.compact("stream/ids")
+        parts.append(len(warehouse.folders("stream/ids")))
+    assert parts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert ids(warehouse.read("stream/ids")) == list(range(11))
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

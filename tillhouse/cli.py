@@ -9,9 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental.update import update_orders
+from tillhouse.incremental.deliveries import read_delivery
+from tillhouse.incremental.update import apply_delivery
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans.catalog import run_sql
+from tillhouse.plans.exports import export_marts
 from tillhouse.plans.kpi_jobs import KPI_JOBS, run_kpi_job
 from tillhouse.plans.refresh import full_refresh
 from tillhouse.plans.validation import validate_extracts
@@ -23,7 +25,6 @@ from tillhouse.sources.ingest import ingest, profile_columns
 from tillhouse.sources.schemas import ExtractError
 from tillhouse.sources.warehouse import ConcurrentReleaseError, MissingTableError, Warehouse
 from tillhouse.star.reconcile import ReconciliationError
-from tillhouse.star.views import open_star
 from tillhouse.streaming import nps, sales, settlement, users
 from tillhouse.streaming.arrivals import Inbox
 
@@ -66,14 +67,19 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the star, the marts and their exports."""
-    _deliver(full_refresh(spark, options.extracts, options.warehouse, strict=options.strict, by_month=options.by_month))
+    choices = {name: getattr(options, name) for name in ("strict", "by_month", "keep_extracts")}
+    _deliver(full_refresh(spark, options.extracts, options.warehouse, **choices))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge new and changed orders into the order fact and the daily sales mart."""
-    star = open_star(spark, options.warehouse)
-    changes = update_orders(open_extracts(spark, options.extracts, star.settings), star.warehouse)
-    _deliver(changes.orderBy("date", "channel", "province", "side"))
+    """Apply a later delivery of new and changed rows to the star, the marts and their exports."""
+    settings = delivery_settings(spark, options.delivery, Warehouse(spark, options.warehouse).settings)
+    _deliver(apply_delivery(spark, options.warehouse, read_delivery(spark, options.delivery), settings).summary())
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export every mart and the all-time product ranking as CSV in a fixed row order."""
+    export_marts(Warehouse(spark, options.warehouse))
 
 
 def _kpi(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,8 +138,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_validate, "extracts").add_argument("--warehouse", help="publish the report and the scorecard there")
     refresh = command(_refresh, "extracts", "warehouse")
     refresh.add_argument("--strict", action="store_true", help="fail on rows that break a constraint")
-    refresh.add_argument("--by-month", action="store_true", help="store each month of a fact apart")
-    command(_update, "extracts", "warehouse")
+    refresh.add_argument(
+        "--by-month", action=argparse.BooleanOptionalAction, default=True, help="store each month of a fact apart"
+    )
+    refresh.add_argument("--keep-extracts", action="store_true", help="store the extracts too, for later updates")
+    command(_update, "delivery", "warehouse")
+    command(_export, "warehouse")
     command(_kpi, "warehouse").add_argument("name", choices=KPI_JOBS)
     command(_tables, "warehouse")
     sql, query = command(_sql, "warehouse"), command(_query, "extracts")

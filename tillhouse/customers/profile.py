@@ -17,9 +17,9 @@ def customer_profile(star: Star) -> DataFrame:
     Each fact is reduced to one row per customer before the joins, so a shared account weighs no more than any.
     """
     (key,) = star.link(CUSTOMER)
-    sales = star.describe(star.sales(), "channel").groupBy(key).agg(
+    sales = star.describe(star.sales(), "channel_code").groupBy(key).agg(
         F.count("*").alias("orders"),
-        F.count_if(F.col("channel") == ONLINE).alias("online_orders"),
+        F.count_if(F.col("channel_code") == ONLINE).alias("online_orders"),
         F.sum("total_amount").alias("revenue"),
         F.min("order_timestamp").alias("first_sale_at"),
         F.max("order_timestamp").alias("last_sale_at"),

@@ -11,7 +11,8 @@ from tillhouse.star.views import live_star
 
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer with their sales, sessions and latest score."""
-    return profile.customer_profile(live_star(spark, folder))
+    needed = "order_id", "customer_id", "channel_code", "total_amount", "order_timestamp"
+    return profile.customer_profile(live_star(spark, folder).keeping_sales(*needed))
 
 
 def repeat_purchase_frequency(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,38 +1,71 @@
-"""Extend a dimension load by load, so that the keys which facts already use never change."""
+"""Keep a dimension current load by load, so that the keys which facts already use never change."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import enforce, violations
+from tillhouse.operators.grids import union_all
+from tillhouse.session import materialize_and_measure
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.dimensions import MEMBERS, build_dimension, keyed_members
 from tillhouse.star.model import Dimension
 
 
-def extend_dimension(dimension: Dimension, extracts: Extracts, warehouse: Warehouse, load_number: int) -> DataFrame:
-    """Give the delivered members that a stored dimension lacks the next free keys, publish it and return it.
+@dataclass(frozen=True)
+class MemberChanges:
+    """The members that a merge ``added``, and those whose attributes it ``changed``. None means that there are none."""
 
-    New members are numbered in natural key order and carry ``load_number``, which is null for those of a full
-    refresh. Stored members aren't rewritten, so a repeated load changes nothing.
-    """
+    added: DataFrame | None = None
+    changed: DataFrame | None = None
+
+    def __bool__(self) -> bool:
+        return self.added is not None or self.changed is not None
+
+
+def extend_dimension(dimension: Dimension, extracts: Extracts, warehouse: Warehouse, load_number: int) -> DataFrame:
+    """Store or merge one dimension, publish it and return it. New members carry ``load_number``."""
     name = f"star/{dimension.name}"
-    if name in warehouse:
-        added = _new_members(dimension, extracts, warehouse.read(name))
-        if added.isEmpty():
-            return warehouse.read(name)
-    else:
-        added = build_dimension(dimension, extracts)
-    warehouse.append(name, added.withColumn("load_number", F.lit(load_number)))
-    enforce([violations(dimension, warehouse.read(name))])
-    warehouse.publish()
+    if name not in warehouse:
+        first = warehouse.write(name, build_dimension(dimension, extracts).withColumn("load_number", F.lit(load_number)))
+        enforce([violations(dimension, first)])
+        warehouse.publish()
+    elif merge_dimension(dimension, extracts, warehouse, load_number=load_number):
+        warehouse.publish()
     return warehouse.read(name)
 
 
-def _new_members(dimension: Dimension, extracts: Extracts, stored: DataFrame) -> DataFrame:
-    natural_key = list(dimension.natural_key.values())
-    last_key = stored.agg(F.greatest(F.max(dimension.key), F.lit(0))).first()[0]
-    unknown = MEMBERS[dimension](extracts).join(stored.select(*natural_key), natural_key, "left_anti")
-    return keyed_members(dimension, unknown, last_key + 1)
+def merge_dimension(dimension: Dimension, extracts: Extracts, warehouse: Warehouse, **marks: object) -> MemberChanges:
+    """Merge the delivered members into a stored dimension and check it. The caller publishes.
+
+    Stored members stay and take their new attributes. New ones take the next free keys in natural key order, and
+    ``marks`` as further columns. The stored files are only rewritten if an attribute changed.
+    """
+    name, natural_key = f"star/{dimension.name}", list(dimension.natural_key.values())
+    stored, members = warehouse.read(name), MEMBERS[dimension](extracts)
+    attributes = [column for column in dimension.columns if column in members.columns]
+    members = members.select(*(F.col(column).cast(dimension.columns[column]) for column in attributes))
+
+    known = stored.join(members, natural_key, "left_semi").select(*natural_key, F.struct("*").alias("stored"))
+    same = " AND ".join(f"`{column}` <=> stored.`{column}`" for column in attributes)
+    differing, (any_new, any_changed) = materialize_and_measure(
+        members.join(known, natural_key, "left").where(f"NOT ({same})"),
+        F.expr("struct(any(stored IS NULL), any(stored IS NOT NULL))"),
+    )
+    added = changed = None
+    if any_changed:
+        values = (column if column in attributes else f"stored.{column}" for column in stored.columns)
+        changed = differing.where("stored IS NOT NULL").select(*values)
+        warehouse.write(name, union_all([stored.join(changed, dimension.key, "left_anti"), changed]))
+    if any_new:
+        last_key = stored.agg(F.greatest(F.max(dimension.key), F.lit(0))).first()[0]
+        keyed = keyed_members(dimension, differing.where("stored IS NULL"), last_key + 1)
+        marked = keyed.select("*", *(F.lit(value).alias(mark) for mark, value in marks.items()))
+        added = warehouse.append(name, union_all([stored.limit(0), marked]))
+    if changes := MemberChanges(added, changed):
+        enforce([violations(dimension, warehouse.read(name))])
+    return changes

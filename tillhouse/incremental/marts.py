@@ -1,19 +1,64 @@
-"""Refresh the stored daily sales mart, rewriting only the months in which something changed."""
+"""Refresh stored marts, reading only those months of a fact in which something changed."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.sales import sales_daily
+from tillhouse.marts.store import PRODUCTS, SALES, SCORES, USERS, Mart, Subject, export_in_order, has_mart
 from tillhouse.operators.differences import table_diff
-from tillhouse.session import materialize_and_measure
+from tillhouse.session import concurrently, materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.views import Star
+from tillhouse.star.reconcile import ReconciliationError
+from tillhouse.star.views import Star, StoredStar
 
 MART = f"mart/{sales_daily.__name__}"
+# What each subject's summary must add up to: one of its columns, and the same figure as SQL over the fact.
+CONTROLS = {
+    SALES: ("revenue", "IF(is_sale, total_amount, 0)"),
+    PRODUCTS: ("item_revenue", "IF(is_sale, line_total, 0)"),
+    USERS: ("sessions", "1"),
+    SCORES: ("responses", "1"),
+}
+
+
+def update_marts(subject: Subject, star: StoredStar, months: Sequence[str]) -> None:
+    """Compute these months of a subject's stored marts anew, and their exports. The caller publishes.
+
+    The cube's totals over all months follow from the stored summary, so no other month of the fact is read.
+    """
+    warehouse, name = star.warehouse, subject.summary_table
+    marts = [mart for mart in (subject.cube, *subject.monthly) if has_mart(warehouse, mart)]
+    if not marts:
+        return
+    if name in warehouse:
+        others = warehouse.read(name).where(~F.col("month").isin(*months))
+        summary = warehouse.write(name, others.unionByName(subject.summary(star.in_months(months))))
+    else:
+        summary = warehouse.write(name, subject.summary(star))
+    star = star.using({subject.summary: summary})
+
+    def update(mart: Mart) -> None:
+        stored = warehouse.read(f"mart/{mart.__name__}")
+        month = F.col("month") if "month" in stored.columns else F.left("period", F.lit(len("yyyy-MM")))
+        outdated = month.isin(*months, star.settings.total_label)
+        current = mart(star).where(outdated) if mart is subject.cube else mart(star.in_months(months))
+        written = warehouse.write(f"mart/{mart.__name__}", stored.where(~outdated).unionByName(current))
+        if f"export/{mart.__name__}" in warehouse:
+            export_in_order(warehouse, mart.__name__, written)
+
+    concurrently(star.spark, update, marts)
+    _require_summed_up(subject, star.in_months(months))
+
+
+def _require_summed_up(subject: Subject, star: StoredStar) -> None:
+    summed, counted = CONTROLS[subject]
+    sides = star.summary(subject.summary).selectExpr(f"{summed} AS gap").union(star.fact(subject.fact).selectExpr(f"-{counted}"))
+    if gap := sides.agg(F.sum("gap")).first()[0]:
+        raise ReconciliationError(f"The marts' {summed} differs from {subject.fact.name} by {gap}")
 
 
 def refresh_sales_daily(star: Star, warehouse: Warehouse, months: Collection[str] | None = None) -> DataFrame:
@@ -28,6 +73,7 @@ def refresh_sales_daily(star: Star, warehouse: Warehouse, months: Collection[str
 
     stored, current = warehouse.read(MART), sales_daily(star)
     if months is not None:
+        current = sales_daily(star.in_months(months)) if isinstance(star, StoredStar) else current
         stored, current = (rows.where(F.col("month").isin(*months)) for rows in (stored, current))
     changes, changed_months = materialize_and_measure(table_diff(stored, current), F.collect_set("month"))
     if changed_months:

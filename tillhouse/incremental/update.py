@@ -1,28 +1,198 @@
-"""The incremental job: take a delivery of new and changed orders through dimensions, order fact and daily mart."""
+"""The incremental job: apply a later delivery so that the whole warehouse agrees with a rebuild, keys aside."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
-from tillhouse.incremental.dimensions import extend_dimension
-from tillhouse.incremental.marts import refresh_sales_daily
-from tillhouse.incremental.orders import merge_orders
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import key_month
+from tillhouse.functions.measures import or_zero
+from tillhouse.incremental.dimensions import MemberChanges, merge_dimension
+from tillhouse.incremental.facts import Merge, merge_fact, months_of
+from tillhouse.incremental.marts import update_marts
+from tillhouse.marts.reconcile import COMPARED_MARTS, mart_totals, require_agreement
+from tillhouse.marts.store import FILTER_DIMENSIONS, SUBJECTS, Subject, has_mart, store_marts
+from tillhouse.operators.differences import table_diff
+from tillhouse.operators.grids import union_all
+from tillhouse.operators.lookups import lookup
+from tillhouse.plans.refresh import table_sizes
+from tillhouse.session import concurrently, materialize, materialize_and_measure, side_by_side
+from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.ingest import AMENDED, warehouse_extracts
+from tillhouse.sources.schemas import ExtractError, key_of
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import model
-from tillhouse.star.views import StoredStar
+from tillhouse.star.model import FACTS, Dimension, Fact
+from tillhouse.star.reconcile import load_ledger, require_balanced
+from tillhouse.star.views import StoredStar, open_star
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Update:
+    """The warehouse ``before`` an update, the ``star`` after it, and what was merged into each fact."""
+
+    before: Warehouse
+    star: StoredStar
+    merges: Mapping[Fact, Merge]
+
+    def summary(self) -> DataFrame:
+        """Each table's size and rejects, with ``rows_added`` and ``rows_removed``. A changed row counts in both."""
+        after = self.star.warehouse
+
+        def changes(name: str) -> DataFrame:
+            parts = after.parts_changed_since(self.before, name)
+            sides = table_diff(self.before.read(name, parts), after.read(name, parts))
+            return sides.select(F.lit(name.partition("/")[2]).alias("table_name"), "side")
 
-GROWING_DIMENSIONS = (model.DATE, model.CUSTOMER, model.STORE, model.PROVINCE, model.PAYMENT_METHOD)
+        changed = union_all(changes(name) for name in after if name.startswith(("star/", "mart/")))
+        counts = changed.groupBy("table_name").pivot("side", ["new", "old"]).count()
+        sizes = table_sizes(after)
+        return sizes.join(counts, "table_name", "left").select(
+            *sizes.columns, or_zero("new").alias("rows_added"), or_zero("old").alias("rows_removed")
+        )
 
 
-def update_orders(delivery: Extracts, warehouse: Warehouse) -> DataFrame:
-    """Apply a delivery, which may lengthen the period, and return the rows that left or entered the daily sales mart.
+def apply_delivery(
+    spark: SparkSession, root: str, delivery: Mapping[str, DataFrame], settings: Settings | None = None
+) -> Update:
+    """Bring every table of the warehouse at ``root`` up to date with ``delivery``: new or changed rows by extract.
 
-    Each step publishes on its own and can be repeated. The mart is compared in every month, not only in those that
-    this merge touched, in case an earlier run stopped between the two. Other facts and marts await a full refresh.
+    ``settings`` may lengthen the period. Rows are judged anew if they were delivered or rest on one that was, so a
+    former reject may load and a loaded row may leave. Only the months of facts, marts and exports in which something
+    changed are computed. All is checked and then published at once, and a repeated delivery changes nothing.
     """
-    warehouse.settings = delivery.settings
-    star, load_number = StoredStar(warehouse), warehouse.release + 1
-    for dimension in GROWING_DIMENSIONS:
-        extend_dimension(dimension, delivery, warehouse, load_number)
-    merge_orders(delivery, star)
-    return refresh_sales_daily(star, warehouse)
+    before, star = Warehouse(spark, root), open_star(spark, root)
+    warehouse, former = star.warehouse, warehouse_extracts(before)
+    warehouse.settings = star.settings = settings = settings or before.settings
+    if former.normalized:
+        raise ExtractError("channel: a warehouse with a channel table can only be refreshed, not updated")
+    if not settings.extends(before.settings):
+        raise ExtractError("settings: a shorter period or another total label needs a refresh")
+
+    # An order's payments decide whether it loads, so they matter even without their own fact.
+    unused = {fact.source for fact in FACTS if fact not in star.facts} - {"payment"}
+    news = _record_news(warehouse, former, {table: rows for table, rows in delivery.items() if table not in unused})
+    run = _Run(star, former, warehouse_extracts(warehouse), news, {})
+    run.members.update(zip(star.dimensions, concurrently(spark, run.merge_dimension, star.dimensions)))
+
+    merges, affected = {}, {}
+
+    def merge(fact: Fact) -> None:
+        affected[fact.source] = materialize(run.affected_rows(fact, merges))
+        merges[fact] = merge_fact(fact, run.current.replacing({fact.source: affected[fact.source]}), star)
+        details = [other for other in star.facts if other.belongs_to_order and fact is model.ORDERS]
+        marts = [subject for subject in SUBJECTS if subject.fact is fact]
+        side_by_side(
+            spark,
+            *(partial(merge, other) for other in details),
+            *(partial(run.update_marts, subject, merges[fact]) for subject in marts),
+        )
+
+    concurrently(spark, merge, [fact for fact in star.facts if not fact.belongs_to_order])
+    filters = [mart for mart, source in FILTER_DIMENSIONS.items() if run.members.get(source) and has_mart(warehouse, mart)]
+    side_by_side(
+        spark,
+        partial(store_marts, star, warehouse, filters, export=True),
+        partial(_reconcile, star, run.current.replacing(affected)),
+        *(partial(_update_export, before, warehouse, name) for name in warehouse.tables("star")),
+    )
+    if news or settings != before.settings:
+        warehouse.publish()
+        log.info("Published release %d of %s", warehouse.release, root)
+    return Update(before, star, merges)
+
+
+def _record_news(warehouse: Warehouse, former: Extracts, delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Keep the delivered rows that differ from the known ones, as amendments to the extracts, and return them."""
+
+    def record(table: str) -> DataFrame | None:
+        key, name = key_of(table), f"{AMENDED}/{table}"
+        known = former.referenced(table, delivery[table].select(key))[table]
+        news, any_key = materialize_and_measure(delivery[table].select(*known.columns).subtract(known), F.max(key))
+        if any_key is None:
+            return None
+        earlier = [warehouse.read(name).join(news, key, "left_anti")] if name in warehouse else []
+        warehouse.write(name, union_all([*earlier, news]))
+        return news
+
+    recorded = zip(delivery, concurrently(warehouse.spark, record, delivery))
+    return {table: news for table, news in recorded if news is not None}
+
+
+@dataclass(frozen=True)
+class _Run:
+    star: StoredStar
+    former: Extracts
+    current: Extracts
+    news: Mapping[str, DataFrame]
+    members: dict[Dimension, MemberChanges]
+
+    def merge_dimension(self, dimension: Dimension) -> MemberChanges:
+        """The large extracts can only have changed a dimension through their delivered rows."""
+        source = {
+            model.CUSTOMER: "customer_account",
+            model.PRODUCT: None if "product_category" in self.news else "product",
+            model.TRAFFIC: "web_session",
+            model.PAYMENT_METHOD: "payment",
+        }.get(dimension)
+        if source is None:
+            return merge_dimension(dimension, self.current, self.star.warehouse)
+        if source not in self.news:
+            return MemberChanges()
+        return merge_dimension(dimension, self.current.replacing({source: self.news[source]}), self.star.warehouse)
+
+    def affected_rows(self, fact: Fact, merges: Mapping[Fact, Merge]) -> DataFrame:
+        """The source rows whose verdict or fact row may have changed, found in one scan."""
+        reasons = ["outside_calendar"] * (self.current.settings != self.former.settings)
+        reasons += ["no_province"] * ("province" in self.news)
+        causes = [self.star.quarantine(fact).where(F.col("reason").isin(reasons)).select(fact.key)]
+        if fact.source in self.news:
+            causes.append(self.news[fact.source].select(fact.key))
+        if fact.belongs_to_order:
+            causes.append(merges[model.ORDERS].changes.select("order_id"))
+        if fact is model.ORDERS and "payment" in self.news:
+            replaced = self.former.referenced("payment", self.news["payment"].select("payment_id"))["payment"]
+            causes += [replaced.select("order_id"), self.news["payment"].select("order_id")]
+        if fact is model.ORDERS and "address" in self.news:
+            causes.append(self.news["address"].selectExpr("address_id AS shipping_address_id"))
+        for dimension in (model.CUSTOMER, model.STORE, model.PRODUCT):
+            if (added := self.members.get(dimension, MemberChanges()).added) is not None:
+                causes.append(added.select(*dimension.natural_key))
+
+        rows = source = self.current[fact.source]
+        for column in source.columns:
+            if values := [cause for cause in causes if cause.columns == [column]]:
+                rows = lookup(rows, materialize(union_all(values).distinct()), column, found=f"_by_{column}", spread_nulls_by=fact.key)
+        return rows.where(" OR ".join(rows.columns[len(source.columns) :])).select(*source.columns)
+
+    def update_marts(self, subject: Subject, merge: Merge) -> None:
+        """Marts show names, so a member with new attributes changes every month in which it occurs."""
+        months = set(merge.months)
+        for dimension in subject.dimensions:
+            if (changed := self.members.get(dimension, MemberChanges()).changed) is not None:
+                months.update(months_of(self.star.fact(subject.fact).join(changed, dimension.key, "left_semi")))
+        if months:
+            update_marts(subject, self.star, sorted(months))
+
+
+def _reconcile(star: StoredStar, affected: Extracts) -> None:
+    require_balanced(load_ledger(affected, star, star.facts, delivered_only=True))
+    if all(has_mart(star.warehouse, mart) for mart in COMPARED_MARTS):
+        require_agreement(mart_totals(star.warehouse))
+
+
+def _update_export(before: Warehouse, warehouse: Warehouse, table: str) -> None:
+    name, export = f"star/{table}", f"export/{table}"
+    if export in warehouse and (parts := warehouse.parts_changed_since(before, name)):
+        if table in (fact.name for fact in FACTS):
+            warehouse.export_parts(export, warehouse.read(name, parts), key_month("date_key"), parts)
+        else:
+            warehouse.export(export, warehouse.read(name))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.codes import CHANNELS
 from tillhouse.functions.measures import ANSWER_COUNTS, or_zero
-from tillhouse.marts.filters import filter_provinces
+from tillhouse.marts.filters import filter_channels, filter_provinces
 from tillhouse.marts.nps import nps_cube
 from tillhouse.marts.products import MEMBER, product_rank_cube
 from tillhouse.marts.sales import FILTERS, sales_cube
-from tillhouse.marts.store import FILTER_MARTS, Mart, read_mart
+from tillhouse.marts.store import FILTER_MARTS, Mart, has_mart, read_mart
 from tillhouse.marts.users import active_users_cube
 from tillhouse.operators.grids import for_each, union_all
 from tillhouse.sources.warehouse import Warehouse
@@ -29,6 +31,14 @@ class Dashboard:
         self.total = warehouse.settings.total_label
         self.months = warehouse.settings.months
 
+    @cached_property
+    def channels(self) -> list[str]:
+        """The channel names that the filter offers, the listed ones first."""
+        if not has_mart(self.warehouse, filter_channels):
+            return list(CHANNELS)
+        names = {row.channel for row in read_mart(self.warehouse, filter_channels).collect()} - {self.total}
+        return [name for name in CHANNELS if name in names] + sorted(names - set(CHANNELS))
+
     def cell(self, cube: Mart, **selection: str) -> DataFrame:
         """The rows of a cube for one selection, such as ``month="2025-03"``. A filter left out means its total."""
         rows = read_mart(self.warehouse, cube)
@@ -57,8 +67,8 @@ class Dashboard:
     def channel_pivot(self) -> DataFrame:
         """Revenue per month and province choice, with a column per channel."""
         months = self._sales().where(F.col("month") != self.total)
-        table = months.groupBy("month", "province").pivot("channel", list(CHANNELS)).agg(F.max("revenue"))
-        return table.select("month", "province", *(or_zero(name).alias(f"{name.lower()}_revenue") for name in CHANNELS))
+        revenues = {f"{name.lower()}_revenue": F.when(F.col("channel") == name, F.col("revenue")) for name in self.channels}
+        return months.groupBy("month", "province").agg(*(or_zero(F.max(own)).alias(name) for name, own in revenues.items()))
 
     def breakdowns(self) -> DataFrame:
         """Revenue by channel and by province, and users by source. Each split ignores its own filter."""
@@ -95,7 +105,7 @@ class Dashboard:
         series = sold.groupBy(*MEMBER).agg(
             F.expr("map_from_entries(collect_list(struct(channel || month, struct(item_revenue, rank)))) AS points")
         )
-        grid = for_each(series, {"channel": [*CHANNELS, self.total], "month": self.months})
+        grid = for_each(series, {"channel": [*self.channels, self.total], "month": self.months})
         point = grid.withColumn("point", F.expr("try_element_at(points, channel || month)"))
         return point.select(*MEMBER, "channel", "month", "point.item_revenue", "point.rank")
 
@@ -105,5 +115,5 @@ class Dashboard:
     def _sales(self) -> DataFrame:
         """The sales cube with a row for every selection, null where it has no sales."""
         provinces = read_mart(self.warehouse, filter_provinces).distinct()
-        selections = for_each(provinces, {"month": [*self.months, self.total], "channel": [*CHANNELS, self.total]})
+        selections = for_each(provinces, {"month": [*self.months, self.total], "channel": [*self.channels, self.total]})
         return selections.join(read_mart(self.warehouse, sales_cube), list(FILTERS), "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.grids import literal_table
+from tillhouse.operators.totals import refuse_member
 from tillhouse.star.model import CHANNEL, DATE, PROVINCE
 from tillhouse.star.views import Star
 
@@ -15,7 +16,8 @@ def filter_months(star: Star) -> DataFrame:
 
 
 def filter_channels(star: Star) -> DataFrame:
-    """Every channel's name."""
+    """Every channel's name, twice if two channels share it. One named like the total fails the job."""
+    refuse_member(star.dimension(CHANNEL).selectExpr("name AS channel"), "channel", star.settings.total_label)
     return _choices(star, star.dimension(CHANNEL).select("name"), "channel")
 
 

@@ -21,10 +21,10 @@ MEASURES = ("units", "item_revenue")
 def items_by(star: Star, *attributes: str) -> DataFrame:
     """Units and exact revenue per combination of ``attributes`` that has a sold line.
 
-    There are nearly as many groups as lines, so lines are described first and added up only once.
+    Lines are added up by their keys first, so long product names meet groups instead of lines.
     """
     measures = F.sum("quantity").alias("units"), F.sum("line_total").alias("item_revenue")
-    return star.describe(star.sold_items(), *attributes).groupBy(*attributes).agg(*measures)
+    return star.summarize(star.sold_items(), attributes, *measures).groupBy(*attributes).agg(*sums(*MEASURES))
 
 
 def monthly_items(star: Star) -> DataFrame:

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts import nps, products, reconcile, sales, sketches, users
+from tillhouse.marts import nps, products, reconcile, sales, sketches, store, users
 from tillhouse.marts.dashboard import Dashboard
 from tillhouse.marts.filters import filter_provinces
-from tillhouse.marts.store import FILTER_MARTS, SUMMARIES, Mart, read_mart, store_marts
+from tillhouse.marts.store import FILTER_MARTS, SUMMARIES, Mart, Subject, read_mart, store_marts
+from tillhouse.plans.exports import export_marts
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
+from tillhouse.star.load import scratch_star
 from tillhouse.star.views import live_star
 
-log = logging.getLogger(__name__)
-
-LOGGED_PLACES = 10
-
 
 def _published(spark: SparkSession, folder: str, *marts: Mart, export: bool = False) -> Warehouse:
     warehouse = scratch_warehouse(spark)
@@ -25,28 +21,32 @@ def _published(spark: SparkSession, folder: str, *marts: Mart, export: bool = Fa
     return warehouse
 
 
-def _cube(spark: SparkSession, folder: str, mart: Mart) -> DataFrame:
-    return read_mart(_published(spark, folder, mart, export=True), mart)
+def _cube(spark: SparkSession, folder: str, subject: Subject) -> DataFrame:
+    """Load and check the part of the star that a cube shows, then store and export the cube from that alone."""
+    star = scratch_star(spark, folder, [subject.fact], subject.dimensions)
+    store_marts(star, star.warehouse, [subject.cube], export=True)
+    star.warehouse.publish()
+    return read_mart(star.warehouse, subject.cube)
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders, tax, shipping and ticket for every choice of month, channel and province."""
-    return _cube(spark, folder, sales.sales_cube)
+    return _cube(spark, folder, store.SALES)
 
 
 def nps_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Answer counts and net promoter score for every choice of month and channel."""
-    return _cube(spark, folder, nps.nps_cube)
+    return _cube(spark, folder, store.SCORES)
 
 
 def active_users_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Exact users and sessions for every choice of month and traffic source."""
-    return _cube(spark, folder, users.active_users_cube)
+    return _cube(spark, folder, store.USERS)
 
 
 def product_rank_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Products ranked by item revenue within every choice of month, channel and province."""
-    return _cube(spark, folder, products.product_rank_cube)
+    return _cube(spark, folder, store.PRODUCTS)
 
 
 def approx_active_users_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,10 +102,8 @@ def dashboard_tax_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """The cubes' grand totals beside those of the detail marts. The all-time product ranking is logged."""
+    """The cubes' grand totals beside those of the detail marts. The whole all-time ranking is exported."""
     warehouse = scratch_warehouse(spark)
     store_marts(live_star(spark, folder).keeping(*SUMMARIES), warehouse, reconcile.COMPARED_MARTS)
-    warehouse.publish()
-    for leader in reconcile.all_time_ranking(warehouse).take(LOGGED_PLACES):
-        log.info("All-time ranking: %s", leader.asDict())
+    export_marts(warehouse, marts=[])
     return reconcile.mart_totals(warehouse)

@@ -73,6 +73,5 @@ def require_agreement(totals: DataFrame) -> None:
 
 
 def all_time_ranking(warehouse: Warehouse) -> DataFrame:
-    """Every product by its rank over the whole period."""
-    ranking = Dashboard(warehouse).cell(products.product_rank_cube)
-    return ranking.select("rank", *products.MEMBER, *products.MEASURES).orderBy("rank", *products.MEMBER)
+    """Every product with its rank over all months, channels and provinces."""
+    return Dashboard(warehouse).cell(products.product_rank_cube)

@@ -3,33 +3,76 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.marts import filters, nps, products, sales, users
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, side_by_side
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.views import Star
+from tillhouse.star import model
+from tillhouse.star.model import Dimension, Fact
+from tillhouse.star.views import Star, StoredStar, Summary
 
 Mart = Callable[[Star], DataFrame]
 
-FILTER_MARTS = (filters.filter_months, filters.filter_channels, filters.filter_provinces)
-MARTS: tuple[Mart, ...] = (
+
+@dataclass(frozen=True)
+class Subject:
+    """The marts of one ``fact``, the ``dimensions`` that they show and the ``summary`` that they share.
+
+    A row of the ``monthly`` marts rests on one month of the fact. The ``cube`` also has totals over all months.
+    """
+
+    fact: Fact
+    dimensions: tuple[Dimension, ...]
+    summary: Summary
+    cube: Mart
+    monthly: tuple[Mart, ...]
+
+    @property
+    def summary_table(self) -> str:
+        return f"summary/{self.summary.__name__}"
+
+
+SALES = Subject(
+    model.ORDERS,
+    (model.DATE, model.CHANNEL, model.PROVINCE),
+    sales.daily_sales_parts,
+    sales.sales_cube,
+    (sales.sales_daily, sales.ticket_monthly, sales.sales_by_province),
+)
+PRODUCTS = Subject(
+    model.ITEMS,
+    (*SALES.dimensions, model.PRODUCT),
+    products.monthly_items,
     products.product_rank_cube,
-    products.product_ranking,
+    (products.product_ranking,),
+)
+USERS = Subject(
+    model.SESSIONS,
+    (model.DATE, model.TRAFFIC),
+    users.monthly_visits,
     users.active_users_cube,
-    users.active_users_daily,
-    users.active_users_monthly,
-    sales.sales_cube,
-    sales.sales_daily,
-    sales.ticket_monthly,
-    sales.sales_by_province,
-    nps.nps_cube,
-    nps.nps_daily,
-    nps.nps_monthly,
-    *FILTER_MARTS,
+    (users.active_users_daily, users.active_users_monthly),
+)
+SCORES = Subject(
+    model.ANSWERS, (model.DATE, model.CHANNEL), nps.daily_answers, nps.nps_cube, (nps.nps_daily, nps.nps_monthly)
 )
-SUMMARIES = (products.monthly_items, users.monthly_visits, sales.daily_sales_parts, nps.daily_answers)
+SUBJECTS = (PRODUCTS, USERS, SALES, SCORES)
+SUMMARIES = tuple(subject.summary for subject in SUBJECTS)
+
+FILTER_DIMENSIONS = {
+    filters.filter_months: model.DATE,
+    filters.filter_channels: model.CHANNEL,
+    filters.filter_provinces: model.PROVINCE,
+}
+FILTER_MARTS = tuple(FILTER_DIMENSIONS)
+MARTS: tuple[Mart, ...] = (*(mart for subject in SUBJECTS for mart in (subject.cube, *subject.monthly)), *FILTER_MARTS)
+
+# An export ascends by those of these columns that it has.
+EXPORT_ORDER = "date period month month_rank channel province source rank province_code product category".split()
 
 
 def store_marts(star: Star, warehouse: Warehouse, marts: Iterable[Mart], *, export: bool = False) -> None:
@@ -38,15 +81,39 @@ def store_marts(star: Star, warehouse: Warehouse, marts: Iterable[Mart], *, expo
     def store(mart: Mart) -> None:
         stored = warehouse.write(f"mart/{mart.__name__}", mart(star))
         if export:
-            warehouse.export(f"export/{mart.__name__}", stored)
+            export_in_order(warehouse, mart.__name__, stored)
 
     warehouse.settings = star.settings
     concurrently(star.spark, store, marts)
 
 
-def store_all_marts(star: Star, warehouse: Warehouse) -> None:
-    """Write and export all fifteen marts from a few shared summaries. The caller publishes."""
-    store_marts(star.keeping(*SUMMARIES), warehouse, MARTS, export=True)
+def store_subjects(star: StoredStar, subjects: Iterable[Subject], *, export: bool = False) -> None:
+    """Write each subject's summary, which later updates build on too, and then its marts. The caller publishes."""
+
+    def store(subject: Subject) -> None:
+        summary = star.warehouse.write(subject.summary_table, subject.summary(star))
+        store_marts(star.using({subject.summary: summary}), star.warehouse, (subject.cube, *subject.monthly), export=export)
+
+    concurrently(star.spark, store, subjects)
+
+
+def store_all_marts(star: StoredStar) -> None:
+    """Write and export all fifteen marts. The caller publishes."""
+    side_by_side(
+        star.spark,
+        lambda: store_subjects(star, SUBJECTS, export=True),
+        lambda: store_marts(star, star.warehouse, FILTER_MARTS, export=True),
+    )
+
+
+def export_in_order(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Export rows by a distributed sort, so that they ascend through the files in name order, and read them back."""
+    order = (F.asc_nulls_last(column) for column in EXPORT_ORDER if column in rows.columns)
+    return warehouse.export(f"export/{name}", rows.orderBy(*order))
+
+
+def has_mart(warehouse: Warehouse, mart: Mart) -> bool:
+    return f"mart/{mart.__name__}" in warehouse
 
 
 def read_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:

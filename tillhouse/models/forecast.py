@@ -41,7 +41,8 @@ def forecast_orders(star: Star, start: date) -> Forecast:
     A Poisson regression learns each channel's weekdays, months, trend and calendar events. Provinces then get
     their past share, which is far steadier than their own thin series. The baseline repeats the last week.
     """
-    sales = materialize(sales_by(star, "date", *SERIES).select("date", *SERIES, "orders"))
+    coded = sales_by(star, "date", "channel_code", "province").withColumnRenamed("channel_code", "channel")
+    sales = materialize(coded.select("date", *SERIES, "orders"))
     past = sales.where(F.col("date") < start)
     totals = union_all(concurrently(star.spark, lambda name: _channel_forecast(star, past, name, start), CHANNELS))
     series = past.groupBy(*SERIES).agg(F.sum("orders").alias("past_orders"))

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.extracts import open_extracts
+from tillhouse.sources.ingest import warehouse_extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
+from tillhouse.streaming import settlement
 
 # The layers that SQL can read, with what their view names begin with.
 VIEW_PREFIXES = {"source": "", "star": "", "mart": "", "quarantine": "rejected_", "stream": "stream_"}
@@ -24,6 +25,8 @@ def open_to_sql(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> None
     for layer, prefix in VIEW_PREFIXES.items():
         for table in warehouse.tables(layer):
             warehouse.read(f"{layer}/{table}").createOrReplaceTempView(prefix + table)
+    if settlement.STATE in warehouse:
+        settlement.current_settlements(warehouse).createOrReplaceTempView(f"stream_{settlement.JOB}")
     for table, rows in extracts.items():
         rows.createOrReplaceTempView(table)
 
@@ -31,14 +34,15 @@ def open_to_sql(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> None
 def run_sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
     """Run Spark SQL over the warehouse at ``root`` and the extracts from which it was last refreshed.
 
-    Only extracts whose name occurs in the statement are opened, so the others may have been archived since.
+    The extracts show all later deliveries too. They are only opened if the statement names one, so they may have
+    been archived since.
     """
     warehouse = Warehouse(spark, root)
     if not warehouse.release:
         raise MissingTableError(f"Nothing has been published at {root}; run the refresh first")
-    named = {}
-    if folder := warehouse.notes.get("extracts"):
-        extracts, words = open_extracts(spark, folder), re.findall(r"\w+", statement.lower())
-        named = {table: extracts[table] for table in EXTRACT_COLUMNS if table in words}
+    named, tables = {}, EXTRACT_COLUMNS.keys() & re.findall(r"\w+", statement.lower())
+    if tables and warehouse.notes.get("extracts"):
+        extracts = warehouse_extracts(warehouse)
+        named = {table: extracts[table] for table in tables}
     open_to_sql(warehouse, named)
     return spark.sql(statement)

@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ANSWER_COUNTS, exact_sum, net_promoter_score, or_zero, sums, whole_units
 from tillhouse.marts import nps, products, sales, users
-from tillhouse.marts.store import Mart
+from tillhouse.marts.store import PRODUCTS, SALES, SCORES, USERS, Mart, Subject
 from tillhouse.session import concurrently, side_by_side
-from tillhouse.star import model
-from tillhouse.star.model import Dimension, Fact
 from tillhouse.star.views import StoredStar, open_star
 
 log = logging.getLogger(__name__)
@@ -24,15 +22,14 @@ LATEST_RANKS = 6
 
 @dataclass(frozen=True)
 class KpiJob:
-    """The ``marts`` that a job exports and the part of the star that they read.
+    """The ``marts`` that a job exports and the ``subject`` that they belong to.
 
     ``headline`` sums the last of them up in a few rows, given that mart as read back and the label of its totals.
     """
 
     marts: Sequence[Mart]
     headline: Callable[[DataFrame, str], DataFrame]
-    fact: Fact
-    dimensions: Sequence[Dimension]
+    subject: Subject
 
 
 @dataclass(frozen=True)
@@ -79,28 +76,19 @@ def latest_product_ranks(mart: DataFrame, total_label: str) -> DataFrame:
     return months.orderBy(F.desc("month"), "month_rank", "product").limit(LATEST_RANKS)
 
 
-_SALES_DIMENSIONS = (model.DATE, model.CHANNEL, model.PROVINCE)
-
 KPI_JOBS = {
-    "sales_daily": KpiJob([sales.sales_daily], total_sales, model.ORDERS, _SALES_DIMENSIONS),
-    "ticket_monthly": KpiJob([sales.ticket_monthly], overall_ticket, model.ORDERS, _SALES_DIMENSIONS),
-    "sales_by_province": KpiJob([sales.sales_by_province], province_leaderboard, model.ORDERS, _SALES_DIMENSIONS),
-    "product_ranking": KpiJob(
-        [products.product_ranking], latest_product_ranks, model.ITEMS, (*_SALES_DIMENSIONS, model.PRODUCT)
-    ),
-    "active_users": KpiJob(
-        [users.active_users_daily, users.active_users_monthly],
-        mean_monthly_users,
-        model.SESSIONS,
-        (model.DATE, model.TRAFFIC),
-    ),
-    "nps": KpiJob([nps.nps_daily, nps.nps_monthly], overall_nps, model.ANSWERS, (model.DATE, model.CHANNEL)),
+    "sales_daily": KpiJob([sales.sales_daily], total_sales, SALES),
+    "ticket_monthly": KpiJob([sales.ticket_monthly], overall_ticket, SALES),
+    "sales_by_province": KpiJob([sales.sales_by_province], province_leaderboard, SALES),
+    "product_ranking": KpiJob([products.product_ranking], latest_product_ranks, PRODUCTS),
+    "active_users": KpiJob([users.active_users_daily, users.active_users_monthly], mean_monthly_users, USERS),
+    "nps": KpiJob([nps.nps_daily, nps.nps_monthly], overall_nps, SCORES),
 }
 
 
 def run_kpi_job(spark: SparkSession, root: str, name: str) -> KpiResult:
     """Run one of :data:`KPI_JOBS` on the warehouse at ``root``, which must have been refreshed."""
-    return export_kpi(KPI_JOBS[name], open_star(spark, root))
+    return export_kpi(KPI_JOBS[name], open_star(spark, root, KPI_JOBS[name].subject.fact))
 
 
 def export_kpi(job: KpiJob, star: StoredStar) -> KpiResult:

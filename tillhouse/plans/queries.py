@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.marts.sales import sales_cube
-from tillhouse.marts.store import store_marts
+from tillhouse.marts.store import MARTS, SUBJECTS, SUMMARIES, store_marts
 from tillhouse.operators.grids import union_all
 from tillhouse.plans.catalog import run_sql
-from tillhouse.plans.kpi_jobs import KPI_JOBS, export_kpi
+from tillhouse.plans.exports import export_marts, exported_records
+from tillhouse.plans.kpi_jobs import KPI_JOBS, run_kpi_job
 from tillhouse.plans.refresh import full_refresh
 from tillhouse.plans.validation import validate_extracts
 from tillhouse.session import scratch_folder
-from tillhouse.star import model
 from tillhouse.star.load import scratch_star
 from tillhouse.star.views import live_star
 
@@ -42,16 +41,24 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adhoc_warehouse_sql(spark: SparkSession, folder: str, statement: str = CHANNEL_FUNNEL) -> DataFrame:
-    """Run SQL by table name over the extracts, the order fact with date, channel and province, and the sales cube."""
-    star = scratch_star(spark, folder, [model.ORDERS], [model.DATE, model.CHANNEL, model.PROVINCE])
-    store_marts(star, star.warehouse, [sales_cube])
-    star.warehouse.publish(extracts=folder)
-    return run_sql(spark, str(star.warehouse.root), statement)
+    """Refresh a warehouse and run SQL by table name over its extracts, dimensions, facts and marts."""
+    root = scratch_folder(spark, "warehouse")
+    full_refresh(spark, folder, root)
+    return run_sql(spark, root, statement)
+
+
+def export_sorted_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the fifteen marts and the all-time product ranking, as read back from their sorted exports."""
+    dimensions = {dimension for subject in SUBJECTS for dimension in subject.dimensions}
+    star = scratch_star(spark, folder, [subject.fact for subject in SUBJECTS], dimensions)
+    store_marts(star.keeping(*SUMMARIES), star.warehouse, MARTS)
+    return exported_records(star.warehouse, export_marts(star.warehouse))
 
 
 def _exported(spark: SparkSession, folder: str, name: str) -> list[DataFrame]:
     job = KPI_JOBS[name]
-    return list(export_kpi(job, scratch_star(spark, folder, [job.fact], job.dimensions)).tables.values())
+    star = scratch_star(spark, folder, [job.subject.fact], job.subject.dimensions)
+    return list(run_kpi_job(spark, str(star.warehouse.root), name).tables.values())
 
 
 def _by_grain(tables: list[DataFrame]) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import key_month
 from tillhouse.marts.reconcile import mart_totals, require_agreement
 from tillhouse.marts.store import store_all_marts
 from tillhouse.operators.grids import literal_table
@@ -13,12 +15,13 @@ from tillhouse.plans.catalog import open_to_sql
 from tillhouse.session import concurrently, side_by_side
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.extracts import open_extracts
+from tillhouse.sources.ingest import AMENDED, store_extracts, stored_extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.load import load_star
-from tillhouse.star.model import FACTS
+from tillhouse.star.model import DIMENSIONS, FACTS, Dimension, Fact
 from tillhouse.star.reconcile import load_ledger, require_balanced
-from tillhouse.star.views import StoredStar
+from tillhouse.star.views import WHOLE, StoredStar
 
 log = logging.getLogger(__name__)
 
@@ -32,48 +35,62 @@ def full_refresh(
     settings: Settings = DEFAULT_SETTINGS,
     *,
     strict: bool = False,
-    by_month: bool = False,
+    by_month: bool = True,
+    keep_extracts: bool = False,
 ) -> DataFrame:
     """Load, check, reconcile and export the star and the marts, then publish them at ``root`` and open them to SQL.
 
     The first failure stops the run, and readers keep the previous warehouse. ``strict`` and ``by_month`` are
-    those of :func:`load_star`. Returns each table with its layer, its rows and the source rows it left out.
+    those of :func:`load_star`. Later updates read the extracts again, so these must stay in their folder, unless
+    ``keep_extracts`` stores them typed in the warehouse. Returns :func:`table_sizes`.
     """
-    extracts = open_extracts(spark, extract_folder, settings, verify=True, parse_once=True)
+    extracts = open_extracts(spark, extract_folder, settings, verify=True, parse_once=not keep_extracts)
     warehouse = Warehouse(spark, root)
+    warehouse.settings = extracts.settings
+    warehouse.forget(AMENDED)
+    if keep_extracts:
+        store_extracts(extracts, warehouse)
+        extracts = stored_extracts(warehouse)
     star = load_star(extracts, warehouse, strict=strict, by_month=by_month)
     log.info("Loaded the star; building marts and exports")
     side_by_side(
         spark,
         lambda: _build_marts(star),
-        lambda: _export_star(star),
+        lambda: _export_star(star, by_month),
         lambda: require_balanced(load_ledger(extracts, star)),
     )
 
-    summary = _summary(star)
-    warehouse.publish(extracts=extract_folder)
+    summary = table_sizes(warehouse)
+    warehouse.publish(extracts=extract_folder, built_on_source=keep_extracts)
     log.info("Published release %d of %s", warehouse.release, root)
     open_to_sql(warehouse, {table: extracts[table] for table in EXTRACT_COLUMNS})
     return summary
 
 
 def _build_marts(star: StoredStar) -> None:
-    store_all_marts(star, star.warehouse)
+    store_all_marts(star)
     require_agreement(mart_totals(star.warehouse))
 
 
-def _export_star(star: StoredStar) -> None:
-    def export(name: str) -> None:
-        star.warehouse.export(f"export/{name}", star.warehouse.read(f"star/{name}"))
+def _export_star(star: StoredStar, by_month: bool) -> None:
+    """A fact is exported in the parts in which it is stored, so that an update can replace just a few."""
 
-    concurrently(star.spark, export, star.warehouse.tables("star"))
+    def export(table: Dimension | Fact) -> None:
+        if isinstance(table, Dimension):
+            star.warehouse.export(f"export/{table.name}", star.dimension(table))
+        else:
+            part = key_month("date_key") if by_month else F.lit(WHOLE)
+            star.warehouse.export_parts(f"export/{table.name}", star.fact(table), part)
 
+    concurrently(star.spark, export, (*FACTS, *DIMENSIONS))
 
-def _summary(star: StoredStar) -> DataFrame:
-    warehouse, sources = star.warehouse, {fact.name: fact.source for fact in FACTS}
+
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """Each dimension, fact and mart with its layer, its rows and the source rows that it left out."""
+    sources = {fact.name: fact.source for fact in FACTS}
     rows = warehouse.row_counts("star", "mart", "quarantine")
     summary = [(name, "mart", rows[f"mart/{name}"], 0) for name in warehouse.tables("mart")]
     for name in warehouse.tables("star"):
         layer, rejected = ("fact", rows[f"quarantine/{sources[name]}"]) if name in sources else ("dimension", 0)
         summary.append((name, layer, rows[f"star/{name}"], rejected))
-    return literal_table(star.spark, sorted(summary, key=lambda row: row[1]), SUMMARY_COLUMNS)
+    return literal_table(warehouse.spark, sorted(summary, key=lambda row: row[1]), SUMMARY_COLUMNS)

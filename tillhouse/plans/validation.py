@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,19 @@ class Validation:
         warehouse.publish()
 
 
-def validate_extracts(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Validation:
-    """Run every check to its end, however many fail. Only a missing or malformed extract raises."""
+def validate_extracts(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    tariffs: Mapping[int, Decimal] | None = None,
+) -> Validation:
+    """Run every check to its end, however many fail. Only a missing or malformed extract raises.
+
+    A delivery with a channel table carries no shipping ``tariffs``, so give them by province id, here or in its
+    settings. Without them, every fee that was charged fails its check.
+    """
+    if tariffs:
+        settings = replace(settings, shipping_tariffs=tuple((province, str(fee)) for province, fee in tariffs.items()))
     extracts = open_extracts(spark, folder, settings, verify=True, parse_once=True)
     tables = concurrently(spark, lambda build: materialize(build(extracts)), [validation_report, monthly_scorecard])
     return Validation(*tables)

@@ -34,10 +34,10 @@ def _amount_rules(settings: Settings) -> list[Rule]:
 
 
 def _shipping_rules(settings: Settings) -> list[Rule]:
-    """A waived fee always passes, since campaigns waive fees."""
+    """A waived fee always passes, since campaigns waive fees. A fee to a province without a tariff never does."""
     online = F.col("channel") == ONLINE
-    charged = F.expr("NOT carried_out AND shipping_fee != 0 AND shipping_tariff IS NOT NULL")
-    wrong_fee = F.expr("shipping_fee != shipping_tariff") | (F.col("subtotal") >= settings.free_shipping_from)
+    charged = F.expr("NOT carried_out AND shipping_fee != 0 AND province IS NOT NULL")
+    wrong_fee = F.expr("NOT shipping_fee <=> shipping_tariff") | (F.col("subtotal") >= settings.free_shipping_from)
     shipped_anyway = "carried_out AND (shipping_fee != 0 OR shipment_id IS NOT NULL)"
     return [
         RowRule("store_matches_channel", "sales_order", online == F.col("store_id").isNotNull()),

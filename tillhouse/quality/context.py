@@ -79,9 +79,9 @@ def settlement(shipments: DataFrame, extracts: Extracts) -> DataFrame:
 def first_survey(answers: DataFrame, extracts: Extracts) -> DataFrame:
     """``first_due``: the first day on which the customer was due a survey about an order in that channel."""
     completed = extracts.unique("sales_order", where="status IN ('FULFILLED', 'REFUNDED') AND customer_id IS NOT NULL")
-    orders = shipment(completed, extracts)
-    first = orders.groupBy("customer_id", "channel").agg(F.min(survey_day(extracts.settings)).alias("first_due"))
-    return lookup(answers, first, {"customer_id": "customer_id", "channel": "channel"})
+    orders, channel = shipment(completed, extracts), "channel_id" if extracts.normalized else "channel"
+    first = orders.groupBy("customer_id", channel).agg(F.min(survey_day(extracts.settings)).alias("first_due"))
+    return lookup(answers, first, {"customer_id": "customer_id", channel: channel})
 
 
 # These join on the rows' own key, so they come first and share the shuffle that removes the rows' copies.

@@ -17,9 +17,10 @@ from tillhouse.quality.checks import RowRule, Rule, RuleSet, TableRule
 from tillhouse.session import materialize
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.schemas import EXTRACT_COLUMNS, ID, TEXT, key_of
+from tillhouse.sources.schemas import CHANNEL_TABLE, EXTRACT_COLUMNS, ID, TEXT, key_of
 
 BUSINESS_KEYS = {"customer_account": "email", "product": "sku", "province": "code"}
+WITH_CHANNEL = ("sales_order", "nps_response")
 
 # Each extract with the columns that refer to it.
 REFERENCES = {
@@ -120,6 +121,22 @@ def _domain(table: str, column: str, allowed: list[str]) -> RowRule:
     return RowRule(f"domain:{table}.{column}", table, broken, shows={"offender": column})
 
 
+def channel_table_rules() -> list[Rule]:
+    """For a delivery with a channel table, these take the place of the channel code lists."""
+
+    def repeated_ids(extracts: Extracts) -> DataFrame:
+        return extracts[CHANNEL_TABLE].groupBy(F.col("channel_id").alias("offender")).count().where("count > 1")
+
+    return [
+        TableRule("pk:channel", repeated_ids),
+        TableRule("unique:channel.code", partial(_repeated_values, CHANNEL_TABLE, "code")),
+        *(
+            RowRule(f"fk:{table}.channel_id", table, "channel_name IS NULL", shows={"offender": "channel_id"})
+            for table in WITH_CHANNEL
+        ),
+    ]
+
+
 def _shared_addresses(extracts: Extracts) -> DataFrame:
     """Addresses, other than those of stores, on orders of several customers. Orders without one count as one."""
     addresses = "explode(array(nullif(billing_address_id, shipping_address_id), shipping_address_id)) AS offender"

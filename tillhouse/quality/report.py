@@ -13,6 +13,7 @@ from tillhouse.quality.checks import Rule, independent_groups, run_rules
 from tillhouse.session import concurrently, materialize
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.relations import first_per_order
 from tillhouse.sources.schemas import TEXT
 
 RULE_SETS = (
@@ -33,8 +34,12 @@ RULE_SETS = (
 SAMPLES = 5
 
 
-def all_rules(settings: Settings) -> list[Rule]:
-    return [rule for rule_set in RULE_SETS for rule in rule_set.rules(settings)]
+def all_rules(settings: Settings, *, normalized: bool = False) -> list[Rule]:
+    rules = [rule for rule_set in RULE_SETS for rule in rule_set.rules(settings)]
+    if not normalized:
+        return rules
+    replaced = {f"domain:{table}.channel" for table in integrity.WITH_CHANNEL}
+    return [*(rule for rule in rules if rule.name not in replaced), *integrity.channel_table_rules()]
 
 
 def validation_report(extracts: Extracts, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -43,7 +48,10 @@ def validation_report(extracts: Extracts, rules: Sequence[Rule] | None = None) -
     The samples are the first distinct offenders as text. Each task keeps only its own first few, so a rule that
     most rows break gathers in no one place.
     """
-    rules = all_rules(extracts.settings) if rules is None else rules
+    rules = all_rules(extracts.settings, normalized=extracts.normalized) if rules is None else rules
+    # Several groups of rules need these, and each group is a job of its own.
+    firsts = {f"first_{table}": first_per_order(extracts, table) for table in ("payment", "shipment")}
+    extracts = extracts.keeping({"sales_order": extracts["sales_order"].distinct(), **firsts})
 
     def store_findings(group: Sequence[Rule]) -> DataFrame:
         return materialize(run_rules(extracts, group, {"offender": TEXT}))

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.customers import queries as customers
+from tillhouse.incremental import queries as incremental
 from tillhouse.marts import queries as marts
 from tillhouse.models import queries as models
 from tillhouse.plans import queries as plans
@@ -20,7 +21,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (plans, star, marts, quality, reports, rules, customers, models)
+    for module in (plans, incremental, star, marts, quality, reports, rules, customers, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.codes import CHANNELS
 from tillhouse.functions.measures import money, or_zero, percent, ratio, sums
 from tillhouse.marts.sales import AMOUNTS, average_ticket, sales_by, sales_parts, sales_totals
 from tillhouse.marts.users import users_with_totals, visits
-from tillhouse.operators.grids import literal_table, union_all
+from tillhouse.operators.grids import for_each, union_all
 from tillhouse.operators.totals import cube, with_totals
+from tillhouse.star.model import CHANNEL
 from tillhouse.star.views import Star
 
 YEAR_TO_DATE = "YTD"
@@ -82,8 +82,7 @@ def revenue_growth(star: Star) -> DataFrame:
     The period 'YTD' holds the last year's months and is compared with the same months a year earlier.
     """
     settings = star.settings
-    grid = [(month, channel, 0) for month in settings.months for channel in CHANNELS]
-    empty = literal_table(star.spark, grid, "month string, channel string, revenue int")
+    empty = for_each(star.dimension(CHANNEL).selectExpr("name AS channel", "0 AS revenue"), {"month": settings.months})
     parts = union_all([sales_parts(star, "month", "channel"), empty])
     monthly = with_totals(parts, cube("channel", within=["month"]), settings.total_label, *sums("revenue"))
 

@@ -80,5 +80,5 @@ def rolling_active_users(star: Star) -> DataFrame:
 
 
 def _online_orders(star: Star, *attributes: str) -> DataFrame:
-    online = sales_by(star, "channel", *attributes).where(F.col("channel") == ONLINE)
+    online = sales_by(star, "channel_code", *attributes).where(F.col("channel_code") == ONLINE)
     return online.selectExpr(*attributes, "orders AS online_orders")

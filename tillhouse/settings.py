@@ -87,6 +87,11 @@ class Settings:
         parsers = {name: _PARSERS.get(name) or _PARSERS[type(own[name])] for name in values}
         return replace(self, **{name: parsers[name](value) for name, value in values.items()})
 
+    def extends(self, earlier: Settings) -> bool:
+        """Whether tables built under ``earlier`` stay right under these settings, short of the added days."""
+        covered = self.first_day <= earlier.first_day and self.last_day >= earlier.last_day
+        return covered and self.total_label == earlier.total_label
+
     def as_json(self) -> dict[str, Any]:
         """The values that :meth:`overridden` reads."""
         return json.loads(json.dumps(asdict(self), default=str))

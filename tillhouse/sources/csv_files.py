@@ -38,11 +38,11 @@ WRITTEN_FORMS = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write ``rows`` to a new folder. Null is an empty field, empty text a pair of quotes and an array JSON."""
     if arrays := {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("array")}:
         rows = rows.withColumns(arrays)
-    rows.write.options(**DIALECT).csv(folder)
+    rows.write.options(**DIALECT).partitionBy(list(partition_by)).csv(folder)
 
 
 def read_written_csv(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:

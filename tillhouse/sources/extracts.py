@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Mapping
-from functools import cache, partial
+from copy import copy
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from tillhouse.session import concurrently, materialize
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.csv_files import read_typed_csv
 from tillhouse.sources.files import Location
-from tillhouse.sources.normalized import CHANNEL_TABLE, denormalize
-from tillhouse.sources.schemas import EXTRACT_COLUMNS, ExtractError, ddl
+from tillhouse.sources.normalized import NORMALIZED_COLUMNS, denormalize
+from tillhouse.sources.schemas import CHANNEL_TABLE, EXTRACT_COLUMNS, ExtractError, ddl
 
 # These are extracted in one piece. The others come in overlapping pages, so a row may arrive several times.
 WITHOUT_COPIES = ("province", "product_category", "store", "product")
@@ -23,39 +24,63 @@ SETTINGS_FILE = "settings.json"
 
 
 class Extracts:
-    """One delivery of extracts and the settings under which it is read. Tables are opened on first use."""
+    """One delivery of extracts and the settings under which it is read. Tables are opened on first use.
+
+    ``layout`` has the tables and columns that ``open_table`` gives. A ``normalized`` one has a channel table.
+    """
 
     def __init__(
-        self, spark: SparkSession, open_table: Callable[[str], DataFrame], settings: Settings = DEFAULT_SETTINGS
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        settings: Settings = DEFAULT_SETTINGS,
+        *,
+        normalized: bool = False,
     ) -> None:
         self.spark = spark
         self.settings = settings
-        self._open_table = cache(open_table)
+        self.normalized = normalized
+        self.layout = NORMALIZED_COLUMNS if normalized else EXTRACT_COLUMNS
+        self.delivered = cache(open_table)
+        self.kept: Mapping[str, DataFrame] = {}
+        self._replaced: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        """A table as delivered, copies included."""
-        return self._open_table(table)
+        """An extract in its declared columns, whatever the layout, copies included."""
+        if table in self._replaced:
+            return self._replaced[table]
+        return denormalize(self.delivered, table, self.settings) if self.normalized else self.delivered(table)
 
     def unique(self, table: str, where: Column | str | None = None) -> DataFrame:
         """A table with one row per key. Copies are equal, so a condition is applied first, at the file scan."""
-        rows = self[table] if where is None else self[table].where(where)
-        return rows if table in WITHOUT_COPIES else without_copies(rows)
+        rows = self.kept[table] if table in self.kept else self[table]
+        rows = rows if where is None else rows.where(where)
+        return rows if table in (*WITHOUT_COPIES, *self.kept) else without_copies(rows)
+
+    def keeping(self, tables: Mapping[str, DataFrame]) -> Extracts:
+        """These extracts with intermediate tables computed now. One named like an extract is that without copies."""
+        extracts = copy(self)
+        extracts.kept = dict(zip(tables, concurrently(self.spark, materialize, tables.values())))
+        return extracts
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> Extracts:
         """These extracts with other rows in place of some tables, such as a later batch of orders."""
-        return Extracts(self.spark, lambda name: tables[name] if name in tables else self[name], self.settings)
+        extracts = copy(self)
+        extracts.kept, extracts._replaced = {}, self._replaced | dict(tables)
+        return extracts
 
     def filtered(self, table: str, condition: Column | str) -> Extracts:
         """These extracts with only those rows of one table that meet a condition."""
         return self.replacing({table: self[table].where(condition)})
 
-    def referenced(self, table: str, ids: DataFrame) -> Extracts:
-        """These extracts with only those rows of one table whose key is among ``ids``, a table of one column.
+    def referenced(self, table: str, ids: DataFrame, by: str | None = None) -> Extracts:
+        """These extracts with only those rows of one table whose key, or column ``by``, is among ``ids``.
 
-        While the ids are few, Spark broadcasts them and the rest of the table is never shuffled.
+        While the ids, a table of one column, are few, Spark broadcasts them and the other rows are never shuffled.
         """
         rows = self[table]
-        return self.replacing({table: rows.join(ids.toDF(rows.columns[0]).distinct(), rows.columns[0], "left_semi")})
+        column = by or rows.columns[0]
+        return self.replacing({table: rows.join(ids.toDF(column).distinct(), column, "left_semi").select(*rows.columns)})
 
 
 def without_copies(rows: DataFrame, code_lists: Mapping[str, Collection[str]] | None = None) -> DataFrame:
@@ -86,20 +111,19 @@ def open_extracts(
 ) -> Extracts:
     """Open a folder that holds ``TABLE.parquet`` or ``TABLE.csv``, a file or a folder of parts, per table.
 
-    The folder's own ``settings.json``, if any, overrides ``settings``. With ``verify`` all twelve tables and their
+    The folder's own ``settings.json``, if any, overrides ``settings``. With ``verify`` all tables and their
     columns are checked now, so a long job can't fail on them late. With ``parse_once`` a CSV table is kept as
     Parquet in scratch space, which pays off for a job that reads it several times.
     """
-    location = Location(spark, folder)
-    read = partial(_read_table, spark, location, verify=verify, parse_once=parse_once)
-    normalized = any((location / f"{CHANNEL_TABLE}.{suffix}").exists() for suffix in ("parquet", "csv"))
+    # A channel table may also lie beside the usual twelve, where nothing points at it.
+    normalized = has_table(spark, folder, CHANNEL_TABLE) and not has_table(spark, folder, "customer_account")
 
     def open_table(table: str) -> DataFrame:
-        return denormalize(read, table) if normalized else read(table, EXTRACT_COLUMNS[table])
+        return read_table(spark, folder, table, extracts.layout[table], verify=verify, parse_once=parse_once)
 
-    extracts = Extracts(spark, open_table, delivery_settings(spark, folder, settings))
+    extracts = Extracts(spark, open_table, delivery_settings(spark, folder, settings), normalized=normalized)
     if verify:
-        concurrently(spark, extracts.__getitem__, EXTRACT_COLUMNS)
+        concurrently(spark, extracts.delivered, extracts.layout)
     return extracts
 
 
@@ -112,10 +136,15 @@ def delivery_settings(spark: SparkSession, folder: str, settings: Settings = DEF
         raise ExtractError(f"{SETTINGS_FILE}: {error}") from error
 
 
-def _read_table(
-    spark: SparkSession, folder: Location, table: str, columns: Mapping[str, str], *, verify: bool, parse_once: bool
+def has_table(spark: SparkSession, folder: str, table: str) -> bool:
+    return any(Location(spark, f"{folder}/{table}.{suffix}").exists() for suffix in ("parquet", "csv"))
+
+
+def read_table(
+    spark: SparkSession, folder: str, table: str, columns: Mapping[str, str], *, verify: bool, parse_once: bool
 ) -> DataFrame:
-    parquet, csv = folder / f"{table}.parquet", folder / f"{table}.csv"
+    """One table of a folder in its declared ``columns``. The options are those of :func:`open_extracts`."""
+    parquet, csv = (Location(spark, folder) / f"{table}.{suffix}" for suffix in ("parquet", "csv"))
     if parquet.exists():
         if verify:
             found = spark.read.parquet(str(parquet)).columns

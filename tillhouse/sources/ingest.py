@@ -11,25 +11,54 @@ from tillhouse.functions.measures import money, or_zero
 from tillhouse.operators.counting import id_bit, id_word
 from tillhouse.operators.grids import literal_table, union_all
 from tillhouse.session import concurrently
-from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.schemas import EXTRACT_COLUMNS, MONEY, TEXT, TIME
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.extracts import Extracts, open_extracts
+from tillhouse.sources.schemas import CHANNEL_TABLE, MONEY, TEXT, TIME, key_of
+from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
 LAYER = "source"
+# The rows that later deliveries have added to each extract or changed in it.
+AMENDED = "amended"
 
 
 def ingest(extracts: Extracts, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Store all twelve extracts as Parquet, copies included, and publish them together in place of earlier ones.
+    """Store all extracts as Parquet, copies included, and publish them together in place of earlier ones.
 
     A missing file or column or a value of the wrong type fails the run with the table's name.
     """
+    tables = store_extracts(extracts, warehouse)
+    warehouse.publish(built_on_source=False)
+    return tables
 
-    def store(name: str) -> DataFrame:
-        return warehouse.write(f"{LAYER}/{name}", extracts[name])
 
-    tables = concurrently(extracts.spark, store, EXTRACT_COLUMNS)
-    warehouse.publish()
-    return dict(zip(EXTRACT_COLUMNS, tables))
+def store_extracts(extracts: Extracts, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Write the delivered tables, in their own layout, in place of the source layer. The caller publishes."""
+
+    def store(name: str) -> DataFrame:
+        return warehouse.write(f"{LAYER}/{name}", extracts.delivered(name))
+
+    warehouse.forget(LAYER)
+    return dict(zip(extracts.layout, concurrently(extracts.spark, store, extracts.layout)))
+
+
+def stored_extracts(warehouse: Warehouse) -> Extracts:
+    """The source layer, under the warehouse's settings."""
+    normalized = f"{LAYER}/{CHANNEL_TABLE}" in warehouse
+    return Extracts(warehouse.spark, lambda name: warehouse.read(f"{LAYER}/{name}"), warehouse.settings, normalized=normalized)
+
+
+def warehouse_extracts(warehouse: Warehouse) -> Extracts:
+    """The extracts that a warehouse's star stands for: those of its last refresh, as amended since."""
+    if warehouse.notes.get("built_on_source"):
+        base = stored_extracts(warehouse)
+    elif folder := warehouse.notes.get("extracts"):
+        base = open_extracts(warehouse.spark, folder, parse_once=True)
+        base.settings = warehouse.settings
+    else:
+        raise MissingTableError(f"The warehouse at {warehouse.root} names no extracts; run the refresh first")
+    amended = {table: warehouse.read(f"{AMENDED}/{table}") for table in warehouse.tables(AMENDED)}
+    return base.replacing(
+        {table: base[table].join(rows, key_of(table), "left_anti").unionByName(rows) for table, rows in amended.items()}
+    )
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,36 +6,47 @@ the columns that the extract job adds from other systems are absent.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import lookup
-from tillhouse.sources.schemas import EXTRACT_COLUMNS, ID, TEXT
+from tillhouse.settings import Settings
+from tillhouse.sources.schemas import CHANNEL_COLUMNS, CHANNEL_TABLE, EXTRACT_COLUMNS, ID, TEXT
 
-CHANNEL_TABLE = "channel"
 STORED_NAMES = {"customer_account": "customer"}
-# The absent columns with what stands in for them. Without tariffs, shipping fees can be neither checked nor repriced.
+# The absent columns with what stands in for them. Tariffs come from the settings instead.
 ABSENT = {
     "province": {"shipping_tariff": None, "has_depot": False, "hub_cities": None},
     "payment": {"reversed_at": None},
 }
+NORMALIZED_COLUMNS: dict[str, dict[str, str]] = {CHANNEL_TABLE: CHANNEL_COLUMNS} | {
+    STORED_NAMES.get(table, table): dict(
+        ("channel_id", ID) if name == "channel" else (name, kind)
+        for name, kind in columns.items()
+        if name not in ABSENT.get(table, {})
+    )
+    for table, columns in EXTRACT_COLUMNS.items()
+}
 
 
-def denormalize(read: Callable[[str, Mapping[str, str]], DataFrame], table: str) -> DataFrame:
-    """An extract in its declared columns, given a way to ``read`` a stored table's typed columns.
+def denormalize(read: Callable[[str], DataFrame], table: str, settings: Settings) -> DataFrame:
+    """An extract in its declared columns, given a way to ``read`` the delivered tables.
 
-    A channel id that the channel table lacks becomes its own code, which validation and the load then refuse.
+    Orders and answers also keep their ``channel_id`` and gain its ``channel_name``. An id that the channel table
+    lacks has no name and is its own code.
     """
-    declared, absent = EXTRACT_COLUMNS[table], ABSENT.get(table, {})
-    stored = {name: kind for name, kind in declared.items() if name not in (*absent, "channel")}
+    rows = read(STORED_NAMES.get(table, table))
+    if table == CHANNEL_TABLE:
+        return rows
+    declared = EXTRACT_COLUMNS[table]
     if "channel" in declared:
-        channels = read(CHANNEL_TABLE, {"channel_id": ID, "code": TEXT})
-        codes = channels.groupBy("channel_id").agg(F.min("code").alias("channel"))
-        rows = lookup(read(table, {**stored, "channel_id": ID}), codes, "channel_id")
-        rows = rows.withColumn("channel", F.coalesce("channel", F.col("channel_id").cast(TEXT)))
-    else:
-        rows = read(STORED_NAMES.get(table, table), stored)
-    stand_ins = {name: F.lit(value).cast(declared[name]) for name, value in absent.items()}
-    return rows.select(*(stand_ins.get(name, F.col(name)).alias(name) for name in declared))
+        channels = read(CHANNEL_TABLE).distinct().toDF("channel_id", "channel", "channel_name")
+        coded = lookup(rows, channels, "channel_id").withColumn("channel", F.nvl("channel", F.col("channel_id").cast(TEXT)))
+        return coded.select(*declared, "channel_id", "channel_name")
+    stand_ins = {name: F.lit(value) for name, value in ABSENT.get(table, {}).items()}
+    if table == "province":
+        fees = (F.when(F.col("province_id") == province, str(fee)) for province, fee in settings.shipping_tariffs)
+        stand_ins["shipping_tariff"] = F.coalesce(*fees, F.lit(None))
+    return rows.select(*(stand_ins.get(name, F.col(name)).cast(kind).alias(name) for name, kind in declared.items()))

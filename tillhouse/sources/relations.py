@@ -16,6 +16,8 @@ def first_per_order(extracts: Extracts, table: str) -> DataFrame:
     Its status is named ``payment_status`` or ``shipment_status``, and ``several_payments`` or
     ``several_shipments`` tells whether the order has another. Copies change neither, so they need no pass.
     """
+    if f"first_{table}" in extracts.kept:
+        return extracts.kept[f"first_{table}"]
     key = key_of(table)
     details = (name for name in EXTRACT_COLUMNS[table] if name not in (key, "order_id"))
     first = extracts[table].groupBy("order_id").agg(

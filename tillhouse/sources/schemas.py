@@ -109,6 +109,10 @@ EXTRACT_COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# Only some deliveries have this thirteenth table.
+CHANNEL_TABLE = "channel"
+CHANNEL_COLUMNS = {"channel_id": ID, "code": TEXT, "name": TEXT}
+
 
 class ExtractError(ValueError):
     """An extract is missing or doesn't have its declared shape. The message names the table."""
@@ -116,7 +120,7 @@ class ExtractError(ValueError):
 
 def key_of(table: str) -> str:
     """The primary key of an extract."""
-    return next(iter(EXTRACT_COLUMNS[table]))
+    return next(iter(CHANNEL_COLUMNS if table == CHANNEL_TABLE else EXTRACT_COLUMNS[table]))
 
 
 def ddl(columns: Mapping[str, str]) -> str:

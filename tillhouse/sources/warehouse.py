@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from tillhouse.sources.schemas import ddl
 
 RELEASES = "releases"
 PART = "part"
+COMPACT_AT = 8
 
 
 class MissingTableError(LookupError):
@@ -89,6 +91,10 @@ class Warehouse:
             return read_written_csv(self.spark, folders, table.schema)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
+    def parts_changed_since(self, earlier: Warehouse, name: str) -> list[str]:
+        """The labels of the parts that a table gained, lost or had rewritten."""
+        return sorted({label for label, _ in self._parts(name).items() ^ earlier._parts(name).items()})
+
     def row_counts(self, *layers: str) -> dict[str, int]:
         """The size of every table of these layers, as read back in one job."""
         names = [f"{layer}/{table}" for layer in layers for table in self.tables(layer)]
@@ -116,6 +122,31 @@ class Warehouse:
         self._tables[name] = StoredTable(ddl(dict(rows.dtypes)), {folder: folder}, "csv")
         return self.read(name)
 
+    def export_parts(self, name: str, rows: DataFrame, part: Column, labels: Collection[str] | None = None) -> None:
+        """:meth:`replace_parts` for CSV. Without ``labels`` the whole table is replaced."""
+        folder = self._new_folder(name)
+        write_csv(rows.withColumn(PART, part), str(self.root / folder), PART)
+        kept = {} if labels is None else {label: own for label, own in self._parts(name).items() if label not in labels}
+        self._tables[name] = StoredTable(ddl(dict(rows.dtypes)), kept | self._parts_in(folder), "csv")
+
+    def compact(self, name: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Whenever ``COMPACT_AT`` appended parts of one generation have gathered, ``merge`` them into one of the next.
+
+        So the number of parts, and how often a row is rewritten, grow only with the logarithm of the appends.
+        """
+        for generation in count():
+            ripe = [label for label in self._parts(name) if label.count("+") == generation]
+            if len(ripe) < COMPACT_AT:
+                return
+            (folder,) = self._write_whole(name, merge(self.read(name, ripe)))
+            others = {label: own for label, own in self._parts(name).items() if label not in ripe}
+            self.register(name, self._tables[name].schema, others | {folder + "+" * (generation + 1): folder})
+
+    def forget(self, layer: str) -> None:
+        """Leave a layer's tables out of the next release. Their files stay."""
+        for table in self.tables(layer):
+            del self._tables[f"{layer}/{table}"]
+
     def write_parts(self, name: str, rows: DataFrame, part: Column, *, gather: bool = True) -> dict[str, str]:
         """Write a folder per value of ``part`` and return them by that value, for :meth:`register`.
 
@@ -125,7 +156,7 @@ class Warehouse:
         folder = self._new_folder(name)
         rows = rows.withColumn(PART, part)
         (rows.hint("rebalance", PART) if gather else rows).write.partitionBy(PART).parquet(str(self.root / folder))
-        return {entry.removeprefix(f"{PART}="): f"{folder}/{entry}" for entry in (self.root / folder).names()}
+        return self._parts_in(folder)
 
     def register(self, name: str, schema: str, parts: Mapping[str, str]) -> DataFrame:
         """Make Parquet folders already written the content of a table, and return it."""
@@ -161,6 +192,9 @@ class Warehouse:
     def _parts(self, name: str) -> dict[str, str]:
         return dict(self._tables[name].parts) if name in self._tables else {}
 
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        return {entry.removeprefix(f"{PART}="): f"{folder}/{entry}" for entry in (self.root / folder).names()}
+
     def _write_whole(self, name: str, rows: DataFrame) -> dict[str, str]:
         folder = self._new_folder(name)
         rows.write.parquet(str(self.root / folder))

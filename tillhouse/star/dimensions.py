@@ -16,7 +16,7 @@ from tillhouse.operators.numbering import number_few_rows, number_rows
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.relations import store_locations
-from tillhouse.sources.schemas import ddl
+from tillhouse.sources.schemas import CHANNEL_TABLE, ddl
 from tillhouse.star import model
 from tillhouse.star.model import UNKNOWN_KEY, Dimension
 
@@ -82,7 +82,10 @@ def traffic(extracts: Extracts) -> DataFrame:
 
 
 def channels(extracts: Extracts) -> DataFrame:
-    rows = [(key, code, code) for key, code in enumerate(codes.CHANNELS, start=1)]
+    """The delivery's own channels if it has a table of them, else the two listed codes, which are their own names."""
+    if extracts.normalized:
+        return extracts.unique(CHANNEL_TABLE)
+    rows = [(key, key, code, code) for key, code in enumerate(codes.CHANNELS, start=1)]
     return literal_table(extracts.spark, rows, ddl(model.CHANNEL.columns))
 
 

@@ -54,7 +54,9 @@ class Screening:
     def judged(self) -> DataFrame:
         """Every row once, with the ``reason`` of the first check it fails, or null."""
         reasons = (F.when(check.passes, None).otherwise(check.reason) for check in self.checks)
-        return self.enrich(without_copies(self.rows)).withColumn("reason", F.coalesce(*reasons))
+        # All columns are kept, and grouping by them needs no sort. Orders then meet their payments where they lie.
+        rows = self.rows.repartition("order_id") if self.rows.columns[0] == "order_id" else self.rows
+        return self.enrich(rows.distinct()).withColumn("reason", F.coalesce(*reasons))
 
 
 def _all_pass(checks: Iterable[Check]) -> Column:
@@ -67,8 +69,20 @@ def _in_calendar(settings: Settings, required: Sequence[str] = (), optional: Seq
     return Check("outside_calendar", reduce(operator.and_, times))
 
 
-def _listed_channel() -> Check:
-    return Check("bad_channel", F.col("channel").isin(*codes.CHANNELS))
+def _known_channel(extracts: Extracts) -> Check:
+    known = F.col("channel_name").isNotNull() if extracts.normalized else F.col("channel").isin(*codes.CHANNELS)
+    return Check("bad_channel", known)
+
+
+def _channel_codes(extracts: Extracts) -> dict[str, Collection[str]]:
+    return {} if extracts.normalized else {"channel": codes.CHANNELS}
+
+
+def _channel_columns(extracts: Extracts) -> dict[str, Column]:
+    """A row's ``channel_id`` and ``channel_code``, and as ``channel`` the name that reports show."""
+    if extracts.normalized:
+        return {"channel_code": F.col("channel"), "channel": F.col("channel_name")}
+    return {"channel_code": F.col("channel"), "channel_id": F.array_position(F.lit(list(codes.CHANNELS)), F.col("channel"))}
 
 
 def _has_order() -> Check:
@@ -84,18 +98,19 @@ def screen_orders(extracts: Extracts) -> Screening:
                 "date_key": date_key("order_date"),
                 "order_timestamp": F.col("order_date"),
                 "is_sale": F.col("status").isin(*codes.SALE_STATUSES),
+                **_channel_columns(extracts),
             }
         )
 
     checks = [
         Check("no_payment", F.col("payment_id").isNotNull(), joined=True),
         Check("no_province", F.col("province").isNotNull(), joined=True),
-        _listed_channel(),
+        _known_channel(extracts),
         Check("bad_status", F.col("status").isin(*codes.ORDER_STATUSES)),
         Check("several_payments", ~F.col("several_payments"), joined=True),
         _in_calendar(extracts.settings, required=["order_date"]),
     ]
-    code_lists = {"channel": codes.CHANNELS, "status": codes.ORDER_STATUSES}
+    code_lists = {**_channel_codes(extracts), "status": codes.ORDER_STATUSES}
     return Screening(extracts["sales_order"], checks, enrich, code_lists)
 
 
@@ -163,14 +178,15 @@ def screen_answers(extracts: Extracts) -> Screening:
     """A survey answer is dated by the response and counts even when it is anonymous."""
 
     def enrich(answers: DataFrame) -> DataFrame:
-        return answers.withColumns({"date_key": date_key("responded_at"), "nps_category": nps_category()})
+        derived = {"date_key": date_key("responded_at"), "nps_category": nps_category()}
+        return answers.withColumns(derived | _channel_columns(extracts))
 
     checks = [
-        _listed_channel(),
+        _known_channel(extracts),
         Check("bad_score", F.col("score").between(*codes.SCORE_RANGE)),
         _in_calendar(extracts.settings, required=["responded_at"]),
     ]
-    return Screening(extracts["nps_response"], checks, enrich, {"channel": codes.CHANNELS})
+    return Screening(extracts["nps_response"], checks, enrich, _channel_codes(extracts))
 
 
 def loaded_orders(extracts: Extracts, *, sales_only: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_month
@@ -15,15 +15,13 @@ from tillhouse.operators.grids import union_all
 from tillhouse.operators.lookups import lookup
 from tillhouse.session import side_by_side
 from tillhouse.sources.extracts import Extracts, open_extracts
-from tillhouse.sources.schemas import EXTRACT_COLUMNS, TEXT, ddl
+from tillhouse.sources.schemas import TEXT, ddl
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 from tillhouse.star.dimensions import build_dimension
 from tillhouse.star.facts import CONSTRAINT_REASONS
 from tillhouse.star.model import DIMENSIONS, FACTS, ORDERS, UNKNOWN_KEY, Dimension, Fact
-from tillhouse.star.views import StoredStar, screen
+from tillhouse.star.views import WHOLE, StoredStar, screen
 
-# The labels of a fact's parts that aren't months.
-WHOLE = "whole"
 REJECTED = "rejected"
 
 
@@ -34,7 +32,7 @@ def load_star(
     dimensions: Collection[Dimension] = DIMENSIONS,
     *,
     strict: bool = False,
-    by_month: bool = False,
+    by_month: bool = True,
 ) -> StoredStar:
     """Write the star, or a part of it, stopping at the first failed check. The caller publishes.
 
@@ -61,8 +59,8 @@ def load_star(
 def scratch_star(
     spark: SparkSession, folder: str, facts: Collection[Fact], dimensions: Collection[Dimension]
 ) -> StoredStar:
-    """Load, check and publish a part of the star in a new scratch warehouse."""
-    star = load_star(open_extracts(spark, folder), scratch_warehouse(spark), facts, dimensions)
+    """Load, check and publish a part of the star in a new scratch warehouse, to be read once and whole."""
+    star = load_star(open_extracts(spark, folder), scratch_warehouse(spark), facts, dimensions, by_month=False)
     star.warehouse.publish()
     return star
 
@@ -91,14 +89,10 @@ class _Load:
 
     def _write_fact(self, fact: Fact) -> None:
         """Write a fact and its quarantine as parts of one job, so that the joins behind them run once."""
-        warehouse, source, stored = self.star.warehouse, EXTRACT_COLUMNS[fact.source], fact.keyed_to(self.dimensions)
-        evidence = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in source if name not in stored.columns)
-        rows = with_keys(screen(fact, self.extracts, self.star).judged(), stored, self.star)
-        loaded_part = key_month("date_key") if self.by_month else WHOLE
-        part = F.when(F.col("reason").isNotNull(), REJECTED).otherwise(loaded_part)
-        parts = warehouse.write_parts(
-            f"star/{fact.name}", stored.conform(rows, *evidence, "reason"), part, gather=self.by_month
-        )
+        warehouse, source, stored = self.star.warehouse, self.extracts.layout[fact.source], fact.keyed_to(self.dimensions)
+        rows = judged_rows(fact, self.extracts, self.star, stored)
+        part = F.when(F.col("reason").isNotNull(), REJECTED).otherwise(key_month("date_key") if self.by_month else WHOLE)
+        parts = warehouse.write_parts(f"star/{fact.name}", rows, part, gather=self.by_month)
 
         rejected = {REJECTED: parts.pop(REJECTED)} if REJECTED in parts else {}
         quarantine = warehouse.register(f"quarantine/{fact.source}", ddl({**source, "reason": TEXT}), rejected)
@@ -107,6 +101,13 @@ class _Load:
         warehouse.register(f"star/{fact.name}", ddl(stored.columns), parts)
 
 
+def judged_rows(fact: Fact, extracts: Extracts, star: StoredStar, stored: Fact | None = None) -> DataFrame:
+    """Each source row once, in the columns of the fact as ``stored``. A reject also has its own, and a ``reason``."""
+    stored, source = stored or star.as_stored(fact), extracts.layout[fact.source]
+    evidence = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in source if name not in stored.columns)
+    return stored.conform(with_keys(screen(fact, extracts, star).judged(), stored, star), *evidence, "reason")
+
+
 def with_keys(rows: DataFrame, fact: Fact, star: StoredStar) -> DataFrame:
     """Add those of a fact's surrogate keys that its screened source rows don't have yet."""
     present = set(rows.columns)

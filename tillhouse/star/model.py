@@ -112,8 +112,9 @@ TRAFFIC = Dimension(
 )
 CHANNEL = Dimension(
     name="dim_channel",
-    columns={"channel_key": "int", "code": TEXT, "name": TEXT},
-    natural_key={"channel": "code"},
+    columns={"channel_key": "int", "channel_id": ID, "code": TEXT, "name": TEXT},
+    natural_key={"channel_id": "channel_id"},
+    fixed_size=True,
 )
 PROVINCE = Dimension(
     name="dim_province",

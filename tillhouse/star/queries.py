@@ -10,7 +10,6 @@ from tillhouse.sources.extracts import open_extracts
 from tillhouse.star import model, reconcile
 from tillhouse.star.load import load_rejects, scratch_star
 from tillhouse.star.model import Dimension, Fact
-from tillhouse.star.views import live_star
 
 # The other dimensions admit every row, so an audit of what the load leaves out can do without them.
 SCREENING_DIMENSIONS = (model.DATE, model.PRODUCT)
@@ -114,4 +113,5 @@ def reconcile_source_to_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_integrity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many loaded orders don't add up, and how many fact rows point at an unknown member."""
-    return reconcile.integrity_counts(live_star(spark, folder))
+    facts, dimensions = (model.ITEMS, model.SESSIONS, model.ANSWERS), (*SCREENING_DIMENSIONS, model.CUSTOMER, model.STORE)
+    return reconcile.integrity_counts(scratch_star(spark, folder, facts, dimensions))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +32,27 @@ class ReconciliationError(ValueError):
     """One layer of the warehouse doesn't add up to the layer it was made from."""
 
 
-def load_ledger(extracts: Extracts, star: StoredStar) -> DataFrame:
-    """Per ``source_table``, the rows and control amount as delivered, without copies, loaded and rejected."""
+def load_ledger(
+    extracts: Extracts, star: StoredStar, facts: Sequence[Fact] = FACTS, *, delivered_only: bool = False
+) -> DataFrame:
+    """Per ``source_table``, the rows and control amount as delivered, without copies, loaded and rejected.
+
+    With ``delivered_only``, the extracts are a part of what the star holds, and its other rows are left out.
+    """
+
+    def stored(fact: Fact, rows: DataFrame, side: str) -> DataFrame:
+        return _stored(fact, rows.join(extracts[fact.source], fact.key, "left_semi") if delivered_only else rows, side)
+
     entries = union_all(
         entry.withColumn("source_table", F.lit(fact.source))
-        for fact in FACTS
+        for fact in facts
         for entry in (
             _delivered(fact, extracts[fact.source]),
-            _stored(fact, star.fact(fact), "fact"),
-            _stored(fact, star.quarantine(fact), "rejected"),
+            stored(fact, star.fact(fact), "fact"),
+            stored(fact, star.quarantine(fact), "rejected"),
         )
     )
-    every_table = star.spark.tvf.explode(F.lit([fact.source for fact in FACTS])).toDF("source_table")
+    every_table = star.spark.tvf.explode(F.lit([fact.source for fact in facts])).toDF("source_table")
     return union_all([entries, every_table]).groupBy("source_table").agg(
         *(or_zero(F.sum(name)).alias(name) for name in LEDGER_FIGURES)
     )

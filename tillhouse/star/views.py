@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import copy
 from typing import Self
 
@@ -32,6 +32,7 @@ from tillhouse.star.model import Dimension, Fact
 # What a fact row can be described by: the dimension and its column. The known ids are null for unknown members.
 ATTRIBUTES: dict[str, tuple[Dimension, str]] = {
     "channel": (model.CHANNEL, "name"),
+    "channel_code": (model.CHANNEL, "code"),
     "province": (model.PROVINCE, "name"),
     "province_code": (model.PROVINCE, "code"),
     "status": (model.ORDER_STATUS, "status"),
@@ -58,6 +59,9 @@ CALENDAR_FORMULAS: dict[str, Formula] = {
 # An aggregate of one fact, from which several marts follow.
 Summary = Callable[["Star"], DataFrame]
 
+# The label of a stored fact's only part, if it isn't laid out by month.
+WHOLE = "whole"
+
 
 class Star(ABC):
     """Dimensions and facts, wherever they come from."""
@@ -136,8 +140,12 @@ class Star(ABC):
         """This star with ``summaries`` computed now, so that all marts built on one share a single pass."""
         new = [summary for summary in summaries if summary not in self._summaries]
         stored = concurrently(self.spark, lambda summary: materialize(summary(self)), new)
+        return self.using(dict(zip(new, stored)))
+
+    def using(self, summaries: Mapping[Summary, DataFrame]) -> Self:
+        """This star with summaries that are already stored."""
         star = copy(self)
-        star._summaries = self._summaries | dict(zip(new, stored))
+        star._summaries = self._summaries | dict(summaries)
         return star
 
     def summary(self, summary: Summary) -> DataFrame:
@@ -167,12 +175,44 @@ class StoredStar(Star):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse.spark, warehouse.settings)
         self.warehouse = warehouse
+        self._months: Collection[str] | None = None
+        self._order_ids: DataFrame | None = None
+
+    @property
+    def dimensions(self) -> list[Dimension]:
+        return [table for table in model.DIMENSIONS if f"star/{table.name}" in self.warehouse]
+
+    @property
+    def facts(self) -> list[Fact]:
+        return [table for table in model.FACTS if f"star/{table.name}" in self.warehouse]
+
+    def as_stored(self, fact: Fact) -> Fact:
+        """A fact without its keys to dimensions that this warehouse doesn't hold."""
+        return fact.keyed_to(self.dimensions)
+
+    def in_months(self, months: Collection[str]) -> StoredStar:
+        """This star with only these months of its facts and summaries. The files of other months aren't opened."""
+        star = self.using({summary: rows.where(F.col("month").isin(*months)) for summary, rows in self._summaries.items()})
+        star._months = months
+        return star
+
+    def of_orders(self, ids: DataFrame) -> StoredStar:
+        """This star with only these values of ``order_id`` in its order fact."""
+        star = copy(self)
+        star._order_ids = ids
+        return star
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self.warehouse.read(f"star/{dimension.name}")
 
     def fact(self, fact: Fact, *, sales_only: bool = False, copies_allowed: bool = False) -> DataFrame:
-        rows = self.warehouse.read(f"star/{fact.name}")
+        if self._months is None:
+            rows = self.warehouse.read(f"star/{fact.name}")
+        else:
+            rows = self.warehouse.read(f"star/{fact.name}", [*self._months, WHOLE])
+            rows = rows.where(F.expr("date_key div 100").isin([int(month.replace("-", "")) for month in self._months]))
+        if fact is model.ORDERS and self._order_ids is not None:
+            rows = rows.join(self._order_ids, "order_id", "left_semi")
         return rows.where("is_sale") if sales_only else rows
 
     def link(self, dimension: Dimension) -> Mapping[str, str]:
@@ -202,11 +242,20 @@ class LiveStar(Star):
     def __init__(self, extracts: Extracts) -> None:
         super().__init__(extracts.spark, extracts.settings)
         self.extracts = extracts
+        self._sales: DataFrame | None = None
+
+    def keeping_sales(self, *columns: str) -> LiveStar:
+        """This star with these columns of its sales computed now, for a question that needs them more than once."""
+        star = copy(self)
+        star._sales = materialize(self.sales().select(*columns))
+        return star
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return MEMBERS[dimension](self.extracts)
 
     def fact(self, fact: Fact, *, sales_only: bool = False, copies_allowed: bool = False) -> DataFrame:
+        if fact is model.ORDERS and sales_only and self._sales is not None:
+            return self._sales
         if fact is model.ORDERS:
             return facts.loaded_orders(self.extracts, sales_only=sales_only)
         return screen(fact, self.extracts, self, sales_only=sales_only).admitted(keep_copies=copies_allowed)
@@ -253,9 +302,10 @@ def live_star(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SET
     return LiveStar(open_extracts(spark, folder, settings))
 
 
-def open_star(spark: SparkSession, root: str) -> StoredStar:
-    """The published star of the warehouse at ``root``, which must at least hold the order fact."""
-    warehouse = Warehouse(spark, root)
-    if f"star/{model.ORDERS.name}" not in warehouse:
-        raise MissingTableError(f"The warehouse at {root} has no {model.ORDERS.name}; run the refresh first")
-    return StoredStar(warehouse)
+def open_star(spark: SparkSession, root: str, needed: Fact = model.ORDERS) -> StoredStar:
+    """The published star of the warehouse at ``root``, which must at least hold the ``needed`` fact."""
+    star = StoredStar(Warehouse(spark, root))
+    if needed not in star.facts:
+        missing = needed if model.ORDERS in star.facts else model.ORDERS
+        raise MissingTableError(f"The warehouse at {root} has no {missing.name}; run the refresh first")
+    return star

@@ -1,5 +1,5 @@
 """Keep stored results current as extract files arrive.
 
 Rows may come late and copies may come any time apart, so no watermark could ever close. State therefore lives in
-warehouse tables instead of executors, split so that a batch reads and rewrites only what lies near its own rows.
+warehouse tables instead of executors, which a batch appends to, or rewrites only near its own rows.
 """

@@ -93,15 +93,13 @@ def fold(
 class Ledger:
     """The ids of an extract that a job has applied, one bit each, held against one batch.
 
-    ``unseen`` are the batch's rows with other ids, copies included, and ``id_range`` bounds the batch's ids.
+    ``unseen`` are the batch's rows with other ids, copies included.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, table: str, batch: DataFrame) -> None:
         self._warehouse, self._batch = warehouse, batch
         self._name, self._key = f"state/{job}_{table}_ids", key_of(table)
-        self._parts, *self.id_range = batch.agg(
-            F.collect_set(id_block(self._key)), F.min(self._key), F.max(self._key)
-        ).first()
+        self._parts = parts_of(batch, id_block(self._key))
         self.unseen = batch
         if self._name in warehouse:
             self.unseen = not_among(batch, self._key, warehouse.read(self._name, self._parts))

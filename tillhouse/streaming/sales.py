@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import doubles, money
 from tillhouse.marts.sales import exact_sales_daily
-from tillhouse.session import side_by_side
+from tillhouse.session import materialize_and_measure, side_by_side
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.views import LiveStar
@@ -27,16 +27,24 @@ def follow_sales(inbox: Inbox, root: str, lookups: Extracts) -> StreamingQuery:
 
     def apply(batch: DataFrame, warehouse: Warehouse) -> None:
         ledger = Ledger(warehouse, JOB, "sales_order", batch)
-        # The range lets the scan skip the files of earlier orders' payments.
-        nearby = lookups.filtered("payment", F.col("order_id").between(*ledger.id_range))
-        nearby = nearby.referenced("address", batch.select("shipping_address_id"))
-        sales = exact_sales_daily(LiveStar(nearby.replacing({"sales_order": ledger.unseen})))
+        side_by_side(warehouse.spark, ledger.record, lambda: add(ledger.unseen, warehouse))
+
+    def add(orders: DataFrame, warehouse: Warehouse) -> None:
+        sales = exact_sales_daily(LiveStar(around_orders(orders, lookups)))
         totals = [F.sum("orders").alias("orders"), money(F.sum("revenue")).alias("revenue")]
-        side_by_side(warehouse.spark, ledger.record, lambda: fold(warehouse, RESULT, sales.drop("month"), KEYS, totals))
+        fold(warehouse, RESULT, sales.drop("month"), KEYS, totals)
 
     return inbox.follow(inbox.stream("sales_order"), root, JOB, apply)
 
 
+def around_orders(orders: DataFrame, lookups: Extracts) -> Extracts:
+    """These orders with only their own payments and addresses. Their range of ids lets the scan skip other files."""
+    orders, (first, last) = materialize_and_measure(orders, F.struct(F.min("order_id"), F.max("order_id")))
+    nearby = lookups.filtered("payment", F.col("order_id").between(first, last))
+    own = nearby.referenced("payment", orders.select("order_id"), by="order_id")
+    return own.referenced("address", orders.select("shipping_address_id")).replacing({"sales_order": orders})
+
+
 def current_sales(warehouse: Warehouse) -> DataFrame:
     """Orders and revenue per date, channel and province. Revenue is stored exact, since it is added to."""
     return warehouse.read(RESULT).withColumns(doubles("revenue"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,17 +12,18 @@ from tillhouse.operators.grids import union_all
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.arrivals import Inbox, Ledger, fold, id_block, parts_of
+from tillhouse.streaming.arrivals import Inbox, Ledger
 
 JOB = "settlement"
-RESULT = f"stream/{JOB}"
+STATE = f"state/{JOB}_orders"
 
 
 def follow_settlements(inbox: Inbox, root: str, settings: Settings = DEFAULT_SETTINGS) -> StreamingQuery:
     """Insert or update the state of every order that either stream mentions.
 
-    The state is a few sums and extremes, so an order with any number of payments is one small row. Taking an order
-    twice changes none of them, which is why only payments need a ledger.
+    The state is a few sums and extremes, which merge in any order. So a batch only appends a row for each of its
+    own orders, and compaction and readers merge those. Taking an order twice changes nothing, which is why only
+    payments need a ledger.
     """
     orders = inbox.stream("sales_order").select("order_id", "order_date", "total_amount")
     payments = inbox.stream("payment").select("payment_id", "order_id", "amount", "paid_at")
@@ -39,18 +38,12 @@ def follow_settlements(inbox: Inbox, root: str, settings: Settings = DEFAULT_SET
             "IF(paid_at IS NULL, NULL, amount) AS paid_amount",
             "paid_at AS first_paid_at",
         )
-        state = [
-            F.max("order_date").alias("order_date"),
-            F.max("total_amount").alias("total_amount"),
-            F.sum("payments").alias("payments"),
-            money(or_zero(F.sum("paid_amount"))).alias("paid_amount"),
-            F.min("first_paid_at").alias("first_paid_at"),
-        ]
 
         def update() -> None:
-            block, derive = id_block("order_id"), partial(_with_outcome, settings=settings)
-            fold(warehouse, RESULT, news, ["order_id"], state, block, parts_of(batch, block), derive=derive)
+            warehouse.append(STATE, _merged(news))
+            warehouse.compact(STATE, _merged)
 
+        warehouse.settings = settings
         side_by_side(warehouse.spark, ledger.record, update)
 
     return inbox.follow(union_all([orders, payments]), root, JOB, apply)
@@ -58,7 +51,18 @@ def follow_settlements(inbox: Inbox, root: str, settings: Settings = DEFAULT_SET
 
 def current_settlements(warehouse: Warehouse) -> DataFrame:
     """Per order: its payments, what they settled and when, and the ``outcome``."""
-    return warehouse.read(RESULT).select("order_id", "payments", "paid_amount", "first_paid_at", "outcome")
+    states = _with_outcome(_merged(warehouse.read(STATE)), warehouse.settings)
+    return states.select("order_id", "payments", "paid_amount", "first_paid_at", "outcome")
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    return states.groupBy("order_id").agg(
+        F.max("order_date").alias("order_date"),
+        F.max("total_amount").alias("total_amount"),
+        F.sum("payments").alias("payments"),
+        money(or_zero(F.sum("paid_amount"))).alias("paid_amount"),
+        F.min("first_paid_at").alias("first_paid_at"),
+    )
 
 
 def _with_outcome(states: DataFrame, settings: Settings) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import day_of, in_period, month_of
+from tillhouse.functions.dates import day_of, in_period
 from tillhouse.functions.measures import sums
 from tillhouse.marts.users import SESSION_COUNTS
 from tillhouse.operators.counting import id_bit, id_word
@@ -45,7 +45,10 @@ def _store(warehouse: Warehouse, sessions: DataFrame, settings: Settings) -> Dat
     judged = sessions.withColumn("reason", F.when(~counted, "outside_calendar"))
     written = warehouse.write_parts(SESSIONS, judged, F.when(counted, "counted").otherwise("rejected"), gather=False)
     warehouse.extend(QUARANTINE, ddl(dict(judged.dtypes)), [written["rejected"]] if "rejected" in written else [])
-    return warehouse.extend(SESSIONS, ddl(columns), [written["counted"]] if "counted" in written else [])
+    stored = warehouse.extend(SESSIONS, ddl(columns), [written["counted"]] if "counted" in written else [])
+    for table in (SESSIONS, QUARANTINE):
+        warehouse.compact(table)
+    return stored
 
 
 def _count(warehouse: Warehouse, sessions: DataFrame) -> None:
@@ -57,11 +60,12 @@ def _count(warehouse: Warehouse, sessions: DataFrame) -> None:
         F.lit(1).alias("sessions"),
         F.col("customer_id").isNull().cast("int").alias("anonymous_sessions"),
     )
-    months = parts_of(sessions, month_of("started_at"))
+    day = F.col("date").cast("string")
+    dates = parts_of(visits, day)
     merged = [F.bit_or("bits").alias("bits"), *sums(*SESSION_COUNTS)]
-    touched = fold(warehouse, VISITS, visits, ["date", "word"], merged, month_of("date"), months)
+    touched = fold(warehouse, VISITS, visits, ["date", "word"], merged, day, dates)
     users = F.expr("sum(anonymous_sessions + nvl(bit_count(bits), 0)) AS active_users")
     days = touched.groupBy("date").agg(users, *sums(*SESSION_COUNTS))
     if RESULT in warehouse:
-        days = days.unionByName(warehouse.read(RESULT).where(~month_of("date").isin(months)))
+        days = days.unionByName(warehouse.read(RESULT).where(~day.isin(dates)))
     warehouse.write(RESULT, days)
