@@ -19,7 +19,7 @@ from tillhouse.sources.schemas import TEXT, ddl
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 from tillhouse.star.dimensions import build_dimension
 from tillhouse.star.facts import CONSTRAINT_REASONS
-from tillhouse.star.model import DIMENSIONS, FACTS, ORDERS, UNKNOWN_KEY, Dimension, Fact
+from tillhouse.star.model import DATE, DIMENSIONS, FACTS, ORDERS, UNKNOWN_KEY, Dimension, Fact
 from tillhouse.star.views import WHOLE, StoredStar, screen
 
 REJECTED = "rejected"
@@ -39,7 +39,7 @@ def load_star(
     Facts are keyed to the ``dimensions`` loaded with them, and those that belong to an order bring the order fact
     along. Source rows that can't enter their fact go to the quarantine. In ``strict`` mode, one that would break a
     constraint fails the load instead. ``by_month`` spends a shuffle on storing each month of a fact apart, which
-    lets date filters skip files and merges rewrite only the months they touch.
+    lets date filters skip files and merges rewrite only the months they touch. It needs the calendar dimension.
     """
     order_details = [fact for fact in facts if fact.belongs_to_order]
     standalone = [fact for fact in facts if not fact.belongs_to_order]
@@ -47,7 +47,7 @@ def load_star(
         standalone.append(ORDERS)
 
     warehouse.settings = extracts.settings
-    load = _Load(extracts, StoredStar(warehouse), dimensions, strict, by_month)
+    load = _Load(extracts, StoredStar(warehouse), dimensions, strict, by_month and DATE in dimensions)
     written: Collection[Dimension | Fact] = ()
     for group in (dimensions, standalone, order_details, ()):
         # Each group is checked while the next is written, as nothing is published before the end.
