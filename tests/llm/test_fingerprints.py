@@ -50,9 +50,10 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
         "unrelated": letters(4, 6000),
         "far shorter": text[:500],
     }
-    pairs = literal_table(spark, ((name, text, other) for name, other in edits.items()), "name string, a string, b string")
+    pairs = literal_table(spark, edits.items(), "name string, b string").withColumn("a", F.lit(text))
     one, other = piecewise_hash(F.col("a")), piecewise_hash(F.col("b"))
-    scores = keyed(pairs.select("name", likeness(one, other).alias("ab"), likeness(other, one).alias("ba")), "name", "ab ba")
+    both_ways = pairs.select("name", likeness(one, other).alias("forth"), likeness(other, one).alias("back"))
+    scores = keyed(both_ways, "name", "forth back")
     assert all(forth == back for forth, back in scores.values())
     assert [scores[name][0] for name in edits] == pytest.approx([1, 0.97, 0.75, 0.5, 0, 0], abs=0.15)
     assert scores["same"][0] == 1 > scores["shifted"][0]

@@ -51,7 +51,8 @@ def test_without_examples_everything_is_undetermined(spark):
 
 
 def test_the_training_sample_is_bounded_and_favours_rare_labels(spark):
-    documents = spark.range(6000).selectExpr("id AS doc_id", "string(id) AS text", "IF(id < 20, 'rare', 'common') AS label")
+    label = "IF(id < 20, 'rare', 'common') AS label"
+    documents = spark.range(6000).selectExpr("id AS doc_id", "string(id) AS text", label)
     sample = labelled_sample(documents, documents, 200)
     assert keyed(sample.groupBy("label").count(), "label", "count") == {"rare": 20, "common": 180}
 

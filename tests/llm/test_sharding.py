@@ -34,7 +34,8 @@ def test_copies_meet_unless_they_would_overfill_a_shard(spark):
 def test_communities_are_gathered_when_every_document_is_linked(spark):
     pairs = [pair for start in range(0, 320, 8) for pair in combinations(range(start, start + 8), 2)]
     links = literal_table(spark, [*pairs, (0, 999), (None, 1), (2, 2)], "one long, other long")
-    manifest = assign_shards(table(spark, ((number, f"{number:09}") for number in range(320))), 4, links, 0.05, 5).collect()
+    documents = table(spark, ((number, f"{number:09}") for number in range(320)))
+    manifest = assign_shards(documents, 4, links, slack=0.05, max_iterations=5).collect()
 
     shard = {row.doc_id: row.shard for row in manifest}
     assert max(sizes_of(manifest)) <= 800 * 1.05

@@ -64,7 +64,8 @@ def test_links_equal_comparing_all_pairs_also_in_crowded_buckets(spark, distance
     flips = [0, 1, 2, 3, 5, 7, 9, 30, 31, 32, 33, 62, 63]
     values = {draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(flips, draw.randrange(5))) for _ in range(500)}
     rows = literal_table(spark, ([signed(value)] for value in values), "fingerprint long")
-    expected = {frozenset(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance}
+    near = (pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    expected = {frozenset(map(signed, pair)) for pair in near}
     assert set(map(frozenset, hamming_links(rows, distance, segments, bucket_limit).collect())) == expected
 
 

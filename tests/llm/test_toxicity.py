@@ -37,7 +37,7 @@ def test_the_kernel_equals_enumerating_subsequences():
 
     words, kernel = [*HARMLESS, "idiiot", "", "a", "ñoñoño"], SubsequenceKernel([*INSULTS, "ñoño"])
     expected = [
-        [sum(weight * profile(other).get(key, 0) for key, weight in profile(word).items()) for other in kernel.landmarks]
+        [sum(own * profile(other).get(key, 0) for key, own in profile(word).items()) for other in kernel.landmarks]
         for word in words
     ]
     assert kernel(words) == pytest.approx(np.array(expected) ** DEGREE, abs=1e-5)
@@ -75,7 +75,8 @@ def test_with_nothing_to_learn_every_text_is_clean(spark, rows):
 
 def test_held_out_labels_are_predicted(spark, samples):
     folder = samples / "sf0.1"
-    judged = toxicity_scores(spark, str(folder)).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = toxicity_scores(spark, str(folder)).where("held_out").join(labels, "doc_id")
     counts = Counter(map(tuple, judged.select("toxic", "predicted").collect()))
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts[1, 0])
     assert counts[0, 1] <= 0.02 * counts[0, 0]

@@ -69,7 +69,8 @@ def test_scores_equal_solving_for_pagerank(spark):
         steps = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
         return np.linalg.solve(np.eye(size) - damping * steps.T, np.eye(size)[seed])
 
-    edges = literal_table(spark, ((f"{a}", f"{b}", 1.0) for a, b in pairs), "source string, target string, weight double")
+    rows = ((str(source), str(target), 1.0) for source, target in pairs)
+    edges = literal_table(spark, rows, "source string, target string, weight double")
     seeds = literal_table(spark, [("0", True), ("5", False)], "host string, trusted boolean")
     scores = keyed(propagate_trust(edges, seeds, damping), "host", "trust distrust")
     found = np.array([scores.get(str(host), (0, 0)) for host in range(size)])

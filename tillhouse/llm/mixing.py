@@ -115,7 +115,8 @@ def _key() -> Column:
 
 def _rated(documents: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     described = map_texts(F.col("text"), classifier.describe, "tokens long, posterior array<double>", FEATURE_ROWS)
-    rows = materialize(documents.select(_key(), described.alias("described")).select("key", "key.doc_id", "described.*"))
+    keyed = documents.select(_key(), described.alias("described"))
+    rows = materialize(keyed.select("key", "key.doc_id", "described.*"))
     rate = F.when(F.col("tokens") > 0, F.round(_descend(rows, classifier.domains, mixture).rate(), 6)).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(mixture.seed)), 11) / (1 << 53)
     return rows.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))

@@ -79,7 +79,8 @@ def pack_documents(
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, padded to ``capacity``, and the ``lengths`` of its pieces in order."""
-    parts = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    parts = pieces.groupBy("sequence_id").agg(in_order.alias("parts"))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, capacity * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
     return parts.select("sequence_id", padded.alias("ids"), F.col("parts.length").alias("lengths"))

@@ -92,7 +92,7 @@ def _laid_out(value: str, characters: Iterable[str]) -> str:
 
 def _permuted(characters: str, permutation: Permutation, tweak: str) -> str:
     """Digits stay digits and letters stay letters of their case."""
-    alphabets = [digits if one.isdigit() else ascii_lowercase if one.islower() else ascii_uppercase for one in characters]
+    alphabets = [own for one in characters for own in (digits, ascii_lowercase, ascii_uppercase) if one in own]
     return "".join(permutation.choices(characters, alphabets, tweak))
 
 

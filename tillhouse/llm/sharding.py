@@ -54,7 +54,8 @@ def assign_shards(
 
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
     rows = materialize(rows.join(degrees, "doc_id", "left"))
-    kind = F.expr(f"CASE WHEN degree > 0 THEN 'linked' WHEN size > {total // max(count, 1)} THEN 'large' ELSE 'small' END")
+    mean_size = total // max(count, 1)
+    kind = F.when(F.col("degree") > 0, "linked").when(F.col("size") > mean_size, "large").otherwise("small")
     weights = dict(rows.groupBy(kind).sum("size").collect())
 
     linked = rows.where(kind == "linked")
@@ -65,14 +66,15 @@ def assign_shards(
     # The small documents even out what the large ones leave.
     for filler in ("large", "small"):
         loads = dict(placed.groupBy("shard").sum("size").collect())
-        filled = _level(rows.where(kind == filler), weights.get(filler, 0), [loads.get(n, 0) for n in range(shards)], count)
+        held = [loads.get(shard, 0) for shard in range(shards)]
+        filled = _level(rows.where(kind == filler), weights.get(filler, 0), held, count)
         placed = placed.unionByName(materialize(filled))
     slotted = with_weight_before(placed.drop("degree"), F.lit(1), count, within=["shard"])
     return slotted.select("doc_id", "size", "text_crc32", "shard", F.col("before").alias("slot"))
 
 
 def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None:
-    """Write the new Parquet folder ``folder``/shard=N, whose files hold ``slot`` and the whole ``document`` in order."""
+    """Write a new folder of Parquet, in which ``shard=N`` holds each ``slot`` and whole ``document`` in order."""
     rows = documents.select(
         F.struct("*").alias("document"),
         F.struct("doc_id", F.crc32(text_or_empty().cast("binary")).alias("text_crc32")).alias("entry"),

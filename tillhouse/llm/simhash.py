@@ -76,7 +76,8 @@ def _row_key() -> Column:
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row with its group's ``first`` row and size. Copies share a fingerprint, which is searched once."""
-    rows = materialize(documents.select("doc_id", _row_key(), simhash(F.col("text"), shingle_words).alias("fingerprint")))
+    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
+    rows = materialize(documents.select("doc_id", _row_key(), fingerprint))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
     distinct = materialize(summarize_groups(rows, "fingerprint", "row_key", first, F.count("*").alias("group_size")))
 
@@ -85,7 +86,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     totals = F.min("first").alias("first"), F.sum("group_size").alias("group_size")
     groups = summarize_groups(linked, "component", "fingerprint", *totals)
     merged = join_groups(linked.drop("first", "group_size"), groups, "component", "fingerprint").drop("component")
-    return join_groups(rows, distinct.join(linked, "fingerprint", "left_anti").unionByName(merged), "fingerprint", "row_key")
+    unlinked = distinct.join(linked, "fingerprint", "left_anti")
+    return join_groups(rows, unlinked.unionByName(merged), "fingerprint", "row_key")
 
 
 def hamming_links(
@@ -105,7 +107,8 @@ def hamming_links(
         raise ValueError(f"Can't search {BITS} bits in {segments} segments to a distance of {max_distance}")
     radius, wider = divmod(max_distance, segments)
     # If the first wider + 1 segments all differ in more than radius bits, another differs in fewer than radius.
-    balls = [(range(index, BITS, segments), radius - (index > wider)) for index in range(min(segments, max_distance + 1))]
+    searched = range(min(segments, max_distance + 1))
+    balls = [(range(index, BITS, segments), radius - (index > wider)) for index in searched]
     if bucket_limit is None:
         bucket_limit = sum(comb(BITS - BITS // segments, flips) for flips in range(max_distance + 1))
 

@@ -24,14 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.sentences import Sentences
 from tillhouse.llm.string_kernel import SubsequenceKernel
-from tillhouse.llm.texts import WordMemo, blocks, byte_offsets, map_texts, regroup
+from tillhouse.llm.texts import WordMemo, blocks, map_texts, regroup
 from tillhouse.llm.training import collect_features, fit_softmax, fit_svm, labelled_sample, sigmoid
 from tillhouse.session import materialize
 
-# Longer words and sentences are cut into several.
-MAX_WORD_CHARACTERS = 64
-MAX_SENTENCE_WORDS = 32
 KERNEL_BLOCK_BYTES = 1 << 13
 # A likely insult is this many times as frequent in toxic texts as in clean ones.
 MIN_RATE_RATIO = 8
@@ -44,57 +42,6 @@ HARMLESS_PENALTY = 30
 SVM_BIAS = -1.0
 
 
-@dataclass(frozen=True)
-class Sentences:
-    """A block of texts as sentences, each a set of words. Every text has at least one, if only the empty word."""
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    sentence_starts: np.ndarray
-    text_starts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Sentences:
-        tokens, firsts = _tokens(texts)
-        encoded = tokens.dictionary_encode()
-        bare = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary), r"[^\pL\pM\pN]+", "").dictionary_encode()
-        closes = pc.match_substring_regex(encoded.dictionary, "[.!?]$").to_numpy(zero_copy_only=False)
-        places = encoded.indices.to_numpy()
-
-        opens = np.append(True, closes[places[:-1]])
-        opens[firsts] = True
-        position = np.arange(len(opens))
-        opens = (position - np.maximum.accumulate(position * opens)) % MAX_SENTENCE_WORDS == 0
-        sentence = np.cumsum(opens) - 1
-        pairs = np.sort(sentence << 32 | bare.indices.to_numpy()[places])
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return cls(bare.dictionary, pairs & 0xFFFFFFFF, np.flatnonzero(np.diff(pairs >> 32, prepend=-1)), sentence[firsts])
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Add up one value, or row of values, per word of the vocabulary over each sentence."""
-        return np.add.reduceat(values[self.words], self.sentence_starts)
-
-    def word_lists(self) -> pa.LargeListArray:
-        return pa.LargeListArray.from_arrays(np.append(self.sentence_starts, len(self.words)), self.vocabulary.take(self.words))
-
-
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """What stands between white space, and each text's first token. Three or more lone characters are one token."""
-    split = pc.ascii_split_whitespace(texts)
-    lengths = pc.utf8_length(split.values).to_numpy()
-    if lengths.max() > MAX_WORD_CHARACTERS:
-        cut = pc.replace_substring_regex(texts, rf"([^\s\v]{{{MAX_WORD_CHARACTERS}}})([^\s\v])", r"\1 \2")
-        split = pc.ascii_split_whitespace(cut)
-        lengths = pc.utf8_length(split.values).to_numpy()
-    firsts = split.offsets.to_numpy()[:-1]
-    follows = np.append(False, (lengths[1:] == 1) & (lengths[:-1] == 1))
-    follows[firsts] = False
-    begins = ~(follows & (np.append(False, follows[:-1]) | np.append(follows[1:], False)))
-    offsets = byte_offsets(split.values)[np.append(begins, True)]
-    tokens = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), split.values.buffers()[2])
-    return tokens, np.cumsum(begins)[firsts] - 1
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's log-odds are ``bias`` plus its words' kernel values times the landmarks' ``weights``."""
@@ -115,7 +62,8 @@ class ToxicityModel:
         """The sorted words of the sentence that decides a text's score; of equal ones, the first."""
 
         def words(sentences: Sentences, margins: np.ndarray) -> pa.Array:
-            worst = sentences.text_starts + [own.argmax() for own in np.split(margins.round(6), sentences.text_starts[1:])]
+            by_text = np.split(margins.round(6), sentences.text_starts[1:])
+            worst = sentences.text_starts + [own.argmax() for own in by_text]
             return pa.array([" ".join(sorted(own)) for own in sentences.word_lists().take(worst).to_pylist()])
 
         return self._judge(text, words, "string")
@@ -228,7 +176,8 @@ def _likely_insults(sample: DataFrame, limit: int) -> list[str]:
 
 
 def _stem(word: Column) -> Column:
-    return F.when(F.length(word) > STEM_CHARACTERS, F.concat(word.substr(1, STEM_CHARACTERS), F.lit("-"))).otherwise(word)
+    shortened = F.concat(word.substr(1, STEM_CHARACTERS), F.lit("-"))
+    return F.when(F.length(word) > STEM_CHARACTERS, shortened).otherwise(word)
 
 
 def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -28,7 +28,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     ``labels`` has ``doc_id`` and ``label``; rows with a null or an unknown id are ignored. Ids are drawn by their
     hash before any text is read, so the sample is repeatable and only its own texts are shuffled.
     """
-    known = materialize(labels.select("doc_id", "label").dropna().join(documents.select("doc_id"), "doc_id", "left_semi"))
+    given = labels.select("doc_id", "label").dropna()
+    known = materialize(given.join(documents.select("doc_id"), "doc_id", "left_semi"))
     sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(limit)
     turn = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / (1 << 53) * F.col("count")).alias("turn")
     drawn = known.join(F.broadcast(sizes), "label").select(turn, "doc_id", "label")
@@ -38,7 +39,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
 
 
 def collect_features(sample: DataFrame, featurize: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The labels and feature rows of a sample, in a repeatable order. Only these, not the texts, leave the executors."""
+    """The labels and feature rows of a sample, in a repeatable order. Its texts never leave the executors."""
 
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in featurize(texts).astype(np.float16)], pa.binary())

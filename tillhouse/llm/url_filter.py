@@ -58,14 +58,17 @@ def filter_urls(
     named = parsed.select(F.explode(F.array_append("targets", F.col("host"))).alias("host")).distinct()
     hosts = materialize(_with_seed(_with_rules(named, rules), blocked_terms))
     edges = links.withColumn("weight", F.lit(1.0)).unionByName(_kinship(hosts))
-    scores = propagate_trust(edges, hosts.where("seed IS NOT NULL").selectExpr("host", "seed = 'allow' AS trusted"), damping)
+    seeds = hosts.where("seed IS NOT NULL").selectExpr("host", "seed = 'allow' AS trusted")
+    scores = propagate_trust(edges, seeds, damping)
 
     standing = summarize_groups(parsed, "host", "page_id").join(hosts, "host").join(scores, "host", "left")
     judged = join_groups(parsed.drop("targets"), standing.fillna(0.0, ["trust", "distrust"]), "host", "page_id")
     rule = F.get(F.filter("rules", lambda rule: F.startswith("path", rule["path"])), 0)
     suspect = (F.col("distrust") >= max_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce(rule["verdict"], "seed", F.when(suspect, "block").otherwise("allow"))
-    return judged.select("page_id", "host", "path", rule["rule"].alias("rule"), verdict.alias("verdict"), "trust", "distrust")
+    return judged.select(
+        "page_id", "host", "path", rule["rule"].alias("rule"), verdict.alias("verdict"), "trust", "distrust"
+    )
 
 
 def propagate_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
