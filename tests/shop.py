@@ -196,7 +196,8 @@ class Shop:
             name = STORED_NAMES.get(table, table)
             columns = NORMALIZED_COLUMNS[name]
             rows = (row | {"channel_id": ids.get(row.get("channel"), row.get("channel"))} for row in rows)
-            write_rows(folder / f"{name}.csv", columns, ([_typed(row[n], kind) for n, kind in columns.items()] for row in rows))
+            values = ([_typed(row[column], kind) for column, kind in columns.items()] for row in rows)
+            write_rows(folder / f"{name}.csv", columns, values)
         return str(folder)
 
 

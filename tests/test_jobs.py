@@ -136,7 +136,7 @@ def test_sql_reads_extracts_star_and_quarantine_by_name(spark, refreshed, tmp_pa
 
 def test_adhoc_sql_can_select_every_column_of_every_table(spark, unruly):
     session = spark.newSession()
-    assert QUERIES["adhoc_warehouse_sql"](session, unruly, "SELECT count(customer_key) FROM fact_sales_order").first()[0]
+    assert QUERIES["adhoc_warehouse_sql"](session, unruly, "SELECT customer_key FROM fact_sales_order").take(1)
     declared = EXTRACT_COLUMNS | {table.name: table.columns for table in (*DIMENSIONS, *FACTS)}
     assert {name: dict(session.table(name).dtypes) for name in declared} == declared
     assert all(concurrently(session, lambda mart: session.table(mart.__name__).take(1), MARTS))

@@ -66,7 +66,9 @@ def test_a_lookup_splits_a_hot_key_even_between_steps_grouped_by_it(at_scale):
     assert "skew=true" in plan_of(result)
 
 
-@pytest.mark.parametrize(("fact", "hot_keys"), [(ORDERS, {"customer_id", "shipping_address_id"}), (SESSIONS, {"customer_id"})])
+@pytest.mark.parametrize(
+    ("fact", "hot_keys"), [(ORDERS, {"customer_id", "shipping_address_id"}), (SESSIONS, {"customer_id"})]
+)
 def test_a_fact_load_splits_its_hot_keys(at_scale, shop, root, fact, hot_keys):
     shop.web_sale()
     extracts = shop.extracts(at_scale)

@@ -62,7 +62,8 @@ def changed(shop: Shop) -> Shop:
     orders[4]["order_date"] = "2024-03-31 12:00:00"
     shop.again("payment", payments[5])
     payments[6]["order_id"] = 404
-    next(row for row in shop.tables["address"] if row["address_id"] == orders[7]["shipping_address_id"])["province_id"] = SOUTH
+    addresses = {row["address_id"]: row for row in shop.tables["address"]}
+    addresses[orders[7]["shipping_address_id"]]["province_id"] = SOUTH
     shop.tables["address"][0]["city"] = "New Port"
     shop.tables["customer_account"][0]["status"] = "I"
     shop.tables["product"][1]["name"] = "Big tent"
@@ -99,7 +100,8 @@ def scenario(spark, tmp_path_factory) -> Scenario:
         lambda: full_refresh(spark, earlier.write(folder / "earlier"), root),
         lambda: full_refresh(spark, later.write(folder / "later"), rebuilt, LONGER),
     )
-    feed, write, publish, read_for, seen = write_feed(folder, earlier, later), Warehouse.write, Warehouse.publish, {}, []
+    feed, write, publish = write_feed(folder, earlier, later), Warehouse.write, Warehouse.publish
+    read_for, seen = {}, []
 
     def recording(warehouse, table, rows):
         read_for[table] = rows.inputFiles()
@@ -158,7 +160,7 @@ def test_a_quiet_month_is_neither_rewritten_nor_aggregated(scenario):
     before, after = scenario.update.before, scenario.update.star.warehouse
     for name in (f"{layer}/{fact.name}" for layer in ("star", "export") for fact in model.FACTS):
         assert after.folders(name)[QUIET_MONTH] == before.folders(name)[QUIET_MONTH]
-    read = [file for name, files in scenario.read_for.items() if name.startswith(("summary/", "mart/")) for file in files]
+    read = [file for name, own in scenario.read_for.items() if name.startswith(("summary/", "mart/")) for file in own]
     assert any("part=2024-02" in file for file in read) and not any(f"part={QUIET_MONTH}" in file for file in read)
 
 
@@ -180,7 +182,7 @@ def test_lines_follow_their_orders(scenario):
 
 def test_readers_see_the_old_warehouse_until_the_one_release(scenario):
     before = scenario.update.before
-    assert {name: scenario.stopped.folders(name) for name in scenario.stopped} == {name: before.folders(name) for name in before}
+    assert list(map(scenario.stopped.folders, scenario.stopped)) == list(map(before.folders, before))
 
 
 def test_the_same_delivery_again_changes_nothing(spark, scenario):

@@ -81,7 +81,10 @@ def test_revenue_shares_and_ranks(star):
 
 
 def test_a_peak_is_held_against_the_months_that_have_data(star):
-    expected = [("revenue", "2024-01", 2042.0, 1142.5, 2042 / 1142.5), ("active_users", "2024-01", 32.0, 16.5, 32 / 16.5)]
+    expected = [
+        ("revenue", "2024-01", 2042.0, 1142.5, 2042 / 1142.5),
+        ("active_users", "2024-01", 32.0, 16.5, 32 / 16.5),
+    ]
     assert_same_rows(revenue.peak_months(star), expected)
 
 

@@ -31,7 +31,8 @@ def extend_dimension(dimension: Dimension, extracts: Extracts, warehouse: Wareho
     """Store or merge one dimension, publish it and return it. New members carry ``load_number``."""
     name = f"star/{dimension.name}"
     if name not in warehouse:
-        first = warehouse.write(name, build_dimension(dimension, extracts).withColumn("load_number", F.lit(load_number)))
+        members = build_dimension(dimension, extracts).withColumn("load_number", F.lit(load_number))
+        first = warehouse.write(name, members)
         enforce([violations(dimension, first)])
         warehouse.publish()
     elif merge_dimension(dimension, extracts, warehouse, load_number=load_number):

@@ -11,7 +11,7 @@ from tillhouse.functions.dates import key_month
 from tillhouse.operators.constraints import enforce
 from tillhouse.operators.differences import table_diff
 from tillhouse.operators.lookups import lookup
-from tillhouse.session import materialize, materialize_and_measure, side_by_side
+from tillhouse.session import concurrently, materialize, materialize_and_measure
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.load import fact_violations, judged_rows
 from tillhouse.star.model import ORDER_STATUS, ORDERS, Fact
@@ -40,7 +40,7 @@ def merge_fact(fact: Fact, extracts: Extracts, star: StoredStar) -> Merge:
     narrowed = star.of_orders(extracts[fact.source].select("order_id")) if fact.belongs_to_order else star
     # Stored, the rows have a known size. While they are few, Spark broadcasts their ids and shuffles no other row.
     judged = materialize(judged_rows(fact, extracts, narrowed))
-    merge, _ = side_by_side(star.spark, lambda: _merge_loaded(fact, judged, star), lambda: _merge_rejected(fact, judged, star))
+    merge, _ = concurrently(star.spark, lambda step: step(fact, judged, star), [_merge_loaded, _merge_rejected])
     return merge
 
 
@@ -96,5 +96,6 @@ def merged_rows(merge: Merge, star: StoredStar) -> DataFrame:
 def merge_report(merge: Merge, star: StoredStar) -> DataFrame:
     """:func:`merged_rows` for orders, with their statuses by name."""
     statuses = star.dimension(ORDER_STATUS).selectExpr("status_key", "status AS previous_status")
-    described = lookup(star.describe(merged_rows(merge, star), "status"), statuses, {"previous_status_key": "status_key"})
+    orders = star.describe(merged_rows(merge, star), "status")
+    described = lookup(orders, statuses, {"previous_status_key": "status_key"})
     return described.select("order_id", "date_key", "status", "is_sale", "total_amount", "previous_status", "change")

@@ -31,7 +31,7 @@ def update_marts(subject: Subject, star: StoredStar, months: Sequence[str]) -> N
     The cube's totals over all months follow from the stored summary, so no other month of the fact is read.
     """
     warehouse, name = star.warehouse, subject.summary_table
-    marts = [mart for mart in (subject.cube, *subject.monthly) if has_mart(warehouse, mart)]
+    marts = [mart for mart in subject.marts if has_mart(warehouse, mart)]
     if not marts:
         return
     if name in warehouse:
@@ -56,7 +56,8 @@ def update_marts(subject: Subject, star: StoredStar, months: Sequence[str]) -> N
 
 def _require_summed_up(subject: Subject, star: StoredStar) -> None:
     summed, counted = CONTROLS[subject]
-    sides = star.summary(subject.summary).selectExpr(f"{summed} AS gap").union(star.fact(subject.fact).selectExpr(f"-{counted}"))
+    in_summary = star.summary(subject.summary).selectExpr(f"{summed} AS gap")
+    sides = in_summary.union(star.fact(subject.fact).selectExpr(f"-{counted}"))
     if gap := sides.agg(F.sum("gap")).first()[0]:
         raise ReconciliationError(f"The marts' {summed} differs from {subject.fact.name} by {gap}")
 

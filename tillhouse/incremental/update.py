@@ -97,7 +97,8 @@ def apply_delivery(
         )
 
     concurrently(spark, merge, [fact for fact in star.facts if not fact.belongs_to_order])
-    filters = [mart for mart, source in FILTER_DIMENSIONS.items() if run.members.get(source) and has_mart(warehouse, mart)]
+    offered = [mart for mart in FILTER_DIMENSIONS if has_mart(warehouse, mart)]
+    filters = [mart for mart in offered if run.members.get(FILTER_DIMENSIONS[mart])]
     side_by_side(
         spark,
         partial(store_marts, star, warehouse, filters, export=True),
@@ -170,7 +171,8 @@ class _Run:
         rows = source = self.current[fact.source]
         for column in source.columns:
             if values := [cause for cause in causes if cause.columns == [column]]:
-                rows = lookup(rows, materialize(union_all(values).distinct()), column, found=f"_by_{column}", spread_nulls_by=fact.key)
+                wanted = materialize(union_all(values).distinct())
+                rows = lookup(rows, wanted, column, found=f"_by_{column}", spread_nulls_by=fact.key)
         return rows.where(" OR ".join(rows.columns[len(source.columns) :])).select(*source.columns)
 
     def update_marts(self, subject: Subject, merge: Merge) -> None:

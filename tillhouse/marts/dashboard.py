@@ -67,8 +67,11 @@ class Dashboard:
     def channel_pivot(self) -> DataFrame:
         """Revenue per month and province choice, with a column per channel."""
         months = self._sales().where(F.col("month") != self.total)
-        revenues = {f"{name.lower()}_revenue": F.when(F.col("channel") == name, F.col("revenue")) for name in self.channels}
-        return months.groupBy("month", "province").agg(*(or_zero(F.max(own)).alias(name) for name, own in revenues.items()))
+        revenues = (
+            or_zero(F.max(F.when(F.col("channel") == name, F.col("revenue")))).alias(f"{name.lower()}_revenue")
+            for name in self.channels
+        )
+        return months.groupBy("month", "province").agg(*revenues)
 
     def breakdowns(self) -> DataFrame:
         """Revenue by channel and by province, and users by source. Each split ignores its own filter."""

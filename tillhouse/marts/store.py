@@ -31,6 +31,10 @@ class Subject:
     cube: Mart
     monthly: tuple[Mart, ...]
 
+    @property
+    def marts(self) -> tuple[Mart, ...]:
+        return self.cube, *self.monthly
+
     @property
     def summary_table(self) -> str:
         return f"summary/{self.summary.__name__}"
@@ -69,7 +73,7 @@ FILTER_DIMENSIONS = {
     filters.filter_provinces: model.PROVINCE,
 }
 FILTER_MARTS = tuple(FILTER_DIMENSIONS)
-MARTS: tuple[Mart, ...] = (*(mart for subject in SUBJECTS for mart in (subject.cube, *subject.monthly)), *FILTER_MARTS)
+MARTS: tuple[Mart, ...] = (*(mart for subject in SUBJECTS for mart in subject.marts), *FILTER_MARTS)
 
 # An export ascends by those of these columns that it has.
 EXPORT_ORDER = "date period month month_rank channel province source rank province_code product category".split()
@@ -92,7 +96,7 @@ def store_subjects(star: StoredStar, subjects: Iterable[Subject], *, export: boo
 
     def store(subject: Subject) -> None:
         summary = star.warehouse.write(subject.summary_table, subject.summary(star))
-        store_marts(star.using({subject.summary: summary}), star.warehouse, (subject.cube, *subject.monthly), export=export)
+        store_marts(star.using({subject.summary: summary}), star.warehouse, subject.marts, export=export)
 
     concurrently(star.spark, store, subjects)
 

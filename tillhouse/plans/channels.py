@@ -25,7 +25,9 @@ def channel_audit(star: StoredStar) -> DataFrame:
     channels has one row. The warehouse must have kept its extracts.
     """
     warehouse, total = star.warehouse, star.settings.total_label
-    channels = star.dimension(CHANNEL).selectExpr("channel_id", "channel_key", "code AS channel_code", "name AS channel_name")
+    channels = star.dimension(CHANNEL).selectExpr(
+        "channel_id", "channel_key", "code AS channel_code", "name AS channel_name"
+    )
 
     def audit(table: str) -> DataFrame:
         rows, count = warehouse.read(f"{LAYER}/{table}"), F.count("*").alias("row_count")
@@ -38,7 +40,8 @@ def channel_audit(star: StoredStar) -> DataFrame:
         cells = read_mart(warehouse, cube)
         for name in {"month", "province"} & set(cells.columns):
             cells = cells.where(F.col(name) == total)
-        valued = counted.join(cells.selectExpr("channel AS channel_name", f"{measure} AS mart_value"), "channel_name", "left")
+        values = cells.selectExpr("channel AS channel_name", f"{measure} AS mart_value")
+        valued = counted.join(values, "channel_name", "left")
         loaded = valued.join(star.fact(fact).groupBy("channel_key").count(), "channel_key", "left")
         return loaded.withColumn("loaded_rows", or_zero("count"))
 

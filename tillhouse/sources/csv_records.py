@@ -41,7 +41,10 @@ def split_records(spark: SparkSession, table: str, path: str, header: str) -> Da
         F.expr("min_by(like_header, place) AS starts_with_header"),
         F.bool_or(_is_misquoted(F.lit(0))).alias("misquoted"),
     )
-    findings = F.expr("struct(any(block = 0 AND NOT starts_with_header), any(odd > 0 OR misquoted OR headers > int(block = 0)))")
+    findings = F.struct(
+        F.expr("any(block = 0 AND NOT starts_with_header)"),
+        F.expr("any(odd > 0 OR misquoted OR headers > int(block = 0))"),
+    )
     blocks, (other_header, irregular) = materialize_and_measure(counts, findings)
     if other_header:
         raise ExtractError(f"{table}: {OTHER_HEADER}")
@@ -62,7 +65,8 @@ def _assembled(table: str, lines: DataFrame, blocks: DataFrame) -> DataFrame:
     faulty = f"any(misquoted) OR sum(odd) != 2 OR sum(octet_length(record) + 1) > {MAX_RECORD_BYTES}"
     if not records.agg(F.expr(faulty).alias("faulty")).where("faulty").isEmpty():
         raise ExtractError(f"{table}: {STRAY_QUOTE}")
-    joined = records.agg(F.expr(r"array_join(array_sort(collect_list(struct(block, number, record))).record, '\n') AS record"))
+    pieces = F.expr("array_sort(collect_list(struct(block, number, record))).record")
+    joined = records.agg(F.array_join(pieces, "\n").alias("record"))
     return body.where(~is_piece).select("record").union(joined.select("record"))
 
 

@@ -80,7 +80,8 @@ class Extracts:
         """
         rows = self[table]
         column = by or rows.columns[0]
-        return self.replacing({table: rows.join(ids.toDF(column).distinct(), column, "left_semi").select(*rows.columns)})
+        among = rows.join(ids.toDF(column).distinct(), column, "left_semi")
+        return self.replacing({table: among.select(*rows.columns)})
 
 
 def without_copies(rows: DataFrame, code_lists: Mapping[str, Collection[str]] | None = None) -> DataFrame:

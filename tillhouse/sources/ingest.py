@@ -43,7 +43,9 @@ def store_extracts(extracts: Extracts, warehouse: Warehouse) -> dict[str, DataFr
 def stored_extracts(warehouse: Warehouse) -> Extracts:
     """The source layer, under the warehouse's settings."""
     normalized = f"{LAYER}/{CHANNEL_TABLE}" in warehouse
-    return Extracts(warehouse.spark, lambda name: warehouse.read(f"{LAYER}/{name}"), warehouse.settings, normalized=normalized)
+    return Extracts(
+        warehouse.spark, lambda name: warehouse.read(f"{LAYER}/{name}"), warehouse.settings, normalized=normalized
+    )
 
 
 def warehouse_extracts(warehouse: Warehouse) -> Extracts:

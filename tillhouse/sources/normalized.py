@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import lookup
 from tillhouse.settings import Settings
-from tillhouse.sources.schemas import CHANNEL_COLUMNS, CHANNEL_TABLE, EXTRACT_COLUMNS, ID, TEXT
+from tillhouse.sources.schemas import CHANNEL_COLUMNS, CHANNEL_TABLE, EXTRACT_COLUMNS, ID
 
 STORED_NAMES = {"customer_account": "customer"}
 # The absent columns with what stands in for them. Tariffs come from the settings instead.
@@ -43,7 +43,7 @@ def denormalize(read: Callable[[str], DataFrame], table: str, settings: Settings
     declared = EXTRACT_COLUMNS[table]
     if "channel" in declared:
         channels = read(CHANNEL_TABLE).distinct().toDF("channel_id", "channel", "channel_name")
-        coded = lookup(rows, channels, "channel_id").withColumn("channel", F.nvl("channel", F.col("channel_id").cast(TEXT)))
+        coded = lookup(rows, channels, "channel_id").withColumn("channel", F.expr("nvl(channel, string(channel_id))"))
         return coded.select(*declared, "channel_id", "channel_name")
     stand_ins = {name: F.lit(value) for name, value in ABSENT.get(table, {}).items()}
     if table == "province":

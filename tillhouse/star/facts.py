@@ -82,7 +82,8 @@ def _channel_columns(extracts: Extracts) -> dict[str, Column]:
     """A row's ``channel_id`` and ``channel_code``, and as ``channel`` the name that reports show."""
     if extracts.normalized:
         return {"channel_code": F.col("channel"), "channel": F.col("channel_name")}
-    return {"channel_code": F.col("channel"), "channel_id": F.array_position(F.lit(list(codes.CHANNELS)), F.col("channel"))}
+    code = F.col("channel")
+    return {"channel_code": code, "channel_id": F.array_position(F.lit(list(codes.CHANNELS)), code)}
 
 
 def _has_order() -> Check:

@@ -89,9 +89,11 @@ class _Load:
 
     def _write_fact(self, fact: Fact) -> None:
         """Write a fact and its quarantine as parts of one job, so that the joins behind them run once."""
-        warehouse, source, stored = self.star.warehouse, self.extracts.layout[fact.source], fact.keyed_to(self.dimensions)
+        warehouse, stored = self.star.warehouse, fact.keyed_to(self.dimensions)
+        source = self.extracts.layout[fact.source]
         rows = judged_rows(fact, self.extracts, self.star, stored)
-        part = F.when(F.col("reason").isNotNull(), REJECTED).otherwise(key_month("date_key") if self.by_month else WHOLE)
+        loaded_part = key_month("date_key") if self.by_month else WHOLE
+        part = F.when(F.col("reason").isNotNull(), REJECTED).otherwise(loaded_part)
         parts = warehouse.write_parts(f"star/{fact.name}", rows, part, gather=self.by_month)
 
         rejected = {REJECTED: parts.pop(REJECTED)} if REJECTED in parts else {}

@@ -113,5 +113,6 @@ def reconcile_source_to_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_integrity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many loaded orders don't add up, and how many fact rows point at an unknown member."""
-    facts, dimensions = (model.ITEMS, model.SESSIONS, model.ANSWERS), (*SCREENING_DIMENSIONS, model.CUSTOMER, model.STORE)
+    facts = model.ITEMS, model.SESSIONS, model.ANSWERS
+    dimensions = *SCREENING_DIMENSIONS, model.CUSTOMER, model.STORE
     return reconcile.integrity_counts(scratch_star(spark, folder, facts, dimensions))

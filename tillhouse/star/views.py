@@ -192,7 +192,8 @@ class StoredStar(Star):
 
     def in_months(self, months: Collection[str]) -> StoredStar:
         """This star with only these months of its facts and summaries. The files of other months aren't opened."""
-        star = self.using({summary: rows.where(F.col("month").isin(*months)) for summary, rows in self._summaries.items()})
+        wanted = F.col("month").isin(*months)
+        star = self.using({summary: rows.where(wanted) for summary, rows in self._summaries.items()})
         star._months = months
         return star
 
