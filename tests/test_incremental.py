@@ -22,6 +22,10 @@ from tillhouse.star.views import open_star
 FACT = f"star/{ORDERS.name}"
 
 
+def stop(*arguments, **notes):
+    raise InterruptedError
+
+
 def load_orders(spark, shop, warehouse, **layout):
     star = load_star(shop.extracts(spark), warehouse, [ORDERS], set(ORDERS.parents.values()), **layout)
     warehouse.publish()
@@ -48,9 +52,6 @@ def test_a_merge_rewrites_only_its_months_and_survives_a_stop(spark, shop, wareh
     refunded.order["status"], moved.order["order_date"] = "REFUNDED", "2024-05-06 12:00:00"
     added, delivery = shop.store_sale("2024-05-07 12:00:00"), shop.extracts(spark)
 
-    def stop(*arguments, **notes):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "publish", stop)
         merge_orders(delivery, open_star(spark, root))
@@ -97,14 +98,20 @@ def test_a_mart_refresh_lists_its_changes_and_leaves_other_months_alone(spark, s
     assert refresh_sales_daily(shop.star(spark), published).isEmpty()
 
 
-def test_an_update_brings_new_days_customers_and_methods(spark, shop, warehouse, root, tmp_path):
+def test_an_update_brings_new_days_customers_and_methods(spark, shop, warehouse, root, tmp_path, monkeypatch):
     shop.store_sale()
     store_marts(load_orders(spark, shop, warehouse), warehouse, [sales_daily])
     warehouse.publish(extracts=shop.write(tmp_path / "extracts"))
     news, longer = Shop.opened(), Settings(last_day=date(2025, 10, 31))
     news.web_sale("2025-10-06 12:00:00", order_id=2, customer_id=news.customer(customer_id=0)).payment["payment_id"] = 2
 
-    apply_delivery(spark, root, {table: news.extracts(spark)[table] for table in EXTRACT_COLUMNS}, longer)
+    delivery = {table: news.extracts(spark)[table] for table in EXTRACT_COLUMNS}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("tillhouse.incremental.update.update_marts", stop)
+        apply_delivery(spark, root, delivery, longer)
+    assert open_star(spark, root).orders().count() == 1
+
+    apply_delivery(spark, root, delivery, longer)
     star = open_star(spark, root)
     assert star.settings == longer
     assert keyed(star.orders(), "order_id", "customer_key payment_method_key") == {1: (1, 1), 2: (2, 2)}
