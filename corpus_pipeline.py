@@ -6,6 +6,8 @@ written as Parquet and read again, so a lost executor never sends the work back
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.mixing import Mixture, mix_documents
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic, train_toxicity_model
-from tillhouse.session import materialize
+from tillhouse.session import materialize, session_builder
 
 # Repeating a document would bring duplicates back, so the weights are met by leaving documents out.
 MIXTURE = Mixture(recipe.DOMAIN_WEIGHTS, token_share=0.65, max_rate=1.0)
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the pieces of the training sequences")
+    options = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), options.corpus).write.parquet(options.out)
