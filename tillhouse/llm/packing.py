@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.texts import blocks, text_or_empty
+from tillhouse.llm.texts import blocks, limit_batches, text_or_empty
 from tillhouse.llm.tokens import text_encoder
 
 ID_BYTES = 4
@@ -71,6 +71,7 @@ def pack_documents(
         while some := list(islice(rows, PIECES_AT_ONCE)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
+    limit_batches(documents.sparkSession)
     # In a fixed order, a task that is run again packs the same sequences.
     ordered = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     packed = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
@@ -93,6 +94,7 @@ def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, end_id: int)
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
             length = len(ids) + 1
             yield Piece(doc_id, 0, length, ids.values.to_numpy().astype("<u4", copy=False).tobytes() + end, length)
+        pa.default_memory_pool().release_unused()
 
 
 def _cut(document: Piece, capacity: int, least_fill: float) -> Iterator[Piece]:

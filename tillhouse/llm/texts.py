@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 22
+BATCH_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+BLOCK_BYTES = 3 << 19
 BLOCK_ROWS = 1 << 14
 MEMO_BYTES = 1 << 25
 
@@ -23,11 +24,23 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result: str
     """A column of the SQL type ``result``, which ``compute`` derives from each of the texts' :func:`blocks`."""
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(block) for block in blocks(texts, rows=rows)])
+        results = pa.concat_arrays([compute(block) for block in blocks(texts, rows=rows)])
+        pa.default_memory_pool().release_unused()
+        return results
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(over_batch, result)(text.cast("string"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python ``BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default adds hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_OPTION, None) is None:
+        spark.conf.set(BATCH_OPTION, BATCH_BYTES)
+
+
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES, rows: int = BLOCK_ROWS) -> Iterator[pa.Array]:
     """Runs of at most ``rows`` whole texts and ``size`` bytes. A longer text comes alone, and null becomes empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
