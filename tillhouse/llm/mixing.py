@@ -98,27 +98,31 @@ def fit_rates(documents: DataFrame, classifier: DomainClassifier, mixture: Mixtu
     domains = F.lit(list(classifier.domains))
     likeliest = F.element_at(domains, F.expr("int(array_position(posterior, array_max(posterior)))"))
     posteriors = F.zip_with(domains, "posterior", lambda name, p: F.struct(name.alias("domain"), p.alias("posterior")))
-    rated = _rated(documents, classifier, mixture)
+    rows = materialize(_described(documents, classifier).drop("row"))
+    rated = _with_copies(rows, _descend(rows, classifier.domains, mixture), mixture.seed)
     return rated.select("doc_id", "tokens", likeliest.alias("domain"), posteriors.alias("posteriors"), "rate", "copies")
 
 
 def mix_documents(documents: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
-    """The mixed corpus: each row with all its columns, as many times as :func:`fit_rates` says."""
-    used = _rated(documents, classifier, mixture).where("copies > 0").select("key", "copies").distinct()
-    rows = documents.select(F.struct("*").alias("row"), _key()).join(used, "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The mixed corpus: each row with all its columns, as many times as :func:`fit_rates` says.
 
-
-def _key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key")
+    The texts are classified a second time, which costs less than shuffling them to their rates.
+    """
+    rows = _described(documents, classifier)
+    descent = _descend(materialize(rows.select("tokens", "posterior")), classifier.domains, mixture)
+    rated = _with_copies(rows, descent, mixture.seed)
+    return rated.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
-def _rated(documents: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
+def _described(documents: DataFrame, classifier: DomainClassifier) -> DataFrame:
     described = map_texts(F.col("text"), classifier.describe, "tokens long, posterior array<double>", FEATURE_ROWS)
-    keyed = documents.select(_key(), described.alias("described"))
-    rows = materialize(keyed.select("key", "key.doc_id", "described.*"))
-    rate = F.when(F.col("tokens") > 0, F.round(_descend(rows, classifier.domains, mixture).rate(), 6)).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(mixture.seed)), 11) / (1 << 53)
+    own = F.struct("*").alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("key")
+    return documents.select(*own, described.alias("described")).select("row", "doc_id", "key", "described.*")
+
+
+def _with_copies(rows: DataFrame, descent: _Descent, seed: int) -> DataFrame:
+    rate = F.when(F.col("tokens") > 0, F.round(descent.rate(), 6)).otherwise(0.0)
+    draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 11) / (1 << 53)
     return rows.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
