@@ -37,9 +37,15 @@ def find_exact_duplicates(documents: DataFrame, filter_words: int = FILTER_WORDS
 
 
 def drop_exact_duplicates(documents: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
-    """The documents that stay, with all their columns. A task shuffles at most one row of each group of copies."""
-    unique, suspects = _split(documents.select(F.struct("*").alias("row"), *_identity()), filter_words)
-    winners = suspects.groupBy("digest").agg(F.min_by("row", "precedence").alias("row"))
+    """The documents that stay, with all their columns. A task shuffles at most one row of each group of copies.
+
+    The second pass knows the suspects by a cheap hash of their raw text, so only they are digested again.
+    """
+    content, (digest, precedence) = F.xxhash64("text").alias("content"), _identity()
+    _, suspected = _split(materialize(documents.select(content, digest)), filter_words)
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", content)
+    unique, suspects = BloomFilter.of(suspected, F.col("content"), filter_words).split(rows, F.col("content"))
+    winners = suspects.groupBy(digest).agg(F.min_by("row", precedence).alias("row"))
     return unique.select("row").union(winners.select("row")).select("row.*")
 
 
