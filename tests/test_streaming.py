@@ -131,11 +131,12 @@ def test_one_late_payment_adds_one_row_and_rewrites_no_other(spark, shop, inbox,
     assert keyed(run_sql(spark, root, "SELECT * FROM stream_settlement"), "order_id", "outcome")[late.id] == "settled"
 
 
-def test_sessions_are_compacted_and_other_days_left_alone(spark, shop, inbox, arrive, root, monkeypatch):
+def test_sessions_and_visits_are_appended_and_compacted(spark, shop, inbox, arrive, root, monkeypatch):
     monkeypatch.setattr("tillhouse.sources.warehouse.COMPACT_AT", 2)
-    for day in (4, 5):
-        arrive("web_session", shop.add("web_session", started_at=f"2024-03-0{day}"))
-    users.follow_sessions(inbox, root).awaitTermination()
+    for day in (4, 5, 4):
+        arrive("web_session", shop.add("web_session", customer_id=1, started_at=f"2024-03-0{day}"))
+        users.follow_sessions(inbox, root).awaitTermination()
     warehouse = Warehouse(spark, root)
-    assert len(warehouse.folders(users.SESSIONS)) == 1 and warehouse.read(users.SESSIONS).count() == 2
-    assert len({folder.rpartition("/")[0] for folder in warehouse.folders(users.VISITS).values()}) == 2
+    assert keyed(users.current_users(warehouse), "date", "active_users sessions")[MONDAY] == (1, 2)
+    for table in (users.SESSIONS, users.VISITS):
+        assert [warehouse.read(table, [part]).count() for part in warehouse.folders(table)] == [2, 1]

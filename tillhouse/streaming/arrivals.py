@@ -60,7 +60,7 @@ def id_block(name: str, packed_bits: int = 0) -> Column:
     return F.pmod(F.shiftright(name, BLOCK_BITS - packed_bits), F.lit(MAX_PARTS)).cast("string")
 
 
-def parts_of(rows: DataFrame, part: Column) -> list[str]:
+def parts_of(rows: DataFrame, part: Column) -> list:
     """The few labels that ``part`` gives to ``rows``."""
     return [label for (label,) in rows.select(part).distinct().collect()]
 
@@ -75,8 +75,8 @@ def fold(
     parts: Sequence[str] = (),
     *,
     derive: Callable[[DataFrame], DataFrame] = lambda folded: folded,
-) -> DataFrame:
-    """Aggregate ``rows`` together with a stored table's own, ``derive`` further columns and return what was written.
+) -> None:
+    """Aggregate ``rows`` together with a stored table's own, ``derive`` further columns and store the result.
 
     With ``part``, only the ``parts`` that the rows fall into are read and rewritten. A small table needs none.
     """
@@ -85,9 +85,9 @@ def fold(
         rows = warehouse.read(name, labels).select(*rows.columns).unionByName(rows)
     folded = derive(rows.groupBy(*keys).agg(*aggregates))
     if part is None:
-        return warehouse.write(name, folded)
-    warehouse.replace_parts(name, folded, part, parts)
-    return warehouse.read(name, parts)
+        warehouse.write(name, folded)
+    else:
+        warehouse.replace_parts(name, folded, part, parts)
 
 
 class Ledger:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of, in_period
 from tillhouse.functions.measures import sums
-from tillhouse.marts.users import SESSION_COUNTS
+from tillhouse.marts.users import SESSION_COUNTS, merged_visits
 from tillhouse.operators.counting import id_bit, id_word
 from tillhouse.session import side_by_side
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
@@ -24,7 +24,7 @@ VISITS = f"state/{JOB}_visits"
 
 
 def follow_sessions(inbox: Inbox, root: str, settings: Settings = DEFAULT_SETTINGS) -> StreamingQuery:
-    """Store each new session, or quarantine it if it started outside the period, and recount the days it touches."""
+    """Store each new session, or quarantine it if it started outside the period, and add it to its day."""
 
     def apply(batch: DataFrame, warehouse: Warehouse) -> None:
         ledger = Ledger(warehouse, JOB, "web_session", batch)
@@ -52,20 +52,26 @@ def _store(warehouse: Warehouse, sessions: DataFrame, settings: Settings) -> Dat
 
 
 def _count(warehouse: Warehouse, sessions: DataFrame) -> None:
-    """Each day keeps its customers as a packed set, so one seen in several batches counts once."""
-    visits = sessions.select(
-        day_of("started_at").alias("date"),
-        id_word("customer_id").alias("word"),
-        id_bit("customer_id").alias("bits"),
-        F.lit(1).alias("sessions"),
-        F.col("customer_id").isNull().cast("int").alias("anonymous_sessions"),
+    """Each day keeps its customers as a packed set. A batch reads its own days' sets and appends who is new to them."""
+    visits = _merged(
+        sessions.select(
+            day_of("started_at").alias("date"),
+            id_word("customer_id").alias("word"),
+            id_bit("customer_id").alias("bits"),
+            F.lit(1).alias("sessions"),
+            F.col("customer_id").isNull().cast("int").alias("anonymous_sessions"),
+        )
     )
-    day = F.col("date").cast("string")
-    dates = parts_of(visits, day)
-    merged = [F.bit_or("bits").alias("bits"), *sums(*SESSION_COUNTS)]
-    touched = fold(warehouse, VISITS, visits, ["date", "word"], merged, day, dates)
-    users = F.expr("sum(anonymous_sessions + nvl(bit_count(bits), 0)) AS active_users")
-    days = touched.groupBy("date").agg(users, *sums(*SESSION_COUNTS))
-    if RESULT in warehouse:
-        days = days.unionByName(warehouse.read(RESULT).where(~day.isin(dates)))
-    warehouse.write(RESULT, days)
+    if VISITS in warehouse:
+        same_days = warehouse.read(VISITS).where(F.col("date").isin(parts_of(sessions, day_of("started_at"))))
+        seen = _merged(same_days).selectExpr("date", "word", "bits AS seen")
+        visits = visits.join(seen, ["date", "word"], "left").withColumn("bits", F.expr("bits & ~nvl(seen, 0)"))
+    # Sorted by date, the files' statistics let later batches skip all other days.
+    added = warehouse.append(VISITS, visits.drop("seen").sortWithinPartitions("date"))
+    warehouse.compact(VISITS, lambda rows: _merged(rows).orderBy("date", "word"))
+    days = added.selectExpr("date", "anonymous_sessions + nvl(bit_count(bits), 0) AS active_users", *SESSION_COUNTS)
+    fold(warehouse, RESULT, days, ["date"], sums("active_users", *SESSION_COUNTS))
+
+
+def _merged(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("date", "word").agg(*merged_visits())
