@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.texts import WordMemo, blocks, regroup
+from tillhouse.llm.texts import WordMemo, regroup
 
 ID_LISTS = pa.large_list(pa.uint32())
 # Latin-1 letters stay letters under any normalisation, so punctuation after them always starts a new token.
 PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
+LOWER_CASE = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 PROBE = " It's  THE end,\tof Ärger!? Straße.\n\n3.14 é, (naïve)... x;y 語 'll\r\n"
-JOINED_BYTES = 1 << 11
 
 
 def text_encoder(definition: str) -> Callable[[pa.Array], pa.LargeListArray]:
@@ -30,11 +30,11 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.LargeListArray]:
     tokenizer.no_truncation()
 
     def whole(texts: pa.Array) -> pa.LargeListArray:
-        return _encode_each(tokenizer, texts.to_pylist())
+        return pa.array([_encode(tokenizer, text) for text in texts.to_pylist()], ID_LISTS)
 
-    if not (getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.get_added_tokens_decoder()):
+    if not (getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.pre_tokenizer):
         return whole
-    by_word = partial(_encode_by_word, WordMemo(partial(_encode_words, tokenizer)))
+    by_word = partial(_encode_by_word, WordMemo(_word_encoder(tokenizer)))
     probe = pa.array([PROBE], pa.large_string())
     return by_word if by_word(probe).to_pylist() == whole(probe).to_pylist() else whole
 
@@ -49,23 +49,18 @@ def _encode_by_word(memo: WordMemo, texts: pa.Array) -> pa.LargeListArray:
     return regroup(words.take(encoded.indices), split.offsets.to_numpy())
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    """Encode many words per call, with a special token between them to cut the ids at."""
-    divider, token = min(tokenizer.get_added_tokens_decoder().items())
-    parts = [pa.array([], ID_LISTS)]
-    for block in blocks(words, JOINED_BYTES):
-        ids = _encode(tokenizer, "".join(f"{word} {token.content}" for word in block.to_pylist()))
-        ends = np.flatnonzero(ids == divider)
-        if len(ends) == len(block):
-            parts.append(pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != divider]))
-        else:
-            parts.append(_encode_each(tokenizer, block.to_pylist()))
-    return pa.concat_arrays(parts)
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.LargeListArray]:
+    """Plain lower-case words need no normalising or splitting, so they go straight to the model in its own spelling."""
+    merge = tokenizer.model.tokenize
+    spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in LOWER_CASE}
 
+    def ids(word: str) -> list[int]:
+        if word.strip(LOWER_CASE):
+            return _encode(tokenizer, word)
+        return [token.id for token in merge(word.translate(spelling))]
 
-def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.LargeListArray:
-    return pa.array([_encode(tokenizer, text) for text in texts], ID_LISTS)
+    return lambda words: pa.array([ids(word) for word in words.to_pylist()], ID_LISTS)
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
