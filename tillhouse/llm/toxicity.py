@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.sentences import Sentences
 from tillhouse.llm.string_kernel import SubsequenceKernel
 from tillhouse.llm.texts import WordMemo, blocks, map_texts, regroup
-from tillhouse.llm.training import collect_features, fit_softmax, fit_svm, labelled_sample, sigmoid
+from tillhouse.llm.training import collect_features, fit_softmax, labelled_sample, sigmoid, solve_svm
 from tillhouse.session import materialize
 
 KERNEL_BLOCK_BYTES = 1 << 13
@@ -115,7 +115,7 @@ def train_toxicity_model(
         disguised = sentences.withColumn("text", map_texts(F.col("text"), _disguise, "string"))
         toxic, values = collect_features(sentences.union(disguised), unfitted.features)
         examples.append((values @ projection, toxic))
-        weights = projection @ fit_svm(*map(np.concatenate, zip(*examples)), SVM_COST, SVM_BIAS)[0]
+        weights = projection @ solve_svm(*map(np.concatenate, zip(*examples)), SVM_COST, SVM_BIAS)
         # Platt scaling turns margins into log-odds.
         margins = np.c_[values @ weights + SVM_BIAS, np.ones(len(values))]
         slope, shift = fit_softmax(margins, toxic.astype(int), cost=1.0) @ [-1.0, 1.0]

@@ -72,21 +72,42 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_svm(
-    features: np.ndarray, positive: np.ndarray, cost: float, bias: float | None = None
-) -> tuple[np.ndarray, float]:
-    """The weights of a linear support vector machine with the squared hinge loss, and its bias unless that is given."""
-    sides, learns_bias, offset = np.where(positive, 1.0, -1.0), bias is None, bias or 0.0
+def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+    """The weights and bias of a linear support vector machine with the squared hinge loss."""
+    sides = np.where(positive, 1.0, -1.0)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[:-1]
-        slack = np.maximum(0, 1 - sides * (features @ weights.astype(np.float32) + point[-1] + offset))
+        weights, bias = point[:-1], point[-1]
+        slack = np.maximum(0, 1 - sides * (features @ weights.astype(np.float32) + bias))
         pull = (-2 * cost * sides * slack).astype(np.float32)
-        gradient = np.append(weights + pull @ features, learns_bias * pull.sum())
-        return weights @ weights / 2 + cost * slack @ slack, gradient
+        return weights @ weights / 2 + cost * slack @ slack, np.append(weights + pull @ features, pull.sum())
 
     best = _minimize(objective, features.shape[1] + 1)
-    return best[:-1].astype(np.float32), float(best[-1] + offset)
+    return best[:-1].astype(np.float32), float(best[-1])
+
+
+def solve_svm(features: np.ndarray, positive: np.ndarray, cost: float, bias: float, steps: int = 50) -> np.ndarray:
+    """The exact weights of such a machine with a given bias and few features, by Newton's method (Chapelle, 2007)."""
+    sides, weights = np.where(positive, 1.0, -1.0), np.zeros(features.shape[1])
+
+    def slack(point: np.ndarray) -> np.ndarray:
+        return np.maximum(0, 1 - sides * (np.einsum("ij,j->i", features, point) + bias))
+
+    def loss(point: np.ndarray) -> float:
+        return point @ point / 2 + cost * np.square(slack(point)).sum()
+
+    for _ in range(steps):
+        support, curvature, pull = slack(weights) > 0, np.eye(len(weights)) / (2 * cost), 0
+        for rows in np.array_split(np.flatnonzero(support), 1 + len(features) // 4096):
+            vectors = features[rows].astype(np.float64)
+            curvature, pull = curvature + vectors.T @ vectors, pull + (sides[rows] - bias) @ vectors
+        goal, current = np.linalg.solve(curvature, pull), loss(weights)
+        if np.array_equal(slack(goal) > 0, support):
+            return goal
+        while loss(goal) > current and not np.allclose(goal, weights):
+            goal = (weights + goal) / 2
+        weights = goal
+    return weights
 
 
 def fit_softmax(features: np.ndarray, classes: np.ndarray, cost: float) -> np.ndarray:
