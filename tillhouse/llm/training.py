@@ -23,19 +23,22 @@ FEATURE_ROWS = 512
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The distinct ``label`` and ``text`` of at most ``limit`` ids, as evenly over the labels as their sizes allow.
+    """At most ``limit`` distinct rows of ``label`` and ``text``, as evenly over the labels as their sizes allow.
 
-    ``labels`` has ``doc_id`` and ``label``; rows with a null or an unknown id are ignored. Ids are drawn by their
-    hash before any text is read, so the sample is repeatable and only its own texts are shuffled.
+    ``labels`` has ``doc_id`` and ``label``. Nulls, unknown ids and ids whose labels disagree are ignored, and an id
+    gives one text however many rows bear it. Ids are drawn by their hash before any text is read, so the sample is
+    repeatable and only its own texts are shuffled.
     """
-    given = labels.select("doc_id", "label").dropna()
-    known = materialize(given.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    extremes = F.min("label").alias("label"), F.max("label").alias("highest")
+    given = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(*extremes).where("label = highest")
+    known = materialize(given.drop("highest").join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
     sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(limit)
     turn = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / (1 << 53) * F.col("count")).alias("turn")
     drawn = known.join(F.broadcast(sizes), "label").select(turn, "doc_id", "label")
     chosen = drawn.where(F.col("turn") < 2 * limit).orderBy(*drawn.columns).limit(limit)
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return materialize(texts.select("label", "text").distinct())
+    one_each = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return materialize(one_each.select("label", "text").distinct())
 
 
 def collect_features(sample: DataFrame, featurize: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
