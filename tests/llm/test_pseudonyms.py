@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
 import pytest
@@ -80,6 +80,33 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len({datetime.strptime(pseudonyms[value], form) for value, form in notations.items()}) == 1
 
 
+def test_a_day_has_one_pseudonym_in_every_notation(spark):
+    def notations(day: date) -> list[str]:
+        return [
+            *(f"{day:{form}}" for form in ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d-%b-%Y")),
+            *(f"{day:{form}}" for form in ("%d/%m/%Y", "%m-%d-%Y") if day.day > 12),
+            f"{day:%B} {day.day}, {day.year}",
+            f"{day.day} {day:%B %Y}",
+            f"{day.month}/{day.day}/{day.year}",
+        ]
+
+    days = [date(1984, 1, 1) + timedelta(number) for number in range(366)]
+    documents = table(spark, enumerate(" or ".join(notations(day)) for day in days)).select("doc_id", "text")
+    hidden = pseudonymize(documents, KEY)
+    for row in hidden.collect():
+        new = date.fromisoformat(row.text[:10])
+        assert new != days[row.doc_id]
+        assert [row.text[start : start + length] for _, start, length in row.pii_spans] == notations(new)
+    assert_same_rows(reveal(hidden, KEY).drop("pii_spans"), documents)
+
+
+def test_an_account_number_ends_before_the_next_word(spark):
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    documents = table(spark, enumerate(f"IBAN {account} BIC TEST" for account in accounts))
+    expected = ((number, [("iban", 5, len(account))]) for number, account in enumerate(accounts))
+    assert_same_rows(pseudonymize(documents, KEY).select("doc_id", "pii_spans"), expected)
+
+
 def test_invalid_values_and_odd_rows_are_left_alone(spark):
     rows = [*odd_rows(), (1, LOOK_ALIKES), (2, "7" * 100_000), (3, "a." * 20_000 + "@")]
     documents = table(spark, rows)

@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-A value is replaced only if it is valid for its kind, and by another valid value of the same length and layout. The
-same key gives it the same pseudonym in every document and however it is punctuated, without any lookup table.
+A value is replaced only if it is valid for its kind, and by another valid value of the same layout. The same key
+gives it the same pseudonym in every document and however it is written, without any lookup table.
 
 =======  ==============================================================  ======================
 card     13 to 19 digits that pass the Luhn check                        keeps its first digit
@@ -9,7 +9,8 @@ iban     an account number that passes the mod-97 check                  keeps i
 ssn      AAA-GG-SSSS in the ranges that the United States issue
 ipv4     four numbers up to 255                                          keeps their widths
 phone    North American, or a plus and 8 to 15 digits                    keeps its calling zone
-date     a real day of 1900 to 2099: 2024-03-31, 31.03.2024, 03/31/2024
+date     a real day of 1900 to 2099: 2024-03-31, 31.3.2024, 03/31/2024,  keeps what its
+         31 March 2024 or Mar 31, 2024                                   notations rest on
 email    the ASCII letters and digits before the at sign                 keeps its domain
 =======  ==============================================================  ======================
 """
@@ -29,6 +30,17 @@ from tillhouse.llm.feistel import Permutation
 from tillhouse.llm.texts import map_texts
 
 FIRST_DAY, DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
+MONTHS = "January February March April May June July August September October November December".split()
+MONTH_NUMBERS = {name: number for number, month in enumerate(MONTHS, 1) for name in (month, month[:3])}
+DATE_FIELD = re.compile("[0-9]+|[A-Za-z]+")
+# The countries whose IBANs end on a whole group of four, by length. Nothing else tells them from a next word.
+WHOLE_GROUP_IBANS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "length": pa.int32()}))
@@ -37,9 +49,9 @@ SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "length":
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """The documents with pseudonyms in their ``text``, and ``pii_spans``: each one's kind, start and length.
 
-    Spans count code points from 0, and a column of that name is replaced. A text without personal data is
-    unchanged, and a null text stays null with no spans. Of overlapping values the first wins. Nothing is shuffled,
-    so repeated rows and null ids pass through, and no documents give no rows. Whoever holds ``key`` can undo it.
+    Spans count the new text's code points from 0, and a column of that name is replaced. A text without personal
+    data is unchanged, and a null text stays null with no spans. Of overlapping values the first wins. Nothing is
+    shuffled, so repeated rows and null ids pass through, and no documents give no rows. ``key`` can undo it.
     """
     return _rewritten(documents, Permutation(key))
 
@@ -65,7 +77,7 @@ def _rewritten(documents: DataFrame, permutation: Permutation) -> DataFrame:
 
 def _rewrite(text: str, permutation: Permutation) -> tuple[str | None, list[tuple[str, int, int]]]:
     """The new text, or None if nothing changed, and the spans. Only lines with a clue are searched."""
-    parts, spans, copied, at = [], [], 0, 0
+    parts, spans, copied, at, grown = [], [], 0, 0, 0
     while clue := CLUE.search(text, at):
         at, end = text.rfind("\n", 0, clue.start()) + 1, text.find("\n", clue.end()) + 1 or len(text)
         while match := CANDIDATE.search(text, at, end):
@@ -74,7 +86,8 @@ def _rewrite(text: str, permutation: Permutation) -> tuple[str | None, list[tupl
                 at = match.start() + 1
             else:
                 parts += text[copied : match.start()], pseudonym
-                spans.append((match.lastgroup, match.start(), len(pseudonym)))
+                spans.append((match.lastgroup, match.start() + grown, len(pseudonym)))
+                grown += len(pseudonym) - len(match[0])
                 copied = at = match.end()
         at = end
     return "".join(parts) + text[copied:] if spans else None, spans
@@ -139,20 +152,28 @@ def _phone(value: str, permutation: Permutation) -> str:
 
 
 def _date(value: str, permutation: Permutation) -> str | None:
-    # With slashes the month comes first, unless it can't. Such a date's pseudonym must not read the other way round.
-    forced = value[2] == "/" and int(value[:2]) > 12
-    order = "ymd" if value[2].isdigit() else "mdy" if value[2] == "/" and not forced else "dmy"
-    parts = dict(zip(order, map(int, re.split("[-./]", value))))
+    fields = DATE_FIELD.findall(value)
+    numbers = [MONTH_NUMBERS.get(field) or int(field) for field in fields]
+    # Where both readings are possible, the month comes first with slashes and the day otherwise.
+    month_first = fields[0].isalpha() or numbers[1] > 12 or "/" in value and numbers[0] <= 12
+    order = ("year month day" if numbers[0] > 99 else "month day year" if month_first else "day month year").split()
     try:
-        number = (date(parts["y"], parts["m"], parts["d"]) - FIRST_DAY).days
+        old = new = date(**dict(zip(order, numbers)))
     except ValueError:
         return None
-    while True:
-        number = permutation.number(number, DAYS, "date")
-        day = FIRST_DAY + timedelta(number)
-        if day.day > 12 or not forced:
-            written = {"y": f"{day.year}", "m": f"{day.month:02}", "d": f"{day.day:02}"}
-            return _laid_out(value, "".join(map(written.get, order)))
+    while new is old or _date_traits(new) != _date_traits(old):
+        new = FIRST_DAY + timedelta(permutation.number((new - FIRST_DAY).days, DAYS, "date"))
+    month = MONTHS[new.month - 1]
+    written = (
+        str(getattr(new, name)).zfill(len(field)) if field.isdigit() else month if field in MONTHS else month[:3]
+        for name, field in zip(order, fields)
+    )
+    return DATE_FIELD.sub(lambda _: next(written), value)
+
+
+def _date_traits(day: date) -> tuple[bool, ...]:
+    """What one pseudonym keeps to fit all notations: widths, if the day could be a month, and May's lone spelling."""
+    return day.day > 9, day.month > 9, day.day > 12, day.month == 5
 
 
 def _email(value: str, permutation: Permutation) -> str | None:
@@ -163,14 +184,26 @@ def _email(value: str, permutation: Permutation) -> str | None:
     return f"{_laid_out(name, _permuted(characters, permutation, f'email {domain.lower()}'))}@{domain}"
 
 
+YEAR, MONTH = r"(?:19|20)\d\d", rf"(?:{'|'.join(MONTH_NUMBERS)})\.?"
+DATES = (
+    rf"{YEAR}[-/]\d\d?[-/]\d\d?",
+    rf"\d\d?[-./]\d\d?[-./]{YEAR}",
+    rf"\d\d?[ -]{MONTH}[ -]{YEAR}",
+    rf"{MONTH} \d\d?,? {YEAR}",
+)
+IBAN_GROUP = "(?: ?[A-Z0-9]{4})"
+IBANS = (
+    *(rf"(?:{own.replace(' ', '|')})\d\d{IBAN_GROUP * (size // 4 - 1)}" for size, own in WHOLE_GROUP_IBANS.items()),
+    r"[A-Z]{2}\d\d" + IBAN_GROUP + "{2,7}(?: ?[A-Z0-9]{1,3})?",
+)
 # What each kind looks like, and the function that validates it and returns its pseudonym.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "email": (r"(?u:[\w.%+-]){1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    "iban": ("|".join(IBANS), _iban),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    "date": (r"(?:19|20)\d\d[-/]\d\d[-/]\d\d|\d\d[-./]\d\d[-./](?:19|20)\d\d", _date),
+    "date": ("|".join(DATES), _date),
     "phone": (r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}", _phone),
 }
 CLUE = re.compile("[0-9@]")
