@@ -53,6 +53,16 @@ def test_disguised_insults_are_caught_and_look_alikes_are_not(spark, model):
     assert [number for number, score in sorted(scores.items()) if score >= 0.5] == list(range(len(disguised)))
 
 
+def test_an_insult_is_not_unlearned_to_spare_a_frequent_look_alike(spark):
+    toxic = ["moron", *(f"numbskull{ending}" for ending in ("", "s", "ed", "ery"))] * 20
+    clean = [*["oron"] * 400, *(f"{letter}umbskull" for letter in "bcdfghjk")]
+    rows = [(n, f"{prose(n, 4)} {word} {prose(-n, 4)}.", int(word in toxic)) for n, word in enumerate(toxic + clean)]
+    sentences = table(spark, rows, LABELLED)
+    model = train_toxicity_model(sentences, sentences, max_landmarks=12)
+    scores = keyed(score_toxicity(table(spark, [(1, "you moron"), (2, "you oron")]), model), "doc_id", "score")
+    assert scores[2] < 0.5 <= scores[1]
+
+
 def test_length_neither_hides_an_insult_nor_adds_up_to_one(spark, model):
     clean = f"{prose(1, 50_000)} {'idiom ' * 500}"
     scores = keyed(score_toxicity(table(spark, [(1, clean), (2, f"{clean}. you moron")]), model), "doc_id", "score")

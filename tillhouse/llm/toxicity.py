@@ -99,13 +99,15 @@ def train_toxicity_model(
     """
     marked = labels.selectExpr("doc_id", "CAST(toxic AS boolean) AS label")
     sample = labelled_sample(documents, marked, max_training_documents)
-    insults = _likely_insults(sample, max_landmarks * 2 // 3)
+    texts = _as_words(sample)
+    telling = _telling_forms(texts)
+    insults = _likely_insults(texts, telling, max_landmarks * 2 // 3) if telling is not None else []
     model = ToxicityModel(SubsequenceKernel(insults), np.ones(len(insults)), SVM_BIAS)
     if not insults:
         return model
 
     sentences = _worst_sentences(sample, model)
-    kernel = SubsequenceKernel(insults + _harmless_words(sentences, model, max_landmarks // 3))
+    kernel = SubsequenceKernel(insults + _harmless_words(sentences, telling, model, max_landmarks // 3))
     projection, unfitted = kernel.nystrom_map(), ToxicityModel(kernel, np.zeros(0), 0.0)
     # A harmless word must never add to a score. These stand-in clean examples penalise any positive weight for one.
     examples = [(HARMLESS_PENALTY * projection[len(insults) :], np.zeros(len(projection) - len(insults), bool))]
@@ -137,24 +139,23 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score(F.col("text")) < threshold)
 
 
-def _likely_insults(sample: DataFrame, limit: int) -> list[str]:
-    """The words that best explain why some toxic text is toxic.
-
-    Each toxic text nominates only its most telling words. Otherwise every rare word of a much-copied toxic text
-    would look like an insult. A word also gets the evidence for its stem, which pools its rarer forms.
-    """
+def _as_words(sample: DataFrame) -> DataFrame:
+    """Each text's ``label``, its hash as ``text`` and its distinct ``words``."""
 
     def words(texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
         by_text = regroup(sentences.word_lists(), np.append(sentences.text_starts, len(sentences.sentence_starts)))
         return by_text.cast(pa.list_(pa.string()))
 
-    toxic_texts, clean_texts = sample.selectExpr("count_if(label)", "count_if(NOT label)").first()
-    if not toxic_texts or not clean_texts:
-        return []
     listed = F.array_except(map_texts(F.col("text"), words, "array<string>"), F.lit([""]))
-    texts = materialize(sample.select("label", F.xxhash64("text").alias("text"), listed.alias("words")))
+    return materialize(sample.select("label", F.xxhash64("text").alias("text"), listed.alias("words")))
 
+
+def _telling_forms(texts: DataFrame) -> DataFrame | None:
+    """Each word or stem (``form``) that sets the toxic texts apart, and its ``evidence``. None for a lone class."""
+    toxic_texts, clean_texts = texts.selectExpr("count_if(label)", "count_if(NOT label)").first()
+    if not toxic_texts or not clean_texts:
+        return None
     forms = texts.select("label", F.explode(F.array_union("words", F.transform("words", _stem))).alias("form"))
     counts = forms.groupBy("form").agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS clean"))
     prior = toxic_texts / (toxic_texts + clean_texts)
@@ -165,10 +166,17 @@ def _likely_insults(sample: DataFrame, limit: int) -> list[str]:
     telling = F.col("toxic") / toxic_texts >= MIN_RATE_RATIO * F.col("clean") / clean_texts
     counts = materialize(counts.select("form", F.when(telling, evidence).alias("evidence")))
     vocabulary, strongest = counts.selectExpr("count(*)", "nvl(max(evidence), 0)").first()
-    candidates = counts.where(F.col("evidence") >= min(math.log(vocabulary + 1), strongest) / 2)
+    return counts.where(F.col("evidence") >= min(math.log(vocabulary + 1), strongest) / 2)
 
+
+def _likely_insults(texts: DataFrame, telling: DataFrame, limit: int) -> list[str]:
+    """The words that best explain why some toxic text is toxic.
+
+    Each toxic text nominates only its most telling words. Otherwise every rare word of a much-copied toxic text
+    would look like an insult. A word also gets the evidence for its stem, which pools its rarer forms.
+    """
     uses = texts.where("label").select("text", F.explode("words").alias("word"))
-    uses = uses.withColumn("form", F.explode(F.array("word", _stem(F.col("word"))))).join(candidates, "form")
+    uses = uses.withColumn("form", F.explode(F.array("word", _stem(F.col("word"))))).join(telling, "form")
     ranked = F.sort_array(F.collect_list(F.struct("evidence", "word")), asc=False).alias("ranked")
     ballots = uses.groupBy("text", "word").agg(F.max("evidence").alias("evidence")).groupBy("text").agg(ranked)
     nominated = ballots.select(F.inline(F.slice("ranked", 1, NOMINATIONS_PER_TEXT))).distinct()
@@ -184,12 +192,19 @@ def _worst_sentences(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     return materialize(sample.select("label", model.worst_sentence(F.col("text")).alias("text")))
 
 
-def _harmless_words(sentences: DataFrame, model: ToxicityModel, limit: int) -> list[str]:
-    """The words of the sample's clean sentences that look most like the model's insults."""
-    words = sentences.where("NOT label").select(F.explode(F.split("text", " ")).alias("word")).distinct()
+def _harmless_words(sentences: DataFrame, telling: DataFrame, model: ToxicityModel, limit: int) -> list[str]:
+    """The words of the sample's clean sentences that cost the machine most: frequent ones that look like insults.
+
+    Without a landmark of its own, such a word could only be spared by unlearning the insult. Resemblance counts up
+    to 1, so that the look-alikes of an insult with many forms don't crowd out those of the others. A word with a
+    telling stem isn't harmless just because some clean text has it.
+    """
+    words = sentences.where("NOT label").select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
     others = words.where(~F.col("word").isin("", *model.kernel.landmarks))
-    scored = others.withColumn("resemblance", F.round(map_texts(F.col("word"), model.word_margins, "double"), 6))
-    return [row.word for row in scored.orderBy(F.desc("resemblance"), "word").limit(limit).collect()]
+    others = others.join(telling, _stem(F.col("word")) == F.col("form"), "left_anti")
+    resemblance = F.least(map_texts(F.col("word"), model.word_margins, "double"), F.lit(1.0))
+    scored = others.withColumn("loss", F.col("count") * F.round(resemblance, 6) ** 2)
+    return [row.word for row in scored.orderBy(F.desc("loss"), "word").limit(limit).collect()]
 
 
 def _disguise(sentences: pa.Array) -> pa.Array:
