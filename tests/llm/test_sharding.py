@@ -57,5 +57,15 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     assert keyed(written, "shard slot", "doc_id") == keyed(manifest, "shard slot", "doc_id")
 
 
+def test_rows_that_differ_only_in_other_columns_are_each_written(spark, tmp_path):
+    rows = [(1, "same", "web"), (1, "same", "books"), (1, "same", "books"), (None, None, "web"), (None, "", None)]
+    documents, folder = table(spark, rows, "doc_id long, text string, source string"), str(tmp_path / "shards")
+    manifest = materialize(assign_shards(documents, shards=2))
+    write_shards(documents, manifest, folder)
+    written = spark.read.parquet(folder)
+    assert_same_rows(written.select("document.doc_id", "document.text", "document.source"), rows)
+    assert_same_rows(written.select("shard", "slot"), manifest.select("shard", "slot"))
+
+
 def test_no_documents_give_no_rows(spark):
     assert assign_shards(table(spark, []), shards=1).isEmpty()

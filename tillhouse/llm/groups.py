@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 SALTS = 1024
 MIN_BUCKETS = 256
 BUCKET_ROWS = 100_000
+PART_EDGES = 100_000
 
 
 def summarize_groups(rows: DataFrame, key: str, member: str, *aggregates: Column) -> DataFrame:
@@ -30,6 +31,29 @@ def _salt(member: str) -> Column:
     return F.pmod(F.xxhash64(member), F.lit(SALTS)).cast("short")
 
 
+def own_part(far_end: str, degree: str) -> Column:
+    """The ``_part`` of a node's ``degree`` edges in which one edge lies. A part has about ``PART_EDGES`` at most.
+
+    Joined on the node and its part, a hub's edges are spread over many tasks. Other nodes have just one part, so
+    unlike :func:`join_groups` this adds next to no rows, which suits a join that a loop repeats.
+    """
+    return F.pmod(F.xxhash64(far_end), _parts(degree)).alias("_part")
+
+
+def every_part(degree: str) -> Column:
+    """Repeat a node for each :func:`own_part` of its edges. With a null ``degree`` it has one."""
+    return F.explode(F.sequence(F.lit(0).cast("long"), _parts(degree) - 1)).alias("_part")
+
+
+def is_hub(degree: str) -> Column:
+    """Whether a node's edges have several parts."""
+    return F.col(degree) > PART_EDGES
+
+
+def _parts(degree: str) -> Column:
+    return F.greatest(F.ceil(F.col(degree) / PART_EDGES), F.lit(1))
+
+
 def with_weight_before(
     rows: DataFrame, weight: Column, row_count: int, within: Sequence[str] = (), first_by: Sequence[str] = ()
 ) -> DataFrame:

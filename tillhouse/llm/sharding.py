@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.llm.groups import join_groups, summarize_groups, with_weight_before
+from tillhouse.llm.groups import every_part, join_groups, own_part, summarize_groups, with_weight_before
 from tillhouse.llm.texts import text_or_empty
 from tillhouse.operators.grids import literal_table
 from tillhouse.session import materialize
@@ -38,21 +38,12 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError(f"Can't fill {shards} shards")
-    text = text_or_empty().cast("binary")
-    hashed = materialize(
-        documents.select(
-            "doc_id",
-            (F.length(text).cast("long") + 1).alias("size"),
-            F.crc32(text).alias("text_crc32"),
-            F.unhex(F.sha2(text, 256)).alias("digest"),
-        )
-    )
+    digest = F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+    hashed = materialize(documents.select("doc_id", *_measures(), digest))
     rows = hashed.drop("digest")
     count, total = rows.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    edges = (_equal_texts(hashed) if links is None else links).where("one != other")
-    edges = materialize(edges.selectExpr("stack(2, one, other, other, one) AS (doc_id, neighbour)").distinct())
+    edges, degrees = _graph(_equal_texts(hashed) if links is None else links)
 
-    degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
     rows = materialize(rows.join(degrees, "doc_id", "left"))
     mean_size = total // max(count, 1)
     kind = F.when(F.col("degree") > 0, "linked").when(F.col("size") > mean_size, "large").otherwise("small")
@@ -74,14 +65,35 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None:
-    """Write a new folder of Parquet, in which ``shard=N`` holds each ``slot`` and whole ``document`` in order."""
-    rows = documents.select(
-        F.struct("*").alias("document"),
-        F.struct("doc_id", F.crc32(text_or_empty().cast("binary")).alias("text_crc32")).alias("entry"),
+    """Write a new folder of Parquet, in which ``shard=N`` holds each ``slot`` and whole ``document`` in order.
+
+    Rows that the manifest can't tell apart, as they share id, size and checksum, each take one of their slots.
+    """
+    entry = F.struct("doc_id", "size", "text_crc32").alias("entry")
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", *_measures())
+    rows = rows.select("document", entry, F.xxhash64(F.to_json("document")).alias("variant"))
+    count = manifest.count()
+    claims, slots = (
+        with_weight_before(materialize(side), F.lit(1), count, within=["entry"])
+        for side in (rows.drop("document"), manifest.select(entry, "shard", "slot"))
     )
-    places = manifest.select(F.struct("doc_id", "text_crc32").alias("entry"), "shard", "slot")
-    placed = rows.dropDuplicates(["entry"]).join(places, "entry").select("shard", "slot", "document")
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    places = claims.join(slots, ["entry", "before"])
+    placed = rows.dropDuplicates(["entry", "variant"]).join(places, ["entry", "variant"])
+    placed.select("shard", "slot", "document").orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _measures() -> tuple[Column, Column]:
+    text = text_or_empty().cast("binary")
+    return (F.length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+
+
+def _graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each link from both ends as ``doc_id``, ``neighbour`` and the neighbour's part, and each id's ``degree``."""
+    both_ways = links.where("one != other").selectExpr("stack(2, one, other, other, one) AS (doc_id, neighbour)")
+    edges = materialize(both_ways.distinct())
+    degrees = summarize_groups(edges, "neighbour", "doc_id", F.count("*").alias("degree"))
+    dealt = join_groups(edges, degrees, "neighbour", "doc_id").select(*edges.columns, own_part("doc_id", "degree"))
+    return materialize(dealt), degrees.selectExpr("neighbour AS doc_id", "degree")
 
 
 def _equal_texts(hashed: DataFrame) -> DataFrame:
@@ -121,8 +133,8 @@ def _wishes(nodes: DataFrame, edges: DataFrame, iteration: int) -> DataFrame:
     connected one, and in odd iterations a changing half of the nodes may move.
     """
     rank = F.expr("shiftleft(least(degree, 1073741824), 32) + shiftrightunsigned(xxhash64(doc_id), 32)")
-    voters = nodes.select(F.col("doc_id").alias("neighbour"), "shard", rank.alias("rank"))
-    votes = edges.join(voters, "neighbour").groupBy("doc_id", "shard")
+    voters = nodes.select(F.col("doc_id").alias("neighbour"), "shard", rank.alias("rank"), every_part("degree"))
+    votes = edges.join(voters, ["neighbour", "_part"]).groupBy("doc_id", "shard")
     votes = votes.agg(F.count("*").alias("votes"), F.max("rank").alias("rank"))
     ballots = votes.groupBy("doc_id").agg(F.collect_list(F.struct("votes", "rank", "shard")).alias("ballot"))
 

@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.groups import join_groups, summarize_groups
+from tillhouse.llm.groups import every_part, is_hub, join_groups, own_part, summarize_groups
 from tillhouse.llm.texts import text_or_empty
 from tillhouse.session import materialize, materialize_and_measure
 
@@ -77,7 +77,8 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     Edges have a ``source``, a ``target`` and a ``weight``; repeated ones count once, and loops not at all. A seed
     starts with 1. In each step a host passes on ``damping`` times what it just received, split by weight, and
     keeps back the rest if its weights add up to under 1. A score is all that a host ever received. The steps end
-    once no host receives ``tolerance``. Each is stored, so a lost executor repeats one step at most.
+    once no host receives ``tolerance``. Each is stored, so a lost executor repeats one step at most. The edges
+    of a hub, such as a host that most others link to, are dealt out to many tasks.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("The walk only ends with a damping from 0 to under 1 and a positive tolerance")
@@ -87,20 +88,23 @@ def propagate_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, t
         " named_struct('host', target, 'trusted', false), source) AS (giver, taker)",
         "weight",
     )
-    totals = summarize_groups(walks, "giver", "taker", F.sum("weight").alias("total"))
+    sums = F.sum("weight").alias("total"), F.count("*").alias("degree")
+    givers = materialize(summarize_groups(walks, "giver", "taker", *sums))
     share = (damping * F.col("weight") / F.greatest("total", F.lit(1.0))).alias("share")
-    steps = materialize(join_groups(walks, totals, "giver", "taker").select("giver.*", "taker", share))
+    steps = join_groups(walks, givers, "giver", "taker").select("giver.*", "taker", share, own_part("taker", "degree"))
+    steps, hubs = materialize(steps), materialize(givers.where(is_hub("degree")).select("giver.*", "degree"))
 
     received, most = [seeds.select("host", "trusted").distinct().withColumn("mass", F.lit(1.0))], 1.0
     while most is not None and most >= tolerance:
-        passed = steps.join(received[-1], ["host", "trusted"]).groupBy(F.col("taker").alias("host"), "trusted")
+        offered = received[-1].join(hubs, ["host", "trusted"], "left").select("*", every_part("degree"))
+        passed = steps.join(offered, ["host", "trusted", "_part"]).groupBy(F.col("taker").alias("host"), "trusted")
         latest, most = materialize_and_measure(passed.agg(F.expr("sum(mass * share) AS mass")), F.max("mass"))
         received.append(latest)
-    sums = (
+    scores = (
         F.round(F.sum(F.when(F.col("trusted") == trusted, F.col("mass")).otherwise(0.0)), 9).alias(name)
         for name, trusted in (("trust", True), ("distrust", False))
     )
-    return reduce(DataFrame.unionByName, received).groupBy("host").agg(*sums)
+    return reduce(DataFrame.unionByName, received).groupBy("host").agg(*scores)
 
 
 def _lower(name: Column) -> Column:
