@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,43 +11,61 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import materialize
 
-FILTER_WORDS = 1 << 22
-MAX_FILTER_WORDS = 1 << 27
+log = logging.getLogger(__name__)
+
+FILTER_WORDS = 1 << 24
+MIN_FOLDED_WORDS, MAX_FILTER_WORDS = 1 << 10, 1 << 29
+WORD_BITS = 64
+BLOCK_WORDS = 32
 BITS_PER_KEY = 4
+# Shares of set bits. At the first, about 0.1% of other keys are taken for members, and at the second 90%.
+FOLDED_FILL, USELESS_FILL = 1 / 8, 0.975
 
 
 @dataclass(frozen=True)
 class BloomFilter:
     """A key sets ``BITS_PER_KEY`` bits in one of ``size`` 64-bit words, so a lookup is a single broadcast join.
 
-    Only words with a set bit are stored, and never more than ``size``, whatever the input. Up to four keys a word,
+    A filter is built with ``max_words`` and then folded in half for as long as it stays sparse. What is broadcast
+    thus takes 4 to 8 bytes a key, and never more than ``max_words``, whatever the input. Up to four keys a word,
     under 1% of other keys are taken for members. A fuller filter lets fewer rows skip, but never misses a key.
+    One that would let hardly any row skip has no ``blocks``: it is not broadcast, and takes every key for a member.
     """
 
-    words: DataFrame
+    blocks: DataFrame | None
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column, size: int = FILTER_WORDS) -> BloomFilter:
+    def of(cls, rows: DataFrame, key: Column, max_words: int = FILTER_WORDS) -> BloomFilter:
         """The filter of all keys."""
-        return cls._merged(rows.select(*_position(key, size)), size)
+        return cls._merged(rows.select(*_position(key, max_words)), max_words)
 
     @classmethod
-    def of_repeated(cls, rows: DataFrame, key: Column, size: int = FILTER_WORDS) -> BloomFilter:
+    def of_repeated(cls, rows: DataFrame, key: Column, max_words: int = FILTER_WORDS) -> BloomFilter:
         """The filter of the positions that are set twice or more. Tasks exchange counted positions, never rows."""
-        hits = rows.groupBy(*_position(key, size)).count()
-        return cls._merged(hits.where(F.col("count") > 1), size)
+        hits = rows.groupBy(*_position(key, max_words)).count()
+        return cls._merged(hits.where(F.col("count") > 1), max_words)
 
     @classmethod
     def _merged(cls, positions: DataFrame, size: int) -> BloomFilter:
         if not 0 < size <= MAX_FILTER_WORDS:
             raise ValueError(f"A filter is broadcast, so it must have 1 to {MAX_FILTER_WORDS} words, not {size}")
-        return cls(materialize(positions.groupBy("_word").agg(F.bit_or("_mask").alias("_bits"))), size)
+        words = materialize(positions.groupBy("_word").agg(F.bit_or("_mask").alias("_mask")))
+        set_bits = words.selectExpr("nvl(sum(bit_count(_mask)), 0)").first()[0]
+        if set_bits > USELESS_FILL * WORD_BITS * size:
+            log.warning("A Bloom filter of %d words is full, so no row skips the shuffle", size)
+            return cls(None, size)
+        while size % 2 == 0 and size > MIN_FOLDED_WORDS and set_bits <= FOLDED_FILL * WORD_BITS * size / 2:
+            size //= 2
+        return cls(materialize(_folded(words, size)), size)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is certainly absent, and those whose key may be present. Neither side is shuffled."""
-        probed = rows.select("*", *_position(key, self.size)).join(F.broadcast(self.words), "_word", "left")
-        present = F.expr("coalesce(_bits, 0) & _mask = _mask")
+        if self.blocks is None:
+            return rows.limit(0), rows
+        placed = rows.select("*", *_position(key, self.size)).select("*", _block())
+        probed = placed.join(F.broadcast(self.blocks), "_block", "left")
+        present = F.expr(f"nvl(_words[int(_word % {BLOCK_WORDS})], 0) & _mask = _mask")
         return probed.where(~present).select(*rows.columns), probed.where(present).select(*rows.columns)
 
 
@@ -55,3 +74,13 @@ def _position(key: Column, size: int) -> tuple[Column, Column]:
     places = (F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(BITS_PER_KEY))
     mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     return (F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % size).alias("_word"), mask.alias("_mask")
+
+
+def _block() -> Column:
+    return F.expr(f"_word DIV {BLOCK_WORDS}").alias("_block")
+
+
+def _folded(words: DataFrame, size: int) -> DataFrame:
+    """Lay the words of a filter over ``size``, which divides their number. A row per word would be mostly overhead."""
+    merged = (F.expr(f"bit_or(IF(_word % {BLOCK_WORDS} = {place}, _mask, 0L))") for place in range(BLOCK_WORDS))
+    return words.withColumn("_word", F.col("_word") % size).groupBy(_block()).agg(F.array(*merged).alias("_words"))
