@@ -13,7 +13,7 @@ import pytest
 from tests.compare import assert_same_rows, keyed
 from tests.shop import SOUTH, Shop
 from tillhouse.cli import main
-from tillhouse.incremental.deliveries import FEED, FEED_COLUMNS, read_delivery
+from tillhouse.incremental.deliveries import FEED, feed_columns, read_delivery
 from tillhouse.incremental.facts import merged_rows
 from tillhouse.incremental.update import Update, apply_delivery
 from tillhouse.marts.store import MARTS
@@ -21,6 +21,7 @@ from tillhouse.plans.catalog import run_sql
 from tillhouse.plans.refresh import full_refresh
 from tillhouse.session import concurrently, side_by_side
 from tillhouse.settings import Settings
+from tillhouse.sources.schemas import EXTRACT_COLUMNS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import model
 from tillhouse.star.views import StoredStar, open_star
@@ -87,7 +88,7 @@ def write_feed(folder, earlier: Shop, later: Shop) -> str:
         for number, (table, row) in enumerate(changes)
     ]
     feed = pa.concat_tables([*reversed(rows), rows[1]], promote_options="default")
-    pq.write_table(feed.select(list(FEED_COLUMNS)), folder / f"{FEED}.parquet")
+    pq.write_table(feed.select(list(feed_columns(EXTRACT_COLUMNS))), folder / f"{FEED}.parquet")
     return str(folder)
 
 

@@ -21,7 +21,7 @@ from tillhouse.queries import QUERIES
 from tillhouse.session import session_builder
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.extracts import delivery_settings, open_extracts
-from tillhouse.sources.ingest import ingest, profile_columns
+from tillhouse.sources.ingest import ingest, profile_columns, warehouse_extracts
 from tillhouse.sources.schemas import ExtractError
 from tillhouse.sources.warehouse import ConcurrentReleaseError, MissingTableError, Warehouse
 from tillhouse.star.reconcile import ReconciliationError
@@ -73,8 +73,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply a later delivery of new and changed rows to the star, the marts and their exports."""
-    settings = delivery_settings(spark, options.delivery, Warehouse(spark, options.warehouse).settings)
-    _deliver(apply_delivery(spark, options.warehouse, read_delivery(spark, options.delivery), settings).summary())
+    former = warehouse_extracts(Warehouse(spark, options.warehouse))
+    settings = delivery_settings(spark, options.delivery, former.settings)
+    delivery = read_delivery(spark, options.delivery, former.layout)
+    _deliver(apply_delivery(spark, options.warehouse, delivery, settings).summary())
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:

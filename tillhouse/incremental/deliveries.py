@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.extracts import has_table, read_table
-from tillhouse.sources.schemas import EXTRACT_COLUMNS, ID, TEXT, ExtractError, key_of
+from tillhouse.sources.normalized import EXTRACT_NAMES, STORED_NAMES
+from tillhouse.sources.schemas import EXTRACT_COLUMNS, ID, TEXT, ExtractError
+
+Layout = Mapping[str, Mapping[str, str]]
 
 FEED = "later_delivery"
-# The extracts that the change feed carries, with the columns that may be null in them.
+# The tables of either layout that a change feed carries, with the columns that may be null in them.
 OPTIONAL_COLUMNS = {
     "product": ("category_id", "status"),
+    "channel": (),
+    "customer": ("email", "phone"),
     "customer_account": ("email", "phone"),
     "address": ("line2", "province_id", "postal_code", "country_code"),
     "sales_order": ("customer_id", "store_id", "billing_address_id", "shipping_address_id", "status", "currency_code"),
@@ -21,32 +28,38 @@ OPTIONAL_COLUMNS = {
     "web_session": ("customer_id", "ended_at", "source", "device"),
     "nps_response": ("customer_id", "comment"),
 }
-FEED_COLUMNS = {"change_id": ID, "table_name": TEXT} | {
-    name: kind for table in OPTIONAL_COLUMNS for name, kind in EXTRACT_COLUMNS[table].items()
-}
 
 
-def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """One row per key for each delivered extract, from the folder's change feed or else from its own tables."""
+def feed_columns(layout: Layout) -> dict[str, str]:
+    """The columns of a change feed: its own two, and those of every table that it carries, each name once."""
+    carried = (layout[table] for table in OPTIONAL_COLUMNS if table in layout)
+    return {"change_id": ID, "table_name": TEXT} | {name: kind for own in carried for name, kind in own.items()}
+
+
+def read_delivery(spark: SparkSession, folder: str, layout: Layout = EXTRACT_COLUMNS) -> dict[str, DataFrame]:
+    """One row per key for each delivered table of ``layout``, from the folder's change feed or else its own tables."""
     if has_table(spark, folder, FEED):
-        return from_feed(read_table(spark, folder, FEED, FEED_COLUMNS, verify=True, parse_once=True))
+        return from_feed(read_table(spark, folder, FEED, feed_columns(layout), verify=True, parse_once=True), layout)
     delivered = {
         table: read_table(spark, folder, table, columns, verify=True, parse_once=True).distinct()
-        for table, columns in EXTRACT_COLUMNS.items()
+        for table, columns in layout.items()
         if has_table(spark, folder, table)
     }
+    for table, misnomer in (STORED_NAMES | EXTRACT_NAMES).items():
+        if table in layout and table not in delivered and has_table(spark, folder, misnomer):
+            raise ExtractError(f"{misnomer}: the warehouse's layout calls this table {table}")
     if not delivered:
         raise ExtractError(f"{FEED}: {folder} holds neither the change feed nor any extract")
     return delivered
 
 
-def from_feed(feed: DataFrame) -> dict[str, DataFrame]:
+def from_feed(feed: DataFrame, layout: Layout = EXTRACT_COLUMNS) -> dict[str, DataFrame]:
     """Each key's version with the highest ``change_id``. Rows of other tables, or that lack a value, are skipped."""
 
     def latest(table: str) -> DataFrame:
-        columns = EXTRACT_COLUMNS[table]
+        columns = list(layout[table])
         required = [name for name in columns if name not in OPTIONAL_COLUMNS[table]]
-        versions = feed.where(F.col("table_name") == table).dropna(subset=required).groupBy(key_of(table))
+        versions = feed.where(F.col("table_name") == table).dropna(subset=required).groupBy(columns[0])
         return versions.agg(F.max_by(F.struct(*columns), "change_id").alias("row")).select("row.*")
 
-    return {table: latest(table) for table in OPTIONAL_COLUMNS}
+    return {table: latest(table) for table in OPTIONAL_COLUMNS if table in layout}

@@ -25,7 +25,8 @@ from tillhouse.session import concurrently, materialize, materialize_and_measure
 from tillhouse.settings import Settings
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.ingest import AMENDED, warehouse_extracts
-from tillhouse.sources.schemas import ExtractError, key_of
+from tillhouse.sources.normalized import EXTRACT_NAMES
+from tillhouse.sources.schemas import CHANNEL_TABLE, ExtractError
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import model
 from tillhouse.star.model import FACTS, Dimension, Fact
@@ -63,17 +64,17 @@ class Update:
 def apply_delivery(
     spark: SparkSession, root: str, delivery: Mapping[str, DataFrame], settings: Settings | None = None
 ) -> Update:
-    """Bring every table of the warehouse at ``root`` up to date with ``delivery``: new or changed rows by extract.
+    """Bring every table of the warehouse at ``root`` up to date with ``delivery``: new or changed rows by table.
 
-    ``settings`` may lengthen the period. Rows are judged anew if they were delivered or rest on one that was, so a
-    former reject may load and a loaded row may leave. Only the months of facts, marts and exports in which something
-    changed are computed. All is checked and then published at once, and a repeated delivery changes nothing.
+    The tables have the layout, of twelve or thirteen, from which the warehouse was built. ``settings`` may lengthen
+    the period. Rows are judged anew if they were delivered or rest on one that was, so a former reject may load and
+    a loaded row may leave. Only the months of facts, marts and exports in which something changed are computed. All
+    is checked and then published at once, and a repeated delivery changes nothing.
     """
     before, star = Warehouse(spark, root), open_star(spark, root)
     warehouse, former = star.warehouse, warehouse_extracts(before)
     warehouse.settings = star.settings = settings = settings or before.settings
-    if former.normalized:
-        raise ExtractError("channel: a warehouse with a channel table can only be refreshed, not updated")
+    _require_layout(delivery, former)
     if not settings.extends(before.settings):
         raise ExtractError("settings: a shorter period or another total label needs a refresh")
 
@@ -111,12 +112,20 @@ def apply_delivery(
     return Update(before, star, merges)
 
 
+def _require_layout(delivery: Mapping[str, DataFrame], former: Extracts) -> None:
+    for table, rows in delivery.items():
+        if table not in former.layout:
+            raise ExtractError(f"{table}: the warehouse was built from no such table")
+        if missing := [name for name in former.layout[table] if name not in rows.columns]:
+            raise ExtractError(f"{table}: missing column {', '.join(missing)}")
+
+
 def _record_news(warehouse: Warehouse, former: Extracts, delivery: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Keep the delivered rows that differ from the known ones, as amendments to the extracts, and return them."""
+    """Keep the delivered rows that differ from the known ones, as amendments, and return them by extract."""
 
     def record(table: str) -> DataFrame | None:
-        key, name = key_of(table), f"{AMENDED}/{table}"
-        known = former.referenced(table, delivery[table].select(key))[table]
+        key, name = next(iter(former.layout[table])), f"{AMENDED}/{table}"
+        known = former.delivered(table).join(delivery[table].select(key).distinct(), key, "left_semi")
         news, any_key = materialize_and_measure(delivery[table].select(*known.columns).subtract(known), F.max(key))
         if any_key is None:
             return None
@@ -125,7 +134,7 @@ def _record_news(warehouse: Warehouse, former: Extracts, delivery: Mapping[str,
         return news
 
     recorded = zip(delivery, concurrently(warehouse.spark, record, delivery))
-    return {table: news for table, news in recorded if news is not None}
+    return {EXTRACT_NAMES.get(table, table): news for table, news in recorded if news is not None}
 
 
 @dataclass(frozen=True)
@@ -157,6 +166,10 @@ class _Run:
         causes = [self.star.quarantine(fact).where(F.col("reason").isin(reasons)).select(fact.key)]
         if fact.source in self.news:
             causes.append(self.news[fact.source].select(fact.key))
+        if fact in (model.ORDERS, model.ANSWERS) and CHANNEL_TABLE in self.news:
+            # Loaded rows hold only their channel's key, but rejects show its code and name, or wait for it.
+            waiting = self.star.quarantine(fact).join(self.news[CHANNEL_TABLE], "channel_id", "left_semi")
+            causes.append(waiting.select(fact.key))
         if fact.belongs_to_order:
             causes.append(merges[model.ORDERS].changes.select("order_id"))
         if fact is model.ORDERS and "payment" in self.news:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.ingest import warehouse_extracts
+from tillhouse.sources.ingest import AMENDED, warehouse_extracts
 from tillhouse.sources.schemas import EXTRACT_COLUMNS
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
 from tillhouse.streaming import settlement
@@ -40,9 +40,10 @@ def run_sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
     warehouse = Warehouse(spark, root)
     if not warehouse.release:
         raise MissingTableError(f"Nothing has been published at {root}; run the refresh first")
-    named, tables = {}, EXTRACT_COLUMNS.keys() & re.findall(r"\w+", statement.lower())
+    words = re.findall(r"\w+", statement.lower())
+    named, tables = {}, {*EXTRACT_COLUMNS, *warehouse.tables(AMENDED)}.intersection(words)
     if tables and warehouse.notes.get("extracts"):
         extracts = warehouse_extracts(warehouse)
-        named = {table: extracts[table] for table in tables}
+        named = {table: extracts[table] if table in EXTRACT_COLUMNS else extracts.delivered(table) for table in tables}
     open_to_sql(warehouse, named)
     return spark.sql(statement)

@@ -69,6 +69,17 @@ class Extracts:
         extracts.kept, extracts._replaced = {}, self._replaced | dict(tables)
         return extracts
 
+    def amended(self, tables: Mapping[str, DataFrame]) -> Extracts:
+        """The delivered extracts with later rows in the same layout, which are new or replace those with their key."""
+
+        def open_table(table: str) -> DataFrame:
+            rows = self.delivered(table)
+            if table not in tables:
+                return rows
+            return rows.join(tables[table], rows.columns[0], "left_anti").unionByName(tables[table])
+
+        return Extracts(self.spark, open_table, self.settings, normalized=self.normalized)
+
     def filtered(self, table: str, condition: Column | str) -> Extracts:
         """These extracts with only those rows of one table that meet a condition."""
         return self.replacing({table: self[table].where(condition)})

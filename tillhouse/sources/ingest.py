@@ -12,7 +12,7 @@ from tillhouse.operators.counting import id_bit, id_word
 from tillhouse.operators.grids import literal_table, union_all
 from tillhouse.session import concurrently
 from tillhouse.sources.extracts import Extracts, open_extracts
-from tillhouse.sources.schemas import CHANNEL_TABLE, MONEY, TEXT, TIME, key_of
+from tillhouse.sources.schemas import CHANNEL_TABLE, MONEY, TEXT, TIME
 from tillhouse.sources.warehouse import MissingTableError, Warehouse
 
 LAYER = "source"
@@ -57,10 +57,7 @@ def warehouse_extracts(warehouse: Warehouse) -> Extracts:
         base.settings = warehouse.settings
     else:
         raise MissingTableError(f"The warehouse at {warehouse.root} names no extracts; run the refresh first")
-    amended = {table: warehouse.read(f"{AMENDED}/{table}") for table in warehouse.tables(AMENDED)}
-    return base.replacing(
-        {table: base[table].join(rows, key_of(table), "left_anti").unionByName(rows) for table, rows in amended.items()}
-    )
+    return base.amended({table: warehouse.read(f"{AMENDED}/{table}") for table in warehouse.tables(AMENDED)})
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,6 +16,7 @@ from tillhouse.settings import Settings
 from tillhouse.sources.schemas import CHANNEL_COLUMNS, CHANNEL_TABLE, EXTRACT_COLUMNS, ID
 
 STORED_NAMES = {"customer_account": "customer"}
+EXTRACT_NAMES = {stored: table for table, stored in STORED_NAMES.items()}
 # The absent columns with what stands in for them. Tariffs come from the settings instead.
 ABSENT = {
     "province": {"shipping_tariff": None, "has_depot": False, "hub_cities": None},
