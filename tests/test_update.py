@@ -174,6 +174,15 @@ def test_the_summary_counts_rows_gained_and_lost(scenario):
     assert summary["filter_provinces"] == (3, 0, 0, 0)
 
 
+def test_the_summary_needs_no_second_comparison_of_the_facts(scenario):
+    before, after, summary = scenario.update.before, scenario.update.star.warehouse, scenario.update.summary()
+    assert [file for file in summary.inputFiles() if "/star/fact_" in file] == []
+    counted = keyed(summary, "table_name", "rows_added rows_removed")
+    for fact in model.FACTS:
+        old, new = (set(side.read(f"star/{fact.name}").collect()) for side in (before, after))
+        assert counted[fact.name] == (len(new - old), len(old - new))
+
+
 def test_lines_follow_their_orders(scenario):
     lines = merged_rows(scenario.update.merges[model.ITEMS], scenario.update.star)
     changes = {"unchanged": [1, 11], "updated": [2, 4, 7, 8], "removed": [3, 5, 6], "inserted": [9, 10, 12, 13]}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_month
 from tillhouse.operators.constraints import enforce
+from tillhouse.operators.counting import among, not_among, stored_ids
 from tillhouse.operators.differences import table_diff
 from tillhouse.operators.lookups import lookup
 from tillhouse.session import concurrently, materialize, materialize_and_measure
@@ -50,17 +51,19 @@ def months_of(rows: DataFrame) -> list[str]:
 
 
 def _merge_loaded(fact: Fact, judged: DataFrame, star: StoredStar) -> Merge:
-    name, ids, stored = f"star/{fact.name}", judged.select(fact.key), star.as_stored(fact)
+    name, ids, stored = f"star/{fact.name}", stored_ids(judged, fact.key), star.as_stored(fact)
     # Only ids and dates are read to find the rows' former months.
-    former = star.in_months(months_of(star.fact(fact).join(ids, fact.key, "left_semi"))).fact(fact)
-    differences = table_diff(former.join(ids, fact.key, "left_semi"), stored.conform(judged.where("reason IS NULL")))
+    former = star.in_months(months_of(among(star.fact(fact), fact.key, ids))).fact(fact)
+    differences = table_diff(among(former, fact.key, ids), stored.conform(judged.where("reason IS NULL")))
     changes, months = materialize_and_measure(differences, F.collect_set(key_month("date_key")))
     if months:
         # A fact that was loaded in one piece is laid out by month from its first merge on.
         parts = [*months, WHOLE]
-        kept = star.warehouse.read(name, parts).join(changes.select(fact.key), fact.key, "left_anti")
-        entering = stored.conform(changes.where("side = 'new'"))
-        star.warehouse.replace_parts(name, kept.unionByName(entering), key_month("date_key"), parts)
+        kept = not_among(star.warehouse.read(name, parts), fact.key, stored_ids(changes, fact.key))
+        entering = stored.conform(changes.where("side = 'new'")).hint("rebalance", "date_key")
+        # Rows that already lie by month are copied from file to file.
+        gather = WHOLE in star.warehouse.folders(name)
+        star.warehouse.replace_parts(name, kept.unionByName(entering), key_month("date_key"), parts, gather=gather)
         enforce([fact_violations(stored, star.in_months(months).fact(fact), star)])
     return Merge(fact, sorted(months), changes)
 

@@ -17,9 +17,9 @@ from tillhouse.incremental.facts import Merge, merge_fact, months_of
 from tillhouse.incremental.marts import update_marts
 from tillhouse.marts.reconcile import COMPARED_MARTS, mart_totals, require_agreement
 from tillhouse.marts.store import FILTER_DIMENSIONS, SUBJECTS, Subject, has_mart, store_marts
+from tillhouse.operators.counting import among, stored_ids, with_membership
 from tillhouse.operators.differences import table_diff
 from tillhouse.operators.grids import union_all
-from tillhouse.operators.lookups import lookup
 from tillhouse.plans.refresh import table_sizes
 from tillhouse.session import concurrently, materialize, materialize_and_measure, side_by_side
 from tillhouse.settings import Settings
@@ -47,10 +47,14 @@ class Update:
     def summary(self) -> DataFrame:
         """Each table's size and rejects, with ``rows_added`` and ``rows_removed``. A changed row counts in both."""
         after = self.star.warehouse
+        merged = {f"star/{fact.name}": merge.changes for fact, merge in self.merges.items()}
 
-        def changes(name: str) -> DataFrame:
+        def compared(name: str) -> DataFrame:
             parts = after.parts_changed_since(self.before, name)
-            sides = table_diff(self.before.read(name, parts), after.read(name, parts))
+            return table_diff(self.before.read(name, parts), after.read(name, parts))
+
+        def changes(name: str) -> DataFrame:
+            sides = merged[name] if name in merged else compared(name)
             return sides.select(F.lit(name.partition("/")[2]).alias("table_name"), "side")
 
         changed = union_all(changes(name) for name in after if name.startswith(("star/", "mart/")))
@@ -125,7 +129,7 @@ def _record_news(warehouse: Warehouse, former: Extracts, delivery: Mapping[str,
 
     def record(table: str) -> DataFrame | None:
         key, name = next(iter(former.layout[table])), f"{AMENDED}/{table}"
-        known = former.delivered(table).join(delivery[table].select(key).distinct(), key, "left_semi")
+        known = among(former.delivered(table), key, stored_ids(delivery[table], key))
         news, any_key = materialize_and_measure(delivery[table].select(*known.columns).subtract(known), F.max(key))
         if any_key is None:
             return None
@@ -184,8 +188,8 @@ class _Run:
         rows = source = self.current[fact.source]
         for column in source.columns:
             if values := [cause for cause in causes if cause.columns == [column]]:
-                wanted = materialize(union_all(values).distinct())
-                rows = lookup(rows, wanted, column, found=f"_by_{column}", spread_nulls_by=fact.key)
+                wanted = stored_ids(union_all(values), column)
+                rows = with_membership(rows, column, wanted, f"_by_{column}", spread_nulls_by=fact.key)
         return rows.where(" OR ".join(rows.columns[len(source.columns) :])).select(*source.columns)
 
     def update_marts(self, subject: Subject, merge: Merge) -> None:

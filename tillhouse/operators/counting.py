@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.operators.lookups import lookup
+from tillhouse.session import materialize
 
 WORD_BITS = 6
 COUNTERS_PER_ROW = 16
@@ -52,6 +53,19 @@ def pack_ids(rows: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFra
     return words.agg(F.bit_or(id_bit(id_column)).alias("bits"))
 
 
+def stored_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """:func:`pack_ids` computed now. Its size is then known, so a small set is broadcast before any row is shuffled."""
+    return materialize(pack_ids(rows, id_column))
+
+
+def with_membership(rows: DataFrame, id_column: str, packed: DataFrame, name: str, spread_nulls_by: str) -> DataFrame:
+    """Add the column ``name``: whether a row's id is in the packed set. A null id isn't."""
+    probes, words = rows.withColumn("_word", id_word(id_column)), packed.selectExpr("word", "bits AS _bits")
+    probed = lookup(probes, words, {"_word": "word"}, spread_nulls_by=spread_nulls_by)
+    is_member = F.isnotnull("_bits") & (F.col("_bits").bitwiseAND(id_bit(id_column)) != 0)
+    return probed.withColumn(name, is_member).drop("_word", "_bits")
+
+
 def not_among(rows: DataFrame, id_column: str, packed: DataFrame) -> DataFrame:
     """The rows whose id is neither null nor in the set that :func:`pack_ids` made."""
     return _probed(rows, id_column, packed, (), "left").where("NOT _among").drop("_among")

@@ -110,10 +110,12 @@ class Warehouse:
         """Add ``rows`` to a table as one more part and return that part as stored."""
         return self.extend(name, ddl(dict(rows.dtypes)), self._write_whole(name, rows))
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, labels: Collection[str]) -> DataFrame:
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, labels: Collection[str], *, gather: bool = True
+    ) -> DataFrame:
         """Swap the parts ``labels`` for ``rows``, which ``part`` labels. Other parts keep their files."""
         kept = {label: folder for label, folder in self._parts(name).items() if label not in labels}
-        return self.register(name, ddl(dict(rows.dtypes)), kept | self.write_parts(name, rows, part))
+        return self.register(name, ddl(dict(rows.dtypes)), kept | self.write_parts(name, rows, part, gather=gather))
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows`` as CSV and return them as read back from the files."""
