@@ -32,6 +32,8 @@ SPARK_OPTIONS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 12
+# The Parquet codec for whole tables, whose ids, times and amounts Snappy hardly shrinks.
+TABLE_COMPRESSION = "zstd"
 
 
 def session_builder(name: str = "tillhouse") -> SparkSession.Builder:

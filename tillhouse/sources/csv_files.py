@@ -2,6 +2,7 @@
 
 Quoted fields may hold line breaks, so Spark's reader takes one task per file. That suits the part files written
 here. Files from elsewhere may have any size, so they are always split into records first, by many tasks.
+Part files may be gzipped. Such a part can only be read from its start, so it takes one task.
 """
 
 from __future__ import annotations
@@ -38,11 +39,11 @@ WRITTEN_FORMS = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, *partition_by: str) -> None:
+def write_csv(rows: DataFrame, folder: str, *partition_by: str, compression: str | None = None) -> None:
     """Write ``rows`` to a new folder. Null is an empty field, empty text a pair of quotes and an array JSON."""
     if arrays := {name: F.to_json(quoted(name)) for name, kind in rows.dtypes if kind.startswith("array")}:
         rows = rows.withColumns(arrays)
-    rows.write.options(**DIALECT).partitionBy(list(partition_by)).csv(folder)
+    rows.write.options(**DIALECT).partitionBy(list(partition_by)).csv(folder, compression=compression)
 
 
 def read_written_csv(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:

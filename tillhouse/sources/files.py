@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
@@ -51,11 +52,12 @@ class Location:
                     yield status
 
     def first_line(self) -> str:
-        """The text before this file's first line feed."""
+        """The text before this file's first line feed. A ``.gz`` file is unpacked, as Spark's readers do."""
         head = b""
+        unpack = zlib.decompressobj(zlib.MAX_WBITS | 16).decompress if self._text.endswith(".gz") else bytes
         with closing(self._file_system.open(self._path)) as stream:
             while b"\n" not in head and (block := bytes(stream.readNBytes(4096))):
-                head += block
+                head += unpack(block)
         return head.partition(b"\n")[0].decode()
 
     def read_text(self) -> str:

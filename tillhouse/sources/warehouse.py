@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grids import union_all
-from tillhouse.session import scratch_folder
+from tillhouse.session import TABLE_COMPRESSION, scratch_folder
 from tillhouse.settings import DEFAULT_SETTINGS
 from tillhouse.sources.csv_files import read_written_csv, write_csv
 from tillhouse.sources.files import Location
@@ -157,7 +157,8 @@ class Warehouse:
         """
         folder = self._new_folder(name)
         rows = rows.withColumn(PART, part)
-        (rows.hint("rebalance", PART) if gather else rows).write.partitionBy(PART).parquet(str(self.root / folder))
+        rows = rows.hint("rebalance", PART) if gather else rows
+        rows.write.partitionBy(PART).parquet(str(self.root / folder), compression=TABLE_COMPRESSION)
         return self._parts_in(folder)
 
     def register(self, name: str, schema: str, parts: Mapping[str, str]) -> DataFrame:
@@ -199,7 +200,7 @@ class Warehouse:
 
     def _write_whole(self, name: str, rows: DataFrame) -> dict[str, str]:
         folder = self._new_folder(name)
-        rows.write.parquet(str(self.root / folder))
+        rows.write.parquet(str(self.root / folder), compression=TABLE_COMPRESSION)
         return {folder: folder}
 
     def _new_folder(self, name: str) -> str:
