@@ -81,6 +81,11 @@ def test_every_export_holds_exactly_its_table(spark, refreshed):
     concurrently(spark, compare, tables)
 
 
+def test_only_the_largest_exports_are_gzipped(refreshed):
+    gzipped = {folder.name for folder in Path(refreshed, "export").iterdir() if any(folder.rglob("*.csv.gz"))}
+    assert gzipped == {"product_rank_cube", *(fact.name for fact in FACTS)}
+
+
 def test_a_failed_refresh_leaves_the_previous_warehouse(spark, shop, refreshed, tmp_path, capsys):
     before = Warehouse(spark, refreshed)
     shop.add("nps_response", score=11)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import gzip
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillhouse.sources.csv_files import read_typed_csv
@@ -26,3 +28,11 @@ def test_gzipped_parts_are_read_and_stored_compactly(spark, tmp_path, warehouse)
     stored = warehouse.write("source/note", notes)
     assert_same_rows(stored, [(1, "two\nlines"), (2, "año")])
     assert codecs_of(stored) == {"ZSTD"}
+
+
+def test_an_export_in_parts_is_gzipped_csv_with_a_header(spark, warehouse):
+    warehouse.export_parts("export/ids", spark.range(0, 4, numPartitions=1), F.col("id") % 2)
+    (file,) = Path(warehouse.folders("export/ids")["1"]).glob("*.csv.gz")
+    header, *records = gzip.decompress(file.read_bytes()).decode().splitlines()
+    assert (header, sorted(records)) == ("id", ["1", "3"])
+    assert_same_rows(warehouse.read("export/ids"), [(0,), (1,), (2,), (3,)])

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.sales import sales_daily
-from tillhouse.marts.store import PRODUCTS, SALES, SCORES, USERS, Mart, Subject, export_in_order, has_mart
+from tillhouse.marts.store import (
+    GZIPPED_MARTS,
+    PRODUCTS,
+    SALES,
+    SCORES,
+    USERS,
+    Mart,
+    Subject,
+    export_in_order,
+    has_mart,
+)
 from tillhouse.operators.differences import table_diff
 from tillhouse.session import concurrently, materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
@@ -48,7 +58,7 @@ def update_marts(subject: Subject, star: StoredStar, months: Sequence[str]) -> N
         current = mart(star).where(outdated) if mart is subject.cube else mart(star.in_months(months))
         written = warehouse.write(f"mart/{mart.__name__}", stored.where(~outdated).unionByName(current))
         if f"export/{mart.__name__}" in warehouse:
-            export_in_order(warehouse, mart.__name__, written)
+            export_in_order(warehouse, mart.__name__, written, gzip=mart in GZIPPED_MARTS)
 
     concurrently(star.spark, update, marts)
     _require_summed_up(subject, star.in_months(months))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,17 +75,21 @@ FILTER_DIMENSIONS = {
 FILTER_MARTS = tuple(FILTER_DIMENSIONS)
 MARTS: tuple[Mart, ...] = (*(mart for subject in SUBJECTS for mart in subject.marts), *FILTER_MARTS)
 
+# This cube has up to eight rows per sold line, so a refresh or an update exports it gzipped, like the facts.
+GZIPPED_MARTS = (PRODUCTS.cube,)
 # An export ascends by those of these columns that it has.
 EXPORT_ORDER = "date period month month_rank channel province source rank province_code product category".split()
 
 
-def store_marts(star: Star, warehouse: Warehouse, marts: Iterable[Mart], *, export: bool = False) -> None:
+def store_marts(
+    star: Star, warehouse: Warehouse, marts: Iterable[Mart], *, export: bool = False, gzipped: Collection[Mart] = ()
+) -> None:
     """Compute and write ``marts`` side by side, with ``export`` also as CSV. The caller publishes."""
 
     def store(mart: Mart) -> None:
         stored = warehouse.write(f"mart/{mart.__name__}", mart(star))
         if export:
-            export_in_order(warehouse, mart.__name__, stored)
+            export_in_order(warehouse, mart.__name__, stored, gzip=mart in gzipped)
 
     warehouse.settings = star.settings
     concurrently(star.spark, store, marts)
@@ -96,7 +100,8 @@ def store_subjects(star: StoredStar, subjects: Iterable[Subject], *, export: boo
 
     def store(subject: Subject) -> None:
         summary = star.warehouse.write(subject.summary_table, subject.summary(star))
-        store_marts(star.using({subject.summary: summary}), star.warehouse, subject.marts, export=export)
+        summed = star.using({subject.summary: summary})
+        store_marts(summed, star.warehouse, subject.marts, export=export, gzipped=GZIPPED_MARTS)
 
     concurrently(star.spark, store, subjects)
 
@@ -110,10 +115,10 @@ def store_all_marts(star: StoredStar) -> None:
     )
 
 
-def export_in_order(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+def export_in_order(warehouse: Warehouse, name: str, rows: DataFrame, *, gzip: bool = False) -> DataFrame:
     """Export rows by a distributed sort, so that they ascend through the files in name order, and read them back."""
     order = (F.asc_nulls_last(column) for column in EXPORT_ORDER if column in rows.columns)
-    return warehouse.export(f"export/{name}", rows.orderBy(*order))
+    return warehouse.export(f"export/{name}", rows.orderBy(*order), "gzip" if gzip else None)
 
 
 def has_mart(warehouse: Warehouse, mart: Mart) -> bool:

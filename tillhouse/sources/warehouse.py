@@ -117,17 +117,20 @@ class Warehouse:
         kept = {label: folder for label, folder in self._parts(name).items() if label not in labels}
         return self.register(name, ddl(dict(rows.dtypes)), kept | self.write_parts(name, rows, part, gather=gather))
 
-    def export(self, name: str, rows: DataFrame) -> DataFrame:
+    def export(self, name: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Replace a table with ``rows`` as CSV and return them as read back from the files."""
         folder = self._new_folder(name)
-        write_csv(rows, str(self.root / folder))
+        write_csv(rows, str(self.root / folder), compression=compression)
         self._tables[name] = StoredTable(ddl(dict(rows.dtypes)), {folder: folder}, "csv")
         return self.read(name)
 
     def export_parts(self, name: str, rows: DataFrame, part: Column, labels: Collection[str] | None = None) -> None:
-        """:meth:`replace_parts` for CSV. Without ``labels`` the whole table is replaced."""
+        """:meth:`replace_parts` for CSV. Without ``labels`` the whole table is replaced.
+
+        Tables that need parts are the large ones, so their files are gzipped.
+        """
         folder = self._new_folder(name)
-        write_csv(rows.withColumn(PART, part), str(self.root / folder), PART)
+        write_csv(rows.withColumn(PART, part), str(self.root / folder), PART, compression="gzip")
         kept = {} if labels is None else {label: own for label, own in self._parts(name).items() if label not in labels}
         self._tables[name] = StoredTable(ddl(dict(rows.dtypes)), kept | self._parts_in(folder), "csv")
 
