@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import gzip
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.test_scale import plan_of
 from tillhouse.sources.csv_files import read_typed_csv
+from tillhouse.star import load, model
 
 
 def codecs_of(rows: DataFrame) -> set[str]:
@@ -36,3 +40,14 @@ def test_an_export_in_parts_is_gzipped_csv_with_a_header(spark, warehouse):
     header, *records = gzip.decompress(file.read_bytes()).decode().splitlines()
     assert (header, sorted(records)) == ("id", ["1", "3"])
     assert_same_rows(warehouse.read("export/ids"), [(0,), (1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize("fact", [model.SESSIONS, model.PAYMENTS], ids=lambda fact: fact.name)
+def test_one_shuffle_drops_copies_and_arranges_a_fact_by_date(spark, shop, warehouse, fact):
+    shop.web_sale()
+    shop.tables[fact.source] *= 3
+    extracts = shop.extracts(spark)
+    star = load.load_star(extracts, warehouse, [model.ORDERS], [model.DATE])
+    rows = load.judged_rows(fact, extracts, star, by_date=True)
+    assert len(re.findall(r"\bExchange ", plan_of(rows))) == 1
+    assert [row.reason for row in rows.collect()] == [None]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import or_zero, sums
 from tillhouse.operators.counting import id_bit, id_word
 from tillhouse.operators.grids import union_all
-from tillhouse.operators.totals import columns_of, cube, with_totals
+from tillhouse.operators.totals import cube_per_member
 from tillhouse.star.model import SESSIONS
 from tillhouse.star.views import Star
 
@@ -43,10 +43,12 @@ def user_totals() -> list[Column]:
     return [users.alias("active_users"), F.sum("sessions").alias("sessions")]
 
 
-def users_with_totals(visited: DataFrame, groupings: Sequence[Sequence[str]], total_label: str) -> DataFrame:
-    """Exact active users and sessions for each grouping of :func:`visits`."""
-    words = with_totals(visited, [(*grouping, "word") for grouping in groupings], total_label, *merged_visits())
-    return words.groupBy(*columns_of(groupings)).agg(*user_totals())
+def users_with_totals(
+    visited: DataFrame, names: Sequence[str], total_label: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Exact active users and sessions of :func:`visits` for the cube of ``names``, also by the columns ``within``."""
+    words = cube_per_member(visited, [*within, "word"], names, total_label, *merged_visits())
+    return words.groupBy(*within, *names).agg(*user_totals())
 
 
 def monthly_visits(star: Star) -> DataFrame:
@@ -55,7 +57,7 @@ def monthly_visits(star: Star) -> DataFrame:
 
 
 def _per_period(star: Star, visited: DataFrame, grain: str) -> DataFrame:
-    users = users_with_totals(visited, cube("source_name", within=[grain]), star.settings.total_label)
+    users = users_with_totals(visited, ["source_name"], star.settings.total_label, within=[grain])
     return users.selectExpr(f"string({grain}) AS period", "source_name AS source", "active_users", "sessions")
 
 
@@ -71,5 +73,5 @@ def active_users_monthly(star: Star) -> DataFrame:
 
 def active_users_cube(star: Star) -> DataFrame:
     """Users and sessions for every choice of month and traffic source, each of which may be the total."""
-    users = users_with_totals(star.summary(monthly_visits), cube("month", "source_name"), star.settings.total_label)
+    users = users_with_totals(star.summary(monthly_visits), ["month", "source_name"], star.settings.total_label)
     return users.withColumnRenamed("source_name", "source")

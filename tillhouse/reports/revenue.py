@@ -103,7 +103,7 @@ def revenue_growth(star: Star) -> DataFrame:
 
 def peak_months(star: Star) -> DataFrame:
     """The best month for revenue and for active users, the earliest if several tie, against the monthly mean."""
-    users = users_with_totals(visits(star, "month"), [["month"]], star.settings.total_label)
+    users = users_with_totals(visits(star, "month"), [], star.settings.total_label, within=["month"])
     monthly = {"revenue": sales_by(star, "month"), "active_users": users}
     values = union_all(
         rows.select(F.lit(name).alias("measure"), "month", money(name).alias("value")) for name, rows in monthly.items()

@@ -152,15 +152,18 @@ class Warehouse:
         for table in self.tables(layer):
             del self._tables[f"{layer}/{table}"]
 
-    def write_parts(self, name: str, rows: DataFrame, part: Column, *, gather: bool = True) -> dict[str, str]:
+    def write_parts(
+        self, name: str, rows: DataFrame, part: Column, *, gather: bool = True, order_by: str | None = None
+    ) -> dict[str, str]:
         """Write a folder per value of ``part`` and return them by that value, for :meth:`register`.
 
         ``gather`` brings each part's rows together in tasks of even size, which avoids a small file per task
-        and part. The values must be few and plain, such as months.
+        and part. The values must be few and plain, such as months. Each file ascends by the column ``order_by``.
         """
         folder = self._new_folder(name)
         rows = rows.withColumn(PART, part)
         rows = rows.hint("rebalance", PART) if gather else rows
+        rows = rows.sortWithinPartitions(PART, order_by) if order_by else rows
         rows.write.partitionBy(PART).parquet(str(self.root / folder), compression=TABLE_COMPRESSION)
         return self._parts_in(folder)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,14 @@ from tillhouse.sources.schemas import TEXT, ddl
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 from tillhouse.star.dimensions import build_dimension
 from tillhouse.star.facts import CONSTRAINT_REASONS
-from tillhouse.star.model import DATE, DIMENSIONS, FACTS, ORDERS, UNKNOWN_KEY, Dimension, Fact
+from tillhouse.star.model import ANSWERS, DATE, DIMENSIONS, FACTS, ORDERS, SESSIONS, UNKNOWN_KEY, Dimension, Fact
 from tillhouse.star.views import WHOLE, StoredStar, screen
 
 REJECTED = "rejected"
+# The source rows of one task: enough to be worth its start, and few enough to drop copies and sort in memory.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 250_000
+# The source column that dates each fact without an order.
+OWN_TIMES = {SESSIONS: "started_at", ANSWERS: "responded_at"}
 
 
 def load_star(
@@ -38,7 +43,7 @@ def load_star(
 
     Facts are keyed to the ``dimensions`` loaded with them, and those that belong to an order bring the order fact
     along. Source rows that can't enter their fact go to the quarantine. In ``strict`` mode, one that would break a
-    constraint fails the load instead. ``by_month`` spends a shuffle on storing each month of a fact apart, which
+    constraint fails the load instead. ``by_month`` stores each month of a fact apart, which
     lets date filters skip files and merges rewrite only the months they touch. It needs the calendar dimension.
     """
     order_details = [fact for fact in facts if fact.belongs_to_order]
@@ -91,10 +96,10 @@ class _Load:
         """Write a fact and its quarantine as parts of one job, so that the joins behind them run once."""
         warehouse, stored = self.star.warehouse, fact.keyed_to(self.dimensions)
         source = self.extracts.layout[fact.source]
-        rows = judged_rows(fact, self.extracts, self.star, stored)
+        rows = judged_rows(fact, self.extracts, self.star, stored, by_date=self.by_month)
         loaded_part = key_month("date_key") if self.by_month else WHOLE
         part = F.when(F.col("reason").isNotNull(), REJECTED).otherwise(loaded_part)
-        parts = warehouse.write_parts(f"star/{fact.name}", rows, part, gather=self.by_month)
+        parts = warehouse.write_parts(f"star/{fact.name}", rows, part, gather=False, order_by=fact.key)
 
         rejected = {REJECTED: parts.pop(REJECTED)} if REJECTED in parts else {}
         quarantine = warehouse.register(f"quarantine/{fact.source}", ddl({**source, "reason": TEXT}), rejected)
@@ -103,11 +108,39 @@ class _Load:
         warehouse.register(f"star/{fact.name}", ddl(stored.columns), parts)
 
 
-def judged_rows(fact: Fact, extracts: Extracts, star: StoredStar, stored: Fact | None = None) -> DataFrame:
-    """Each source row once, in the columns of the fact as ``stored``. A reject also has its own, and a ``reason``."""
-    stored, source = stored or star.as_stored(fact), extracts.layout[fact.source]
-    evidence = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in source if name not in stored.columns)
-    return stored.conform(with_keys(screen(fact, extracts, star).judged(), stored, star), *evidence, "reason")
+def judged_rows(
+    fact: Fact, extracts: Extracts, star: StoredStar, stored: Fact | None = None, *, by_date: bool = False
+) -> DataFrame:
+    """Each source row once, in the columns of the fact as ``stored``. A reject also has its own, and a ``reason``.
+
+    With ``by_date`` each task ends up with one stretch of time. Copies have the same time and key, so the shuffle
+    that arranges this also brings them together.
+    """
+    stored, source = stored or star.as_stored(fact), extracts[fact.source]
+    own = [name for name in extracts.layout[fact.source] if name not in stored.columns]
+    shown = [*stored.columns, *(f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in own), "reason"]
+    tasks = _task_count(source)
+
+    def judged(tables: Mapping[str, DataFrame]) -> DataFrame:
+        rows = screen(fact, extracts.replacing(tables), star).judged()
+        return stored.conform(with_keys(rows, stored, star), *own, "reason")
+
+    def dealt(rows: DataFrame, time: str) -> DataFrame:
+        return rows.repartitionByRange(tasks, time, fact.key) if by_date else rows.repartition(tasks, fact.key)
+
+    if fact.belongs_to_order:
+        return dealt(judged({}), "date_key").distinct().selectExpr(*shown)
+    if fact is ORDERS:
+        # Orders lose their copies in the shuffle that takes them to their payments.
+        orders = judged({fact.source: source.repartition(fact.key).distinct()}).selectExpr(*shown)
+        return dealt(orders, "date_key") if by_date else orders
+    return judged({fact.source: dealt(source, OWN_TIMES[fact]).distinct()}).selectExpr(*shown)
+
+
+def _task_count(rows: DataFrame) -> int:
+    """One task per core if the rows are worth it, and more as they grow."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, count // MIN_TASK_ROWS), ceil(count / MAX_TASK_ROWS))
 
 
 def with_keys(rows: DataFrame, fact: Fact, star: StoredStar) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.measures import differs, money, or_zero, order_parts, sums
-from tillhouse.operators.counting import count_ids, id_bit, id_word
+from tillhouse.operators.counting import COUNTERS_PER_ROW, count_ids, id_bit, id_word
 from tillhouse.operators.grids import union_all
 from tillhouse.sources.extracts import Extracts
 from tillhouse.star.model import ANSWERS, FACTS, ITEMS, ORDERS, SESSIONS, Fact
@@ -62,8 +62,15 @@ def _delivered(fact: Fact, source: DataFrame) -> DataFrame:
     """Partial counts and sums of a source with and without its copies."""
     rows = F.count("*").alias("source_rows")
     if amount := CONTROL_AMOUNTS.get(fact):
-        amounts = F.sum(amount).alias("source_amount"), F.min(amount).alias("distinct_amount")
-        return source.groupBy(F.col(fact.key).alias("_ids")).agg(rows, F.lit(1).alias("distinct_rows"), *amounts)
+        # Neighbouring ids share a row on the way, with a slot for each one's amount.
+        slot = f"int(nvl({fact.key} & {COUNTERS_PER_ROW - 1}, 0))"
+        once = " + ".join(f"nvl(min(IF({slot} = {number}, {amount}, NULL)), 0)" for number in range(COUNTERS_PER_ROW))
+        return source.groupBy(F.expr(f"{fact.key} - {slot} AS _ids")).agg(
+            rows,
+            F.expr(f"bit_count(bit_or(shiftleft(1, {slot}))) AS distinct_rows"),
+            F.sum(amount).alias("source_amount"),
+            F.expr(f"{once} AS distinct_amount"),
+        )
     distinct = F.bit_count(F.bit_or(id_bit(fact.key))).alias("distinct_rows")
     return source.groupBy(id_word(fact.key).alias("_ids")).agg(rows, distinct)
 
