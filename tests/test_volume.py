@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, keyed
 from tests.test_scale import plan_of
 from tillhouse.sources.csv_files import read_typed_csv
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import load, model
 
 
@@ -51,3 +52,13 @@ def test_one_shuffle_drops_copies_and_arranges_a_fact_by_date(spark, shop, wareh
     rows = load.judged_rows(fact, extracts, star, by_date=True)
     assert len(re.findall(r"\bExchange ", plan_of(rows))) == 1
     assert [row.reason for row in rows.collect()] == [None]
+
+
+def test_anonymous_sessions_skip_the_customer_join(at_scale, shop, root, tmp_path):
+    for session_id, customer_id in enumerate([1, None, 404], start=1):
+        shop.add("web_session", session_id=session_id, customer_id=customer_id)
+    extracts = open_extracts(at_scale, shop.write(tmp_path / "extracts"))
+    star = load.load_star(extracts, Warehouse(at_scale, root), [], [model.CUSTOMER])
+    rows = load.judged_rows(model.SESSIONS, extracts, star)
+    assert "PushedFilters: [IsNull(customer_id)]" in plan_of(rows, "formatted")
+    assert keyed(rows, "session_id", "customer_key active_user_key") == {1: (1, "C1"), 2: (-1, "S2"), 3: (-1, "C404")}

@@ -20,7 +20,18 @@ from tillhouse.sources.schemas import TEXT, ddl
 from tillhouse.sources.warehouse import Warehouse, scratch_warehouse
 from tillhouse.star.dimensions import build_dimension
 from tillhouse.star.facts import CONSTRAINT_REASONS
-from tillhouse.star.model import ANSWERS, DATE, DIMENSIONS, FACTS, ORDERS, SESSIONS, UNKNOWN_KEY, Dimension, Fact
+from tillhouse.star.model import (
+    ANSWERS,
+    CUSTOMER,
+    DATE,
+    DIMENSIONS,
+    FACTS,
+    ORDERS,
+    SESSIONS,
+    UNKNOWN_KEY,
+    Dimension,
+    Fact,
+)
 from tillhouse.star.views import WHOLE, StoredStar, screen
 
 REJECTED = "rejected"
@@ -134,9 +145,20 @@ def judged_rows(
         # Orders lose their copies in the shuffle that takes them to their payments.
         orders = judged({fact.source: source.repartition(fact.key).distinct()}).selectExpr(*shown)
         return dealt(orders, "date_key") if by_date else orders
+    if CUSTOMER.key in stored.columns:
+        # Spark splits a hot key only along the tasks that sent it, so a source read in one piece is dealt out first.
+        if tasks > 1 and source.rdd.getNumPartitions() == 1:
+            source = source.repartition(tasks)
+        source = _with_customer_key(source, fact, star)
     return judged({fact.source: dealt(source, OWN_TIMES[fact]).distinct()}).selectExpr(*shown)
 
 
+def _with_customer_key(source: DataFrame, fact: Fact, star: StoredStar) -> DataFrame:
+    """Customers may be too many to broadcast, so rows meet them while still narrow, and anonymous ones not at all."""
+    named = lookup_key(source.where("customer_id IS NOT NULL"), fact, CUSTOMER, star.dimension(CUSTOMER))
+    return named.unionByName(source.where("customer_id IS NULL").withColumn(CUSTOMER.key, F.lit(UNKNOWN_KEY)))
+
+
 def _task_count(rows: DataFrame) -> int:
     """One task per core if the rows are worth it, and more as they grow."""
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
