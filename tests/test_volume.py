@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, keyed
 from tests.test_scale import plan_of
 from tillhouse.sources.csv_files import read_typed_csv
+from tillhouse.sources.extracts import open_extracts
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import load, model
 
@@ -62,3 +63,11 @@ def test_anonymous_sessions_skip_the_customer_join(at_scale, shop, root, tmp_pat
     rows = load.judged_rows(model.SESSIONS, extracts, star)
     assert "PushedFilters: [IsNull(customer_id)]" in plan_of(rows, "formatted")
     assert keyed(rows, "session_id", "customer_key active_user_key") == {1: (1, "C1"), 2: (-1, "S2"), 3: (-1, "C404")}
+
+
+def test_parsed_and_shared_extracts_are_kept_compactly(spark, tmp_path):
+    (tmp_path / "store.csv").write_text("store_id,name,address_id\n1,Harbour,\n")
+    extracts = open_extracts(spark, str(tmp_path), parse_once=True)
+    for rows in (extracts["store"], extracts.keeping({"store": extracts["store"]}).unique("store")):
+        assert codecs_of(rows) == {"ZSTD"}
+        assert_same_rows(rows, [(1, "Harbour", None)])

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping
 from copy import copy
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import sql_list
-from tillhouse.session import concurrently, materialize
+from tillhouse.session import TABLE_COMPRESSION, concurrently, materialize
 from tillhouse.settings import DEFAULT_SETTINGS, Settings
 from tillhouse.sources.csv_files import read_typed_csv
 from tillhouse.sources.files import Location
@@ -59,8 +59,8 @@ class Extracts:
 
     def keeping(self, tables: Mapping[str, DataFrame]) -> Extracts:
         """These extracts with intermediate tables computed now. One named like an extract is that without copies."""
-        extracts = copy(self)
-        extracts.kept = dict(zip(tables, concurrently(self.spark, materialize, tables.values())))
+        extracts, store = copy(self), partial(materialize, compression=TABLE_COMPRESSION)
+        extracts.kept = dict(zip(tables, concurrently(self.spark, store, tables.values())))
         return extracts
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> Extracts:
@@ -165,5 +165,5 @@ def read_table(
         return spark.read.schema(ddl(columns)).parquet(str(parquet))
     if csv.exists():
         rows = read_typed_csv(spark, table, str(csv), columns)
-        return materialize(rows) if parse_once else rows
+        return materialize(rows, TABLE_COMPRESSION) if parse_once else rows
     raise ExtractError(f"{table}: found neither {parquet} nor {csv}")
