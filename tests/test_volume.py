@@ -71,3 +71,15 @@ def test_parsed_and_shared_extracts_are_kept_compactly(spark, tmp_path):
     for rows in (extracts["store"], extracts.keeping({"store": extracts["store"]}).unique("store")):
         assert codecs_of(rows) == {"ZSTD"}
         assert_same_rows(rows, [(1, "Harbour", None)])
+
+
+@pytest.mark.parametrize("fact", [model.ORDERS, model.SESSIONS], ids=lambda fact: fact.name)
+def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, shop, warehouse, monkeypatch, fact):
+    monkeypatch.setattr(load, "MAX_TASK_ROWS", 100)
+    shop.web_sale()
+    extracts = shop.extracts(spark)
+    many = extracts[fact.source].withColumn(fact.key, F.expr("explode(sequence(1L, 2000L))"))
+    star = load.load_star(extracts, warehouse, [], [])
+    rows = load.judged_rows(fact, extracts.replacing({fact.source: many}), star)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 150

@@ -143,7 +143,8 @@ def judged_rows(
         return dealt(judged({}), "date_key").distinct().selectExpr(*shown)
     if fact is ORDERS:
         # Orders lose their copies in the shuffle that takes them to their payments.
-        orders = judged({fact.source: source.repartition(fact.key).distinct()}).selectExpr(*shown)
+        orders, payments = (rows.repartition(tasks, fact.key) for rows in (source, extracts["payment"]))
+        orders = judged({fact.source: orders.distinct(), "payment": payments}).selectExpr(*shown)
         return dealt(orders, "date_key") if by_date else orders
     if CUSTOMER.key in stored.columns:
         # Spark splits a hot key only along the tasks that sent it, so a source read in one piece is dealt out first.
